@@ -17,14 +17,14 @@ from shelfledger.settings import DEFAULT_RULES, UNKNOWN_STORE, Rules
 def brand_spellings(sales_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every `raw_brand` in the sales lines with its normal form and its number of lines."""
     return _count_texts(sales_lines, "brand_name", "raw_brand").select(
-        "raw_brand", normalize_brand("raw_brand", rules).alias("brand"), "lines"
+        "raw_brand", normalize_brand(F.col("raw_brand"), rules).alias("brand"), "lines"
     )
 
 
 def product_name_brands(stock_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every `raw_name` in the stock lines with the brand derived from it and its number of lines."""
     return _count_texts(stock_lines, "product_name", "raw_name").select(
-        "raw_name", brand_of_product("raw_name", rules).alias("brand"), "lines"
+        "raw_name", brand_of_product(F.col("raw_name"), rules).alias("brand"), "lines"
     )
 
 

@@ -71,7 +71,7 @@ def upload_profile(batch: UploadBatch, rules: Rules = DEFAULT_RULES) -> DataFram
     """Account for every line of every upload as other goods, dropped or kept, and count repeats."""
 
     def per_store(feed: Feed) -> DataFrame:
-        sale_date = parse_sale_date("date_text") if feed is SALES else F.lit(None).cast("date")
+        sale_date = parse_sale_date(F.col("date_text")) if feed is SALES else F.lit(None).cast("date")
         wanted = F.col("wanted")
         # Equal lines are counted first, so each is parsed once and a mass of copies shrinks early.
         typed = (

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.extracts.limits import limit_violations
-from shelfledger.extracts.preparation import UPLOAD_ORDER, prepare_sales, prepare_stock, store_names_per_upload
+from shelfledger.extracts.limits import limit_violations, summarize_stores
+from shelfledger.extracts.preparation import UPLOAD_ORDER, prepare_sales, prepare_stock
 from shelfledger.extracts.validation import resolve_stock_dates, validate_uploads
 from shelfledger.operators.grouping import last_per_key, union_all
 from shelfledger.runtime import broadcast_if_small, map_concurrently, materialize
@@ -36,9 +36,10 @@ class ScreenedBatch:
 
     # Every upload, with its resolved `stock_date` and an `error_message` that is null if it applies.
     uploads: DataFrame
-    # The prepared rows of the uploads that apply.
+    # The prepared rows of the uploads that apply, and their summary per upload and store.
     rows: Mapping[Feed, DataFrame]
-    # The storage limits that uploads break.
+    stores: DataFrame
+    # The storage limits that the other uploads break.
     violations: DataFrame
 
     def latest_rows(self, feed: Feed) -> DataFrame:
@@ -47,7 +48,7 @@ class ScreenedBatch:
 
     def store_names(self) -> DataFrame:
         """The name that each applied upload gives each of its stores."""
-        return union_all(store_names_per_upload(rows, feed) for feed, rows in self.rows.items())
+        return self.stores.select("id_store", *UPLOAD_ORDER, "store_name")
 
 
 def screen(
@@ -55,18 +56,24 @@ def screen(
 ) -> ScreenedBatch:
     """Prepare every upload on its own and set aside those that must fail. Raw lines are read once."""
 
-    def screen_feed(feed: Feed) -> tuple[DataFrame, DataFrame]:
+    def check(feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
         if feed is SALES:
             prepared = materialize(prepare_sales(batch.lines[feed], batch.uploads, rules))
         else:
             prepared = materialize(prepare_stock(batch.lines[feed], batch.uploads, fallback_stock_date, rules))
-        broken = materialize(limit_violations(prepared, feed, rules))
-        return prepared.join(broadcast_if_small(broken.select("upload_id")), "upload_id", "left_anti"), broken
+        summary = materialize(summarize_stores(prepared, feed, rules))
+        return prepared, summary, limit_violations(prepared, summary, rules)
 
-    rows, broken = zip(*map_concurrently(batch.uploads.sparkSession, screen_feed, batch.lines))
-    violations = union_all(broken)
+    rows, stores, broken = zip(*map_concurrently(batch.uploads.sparkSession, check, batch.lines))
+    violations = materialize(union_all(broken))
+    failed = broadcast_if_small(violations.select("upload_id"))
     uploads = resolve_stock_dates(validate_uploads(batch.own_uploads()), fallback_stock_date)
-    return ScreenedBatch(_with_limit_errors(uploads, violations), dict(zip(batch.lines, rows)), violations)
+    return ScreenedBatch(
+        _with_limit_errors(uploads, violations),
+        {feed: prepared.join(failed, "upload_id", "left_anti") for feed, prepared in zip(batch.lines, rows)},
+        union_all(stores).join(failed, "upload_id", "left_anti"),
+        violations,
+    )
 
 
 def _with_limit_errors(uploads: DataFrame, violations: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,17 @@ def type_sales_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES, *extra: Col
     A line without a valid date or store is dropped; an invalid quantity or revenue counts as 0.
     Returns, zeros and repeated lines all stay.
     """
-    return lines.select(
+    keys = {"sale_date": parse_sale_date(F.col("date_text")), "store_number": parse_store_number(F.col("id_store"))}
+    return _with_required(lines, keys).select(
         "upload_id",
         "row_no",
-        parse_sale_date("date_text").alias("sale_date"),
+        "sale_date",
         *_store_and_product(),
-        normalize_brand("brand_name", rules).alias("brand"),
+        normalize_brand(F.col("brand_name"), rules).alias("brand"),
         parse_quantity(F.col("quantity")).alias("qty"),
         parse_revenue(F.col("revenue")).alias("revenue"),
         *extra,
-    ).where("sale_date is not null and id_store is not null")
+    )
 
 
 def clean_sales_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -46,11 +49,12 @@ def clean_stock_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     A line without a valid store is dropped. One with an uncounted status stays, with three zeros.
     """
-    typed = lines.where(in_category(rules)).select(
+    keys = {"store_number": parse_store_number(F.col("id_store"))}
+    typed = _with_required(lines.where(in_category(rules)), keys).select(
         "upload_id",
         "row_no",
         *_store_and_product(),
-        brand_of_product("product_name", rules).alias("brand"),
+        brand_of_product(F.col("product_name"), rules).alias("brand"),
         F.ifnull(strip("inventory_status"), F.lit("")).alias("inventory_status"),
         parse_quantity(F.col("quantity")).alias("qty"),
     )
@@ -58,12 +62,22 @@ def clean_stock_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         bucket: F.when(F.col("inventory_status").isin(statuses), F.col("qty")).otherwise(0)
         for bucket, statuses in rules.status_buckets.items()
     }
-    return typed.where("id_store is not null").withColumns(buckets)
+    return typed.withColumns(buckets)
+
+
+def _with_required(lines: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+    """Add the `parsed` columns and keep the lines on which none of them is null.
+
+    Spark would copy plain columns into the filter and parse every cell twice. The output of a
+    generator, even one that gives a single row, is computed once.
+    """
+    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in parsed.items()))))
+    return lines.select("*", once).dropna(subset=list(parsed))
 
 
 def _store_and_product() -> list[Column]:
     return [
-        parse_store_number(F.col("id_store")).alias("id_store"),
+        F.col("store_number").alias("id_store"),
         or_default(strip("store_name"), UNKNOWN_STORE).alias("store_name"),
         empty_to_null(strip("product_code")).alias("product_code"),
     ]

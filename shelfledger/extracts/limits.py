@@ -2,34 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.extracts.preparation import store_names_per_upload
-from shelfledger.operators.grouping import union_all
+from shelfledger.extracts.preparation import UPLOAD_ORDER
 from shelfledger.schemas import Feed
 from shelfledger.settings import DEFAULT_RULES, Rules
 
+_REVENUE = "day_revenue"
+
 
-def limit_violations(prepared: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def summarize_stores(prepared: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per upload and store, with all that the limits, the dimension and the log need of it.
+
+    The upload names the store after its row with the greatest date, then the greatest brand.
+    """
+    # A null quantity is a sum that has overflowed.
+    quantity_breaches = (
+        F.isnull(measure) | ~F.col(measure).between(rules.min_quantity, rules.max_quantity)
+        for measure in feed.measures
+        if measure != _REVENUE
+    )
+    revenue_breach = F.abs(_REVENUE) >= rules.revenue_bound if _REVENUE in feed.measures else F.lit(False)
+    return prepared.groupBy("id_store", *UPLOAD_ORDER).agg(
+        F.max_by("store_name", F.struct(feed.date, "brand")).alias("store_name"),
+        F.count("*").alias("fact_rows"),
+        F.max(feed.date).alias("last_fact_date"),
+        F.count_if(reduce(or_, quantity_breaches)).alias("quantity_range"),
+        F.count_if(revenue_breach).alias("revenue_range"),
+    )
+
+
+def limit_violations(prepared: DataFrame, stores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per upload and broken rule: `upload_id`, `rule_name` and the number of `violations`.
 
-    `prepared` is read once per kind of rule, so pass materialized rows.
+    `stores` is the result of `summarize_stores` for the `prepared` rows.
     """
-    long_brands = prepared.where(F.length("brand") > rules.max_brand_length).select("upload_id", "brand").distinct()
-    long_names = store_names_per_upload(prepared, feed).where(F.length("store_name") > rules.max_store_name_length)
-    broken_ranges = F.array_distinct(F.array(*(_broken_range(measure, rules) for measure in feed.measures)))
-    offences = [
-        long_brands.select("upload_id", F.lit("brand_length").alias("rule_name")),
-        long_names.select("upload_id", F.lit("store_name_length").alias("rule_name")),
-        prepared.select("upload_id", F.explode(broken_ranges).alias("rule_name")).where("rule_name is not null"),
-    ]
-    return union_all(offences).groupBy("upload_id", "rule_name").agg(F.count("*").alias("violations"))
-
-
-def _broken_range(measure: str, rules: Rules) -> Column:
-    """The name of the range rule that a measure breaks, or null. A null measure has overflowed."""
-    value = F.col(measure)
-    if measure == "day_revenue":
-        return F.when(value.isNull() | (F.abs(value) >= rules.revenue_bound), "revenue_range")
-    return F.when(value.isNull() | ~value.between(rules.min_quantity, rules.max_quantity), "quantity_range")
+    long_brands = (
+        prepared.where(F.length("brand") > rules.max_brand_length)
+        .select("upload_id", "brand")
+        .distinct()
+        .selectExpr("upload_id", "'brand_length' as rule_name", "1L as violations")
+    )
+    long_name = (F.length("store_name") > rules.max_store_name_length).cast("bigint").alias("store_name_length")
+    per_store = stores.unpivot("upload_id", [long_name, "quantity_range", "revenue_range"], "rule_name", "violations")
+    return (
+        per_store.where("violations > 0")
+        .unionByName(long_brands)
+        .groupBy("upload_id", "rule_name")
+        .agg(F.sum("violations").alias("violations"))
+    )

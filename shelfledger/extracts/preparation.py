@@ -64,11 +64,5 @@ def prepare_stock(
     )
 
 
-def store_names_per_upload(prepared: DataFrame, feed: Feed) -> DataFrame:
-    """The name that each upload gives a store: that of its row with the greatest date, then brand."""
-    name = F.max_by("store_name", F.struct(feed.date, "brand"))
-    return prepared.groupBy("id_store", *UPLOAD_ORDER).agg(name.alias("store_name"))
-
-
 def _last_store_name() -> Column:
     return F.max_by("store_name", "row_no").alias("store_name")

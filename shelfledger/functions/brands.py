@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfledger.functions.text import squash, title_case
+from shelfledger.functions.text import WHITE_SPACE_PATTERN, WHITE_SPACE_RANGES, squash, title_case
 from shelfledger.settings import DEFAULT_RULES, UNKNOWN_BRAND, Rules
 
 # Brand cells that stand for "no brand", in upper case.
@@ -17,25 +17,35 @@ _BLANK_BRANDS = ("", "NAN")
 _WORD_PUNCTUATION = ".,;:()[]{}"
 
 
-def normalize_brand(brand_name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
+def normalize_brand(brand_name: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The fixed spelling of a brand if it has one, else its title case; 'UNKNOWN' if blank.
 
     Apply it to raw cells only: the text 'UNKNOWN' is a brand like any other and gives 'Unknown'.
     """
-    return _spell(squash(brand_name), rules)
+    is_plain_word = brand_name.rlike(r"^[A-Za-z]++\z")
+    return _respell(F.when(is_plain_word, F.initcap(brand_name)).otherwise(title_case(squash(brand_name))), rules)
 
 
-def brand_of_product(product_name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
+def brand_of_product(product_name: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The brand that a product name implies: 'Laptop (asus) X1' gives 'Asus'; 'UNKNOWN' if none."""
-    name = squash(product_name)
-    word = F.regexp_extract(name, rf"(?iu)^{re.escape(rules.product_word)} ([^ /]+)", 1)
+    next_word = f"{WHITE_SPACE_PATTERN}++([^{WHITE_SPACE_RANGES}/]++)"
+    word = F.btrim(F.regexp_extract(product_name, _opening(rules.product_word) + next_word, 1), F.lit(_WORD_PUNCTUATION))
     by_prefix = [
-        F.when(F.lower(name).startswith(prefix.lower()), brand) for prefix, brand in rules.brand_by_name_prefix.items()
+        F.when(product_name.rlike(_opening(prefix)), brand) for prefix, brand in rules.brand_by_name_prefix.items()
     ]
-    return F.coalesce(*by_prefix, _spell(F.btrim(word, F.lit(_WORD_PUNCTUATION)), rules))
+    return _respell(F.coalesce(*by_prefix, title_case(word)), rules)
 
 
-def _spell(squashed: Column, rules: Rules) -> Column:
-    fixed = {brand.upper(): brand for brand in rules.brand_spellings} | dict.fromkeys(_BLANK_BRANDS, UNKNOWN_BRAND)
-    spellings = F.create_map(*(F.lit(text) for entry in fixed.items() for text in entry))
-    return F.coalesce(F.try_element_at(spellings, F.upper(squashed)), title_case(squashed))
+def _opening(words: str) -> str:
+    """A pattern for text that starts with `words`, whatever its case and white space."""
+    return f"(?iu)^{WHITE_SPACE_PATTERN}*+" + f"{WHITE_SPACE_PATTERN}++".join(map(re.escape, words.split()))
+
+
+def _respell(brand: Column, rules: Rules) -> Column:
+    """Replace a brand by its fixed spelling, if it has one.
+
+    Unlike `when` or `coalesce`, `elt` lets Spark compute `brand` once for both of its uses.
+    """
+    fixed = {name.upper(): name for name in rules.brand_spellings} | dict.fromkeys(_BLANK_BRANDS, UNKNOWN_BRAND)
+    choice = F.array_position(F.lit(list(fixed)), F.upper(brand)).cast("int") + 1
+    return F.ifnull(F.elt(choice, brand, *map(F.lit, fixed.values())), F.lit(UNKNOWN_BRAND))

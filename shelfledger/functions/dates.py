@@ -7,17 +7,19 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfledger.functions.text import WHITE_SPACE_PATTERN, empty_to_null
+from shelfledger.functions.text import WHITE_SPACE_PATTERN, strip
 
-_PADDED_DATE = rf"^{WHITE_SPACE_PATTERN}*+([0-9]{{1,2}}/[0-9]{{1,2}}/(?!0000)[0-9]{{4}}){WHITE_SPACE_PATTERN}*+\z"
+_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
+_PADDED_DATE = rf"^{WHITE_SPACE_PATTERN}*+{_DATE}{WHITE_SPACE_PATTERN}*+\z"
 
 # A date stamp in a file name, read as yyyyMMdd.
 _NAME_STAMP = r"20[0-9]{6}"
 
 
-def parse_sale_date(text: Column | str) -> Column:
+def parse_sale_date(text: Column) -> Column:
     """A day/month/year cell with a four-digit year; null unless it names a real date."""
-    return F.try_to_date(empty_to_null(F.regexp_extract(text, _PADDED_DATE, 1)), "d/M/yyyy")
+    unpadded = F.when(text.rlike(rf"^{_DATE}\z"), text).when(text.rlike(_PADDED_DATE), strip(text))
+    return F.try_to_date(unpadded, "d/M/yyyy")
 
 
 def date_in_file_name(file_name: Column | str) -> Column:

@@ -9,27 +9,26 @@ from shelfledger.functions.text import WHITE_SPACE_PATTERN, strip
 from shelfledger.schemas import STORED_MONEY, SUMMED_MONEY
 
 # ASCII digits with an optional sign, decimal point and exponent.
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PADDED_NUMBER = rf"^{WHITE_SPACE_PATTERN}*+({_NUMBER}){WHITE_SPACE_PATTERN}*+\z"
+_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # Most cells look like this, and need neither trimming nor wide decimal arithmetic.
 _PLAIN_INTEGER = r"^-?[0-9]{1,15}\z"
 
+# The groups of this pattern, joined, are what matters of a padded number cell. Other text has none.
+_SIGNIFICANT_PARTS = rf"""(?xs) ^{WHITE_SPACE_PATTERN}*+ (?:
+      ([+-]?[0-9]*+\.[0-9]{{22}}) 0*+ ([1-9]) [0-9]*+  # Excess decimals fold into one, so no tie arises.
+    | ([+-]?(?:0++\.?0*+|\.0++)) [eE][+-]?[0-9]++      # Zero is zero under any exponent.
+    | ([+-]?[0-9]*+\.?[0-9]*+)
+      (?: ([eE][+-]?) 0* ([0-9]{{1,4}}) [0-9]*+ )?     # Rescaling 1e-99999999 would take minutes.
+    ) {WHITE_SPACE_PATTERN}*+ \z | .+"""
+
 # Fifteen whole digits, so that the cast itself rejects 1e15 and beyond.
 _EXACT = "decimal(38,23)"
 
 
 def _exact_number(text: Column) -> Column:
     """A cell as a decimal that truncates and rounds to cents as its text does; null if invalid."""
-    digits = F.regexp_extract(text, _PADDED_NUMBER, 1)
-    # Decimals that the type can't hold are folded into one, so that the cast never creates a tie.
-    folded = F.regexp_replace(digits, r"(?<=\.[0-9]{22})0*+[1-9][0-9]*+\z", "1")
-    return (
-        F.when(digits == "", None)
-        # Rescaling a value such as 1e-99999999 would take minutes, only to give zero.
-        .when(F.abs(digits.cast("double")) < 0.001, 0)
-        .otherwise(folded.try_cast(_EXACT))
-    )
+    return F.regexp_replace(text, _SIGNIFICANT_PARTS, "$1$2$3$4$5$6").try_cast(_EXACT)
 
 
 def is_number(text: Column) -> Column:
@@ -65,7 +64,7 @@ def parse_local_number(text: Column) -> Column:
     """
     trimmed = strip(text)
     plain = F.when(trimmed.contains(","), F.translate(trimmed, ",.", ".")).otherwise(trimmed)
-    return F.when(plain.rlike(rf"^{_NUMBER}\z"), plain.cast("double"))
+    return F.when(plain.rlike(_NUMBER), plain.cast("double"))
 
 
 def sum_units(units: Column | str, where: Column | None = None) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode white space, no-break spaces included. U+3000 is the last such character.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITE_SPACE_PATTERN = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITE_SPACE_RANGES = r"\p{Z}\t-\r\x1c-\x1f\x85"
+WHITE_SPACE_PATTERN = f"[{WHITE_SPACE_RANGES}]"
 
 UNKNOWN_CATEGORY = "unknown"
 

@@ -26,17 +26,16 @@ def infer_unknown_brands(sales_lines: DataFrame, stock_lines: DataFrame, rules:
     name, label, lines = F.col("product_name"), F.col("label"), F.col("lines")
     unknown = materialize(
         stock_lines.where(in_category(rules))
-        .select(squash("product_name").alias("product_name"))
-        .groupBy("product_name")
-        .agg(brand_of_product(F.max("product_name"), rules).alias("derived"))
-        .where((name != "") & (F.col("derived") == UNKNOWN_BRAND))
-        .select(name)
+        .where(brand_of_product(name, rules) == UNKNOWN_BRAND)
+        .select(squash(name).alias("product_name"))
+        .where(name != "")
+        .distinct()
     )
     labelled = materialize(
         sales_lines.where(in_category(rules))
         .groupBy("product_name", "brand_name")
         .count()
-        .groupBy(squash(name).alias("product_name"), normalize_brand("brand_name", rules).alias("label"))
+        .groupBy(squash(name).alias("product_name"), normalize_brand(F.col("brand_name"), rules).alias("label"))
         .agg(F.sum("count").alias("lines"))
     ).where((name != "") & ~label.isin(UNKNOWN_BRAND, UNKNOWN_BRAND.title()))
     per_name = labelled.groupBy(name).agg(

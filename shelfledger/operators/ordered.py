@@ -1,7 +1,7 @@
 """Ranks, running totals and look-backs over groups of any size.
 
 A window function sends a whole group to one task. These operators instead cut the sorted rows into
-slices of even size, work inside each slice, and pass one summary row per slice on to the later
+slices of even size, work inside each slice, and carry one summary row per slice on to the later
 ones. A group that holds most of the rows simply spans many slices.
 
 `order` must tell all rows of a group apart, so that results repeat.
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfledger.runtime import materialize
 
-_HELPERS = ("_group", "_slice", "_place")
+_HELPERS = ("_group", "_slice", "_place", "_carry")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -29,54 +29,27 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each amount's sum over this and all earlier rows of the `within` group. Nulls add 0."""
     sliced = _slice(rows.withColumns({name: F.zeroifnull(amount) for name, amount in amounts.items()}), order, within)
-
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
-    # Only the first group of a slice can have begun earlier, so this holds one row per slice at most.
-    carries = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select("_group", "_slice", F.when(F.count("*").over(earlier_slices) > 0, carried).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-    )
-
-    so_far = _inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .join(F.broadcast(carries), ["_group", "_slice"], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in amounts})
-        .drop(*_HELPERS, "_carry")
-    )
+    summed = sliced.withColumns({name: F.sum(name).over(_slice_until(Window.currentRow)) for name in amounts})
+    if sliced.rdd.getNumPartitions() > 1:
+        summed = summed.join(F.broadcast(_carried_totals(sliced, list(amounts))), ["_group", "_slice"], "left")
+        summed = summed.withColumns({name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in amounts})
+    return summed.drop(*_HELPERS)
 
 
 def with_previous(
     rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add each value as of the nearest earlier row of the `within` group on which it isn't null."""
-    sliced = _slice(rows.withColumns(dict(values)), order, within)
-
-    def last_filled(name: str) -> Column:
-        return F.max_by(F.struct("_group", name), F.when(F.col(name).isNotNull(), F.col("_place")))
-
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.last(name, ignorenulls=True).over(earlier_slices).alias(name) for name in values))
-    # One row per slice: the last value before it, and the group to which that value belongs.
-    carries = (
-        sliced.groupBy("_slice")
-        .agg(*(last_filled(name).alias(name) for name in values))
-        .select("_slice", carried.alias("_carry"))
-    )
 
     def from_earlier_slice(name: str) -> Column:
         return F.when(F.col(f"_carry.{name}._group") == F.col("_group"), F.col(f"_carry.{name}.{name}"))
 
-    before = _inside_slice().rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.withColumns({name: F.last(name, ignorenulls=True).over(before) for name in values})
-        .join(F.broadcast(carries), "_slice")
-        .withColumns({name: F.coalesce(F.col(name), from_earlier_slice(name)) for name in values})
-        .drop(*_HELPERS, "_carry")
-    )
+    sliced = _slice(rows.withColumns(dict(values)), order, within)
+    found = sliced.withColumns({name: F.last(name, ignorenulls=True).over(_slice_until(-1)) for name in values})
+    if sliced.rdd.getNumPartitions() > 1:
+        found = found.join(F.broadcast(_carried_values(sliced, list(values))), "_slice")
+        found = found.withColumns({name: F.coalesce(F.col(name), from_earlier_slice(name)) for name in values})
+    return found.drop(*_HELPERS)
 
 
 def _slice(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
@@ -86,5 +59,28 @@ def _slice(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]
     return materialize(numbered.withColumn("_group", F.struct(*within) if within else F.lit(0)))
 
 
-def _inside_slice():
-    return Window.partitionBy("_slice", "_group").orderBy("_place")
+def _slice_until(last_row: int) -> WindowSpec:
+    return Window.partitionBy("_slice", "_group").orderBy("_place").rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _carried_totals(sliced: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What a group has summed before a slice. Only a slice's first group has, so one row per slice at most."""
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names))
+    return (
+        sliced.groupBy("_group", "_slice")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select("_group", "_slice", F.when(F.count("*").over(earlier) > 0, totals).alias("_carry"))
+        .where("_carry is not null")
+    )
+
+
+def _carried_values(sliced: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per slice: the last filled value before it, and the group to which that belongs."""
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    last_filled = (
+        F.max_by(F.struct("_group", name), F.when(F.col(name).isNotNull(), F.col("_place"))).alias(name)
+        for name in names
+    )
+    values = F.struct(*(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in names))
+    return sliced.groupBy("_slice").agg(*last_filled).select("_slice", values.alias("_carry"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.plans.inputs import SALES_DATE, STOCK_DATE, TODAY, Inputs
-from shelfledger.reports import brand, dashboard, drilldown, export, saved, store
+from shelfledger.reports import brand, dashboard, drilldown, export, saved, store, workbooks
 from shelfledger.runtime import materialize, new_work_folder
 from shelfledger.schemas import REPORT_FILES, SALES, STOCK
 from shelfledger.sources.parquet import read_input, save_result
@@ -58,6 +58,12 @@ def export_reports(
     return export.read_exported_figures(spark, output_folder, sales_date, stock_date)
 
 
+def publish_styled_workbooks(spark: SparkSession, data_dir: str, *, output_folder: str | None = None) -> DataFrame:
+    """Write the two-sheet report workbook of every date in the history, and list the files."""
+    output_folder = output_folder or new_work_folder(spark, "workbooks")
+    return workbooks.publish_workbook_history(Inputs(spark, data_dir).star(), output_folder)
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures with their labels."""
     return dashboard.headline_figures(brand_report(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.operators.grouping import last_per_key, union_all
+from shelfledger.runtime import materialize
 from shelfledger.schemas import Table
 from shelfledger.sources.parquet import TableFolder
 
@@ -30,11 +31,9 @@ class StreamRun:
         """Call `apply_batch` with the new or changed rows of each batch, resuming from the checkpoint."""
 
         def on_batch(rows: DataFrame, _batch_id: int) -> None:
-            rows.persist()
-            try:
-                apply_batch(rows)
-            finally:
-                rows.unpersist()
+            # The stream's own session runs without adaptive execution, and so without its handling
+            # of skew. A union with nothing moves the rows back to the caller's session.
+            apply_batch(union_all([stream.sparkSession.range(0).limit(0).select(), materialize(rows)]))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.checkpoint_folder}/progress")
