@@ -62,9 +62,8 @@ def brand_spelling_groups(sales_lines: DataFrame, min_length: int = 4, rules: Ru
             r"sha2(concat(left(word, slot div 2), '\t', substr(word, (slot + 1) div 2 + 1)), 256) as pattern",
         )
     )
-    grouped = materialize(
-        brands.withColumn("member", F.sha2("brand", 256)).join(connect_by_shared_key(patterns, "member", "pattern"), "member")
-    )
+    components = connect_by_shared_key(patterns, "member", "pattern")
+    grouped = materialize(brands.withColumn("member", F.sha2("brand", 256)).join(components, "member"))
     groups = grouped.groupBy("component").agg(
         F.min_by("brand", F.struct(-F.col("lines"), "brand")).alias("suggested_brand"), F.count("*").alias("group_size")
     )

@@ -21,6 +21,8 @@ from shelfledger.warehouse.star import Star
 
 PAIR = ["store_id", "brand_id"]
 
+_LEVELS = ["new_stock", "stock_volume"]
+
 
 def timeline(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per store, brand and `day` with any fact; facts without both ids are left out.
@@ -30,13 +32,11 @@ def timeline(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """
     facts = union_all(
         [
-            sales.selectExpr(*PAIR, "sale_date as day", "zeroifnull(day_qty) as qty"),
-            stock.selectExpr(
-                *PAIR, "stock_date as day", "zeroifnull(new_stock) as new_stock", "zeroifnull(stock_volume) as stock_volume"
-            ),
+            sales.selectExpr(*PAIR, "sale_date as day", "day_qty as qty").fillna(0, ["qty"]),
+            stock.selectExpr(*PAIR, "stock_date as day", *_LEVELS).fillna(0, _LEVELS),
         ]
     )
-    sums = (F.sum(measure).alias(measure) for measure in ("qty", "new_stock", "stock_volume"))
+    sums = (F.sum(measure).alias(measure) for measure in ("qty", *_LEVELS))
     return facts.dropna(subset=PAIR).groupBy(*PAIR, "day").agg(F.unix_date("day").alias("day_number"), *sums)
 
 
@@ -49,6 +49,7 @@ def stock_cover_as_of(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Each sales fact with the pair's latest snapshot up to its date, and the days of stock that implies."""
     month = Window.partitionBy(*PAIR, F.trunc("day", "month")).orderBy("day")
     snapshot_day = F.when(F.col("stock_volume").isNotNull(), F.col("day"))
+    cover = days_of_stock(F.col("stock_volume"), F.col("mtd_qty"), F.dayofmonth("day"))
     return (
         timeline(sales, stock)
         .withColumns(
@@ -66,9 +67,7 @@ def stock_cover_as_of(sales: DataFrame, stock: DataFrame) -> DataFrame:
             "stock_date",
             "stock_volume",
             F.datediff("day", "stock_date").alias("age_days"),
-            F.when(
-                F.col("stock_date").isNotNull(), days_of_stock(F.col("stock_volume"), F.col("mtd_qty"), F.dayofmonth("day"))
-            ).alias("stock_day"),
+            F.when(F.col("stock_date").isNotNull(), cover).alias("stock_day"),
         )
     )
 
@@ -99,9 +98,8 @@ def stockout_spells(sales: DataFrame, stock: DataFrame, demand_days: int = 28) -
         .withColumn("prior_qty", _sold_until(-1) - _sold_until(-1 - demand_days))
         .where("new_stock is not null")
         # The number of stocked snapshots so far is the same all through a spell.
-        .withColumns(
-            {"spell": F.count_if(F.col("new_stock") > 0).over(along_timeline()), "next_day": F.lead("day").over(along_timeline())}
-        )
+        .withColumn("spell", F.count_if(F.col("new_stock") > 0).over(along_timeline()))
+        .withColumn("next_day", F.lead("day").over(along_timeline()))
         .where("new_stock <= 0")
         .groupBy(*PAIR, "spell")
         .agg(
@@ -141,7 +139,9 @@ def idle_stock(star: Star, stock_date: date, idle_days: int = 30) -> DataFrame:
     )
 
 
-def transfer_plan(sales: DataFrame, stock: DataFrame, sales_date: date, stock_date: date, cover_days: int = 14) -> DataFrame:
+def transfer_plan(
+    sales: DataFrame, stock: DataFrame, sales_date: date, stock_date: date, cover_days: int = 14
+) -> DataFrame:
     """Transfers of new units, brand by brand, from the largest surpluses to the largest needs.
 
     A store needs what it lacks to cover `cover_days` at this month's rate. It can spare what it

@@ -169,5 +169,6 @@ def _store_days(sales: DataFrame) -> DataFrame:
 def _with_lower_median(store_days: DataFrame, value: Column, name: str) -> DataFrame:
     """Add the store's number of `days` and, as `name`, the lower median of `value` over them."""
     store = Window.partitionBy("store_id")
-    placed = store_days.withColumns({"place": F.row_number().over(store.orderBy(value)), "days": F.count("*").over(store)})
+    place = F.row_number().over(store.orderBy(value))
+    placed = store_days.withColumns({"place": place, "days": F.count("*").over(store)})
     return placed.withColumn(name, F.max(F.when(F.expr("place = (days + 1) div 2"), value)).over(store))

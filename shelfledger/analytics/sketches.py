@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.extracts.cleaning import clean_sales_lines
-from shelfledger.functions.text import category_name, strip
+from shelfledger.functions.text import category_name, strip_cell
 from shelfledger.settings import DEFAULT_RULES, Rules
 
 # HyperLogLog with 2**14 registers: at most 16 KB per summary, and a standard error of 0.8%.
@@ -40,7 +40,7 @@ def selling_stores(sketches: DataFrame, days: int = 28) -> DataFrame:
 
 def assortment_size(sales_lines: DataFrame) -> DataFrame:
     """Per category and in total, the lines and the estimated distinct products and store listings."""
-    lines = sales_lines.select("main_category", strip("id_store").alias("store"), strip("product_code").alias("product"))
+    lines = sales_lines.withColumns({"store": strip_cell("id_store"), "product": strip_cell("product_code")})
     # Summaries are built per raw spelling, so only the few spellings need cleaning.
     spellings = (
         lines.where("store <> '' and product <> ''")
@@ -58,7 +58,8 @@ def assortment_size(sales_lines: DataFrame) -> DataFrame:
             F.sum("lines").alias("lines"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("products", "listings")),
         )
-        .selectExpr("category is null as is_total", "ifnull(category, 'all') as category", "lines", "products", "listings")
+        .select(F.isnull("category").alias("is_total"), "*")
+        .fillna({"category": "all"})
     )
 
 
@@ -89,9 +90,10 @@ def frequent_products(sales_lines: DataFrame, min_share: float = 0.002) -> DataF
     """
     # The summary's error is at most 3.5 divided by its number of slots, as a share of the lines.
     slots, candidates = math.ceil(3.5 * 8 / min_share), math.ceil(2 / min_share)
-    codes = sales_lines.select(strip("product_code").alias("code")).where("code <> ''")
+    codes = sales_lines.select(strip_cell("product_code").alias("code")).where("code <> ''")
+    leaders = F.expr(f"approx_top_k(code, {candidates}, {slots})")
     return (
-        codes.agg(F.expr(f"approx_top_k(code, {candidates}, {slots})").alias("leaders"), F.count("*").alias("total_lines"))
+        codes.agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
         .select(F.inline("leaders").alias("product_code", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= F.col("total_lines") * min_share * 7 / 8)
     )

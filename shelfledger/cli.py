@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import sum_units
+from shelfledger.plans.catalog import JOBS
+from shelfledger.reports import saved
 from shelfledger.reports.daily import run_daily
 from shelfledger.reports.export import MissingSnapshotError, export_reports
+from shelfledger.reports.layout import BRAND_SHEET
 from shelfledger.reports.workbooks import publish_workbook
 from shelfledger.runtime import create_session
 from shelfledger.schemas import FEEDS
@@ -20,12 +26,14 @@ from shelfledger.settings import DEFAULT_RULES, Rules
 from shelfledger.sources.database import Database
 from shelfledger.sources.extract_files import batch_from_files
 from shelfledger.sources.landing import LandingFolder, read_uploads
+from shelfledger.sources.large_csv import batch_from_path
 from shelfledger.sources.parquet import save_result
+from shelfledger.sources.report_archive import ReportArchive, read_report_files
 from shelfledger.streaming.ingestion import start_ingestion
 from shelfledger.streaming.sinks import StreamRun
 from shelfledger.warehouse.audit import FAILED
 from shelfledger.warehouse.integrity import constraint_violations
-from shelfledger.warehouse.loading import load_files
+from shelfledger.warehouse.loading import load_uploads, waiting_drops
 from shelfledger.warehouse.migration import import_database, migrate
 from shelfledger.warehouse.tables import Warehouse
 
@@ -36,73 +44,132 @@ _ROWS_SHOWN = 50
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if an upload failed, a check found faults or a report was refused."""
     options = _parser().parse_args(arguments)
-    spark = create_session(f"shelfledger {options.command}")
-    return options.run(Warehouse(spark, options.warehouse), options) or 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelfledger").setLevel(logging.INFO)
+    return options.run(options) or 0
 
 
-def _migrate(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+def _migrate(options: argparse.Namespace) -> None:
     """Create missing tables and bring old files under the current schema."""
-    migrate(warehouse)
+    migrate(_warehouse(options))
 
 
-def _import_database(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _import_database(options: argparse.Namespace) -> None:
     """Copy the five tables of a relational warehouse into an empty one."""
-    import_database(warehouse, Database(**options.connection))
+    import_database(_warehouse(options), Database(**options.connection))
 
 
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _load(options: argparse.Namespace) -> int:
     """Load a CSV file or workbook, or a folder of them."""
-    feed = _FEEDS[options.feed]
-    files = read_uploads(warehouse.spark, options.path, feed, options.uploaded_by, options.stock_date)
-    entries = load_files(warehouse, files, [feed], options.rules)
+    warehouse, feed = _warehouse(options), _FEEDS[options.feed]
+    batch = batch_from_path(warehouse.spark, options.path, feed, options.uploaded_by, options.stock_date)
+    entries = load_uploads(warehouse, batch, options.rules)
     has_failed = F.col("status") == FAILED
     count, failed, inserted, updated = entries.agg(
         F.count("*"), F.count_if(has_failed), sum_units("rows_inserted"), sum_units("rows_updated")
     ).first()
     print(f"{count} files, {failed} failed; {inserted} rows inserted, {updated} updated")
     if failed:
-        entries.where(has_failed).select("file_name", "error_message").show(_ROWS_SHOWN, truncate=False)
+        _show(entries.where(has_failed).select("file_name", "error_message"))
     return int(failed > 0)
 
 
-def _report(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _drop(options: argparse.Namespace) -> None:
+    """Put a file, or a folder of files, into a landing folder, where `daily` or `ingest` finds them."""
+    spark = _session(options)
+    files = read_uploads(spark, options.path, _FEEDS[options.feed], options.uploaded_by, options.stock_date)
+    print(f"Received as drop {LandingFolder(spark, options.landing).receive(files)}")
+
+
+def _report(options: argparse.Namespace) -> int:
     """Save the brand and store reports as tables and as a workbook."""
-    if options.date:
-        sales_date, stock_date = options.date, options.stock_date
-    else:
-        latest = warehouse.star().latest_dates(date.today()).first()
-        sales_date, stock_date = latest.sales_date, options.stock_date or latest.stock_date
-    star = warehouse.star(sales_date)
+    warehouse = _warehouse(options)
+    sales_date, stock_date = (options.date, options.date) if options.date else warehouse.report_dates(date.today())
+    dates = sales_date, options.stock_date or stock_date
+    star = warehouse.report_star(*dates)
     try:
-        report = export_reports(star, sales_date, stock_date, options.output, require_snapshot=not options.without_stock)
+        report = export_reports(star, *dates, options.output, require_snapshot=not options.without_stock)
     except MissingSnapshotError as refusal:
         print(refusal)
         return 1
-    publish_workbook(star, sales_date, stock_date, f"{options.output}/workbooks")
-    report.orderBy("position").drop("is_total").show(_ROWS_SHOWN, truncate=False)
+    publish_workbook(star, *dates, f"{options.output}/workbooks")
+    _show(report.orderBy("position").drop("is_total"))
     return 0
 
 
-def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Load the files in a landing folder, then save the reports for the latest dates."""
-    batch = batch_from_files(LandingFolder(warehouse.spark, options.landing).files())
+def _daily(options: argparse.Namespace) -> None:
+    """Load the new files in a landing folder, then save the reports for the latest dates."""
+    warehouse = _warehouse(options)
+    landing = LandingFolder(warehouse.spark, options.landing)
+    batch = batch_from_files(landing.files(waiting_drops(warehouse, landing)))
     report = run_daily(warehouse, batch, options.output, date.today(), options.rules)
-    report.orderBy("position").drop("is_total").show(_ROWS_SHOWN, truncate=False)
+    _show(report.orderBy("position").drop("is_total"))
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _ingest(options: argparse.Namespace) -> None:
     """Load the drops that arrive in a landing folder, each once."""
+    warehouse = _warehouse(options)
     landing, run = LandingFolder(warehouse.spark, options.landing), StreamRun(options.checkpoint, options.every)
     start_ingestion(landing, warehouse, run, options.rules).awaitTermination()
 
 
-def _check(warehouse: Warehouse, options: argparse.Namespace) -> int:
+def _check(options: argparse.Namespace) -> int:
     """Write the stored rows that break a key, reference, length or measure rule."""
-    violations = save_result(constraint_violations(warehouse.star(), options.rules), options.output, "constraint_violations")
-    violations.groupBy("table_name", "rule_name").count().orderBy("table_name", "rule_name").show(truncate=False)
+    found = constraint_violations(_warehouse(options).star(), options.rules)
+    violations = save_result(found, options.output, "constraint_violations")
+    _show(violations.groupBy("table_name", "rule_name").count().orderBy("table_name", "rule_name"))
     return int(not violations.isEmpty())
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Write the headline figures, chart series and cell previews of saved report workbooks."""
+    files = read_report_files(_session(options), options.path)
+    archive = ReportArchive.decode(files, options.brand_tab).save_problems(options.output)
+    save_result(saved.preview(archive, options.preview_rows), options.output, "previews")
+    dashboards = saved.SavedDashboards.of(archive)
+    dashboards.save_series(options.output)
+    headlines = files.drop("payload").join(dashboards.headline_figures(), "report_id")
+    _show(save_result(headlines, options.output, "headlines").orderBy(F.desc("saved_at")).drop("top_stores"))
+
+
+def _jobs(_options: argparse.Namespace) -> None:
+    """List the ready-made jobs, each with its dates."""
+    for name, job in JOBS.items():
+        dates = "".join(f" [{parameter}={day}]" for parameter, day in _default_dates(job).items())
+        print(f"{name}{dates}\n    {job.__doc__}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run a ready-made job over a folder of input tables, and save its result under its name."""
+    job, dates = JOBS[options.job], dict(options.dates)
+    if options.rules is not DEFAULT_RULES:
+        raise SystemExit("The ready-made jobs use the default rules.")
+    if unknown := dates.keys() - _default_dates(job).keys():
+        raise SystemExit(f"{options.job} has no date called {', '.join(sorted(unknown))}.")
+    folders = {"output_folder": options.output, "warehouse_folder": options.warehouse}
+    taken = {name: folder for name, folder in folders.items() if name in inspect.signature(job).parameters}
+    _show(save_result(job(_session(options), options.data, **dates, **taken), options.output, options.job))
+
+
+def _default_dates(job: Callable) -> dict[str, date]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, date)}
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return create_session(f"shelfledger {options.command}")
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    if not options.warehouse:
+        raise SystemExit(f"The command {options.command} needs --warehouse.")
+    return Warehouse(_session(options), options.warehouse)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_ROWS_SHOWN, truncate=False)
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -111,45 +178,56 @@ def _rules_file(path: str) -> Rules:
     return Rules(**_json_file(path))
 
 
+def _named_date(text: str) -> tuple[str, date]:
+    name, _, day = text.partition("=")
+    return name, date.fromisoformat(day)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfledger", description="Load and report retail sales and stock.")
-    parser.add_argument("--warehouse", required=True, help="the warehouse folder")
+    parser.add_argument("--warehouse", help="the warehouse folder")
     parser.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="a JSON file with fields of Rules")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        for folder in folders:
+            subparser.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
         return subparser
 
-    command("migrate", _migrate)
+    for upload in (command("load", _load), command("drop", _drop, "landing")):
+        upload.add_argument("feed", choices=_FEEDS)
+        upload.add_argument("path")
+        upload.add_argument("--uploaded-by", required=True)
+        upload.add_argument("--stock-date", type=date.fromisoformat, help="default: the date in each file's name")
 
-    importer = command("import-database", _import_database)
-    importer.add_argument("connection", type=_json_file, help="a JSON file with the JDBC url and properties")
+    command("daily", _daily, "landing", "output")
 
-    load = command("load", _load)
-    load.add_argument("feed", choices=_FEEDS)
-    load.add_argument("path")
-    load.add_argument("--uploaded-by", required=True)
-    load.add_argument("--stock-date", type=date.fromisoformat, help="default: the date in each file's name")
+    ingest = command("ingest", _ingest, "landing", "checkpoint")
+    ingest.add_argument("--every", help="such as '5 minutes'; default: load what is there and stop")
 
-    report = command("report", _report)
-    report.add_argument("--output", required=True)
+    report = command("report", _report, "output")
     report.add_argument("--date", type=date.fromisoformat, help="default: the latest sales date")
     report.add_argument("--stock-date", type=date.fromisoformat, help="default: --date, or else the latest snapshot")
     report.add_argument("--without-stock", action="store_true", help="show zeros if that date has no snapshot")
 
-    daily = command("daily", _daily)
-    daily.add_argument("--landing", required=True)
-    daily.add_argument("--output", required=True)
+    dashboard = command("dashboard", _dashboard, "output")
+    dashboard.add_argument("path", help="a report workbook, or a folder of them")
+    dashboard.add_argument("--brand-tab", default=BRAND_SHEET, help="the tab that holds the brand report")
+    dashboard.add_argument("--preview-rows", type=int, help="default: every row")
 
-    ingest = command("ingest", _ingest)
-    ingest.add_argument("--landing", required=True)
-    ingest.add_argument("--checkpoint", required=True)
-    ingest.add_argument("--every", help="such as '5 minutes'; default: load what is there and stop")
+    command("check", _check, "output")
+    command("migrate", _migrate)
+
+    importer = command("import-database", _import_database)
+    importer.add_argument("connection", type=_json_file, help="a JSON file with the JDBC url and properties")
+
+    command("jobs", _jobs)
 
-    check = command("check", _check)
-    check.add_argument("--output", required=True)
+    runner = command("run", _run, "data", "output")
+    runner.add_argument("job", choices=JOBS, metavar="job")
+    runner.add_argument("dates", nargs="*", type=_named_date, help="such as sales_date=2026-03-30")
     return parser
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.brands import brand_of_product, normalize_brand
 from shelfledger.functions.dates import parse_sale_date
 from shelfledger.functions.numbers import parse_quantity, parse_revenue, parse_store_number
-from shelfledger.functions.text import contains_word, empty_to_null, or_default, strip
+from shelfledger.functions.text import contains_word, empty_to_null, or_default, strip_cell
 from shelfledger.settings import DEFAULT_RULES, UNKNOWN_STORE, Rules
 
 
@@ -55,7 +55,7 @@ def clean_stock_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         "row_no",
         *_store_and_product(),
         brand_of_product(F.col("product_name"), rules).alias("brand"),
-        F.ifnull(strip("inventory_status"), F.lit("")).alias("inventory_status"),
+        F.ifnull(strip_cell("inventory_status"), F.lit("")).alias("inventory_status"),
         parse_quantity(F.col("quantity")).alias("qty"),
     )
     buckets = {
@@ -78,6 +78,6 @@ def _with_required(lines: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
 def _store_and_product() -> list[Column]:
     return [
         F.col("store_number").alias("id_store"),
-        or_default(strip("store_name"), UNKNOWN_STORE).alias("store_name"),
-        empty_to_null(strip("product_code")).alias("product_code"),
+        or_default(strip_cell("store_name"), UNKNOWN_STORE).alias("store_name"),
+        empty_to_null(strip_cell("product_code")).alias("product_code"),
     ]

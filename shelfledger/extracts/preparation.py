@@ -28,12 +28,13 @@ def accepted_uploads(uploads: DataFrame, feed: Feed) -> DataFrame:
     return validate_uploads(uploads).where((F.col("upload_type") == feed.name) & (F.col("verdict") == OK))
 
 
-def sum_sales_lines(clean_lines: DataFrame) -> DataFrame:
+def sum_sales_lines(clean_lines: DataFrame, *further_aggregates: Column) -> DataFrame:
     """Net quantity and revenue per upload, date, store and brand, with the last line's store name."""
     return clean_lines.groupBy("upload_id", *SALES.key).agg(
         _last_store_name(),
         F.try_sum("qty").alias("day_qty"),
         F.sum("revenue").cast(SUMMED_MONEY).alias("day_revenue"),
+        *further_aggregates,
     )
 
 

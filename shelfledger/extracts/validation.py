@@ -56,9 +56,7 @@ def resolve_stock_dates(uploads: DataFrame, fallback: date | Column | None) -> D
     """
     typed, named = F.col("stock_date"), F.col("name_date")
     resolved = F.coalesce(typed, named, F.lit(fallback).cast("date"), F.col("uploaded_at").cast("date"))
+    source = F.when(typed.isNotNull(), "typed").when(named.isNotNull(), "file_name").otherwise("fallback")
     return uploads.withColumn("name_date", date_in_file_name("file_name")).withColumns(
-        {
-            "date_source": F.when(typed.isNotNull(), "typed").when(named.isNotNull(), "file_name").otherwise("fallback"),
-            "stock_date": F.when(F.col("upload_type") == STOCK.name, resolved),
-        }
+        {"date_source": source, "stock_date": F.when(F.col("upload_type") == STOCK.name, resolved)}
     )

@@ -29,7 +29,8 @@ def normalize_brand(brand_name: Column, rules: Rules = DEFAULT_RULES) -> Column:
 def brand_of_product(product_name: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The brand that a product name implies: 'Laptop (asus) X1' gives 'Asus'; 'UNKNOWN' if none."""
     next_word = f"{WHITE_SPACE_PATTERN}++([^{WHITE_SPACE_RANGES}/]++)"
-    word = F.btrim(F.regexp_extract(product_name, _opening(rules.product_word) + next_word, 1), F.lit(_WORD_PUNCTUATION))
+    punctuated = F.regexp_extract(product_name, _opening(rules.product_word) + next_word, 1)
+    word = F.btrim(punctuated, F.lit(_WORD_PUNCTUATION))
     by_prefix = [
         F.when(product_name.rlike(_opening(prefix)), brand) for prefix, brand in rules.brand_by_name_prefix.items()
     ]

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfledger.functions.text import WHITE_SPACE_PATTERN, strip
+from shelfledger.functions.text import WHITE_SPACE_PATTERN
 
-_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
-_PADDED_DATE = rf"^{WHITE_SPACE_PATTERN}*+{_DATE}{WHITE_SPACE_PATTERN}*+\z"
+# The day, month and year of a padded date cell. Any other text matches too, but fills no group.
+_DATE = r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
+_DATE_PARTS = rf"(?s)^{WHITE_SPACE_PATTERN}*+{_DATE}{WHITE_SPACE_PATTERN}*+\z|.+"
 
 # A date stamp in a file name, read as yyyyMMdd.
 _NAME_STAMP = r"20[0-9]{6}"
@@ -18,8 +19,7 @@ _NAME_STAMP = r"20[0-9]{6}"
 
 def parse_sale_date(text: Column) -> Column:
     """A day/month/year cell with a four-digit year; null unless it names a real date."""
-    unpadded = F.when(text.rlike(rf"^{_DATE}\z"), text).when(text.rlike(_PADDED_DATE), strip(text))
-    return F.try_to_date(unpadded, "d/M/yyyy")
+    return F.regexp_replace(text, _DATE_PARTS, "$3-$2-$1").try_cast("date")
 
 
 def date_in_file_name(file_name: Column | str) -> Column:

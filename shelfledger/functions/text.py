@@ -18,6 +18,13 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_cell(name: str) -> Column:
+    """`strip` for a raw column. It skips the cells that start and end in visible ASCII, as most do."""
+    cell = F.col(name)
+    is_tight = cell.between("!", "~") & F.substring(cell.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_tight, cell).otherwise(strip(cell))
+
+
 def squash(text: Column | str) -> Column:
     """Remove outer white space and reduce inner runs to one space. Null gives ''."""
     return F.ifnull(F.trim(F.regexp_replace(text, f"{WHITE_SPACE_PATTERN}+", " ")), F.lit(""))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.analytics.inventory import PAIR
+from shelfledger.operators.ordered import with_position
 from shelfledger.runtime import map_concurrently, materialize
 
-# Vectors have one slot per brand. This bounds them, and the brand-by-brand matrix at 200 MB.
-MAX_BRANDS = 5_000
+# Up to this many brands, the brand-by-brand matrix stays within 32 MB and is broadcast.
+MAX_BROADCAST_BRANDS = 2_000
 
 
 @dataclass(frozen=True)
@@ -25,26 +26,24 @@ class Assortments:
     brands: DataFrame
     # `store_id` and its `units` per slot.
     stores: DataFrame
+    slots: int
 
     @classmethod
     def of(cls, sales: DataFrame) -> Assortments:
         """Sum the facts that record a sale. Returns and facts without both ids don't count."""
-        sold = materialize(sales.where("day_qty > 0").dropna(subset=PAIR).groupBy(*PAIR).agg(F.sum("day_qty").alias("units")))
-        brands = materialize(
-            sold.groupBy("brand_id")
-            .agg(F.count("*").alias("stores"))
-            .withColumn("slot", F.row_number().over(Window.orderBy("brand_id")) - 1)
-        )
-        width = brands.count()
-        if width > MAX_BRANDS:
-            raise ValueError(f"Assortment models take up to {MAX_BRANDS} brands, not {width}.")
+        selling = sales.where("day_qty > 0").dropna(subset=PAIR)
+        sold = materialize(selling.groupBy(*PAIR).agg(F.sum("day_qty").alias("units")))
+        counted = sold.groupBy("brand_id").agg(F.count("*").alias("stores"))
+        brands = with_position(counted, ["brand_id"], "slot").withColumn("slot", F.col("slot") - 1)
+        slots = brands.count()
+        units = F.expr(f"transform(array_repeat(0L, {slots}), (none, slot) -> ifnull(by_slot[slot], none))")
         stores = (
-            sold.join(F.broadcast(brands), "brand_id")
+            sold.join(_shared(brands, slots), "brand_id")
             .groupBy("store_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("slot", "units"))).alias("by_slot"))
-            .selectExpr("store_id", f"transform(array_repeat(0L, {width}), (none, slot) -> ifnull(by_slot[slot], none)) units")
+            .select("store_id", units.alias("units"))
         )
-        return cls(brands, stores)
+        return cls(brands, stores, slots)
 
 
 def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +54,7 @@ def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tu
     """
     assortments = Assortments.of(sales)
     mixes = materialize(
-        assortments.stores.withColumn("total", F.expr("aggregate(units, 0L, (total, count) -> total + count)"))
+        assortments.stores.withColumn("total", _array_sum(F.col("units"), "bigint"))
         .selectExpr("store_id", "total as units", "transform(units, count -> count / total) as mix")
         .withColumn("features", array_to_vector("mix"))
         .sortWithinPartitions("store_id")
@@ -71,8 +70,8 @@ def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tu
         members = min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(mixes)
 
     means = materialize(members.groupBy("segment").agg(_mean_vector("features").alias("mean")))
-    distance = F.expr("aggregate(zip_with(mix, mean, (own, usual) -> pow(own - usual, 2)), 0D, (sum, part) -> sum + part)")
-    stores = members.join(F.broadcast(means), "segment").select("store_id", "units", "segment", distance.alias("distance"))
+    distance = _array_sum(F.zip_with("mix", "mean", lambda own, usual: (own - usual) ** 2), "double").alias("distance")
+    stores = members.join(_shared(means, assortments.slots), "segment").select("store_id", "units", "segment", distance)
     shares = means.select("segment", F.posexplode("mean").alias("slot", "share")).join(assortments.brands, "slot")
     return stores, shares.select("segment", "brand_id", "share")
 
@@ -85,25 +84,25 @@ def recommend_brands(sales: DataFrame, count: int = 3) -> DataFrame:
     Pairs of brands are never spelled out as rows.
     """
     assortments = Assortments.of(sales)
-    brands = F.broadcast(assortments.brands)
     baskets = materialize(assortments.stores.selectExpr("store_id", "transform(units, count -> sign(count)) as basket"))
     listings = baskets.select("*", F.posexplode("basket").alias("slot", "sells")).where("sells > 0")
 
     # Each row is scaled by its own brand's store count here, and by the other brand's at the end.
     together = vector_to_array(Summarizer.sum(array_to_vector("basket")))
+    scaled = F.transform("together", lambda count: F.round(count) / F.sqrt("stores"))
     half_scaled = (
         listings.groupBy("slot")
         .agg(together.alias("together"), F.count("*").alias("stores"))
-        .select("slot", array_to_vector(F.expr("transform(together, shared -> round(shared) / sqrt(stores))")).alias("row"))
+        .select("slot", array_to_vector(scaled).alias("row"))
     )
     scored = (
-        listings.join(F.broadcast(half_scaled), "slot")
+        listings.join(_shared(half_scaled, assortments.slots), "slot")
         .groupBy("store_id")
         .agg(_mean_vector("row").alias("affinity"))
         .join(baskets, "store_id")
         .select("store_id", "basket", F.posexplode("affinity").alias("slot", "affinity"))
         .where("basket[slot] = 0 and affinity > 0")
-        .join(brands, "slot")
+        .join(_shared(assortments.brands, assortments.slots), "slot")
         .selectExpr("store_id", "brand_id", "affinity / sqrt(stores) as score")
     )
     best_first = Window.partitionBy("store_id").orderBy(F.round("score", 9).desc(), "brand_id")
@@ -112,3 +111,12 @@ def recommend_brands(sales: DataFrame, count: int = 3) -> DataFrame:
 
 def _mean_vector(column: str) -> Column:
     return vector_to_array(Summarizer.mean(F.col(column)))
+
+
+def _array_sum(values: Column, kind: str) -> Column:
+    return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+
+
+def _shared(rows: DataFrame, brands: int) -> DataFrame:
+    """Broadcast a table whose size the number of `brands` sets, if they are few; else it is joined by shuffle."""
+    return F.broadcast(rows) if brands <= MAX_BROADCAST_BRANDS else rows

@@ -62,13 +62,13 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     """
     # Period 0 ends on the cut-off, period 1 before it, and period -1 is the one to forecast.
     period = F.col("period")
-    periods = ", ".join(f"zeroifnull(sum(if(period = {n}, day_qty, 0)))" for n in range(max(_SPANS) + _TRAINING_PERIODS))
+    history = F.array(*(sum_units("day_qty", period == back) for back in range(max(_SPANS) + _TRAINING_PERIODS)))
     pairs = materialize(
         sales.dropna(subset=PAIR)
         .withColumn("period", F.floor(F.datediff(F.lit(cutoff), "sale_date") / horizon_days))
         .groupBy(*PAIR)
         .agg(
-            F.expr(f"array({periods})").alias("history"),
+            history.alias("history"),
             F.max(period).alias("first_period"),
             sum_units("day_qty", period == -1).alias("actual_qty"),
         )

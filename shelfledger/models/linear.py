@@ -44,5 +44,6 @@ def _vectors(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def _weighted_sum(model, inputs: Sequence[str]) -> Column:
-    terms = (F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(inputs, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * round(weight, _DECIMALS) for name, weight in zip(inputs, weights))
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))

@@ -14,14 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfledger.runtime import materialize
+from shelfledger.runtime import materialize, place_in_task
 
 _HELPERS = ("_group", "_slice", "_place", "_carry")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `name`, which counts the rows of each `within` group from 1 in `order`."""
-    return with_running_totals(rows, order, {name: F.lit(1)}, within)
+    if within:
+        return with_running_totals(rows, order, {name: F.lit(1)}, within)
+    # Without groups, a row's place in its slice is known already, which saves the window's shuffle.
+    sliced = _slice(rows, order, within).withColumn(name, F.lit(1))
+    return _add_carried_totals(sliced.withColumn(name, F.col("_place") + 1), sliced, [name])
 
 
 def with_running_totals(
@@ -30,10 +34,7 @@ def with_running_totals(
     """Add each amount's sum over this and all earlier rows of the `within` group. Nulls add 0."""
     sliced = _slice(rows.withColumns({name: F.zeroifnull(amount) for name, amount in amounts.items()}), order, within)
     summed = sliced.withColumns({name: F.sum(name).over(_slice_until(Window.currentRow)) for name in amounts})
-    if sliced.rdd.getNumPartitions() > 1:
-        summed = summed.join(F.broadcast(_carried_totals(sliced, list(amounts))), ["_group", "_slice"], "left")
-        summed = summed.withColumns({name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in amounts})
-    return summed.drop(*_HELPERS)
+    return _add_carried_totals(summed, sliced, list(amounts))
 
 
 def with_previous(
@@ -55,7 +56,7 @@ def with_previous(
 def _slice(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
     """Sort `rows` into numbered slices. Range bounds are sampled, so the result is pinned down."""
     in_order = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    numbered = in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    numbered = in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place_in_task()})
     return materialize(numbered.withColumn("_group", F.struct(*within) if within else F.lit(0)))
 
 
@@ -63,6 +64,14 @@ def _slice_until(last_row: int) -> WindowSpec:
     return Window.partitionBy("_slice", "_group").orderBy("_place").rowsBetween(Window.unboundedPreceding, last_row)
 
 
+def _add_carried_totals(summed: DataFrame, sliced: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the sums within each slice into sums from the start of the group."""
+    if sliced.rdd.getNumPartitions() > 1:
+        summed = summed.join(F.broadcast(_carried_totals(sliced, names)), ["_group", "_slice"], "left")
+        summed = summed.withColumns({name: F.col(name) + F.zeroifnull(f"_carry.{name}") for name in names})
+    return summed.drop(*_HELPERS)
+
+
 def _carried_totals(sliced: DataFrame, names: Sequence[str]) -> DataFrame:
     """What a group has summed before a slice. Only a slice's first group has, so one row per slice at most."""
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

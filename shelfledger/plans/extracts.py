@@ -47,7 +47,8 @@ def clean_stock_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted sales upload as daily sales per store and brand."""
     inputs = Inputs(spark, data_dir)
-    return preparation.prepare_sales(inputs.table(SALES.lines), inputs.table(UPLOADS)).drop("uploaded_at", "uploaded_by")
+    prepared = preparation.prepare_sales(inputs.table(SALES.lines), inputs.table(UPLOADS))
+    return prepared.drop("uploaded_at", "uploaded_by")
 
 
 def prepare_stock(spark: SparkSession, data_dir: str) -> DataFrame:

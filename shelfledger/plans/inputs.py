@@ -62,5 +62,6 @@ class Inputs:
     def warehouse(self, folder: str | None = None, *tables: Table) -> Warehouse:
         """The warehouse in `folder`, or a new one. Those of `tables` that it lacks start as the stored ones."""
         warehouse = Warehouse(self.spark, folder or new_work_folder(self.spark, "warehouse"))
-        warehouse.populate({table: self.table(table) for table in tables or WAREHOUSE_TABLES if not warehouse.has(table)})
+        lacking = [table for table in tables or WAREHOUSE_TABLES if not warehouse.has(table)]
+        warehouse.populate({table: self.table(table) for table in lacking})
         return warehouse

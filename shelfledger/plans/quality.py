@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.analytics import identity, quality
-from shelfledger.plans.inputs import Inputs
+from shelfledger.analytics import identity, quality, revisions
+from shelfledger.plans.inputs import SALES_DATE, Inputs
 from shelfledger.runtime import new_work_folder
 from shelfledger.schemas import DIM_STORE, SALES, SOURCE_LOG, STOCK
 from shelfledger.sources.parquet import read_input, save_result
@@ -29,7 +31,8 @@ def category_filter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_extract_lines(spark: SparkSession, data_dir: str, *, output_folder: str | None = None) -> DataFrame:
     """Write the lines that a load drops or counts as zero to `quarantine`, and list their bad cells."""
     lines = quality.quarantined_lines(Inputs(spark, data_dir).batch().lines)
-    return quality.quarantined_cells(save_result(lines, output_folder or new_work_folder(spark, "checks"), "quarantine"))
+    saved = save_result(lines, output_folder or new_work_folder(spark, "checks"), "quarantine")
+    return quality.quarantined_cells(saved)
 
 
 def upload_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,19 @@ def link_store_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of store numbers that may be one site."""
     inputs = Inputs(spark, data_dir)
     return identity.store_sites(inputs.table(DIM_STORE), inputs.table(SALES.lines), inputs.table(STOCK.lines))
+
+
+def reconcile_reports(spark: SparkSession, data_dir: str, *, sales_date: date = SALES_DATE) -> DataFrame:
+    """Each brand's stored month-to-date revenue beside what the brand and the store report show of it."""
+    return revisions.report_reconciliation(Inputs(spark, data_dir).star(), sales_date)
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the waiting sales uploads change on days that have been reported already."""
+    inputs = Inputs(spark, data_dir)
+    return revisions.restatements(inputs.star(), inputs.screened(SALES))
+
+
+def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each uploader's store days take to arrive."""
+    return revisions.arrival_delays(Inputs(spark, data_dir).screened(SALES))

@@ -92,6 +92,8 @@ def top_stores(spark: SparkSession, data_dir: str, *, sales_date: date = SALES_D
 def brand_report_backfill(spark: SparkSession, data_dir: str, *, output_folder: str | None = None) -> DataFrame:
     """Write and return the brand report of every date in the history, one partition per date."""
     reports = brand.brand_report_history(Inputs(spark, data_dir).star())
+    # A date holds one row per brand, so the cost lies in the many small files. All cores share it.
+    reports = reports.repartitionByRange(spark.sparkContext.defaultParallelism, "report_date")
     return save_result(reports, output_folder or new_work_folder(spark, "reports"), "brand_history", "report_date")
 
 
@@ -127,6 +129,12 @@ def product_stock_cover(spark: SparkSession, data_dir: str, *, report_date: date
     return drilldown.product_stock_cover(inputs.batch(), inputs.screened(), report_date)
 
 
+def brand_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's monthly gross sales, returns and return rate in the waiting uploads."""
+    inputs = Inputs(spark, data_dir)
+    return drilldown.brand_returns(inputs.batch(SALES), inputs.screened(SALES))
+
+
 def scan_report_archive(spark: SparkSession, data_dir: str, *, output_folder: str | None = None) -> DataFrame:
     """The cells of every saved workbook under flattened headers."""
     return _archive(spark, data_dir, output_folder).cells()

@@ -35,8 +35,8 @@ def brand_report_of_facts(
     snapshot = stock.where(F.col("stock_date") == (stock_date or sales_date))
     figures = period_figures(sales, snapshot, ["brand"], Periods(sales_date))
     report_date = F.lit(sales_date).alias("report_date")
-    report = _ranked_with_totals(figures.select("*", report_date), sales.sparkSession.range(0, 1, 1, 1).select(report_date))
-    return report.drop("report_date")
+    calendar = sales.sparkSession.range(1, numPartitions=1).select(report_date)
+    return _ranked_with_totals(figures.select("*", report_date), calendar).drop("report_date")
 
 
 def brand_report_history(star: Star) -> DataFrame:

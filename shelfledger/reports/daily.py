@@ -24,6 +24,7 @@ def run_daily(
     """
     create_missing_tables(warehouse)
     load_uploads(warehouse, batch, rules)
-    sales_date, stock_date = warehouse.star().latest_dates(today).select("sales_date", "stock_date").first()
-    report = export_reports(warehouse.star(sales_date), sales_date, stock_date, output_folder, require_snapshot=False)
+    sales_date, stock_date = warehouse.report_dates(today)
+    star = warehouse.report_star(sales_date, stock_date)
+    report = export_reports(star, sales_date, stock_date, output_folder, require_snapshot=False)
     return report.select(F.lit(sales_date).alias("sales_date"), F.lit(stock_date).alias("stock_date"), "*")

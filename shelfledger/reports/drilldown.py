@@ -11,7 +11,7 @@ from shelfledger.extracts.batch import ScreenedBatch, UploadBatch
 from shelfledger.extracts.cleaning import clean_sales_lines, clean_stock_lines, type_sales_lines
 from shelfledger.extracts.preparation import UPLOAD_ORDER
 from shelfledger.functions.dates import Periods
-from shelfledger.functions.numbers import days_of_stock, growth_rate, sum_money, sum_units
+from shelfledger.functions.numbers import days_of_stock, growth_rate, ratio, sum_money, sum_units
 from shelfledger.functions.text import category_name
 from shelfledger.operators.grouping import last_per_key, union_all
 from shelfledger.reports.brand import SALES_FIGURES, period_sums, position_by_revenue
@@ -32,16 +32,16 @@ def category_report(
     applied = screened.uploads.where((F.col("upload_type") == SALES.name) & F.isnull("error_message"))
     uploaded = (
         type_sales_lines(batch.lines[SALES], rules, category_name("main_category").alias("category"))
+        .where(periods.covers(day))
         .groupBy("upload_id", *key)
-        .agg(F.try_sum("qty").alias("day_qty"), F.sum("revenue").alias("day_revenue"), _any(periods.covers(day)))
-        .where("matters")
+        .agg(F.try_sum("qty").alias("day_qty"), F.sum("revenue").alias("day_revenue"))
         .join(applied.select(*UPLOAD_ORDER), "upload_id")
     )
     return (
         last_per_key(uploaded, key, UPLOAD_ORDER)
         .groupBy("category", "brand")
-        .agg(*period_sums(periods), _any(periods.in_month_to_date(day)))
-        .where("matters")
+        .agg(*period_sums(periods), F.bool_or(periods.in_month_to_date(day)).alias("is_current"))
+        .where("is_current")
         .select(
             "category",
             "brand",
@@ -62,10 +62,12 @@ def product_stock_cover(
     """
     product = F.ifnull("product_code", F.lit("")).alias("product_code")
     sales_key, stock_key = ["upload_id", *SALES.key], ["upload_id", "id_store", "brand"]
-    kept_sales = screened.latest_rows(SALES).where(Periods(report_date).in_month_to_date(F.col("sale_date")))
+    is_current = Periods(report_date).in_month_to_date(F.col("sale_date"))
+    kept_sales = screened.latest_rows(SALES).where(is_current)
     kept_stock = screened.latest_rows(STOCK).where(F.col("stock_date") == report_date)
     sold = (
         clean_sales_lines(batch.lines[SALES], rules)
+        .where(is_current)
         .groupBy(*sales_key, product)
         .agg(F.try_sum("qty").alias("qty"), F.sum("revenue").alias("revenue"))
         .join(kept_sales, sales_key, "left_semi")
@@ -91,5 +93,26 @@ def product_stock_cover(
     )
 
 
-def _any(condition):
-    return F.bool_or(condition).alias("matters")
+def brand_returns(batch: UploadBatch, screened: ScreenedBatch, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per month and brand, the gross sales and the returns that the facts hold only as one net figure.
+
+    Only the lines behind the facts that a load would keep count, so a file sent twice counts once.
+    """
+    key, qty, revenue = ["upload_id", *SALES.key], F.col("qty"), F.col("revenue")
+    return (
+        clean_sales_lines(batch.lines[SALES], rules)
+        .groupBy(*key)
+        .agg(
+            F.try_sum(F.when(qty > 0, qty)).alias("sold_qty"),
+            F.try_sum(F.when(qty < 0, -qty)).alias("returned_qty"),
+            sum_money(revenue, revenue > 0).alias("gross_rev"),
+            sum_money(-revenue, revenue < 0).alias("refunded_rev"),
+        )
+        .join(screened.latest_rows(SALES), key, "left_semi")
+        .groupBy(F.trunc("sale_date", "month").alias("month_start"), "brand")
+        .agg(
+            *(sum_units(name).alias(name) for name in ("sold_qty", "returned_qty")),
+            *(sum_money(name).alias(name) for name in ("gross_rev", "refunded_rev")),
+        )
+        .withColumn("return_rate", ratio(F.col("returned_qty"), F.col("sold_qty")))
+    )

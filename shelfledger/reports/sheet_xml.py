@@ -1,14 +1,12 @@
 """Column expressions that render report rows as worksheet XML.
 
 Every report sheet has the same shape: a title, a row of merged group labels, a row of labels, then
-rows of a name and its figures, of which the last is the total.
+rows of a name and its figures, of which the last is the total. Rows have no gaps, so their cells
+need no addresses.
 """
 
 from __future__ import annotations
 
-from itertools import islice, product
-from string import ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +27,8 @@ STYLES = {
 }
 _STYLE_IDS = {name: str(number) for number, name in enumerate(STYLES, start=1)}
 
-# The names of a sheet's 16,384 columns: A to Z, AA to ZZ, and AAA on.
-_COLUMN_NAMES = " ".join(
-    islice(("".join(letters) for size in (1, 2, 3) for letters in product(ascii_uppercase, repeat=size)), 16_384)
-)
+# The size of the largest sheet that the format allows.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 
 def sheet_head(title: Column, groups: Column, labels: Column) -> Column:
@@ -52,19 +48,17 @@ def sheet_head(title: Column, groups: Column, labels: Column) -> Column:
     )
 
 
-def figure_row(position: Column, name: Column, figures: Column, is_total: Column, *, ends_in_percent: bool) -> Column:
-    """The row at `position` below the header: a name, then an array of numbers as text."""
-    row_no = position + LABEL_ROW
-
-    def style(kind: str) -> Column:
-        return F.when(is_total, _STYLE_IDS[f"total_{kind}"]).otherwise(_STYLE_IDS[kind])
+def figure_row(place: Column, name: Column, numbers: Column, is_total: Column, percent: Column | None = None) -> Column:
+    """The row at `place` below the header: a name, an array of numbers as text and perhaps a percentage."""
 
-    def number_cell(figure: Column, index: Column) -> Column:
-        look = F.when(F.lit(ends_in_percent) & (index == F.size(figures) - 1), style("percent")).otherwise(style("number"))
-        return _join('<c r="', _column(index + 1), row_no, '" s="', look, '"><v>', figure, "</v></c>")
+    def cells(look: str) -> Column:
+        number, share = (f'<c s="{_STYLE_IDS[look + kind]}"><v>' for kind in ("number", "percent"))
+        figures = [number, F.array_join(numbers, f"</v></c>{number}"), "</v></c>"]
+        if percent is not None:
+            figures += [share, percent, "</v></c>"]
+        return _join(_text_cell(name, look + "name"), *figures)
 
-    numbers = F.array_join(F.transform(figures, number_cell), "")
-    return _join('<row r="', row_no, '">', _text_cell(_join("A", row_no), name, style("name")), numbers, "</row>")
+    return _join('<row r="', place + LABEL_ROW, '">', F.when(is_total, cells("total_")).otherwise(cells("")), "</row>")
 
 
 def sheet_tail(groups: Column) -> Column:
@@ -72,11 +66,11 @@ def sheet_tail(groups: Column) -> Column:
     last = F.size(groups) - 1
     starts = F.filter(F.sequence(F.lit(1), last), lambda index: F.get(groups, index).isNotNull())
     next_starts = F.array_append(F.slice(starts, 2, F.size(starts)), last + 1)
-    merges = F.zip_with(
-        starts,
-        next_starts,
-        lambda start, after: _join('<mergeCell ref="', _column(start), f"{GROUP_ROW}:", _column(after - 1), f'{GROUP_ROW}"/>'),
-    )
+
+    def merge(start: Column, next_start: Column) -> Column:
+        return _join('<mergeCell ref="', _column(start), f"{GROUP_ROW}:", _column(next_start - 1), f'{GROUP_ROW}"/>')
+
+    merges = F.zip_with(starts, next_starts, merge)
     return _join(
         _join(f'</sheetData><autoFilter ref="A{LABEL_ROW}:', _column(last), f'{LABEL_ROW}"/>'),
         _join('<mergeCells><mergeCell ref="A1:', _column(last), '1"/>', F.array_join(merges, ""), "</mergeCells>"),
@@ -85,13 +79,13 @@ def sheet_tail(groups: Column) -> Column:
 
 
 def _text_row(row_no: int, texts: Column, style: str) -> Column:
-    cells = F.transform(texts, lambda text, index: _text_cell(_join(_column(index), str(row_no)), text, _STYLE_IDS[style]))
+    cells = F.transform(texts, lambda text: _text_cell(text, style))
     return _join(f'<row r="{row_no}">', F.array_join(cells, ""), "</row>")
 
 
-def _text_cell(address: Column, text: Column, style: Column | str) -> Column:
+def _text_cell(text: Column, style: str) -> Column:
     content = _join(' t="inlineStr"><is><t xml:space="preserve">', _escaped(text), "</t></is></c>")
-    return _join('<c r="', address, '" s="', style, '"', F.ifnull(content, F.lit("/>")))
+    return _join(f'<c s="{_STYLE_IDS[style]}"', F.ifnull(content, F.lit("/>")))
 
 
 def _escaped(text: Column) -> Column:
@@ -102,8 +96,12 @@ def _escaped(text: Column) -> Column:
 
 
 def _column(index: Column) -> Column:
-    """The name of the column at `index`, counted from 0."""
-    return F.get(F.split(F.lit(_COLUMN_NAMES), " "), index)
+    """The name of the column at `index`, counted from 0: A to Z, AA to ZZ from 26, and AAA on from 702."""
+    letters = (
+        F.when(index >= first, F.char(ord("A") + F.floor((index - first) / 26**power) % 26))
+        for power, first in ((2, 702), (1, 26), (0, 0))
+    )
+    return F.concat_ws("", *letters)
 
 
 def _join(*parts: Column | str) -> Column:

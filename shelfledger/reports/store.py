@@ -17,8 +17,8 @@ from shelfledger.runtime import materialize
 from shelfledger.schemas import SUMMED_MONEY
 from shelfledger.warehouse.star import Star
 
-# Two columns per brand, a name and two totals must fit the 16,384 columns of a spreadsheet.
-MAX_BRANDS = 8_190
+# Up to this many brands, the list of each report date is broadcast. Longer lists are joined by shuffle.
+MAX_BROADCAST_BRANDS = 1_000
 
 
 def store_report_pivot(star: Star, sales_date: date) -> DataFrame:
@@ -27,7 +27,20 @@ def store_report_pivot(star: Star, sales_date: date) -> DataFrame:
     `brands` lists the selling brands by revenue. `day_revs` and `mtd_revs` follow that list, with
     0 where a store sold nothing.
     """
-    return store_pivots_by_date(star, star.sales.withColumn("report_date", F.lit(sales_date))).drop("report_date")
+    periods, day = Periods(sales_date), F.col("sale_date")
+    cells = (
+        star.with_brand(star.sales.where(periods.in_month_to_date(day)))
+        .groupBy("store_id", "brand")
+        .agg(sum_money("day_revenue", periods.is_day(day)).alias("day_rev"), sum_money("day_revenue").alias("mtd_rev"))
+    )
+    return _pivots(star, cells.withColumn("report_date", periods.report_date)).drop("report_date")
+
+
+def store_pivot_history(star: Star) -> DataFrame:
+    """The pivot of every calendar day of the sales history, as its `report_date`."""
+    key = ["store_id", "brand"]
+    days = star.with_brand(star.sales).groupBy(*key, "sale_date").agg(sum_money("day_revenue").alias("day_rev"))
+    return _pivots(star, _standings(days, key, star.latest_sales_date()))
 
 
 def store_report(star: Star, sales_date: date) -> DataFrame:
@@ -56,54 +69,6 @@ def store_report(star: Star, sales_date: date) -> DataFrame:
     )
 
 
-def store_pivots_by_date(star: Star, dated_sales: DataFrame) -> DataFrame:
-    """The pivot of each `report_date` in `dated_sales`, which holds a fact once per report date.
-
-    Stores are shuffled and ranked with only the brands that they sold. The zeros are filled in last.
-    """
-    periods, day = Periods(F.col("report_date")), F.col("sale_date")
-    cells = materialize(
-        star.with_store(
-            star.with_brand(dated_sales.where(periods.in_month_to_date(day)))
-            .groupBy("report_date", "store_id", "brand")
-            .agg(sum_money("day_revenue", periods.is_day(day)).alias("day_rev"), sum_money("day_revenue").alias("mtd_rev"))
-        )
-    )
-    brand_totals = cells.groupBy("report_date", "brand").agg(
-        sum_money("day_rev").alias("day_rev"), sum_money("mtd_rev").alias("mtd_rev")
-    )
-    stores = (
-        union_all([cells, brand_totals.withColumn("store_name", F.lit(TOTAL_ROW))])
-        .groupBy("report_date", "store_id", "id_store", "store_name")
-        .agg(
-            F.isnull("id_store").alias("is_total"),
-            F.map_from_entries(F.collect_list(F.struct("brand", F.struct("day_rev", "mtd_rev")))).alias("sold"),
-            sum_money("day_rev").alias("total_day_rev"),
-            sum_money("mtd_rev").alias("total_mtd_rev"),
-        )
-    )
-
-    def by_brand(figure: str) -> Column:
-        return F.transform("brands", lambda brand: F.zeroifnull(F.try_element_at("sold", brand)[figure]))
-
-    return (
-        with_position(stores, ["is_total", *_best_first("total_mtd_rev")], "position", within=["report_date"])
-        .join(F.broadcast(_brand_lists(brand_totals)), "report_date")
-        .select(
-            "report_date",
-            F.col("position").cast("int"),
-            "id_store",
-            "store_name",
-            "is_total",
-            "brands",
-            by_brand("day_rev").alias("day_revs"),
-            by_brand("mtd_rev").alias("mtd_revs"),
-            "total_day_rev",
-            "total_mtd_rev",
-        )
-    )
-
-
 def top_stores(star: Star, sales_date: date, count: int = TOP_STORES) -> DataFrame:
     """The stores with the highest month-to-date revenue. `position` lists them weakest first."""
     sales = star.with_brand(star.sales.where(Periods(sales_date).in_month_to_date(F.col("sale_date"))))
@@ -129,20 +94,12 @@ def top_stores_history(star: Star, count: int = TOP_STORES) -> DataFrame:
 
     Spark cuts each task's stores down to `count` per date before the ranking's shuffle.
     """
-    days = materialize(
-        star.with_store(
-            star.with_brand(star.sales).groupBy("store_id", "sale_date").agg(sum_money("day_revenue").alias("day_rev"))
-        )
-    )
-    month = Window.partitionBy("store_id", F.trunc("sale_date", "month")).orderBy("sale_date")
-    # A store's figure stands until its next sale, the end of the month or the end of the history.
-    stands_until = F.least(
-        F.lead("sale_date").over(month) - 1, F.last_day("sale_date"), days.agg(F.max("sale_date")).scalar()
-    )
+    revenue = sum_money("day_revenue").alias("day_rev")
+    days = materialize(star.with_store(star.with_brand(star.sales).groupBy("store_id", "sale_date").agg(revenue)))
+    ranking = Window.partitionBy("report_date").orderBy(*_best_first("mtd_rev"))
     leaders = (
-        days.withColumns({"mtd_rev": F.sum("day_rev").over(month).cast(SUMMED_MONEY), "until": stands_until})
-        .select(each_day("sale_date", "until").alias("report_date"), "id_store", "store_name", "mtd_rev")
-        .withColumn("store_rank", F.row_number().over(Window.partitionBy("report_date").orderBy(*_best_first("mtd_rev"))))
+        _standings(days, ["store_id"], days.agg(F.max("sale_date")).scalar())
+        .select("report_date", "id_store", "store_name", "mtd_rev", F.row_number().over(ranking).alias("store_rank"))
         .where(F.col("store_rank") <= count)
     )
     listings = Window.partitionBy("id_store").orderBy("report_date")
@@ -154,10 +111,66 @@ def _best_first(revenue: str) -> list[Column | str]:
     return [F.desc(revenue), "store_name", "id_store"]
 
 
-def _brand_lists(brand_totals: DataFrame) -> DataFrame:
-    """One row per report date with its brands by revenue: `MAX_BRANDS` at most, or the job fails."""
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("mtd_rev"), "brand")))["brand"]
-    too_wide = F.raise_error(F.lit(f"A store report can't show more than {MAX_BRANDS} brands."))
-    return brand_totals.groupBy("report_date").agg(
-        F.when(F.count("*") > MAX_BRANDS, too_wide).otherwise(ranked).alias("brands")
+def _standings(days: DataFrame, key: list[str], last_date: Column) -> DataFrame:
+    """Turn each key's `day_rev` per `sale_date` into its `day_rev` and `mtd_rev` per `report_date`.
+
+    A figure stands until the key's next sale, the end of the month or `last_date`.
+    """
+    month = Window.partitionBy(*key, F.trunc("sale_date", "month")).orderBy("sale_date")
+    until = F.least(F.lead("sale_date").over(month) - 1, F.last_day("sale_date"), last_date)
+    return (
+        days.withColumns({"mtd_rev": F.sum("day_rev").over(month).cast(SUMMED_MONEY), "until": until})
+        .withColumn("report_date", each_day("sale_date", "until"))
+        .withColumn("day_rev", F.expr("if(report_date = sale_date, day_rev, 0)"))
+    )
+
+
+def _pivots(star: Star, cells: DataFrame) -> DataFrame:
+    """The pivots of `cells`, which hold `day_rev` and `mtd_rev` per report date, store and brand.
+
+    Stores are shuffled and ranked with only the brands that they sold. The zeros are filled in last.
+    """
+    stores = materialize(star.with_store(_gather_brands(cells, "report_date", "store_id")))
+    brand_totals = (
+        stores.select("report_date", F.inline("sold"))
+        .groupBy("report_date", "brand")
+        .agg(sum_money("day_rev").alias("day_rev"), sum_money("mtd_rev").alias("mtd_rev"))
+    )
+    totals = materialize(_gather_brands(brand_totals, "report_date").withColumn("store_name", F.lit(TOTAL_ROW)))
+    by_revenue = F.transform("sold", lambda cell: F.struct(-cell["mtd_rev"], cell["brand"].alias("brand")))
+    brand_lists = totals.select("report_date", F.sort_array(by_revenue)["brand"].alias("brands"))
+    if star.brands.count() <= MAX_BROADCAST_BRANDS:
+        brand_lists = F.broadcast(brand_lists)
+
+    def by_brand(figure: str) -> Column:
+        return F.transform(F.col("in_order")[figure], lambda amount: F.coalesce(amount, F.lit(0).cast(SUMMED_MONEY)))
+
+    rows = union_all([stores, totals]).withColumns(
+        {"is_total": F.isnull("id_store"), "sold": F.map_from_arrays("sold.brand", "sold")}
+    )
+    return (
+        with_position(rows, ["is_total", *_best_first("total_mtd_rev")], "position", within=["report_date"])
+        .join(brand_lists, "report_date")
+        .withColumn("in_order", F.transform("brands", lambda brand: F.col("sold")[brand]))
+        .select(
+            "report_date",
+            F.col("position").cast("int"),
+            "id_store",
+            "store_name",
+            "is_total",
+            "brands",
+            by_brand("day_rev").alias("day_revs"),
+            by_brand("mtd_rev").alias("mtd_revs"),
+            "total_day_rev",
+            "total_mtd_rev",
+        )
+    )
+
+
+def _gather_brands(cells: DataFrame, *key: str) -> DataFrame:
+    """One row per key with its totals and, as `sold`, its cells: one per brand at most."""
+    return cells.groupBy(*key).agg(
+        F.collect_list(F.struct("brand", "day_rev", "mtd_rev")).alias("sold"),
+        sum_money("day_rev").alias("total_day_rev"),
+        sum_money("mtd_rev").alias("total_mtd_rev"),
     )

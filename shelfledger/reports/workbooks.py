@@ -13,50 +13,66 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import each_day
 from shelfledger.functions.numbers import whole_units
 from shelfledger.operators.grouping import union_all
 from shelfledger.reports import layout
 from shelfledger.reports.brand import brand_report, brand_report_history
-from shelfledger.reports.sheet_xml import STYLES, figure_row, sheet_head, sheet_tail
-from shelfledger.reports.store import store_pivots_by_date
+from shelfledger.reports.sheet_xml import MAX_COLUMNS, MAX_ROWS, STYLES, figure_row, sheet_head, sheet_tail
+from shelfledger.reports.store import store_pivot_history, store_report_pivot
 from shelfledger.runtime import materialize
 from shelfledger.sources.binary import write_files
+from shelfledger.sources.decoders import LABEL_ROW
 from shelfledger.sources.xlsx_package import package_batches
 from shelfledger.warehouse.star import Star
 
 STORES_PER_VOLUME = 50_000
 
+# The store sheet has two columns per brand, besides the name and two totals.
+MAX_BRANDS = (MAX_COLUMNS - 3) // 2
+
 # The brand sheet's group labels, by the column at which each begins.
 _BRAND_GROUPS = {"day_qty": "DAY", "mtd_qty": "MTD", "sp_qty": "SAME PERIOD", "new_stock": "STOCK"}
 _STORE_GROUP = "SHOP"
 
 
 def publish_workbook(
-    star: Star, sales_date: date, stock_date: date | None, output_folder: str, stores_per_volume: int = STORES_PER_VOLUME
+    star: Star,
+    sales_date: date,
+    stock_date: date | None,
+    output_folder: str,
+    stores_per_volume: int = STORES_PER_VOLUME,
 ) -> DataFrame:
     """Write the workbook of one report, replacing an earlier one of that sales date, and list its volumes."""
     dates = {"report_date": F.lit(sales_date), "stock_date": F.lit(stock_date or sales_date)}
     brands = brand_report(star, sales_date, stock_date).withColumns(dates)
-    return _publish(brands, store_pivots_by_date(star, star.sales.withColumns(dates)), output_folder, stores_per_volume)
+    return _publish(brands, store_report_pivot(star, sales_date).withColumns(dates), output_folder, stores_per_volume)
 
 
 def publish_workbook_history(star: Star, output_folder: str, stores_per_volume: int = STORES_PER_VOLUME) -> DataFrame:
     """Write the workbook of every calendar day of the sales history, and list them."""
     brands = brand_report_history(star).withColumn("stock_date", F.col("report_date"))
-    dated_sales = star.sales.withColumn("report_date", each_day("sale_date", F.last_day("sale_date")))
-    return _publish(brands, store_pivots_by_date(star, dated_sales), output_folder, stores_per_volume)
+    return _publish(brands, store_pivot_history(star), output_folder, stores_per_volume)
 
 
 def _publish(brands: DataFrame, pivots: DataFrame, output_folder: str, stores_per_volume: int) -> DataFrame:
     """Write a workbook for each `report_date` of `brands`."""
+    if not 0 < stores_per_volume <= MAX_ROWS - LABEL_ROW:
+        raise ValueError(f"A sheet can't hold {stores_per_volume} stores.")
     brands = materialize(brands)
-    stores = pivots.withColumn("volume", F.ceil(F.col("position") / stores_per_volume).cast("int"))
+    stores = pivots.withColumns(
+        {
+            "volume": F.ceil(F.col("position") / stores_per_volume).cast("int"),
+            "place": (F.col("position") - 1) % stores_per_volume + 1,
+        }
+    )
     volumes = materialize(_volumes(brands, stores))
-    pieces = union_all([_brand_sheet(brands, volumes), _store_sheet(stores, volumes)])
-    package = partial(package_batches, sheet_names=[layout.BRAND_SHEET, layout.STORE_SHEET], styles=list(STYLES.values()))
+    if not volumes.where(F.size("brands") > MAX_BRANDS).isEmpty():
+        raise ValueError(f"A sheet can't show more than {MAX_BRANDS} brands. Use the long store report instead.")
+    sheet_names = [layout.BRAND_SHEET, layout.STORE_SHEET]
+    package = partial(package_batches, sheet_names=sheet_names, styles=list(STYLES.values()))
     files = (
-        pieces.repartition("file_name")
+        union_all([_brand_sheet(brands, volumes), _store_sheet(stores, volumes)])
+        .repartition("file_name")
         .sortWithinPartitions("file_name", "sheet_no", F.asc_nulls_last("position"))
         .mapInArrow(package, "file_name string, payload binary")
         .withColumn("size_bytes", F.octet_length("payload"))
@@ -69,8 +85,9 @@ def _publish(brands: DataFrame, pivots: DataFrame, output_folder: str, stores_pe
 
 def _volumes(brands: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per workbook. The total rows come last, so their positions give each report's size."""
-    brand_totals = brands.where("is_total").selectExpr("report_date", "stock_date", "position - 1 as listed_brands")
-    store_totals = stores.where("is_total").selectExpr("report_date", "brands", "volume", "position - 1 as listed_stores")
+    listed = F.col("position") - 1
+    brand_totals = brands.where("is_total").select("report_date", "stock_date", listed.alias("listed_brands"))
+    store_totals = stores.where("is_total").select("report_date", "brands", "volume", listed.alias("listed_stores"))
     return (
         brand_totals.join(store_totals, "report_date", "left")
         .fillna({"volume": 1, "listed_stores": 0})
@@ -80,26 +97,25 @@ def _volumes(brands: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def _brand_sheet(brands: DataFrame, volumes: DataFrame) -> DataFrame:
-    columns = list(layout.BRAND_HEADERS)
-    figures = (whole_units(name) if name in layout.REVENUE_COLUMNS else F.col(name) for name in columns[1:])
-    texts = F.array(*(figure.cast("string") for figure in figures))
-    rows = brands.join(volumes.select("report_date", "volume"), "report_date").withColumn("figures", texts)
+    name, *figures, growth = layout.BRAND_HEADERS
+    numbers = (whole_units(figure) if figure in layout.REVENUE_COLUMNS else F.col(figure) for figure in figures)
+    texts = F.array(*(number.cast("string") for number in numbers))
+    row = figure_row(F.col("position"), F.col(name), texts, F.col("is_total"), percent=F.col(growth))
     return _sheet(
         1,
-        volumes.withColumn("groups", F.lit([_BRAND_GROUPS.get(name) for name in columns])),
+        volumes.withColumn("groups", F.lit([_BRAND_GROUPS.get(column) for column in layout.BRAND_HEADERS])),
         F.concat_ws(" ", F.lit("Brand report: sales of"), "report_date", F.lit("and stock of"), "stock_date"),
         F.lit(list(layout.BRAND_HEADERS.values())),
-        rows.withColumn("xml", _row("brand", ends_in_percent=True)),
+        brands.join(volumes.select("report_date", "volume"), "report_date").withColumn("xml", row),
     )
 
 
 def _store_sheet(stores: DataFrame, volumes: DataFrame) -> DataFrame:
     def pair(day: Column, month: Column) -> Column:
-        return F.array(whole_units(day).cast("string"), whole_units(month).cast("string"))
+        return F.array(whole_units(day), whole_units(month))
 
-    texts = F.concat(F.flatten(F.zip_with("day_revs", "mtd_revs", pair)), pair(F.col("total_day_rev"), F.col("total_mtd_rev")))
-    # The distinct dates are bounded by the calendar.
-    rows = stores.join(F.broadcast(volumes.select("report_date").distinct()), "report_date").withColumn("figures", texts)
+    by_brand = F.flatten(F.zip_with("day_revs", "mtd_revs", pair))
+    texts = F.concat(by_brand, pair(F.col("total_day_rev"), F.col("total_mtd_rev"))).cast("array<string>")
     groups = F.array_append("brands", layout.TOTAL_GROUP)
     over_pairs = F.flatten(F.transform(groups, lambda group: F.array(group, F.lit(None))))
     under_pairs = F.flatten(F.array_repeat(F.lit(list(layout.STORE_REVENUE_LABELS)), F.size(groups)))
@@ -108,14 +124,10 @@ def _store_sheet(stores: DataFrame, volumes: DataFrame) -> DataFrame:
         volumes.withColumn("groups", F.array_prepend(over_pairs, _STORE_GROUP)),
         F.concat_ws(" ", F.lit("Store report: sales of"), "report_date"),
         F.array_prepend(under_pairs, layout.STORE_HEADER),
-        rows.withColumn("xml", _row("store_name", ends_in_percent=False)),
+        stores.withColumn("xml", figure_row(F.col("place"), F.col("store_name"), texts, F.col("is_total"))),
     )
 
 
-def _row(name: str, *, ends_in_percent: bool) -> Column:
-    return figure_row(F.col("position"), F.col(name), F.col("figures"), F.col("is_total"), ends_in_percent=ends_in_percent)
-
-
 def _sheet(sheet_no: int, volumes: DataFrame, title: Column, labels: Column, rows: DataFrame) -> DataFrame:
     """A sheet's pieces: its head at position 0, its rows, and its tail, which has no position."""
     head = volumes.withColumns({"position": F.lit(0), "xml": sheet_head(title, F.col("groups"), labels)})
@@ -128,4 +140,5 @@ def _sheet(sheet_no: int, volumes: DataFrame, title: Column, labels: Column, row
 
 def _file_name() -> Column:
     later_volume = F.when(F.col("volume") > 1, F.concat(F.lit("vol"), F.col("volume").cast("string")))
-    return F.concat(F.concat_ws("_", F.lit("report"), F.date_format("report_date", "yyyyMMdd"), later_volume), F.lit(".xlsx"))
+    stem = F.concat_ws("_", F.lit("report"), F.date_format("report_date", "yyyyMMdd"), later_volume)
+    return F.concat(stem, F.lit(".xlsx"))

@@ -8,10 +8,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -26,6 +27,12 @@ SESSION_SETTINGS = {
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep streaming state on disk instead of in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # One load generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -70,13 +77,24 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def place_in_task() -> Column:
+    """A row's place within its task, from 0. Materialize it unless the task's row order is fixed."""
+    # `monotonically_increasing_id` keeps that place in its low 33 bits.
+    return F.monotonically_increasing_id() % 2**33
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The result of `action` for each of a few items, computed side by side."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

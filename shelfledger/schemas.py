@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,10 @@ class Table:
         """The schema as a DDL string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def with_column(self, name: str, kind: str) -> Table:
+        """The same table with one more column."""
+        return replace(self, columns={**self.columns, name: kind})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns of `rows`, in order and with the declared types."""
         return rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.columns.items()))
@@ -106,6 +110,9 @@ _LOG_COLUMNS = {
 SOURCE_LOG = Table("upload_log", _LOG_COLUMNS)
 UPLOAD_LOG = Table("upload_log", {**_LOG_COLUMNS, "upload_id": "bigint"}, append_only=True)
 
+# The greatest id that each fact table has given out, so that a load needn't scan the table for it.
+FACT_ID_COUNTERS = Table("fact_id_counters", {"table_name": "string", "last_id": "bigint"}, key=("table_name",))
+
 _RECEIPT_COLUMNS = {
     "upload_type": "string",
     "file_name": "string",

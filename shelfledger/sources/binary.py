@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,14 +19,23 @@ from shelfledger.sources.filesystem import SharedPath
 ship_with_tasks(__package__)
 
 
+def file_version_id() -> Column:
+    """An id of the file from which a row is read. It changes when the file is saved again.
+
+    A filter on it is settled while Spark lists the files, before it opens any.
+    """
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+
+
 def read_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per file at or under `paths`: `path`, `file_name`, `modified_at` and `payload`.
+    """One row per file at or under `paths`: `path`, `version_id`, `file_name`, `modified_at` and `payload`.
 
     Spark doesn't list empty files, nor those whose names start with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([str(path) for path in paths])
     return files.select(
         "path",
+        file_version_id().alias("version_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("payload"),

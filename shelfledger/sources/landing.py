@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.grouping import union_all
+from shelfledger.operators.grouping import last_per_key, union_all
+from shelfledger.runtime import materialize
 from shelfledger.schemas import LANDING_FILES, RECEIPTS, Feed
 from shelfledger.sources.binary import read_files, write_files
 from shelfledger.sources.filesystem import SharedPath
@@ -25,7 +26,7 @@ def read_uploads(
     return LANDING_FILES.conform(
         read_files(spark, path).withColumns(
             {
-                "file_id": F.xxhash64("path", "modified_at"),
+                "file_id": F.col("version_id"),
                 "upload_type": F.lit(feed.name),
                 "uploaded_by": F.lit(uploaded_by),
                 "uploaded_at": F.col("modified_at"),
@@ -41,7 +42,7 @@ class LandingFolder:
     A drop consists of `files/<drop>/<file_id>` with the bytes, the Parquet table `receipts/<drop>`
     with each file's original name, uploader and time, and the marker `ready/<drop>`, which holds
     the drop's name. The marker is written last, so a half-copied drop is never read. Storing files
-    by id keeps a reused name from hiding an earlier upload.
+    by id keeps a reused name from hiding an earlier upload. An id in two drops is one upload.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,17 +57,30 @@ class LandingFolder:
         (self.root / "ready" / drop).publish_text(drop)
         return drop
 
+    def drops(self) -> list[str]:
+        """The names of all complete drops."""
+        return [name for name in (self.root / "ready").child_names() if not name.startswith(".")]
+
+    def receipts(self, drops: Sequence[str] | None = None) -> DataFrame:
+        """The receipts of the given drops, or of all, each with the name of its `drop`."""
+        drops = self.drops() if drops is None else drops
+        if not drops:
+            return RECEIPTS.with_column("drop", "string").empty(self.spark)
+        receipts = self.spark.read.schema(RECEIPTS.ddl).parquet(*(f"{self.root}/receipts/{drop}" for drop in drops))
+        return receipts.withColumn("drop", _folder_name("_metadata.file_path"))
+
     def files(self, drops: Sequence[str] | None = None) -> DataFrame:
         """The files of the given drops, or of all. An empty or absent file has a null payload."""
-        drops = (self.root / "ready").child_names() if drops is None else drops
+        drops = self.drops() if drops is None else drops
         if not drops:
             return LANDING_FILES.empty(self.spark)
-        receipts = self.spark.read.schema(RECEIPTS.ddl).parquet(*(f"{self.root}/receipts/{drop}" for drop in drops))
+        receipts = materialize(last_per_key(self.receipts(drops), ["file_id"], ["drop"]))
         contents = read_files(self.spark, *(f"{self.root}/files/{drop}" for drop in drops)).select(
-            F.col("file_name").try_cast("bigint").alias("file_id"), "payload"
+            _folder_name("path").alias("drop"), F.col("file_name").try_cast("bigint").alias("file_id"), "payload"
         )
         # Unlike an outer join, these two let Spark bring the receipts to the bytes.
-        return union_all([receipts.join(contents, "file_id"), receipts.join(contents, "file_id", "left_anti")])
+        key = ["drop", "file_id"]
+        return union_all([receipts.join(contents, key), receipts.join(contents, key, "left_anti")]).drop("drop")
 
     def new_drops(self, max_per_batch: int) -> DataFrame:
         """A stream with the name of each `drop`, oldest first."""
@@ -74,3 +88,7 @@ class LandingFolder:
         ready.make_folder()
         markers = self.spark.readStream.option("maxFilesPerTrigger", max_per_batch).text(str(ready))
         return markers.select(F.col("value").alias("drop"))
+
+
+def _folder_name(path: str) -> Column:
+    return F.split_part(path, F.lit("/"), F.lit(-2))

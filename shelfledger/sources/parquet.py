@@ -10,12 +10,12 @@ changed and others not yet.
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ _STAGING = "_staging"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
 
+log = logging.getLogger(__name__)
+
 
 def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, under the declared schema."""
@@ -39,7 +41,7 @@ def save_result(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     A rerun replaces the table or, with `partition_by`, only the partitions that `rows` fill.
     """
     path = f"{folder}/{name}"
-    _replacing(rows.hint("rebalance", partition_by) if partition_by else rows, partition_by).parquet(path)
+    _replacing(rows, partition_by).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return saved.select(*rows.columns) if partition_by else saved
 
@@ -56,24 +58,32 @@ class TableFolder:
         """Whether the table's folder exists."""
         return (self.root / table.name).exists()
 
-    def read(self, table: Table, where: Column | None = None, *, apply_defaults: bool = True) -> DataFrame:
-        """The rows of a table; none if it is missing. `where` may use the partition column.
+    def partitions(self, table: Table) -> list[str]:
+        """The values for which the table has a partition folder, in text order."""
+        prefix = f"{table.partitioning.column}="
+        return [name.removeprefix(prefix) for name in (self.root / table.name).child_names() if name.startswith(prefix)]
+
+    def read(self, table: Table, partitions: Iterable | None = None, *, apply_defaults: bool = True) -> DataFrame:
+        """The rows of a table; none if it is missing. With `partitions`, no other folder is even listed.
 
         Files that predate a column give its default, while nulls in newer files stay null.
         """
-        if not self.has(table):
+        base, level = self.root / table.name, table.partitioning
+        wanted = [base] if partitions is None else [base / f"{level.column}={value}" for value in partitions]
+        folders = [str(folder) for folder in wanted if folder.exists()]
+        if not folders:
             return table.empty(self.spark)
-        folders = {table.partitioning.column: table.partitioning.type} if table.partitioning else {}
-        schema = StructType.fromDDL(replace(table, columns={**table.columns, **folders}).ddl)
+        schema = StructType.fromDDL((table.with_column(level.column, level.type) if level else table).ddl)
         if apply_defaults:
             for name, default in table.defaults.items():
                 schema[name].metadata = {"EXISTS_DEFAULT": default}
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table.name}")
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+        return self.spark.read.schema(schema).option("basePath", str(base)).parquet(*folders).select(*table.columns)
 
     def read_touched(self, table: Table, incoming: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which `incoming` rows fall."""
-        return self.read(table, F.col(table.partitioning.column).isin(touched_partitions(table, incoming)))
+        # One value per folder: a date or a bucket number.
+        touched = incoming.selectExpr(table.partitioning.expression).distinct().collect()
+        return self.read(table, [value for (value,) in touched])
 
     def write(self, table: Table, rows: DataFrame, *, arrange: bool = True) -> None:
         """Append `rows` to an append-only table; else replace the partitions that they fill.
@@ -91,6 +101,10 @@ class TableFolder:
         writer = rows.write.mode("append") if table.append_only else _replacing(rows, partition)
         writer.parquet(f"{self.root}/{table.name}")
 
+    def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
+        """`write` several tables side by side."""
+        map_concurrently(self.spark, lambda table: self.write(table, contents[table]), contents)
+
     @contextmanager
     def change(self) -> Iterator[TableFolder]:
         """Yield a staging folder. What is written there reaches the tables when the block ends.
@@ -116,6 +130,7 @@ class TableFolder:
         for name in (self.root / _STAGING).child_names():
             folder = self.root / _STAGING / name
             if (folder / _READY).exists() and not (folder / _RECOVERED).exists():
+                log.warning("Completing the interrupted change in %s", folder)
                 self._publish(TableFolder(self.spark, str(folder), self.tables), again=True)
                 (folder / _RECOVERED).touch()
 
@@ -133,11 +148,6 @@ class TableFolder:
         map_concurrently(self.spark, copy, [table for table in changed if table.append_only])
 
 
-def touched_partitions(table: Table, rows: DataFrame) -> list:
-    """The partition values of `rows`: one per folder of the table, so a list of dates or buckets."""
-    return [row[0] for row in rows.selectExpr(table.partitioning.expression).distinct().collect()]
-
-
 def _replacing(rows: DataFrame, partition: str | None) -> DataFrameWriter:
     writer = rows.write.mode("overwrite")
     return writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition) if partition else writer

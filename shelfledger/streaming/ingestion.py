@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.schemas import FACT_SALES, Table
+from shelfledger.schemas import SALES, Table
 from shelfledger.settings import DEFAULT_RULES, Rules
 from shelfledger.sources.landing import LandingFolder
 from shelfledger.sources.parquet import TableFolder
@@ -34,7 +34,7 @@ def start_ingestion(
     """
     fallback = F.lit(_fallback_stock_date(warehouse, run))
 
-    def apply_batch(arrived: DataFrame) -> None:
+    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
         drops = [row.drop for row in arrived.collect()]
         load_files(warehouse, landing.files(drops), rules=rules, fallback_stock_date=fallback)
 
@@ -46,5 +46,6 @@ def _fallback_stock_date(warehouse: Warehouse, run: StreamRun) -> date | None:
     kept = TableFolder(warehouse.spark, run.checkpoint_folder, [_FALLBACK])
     with kept.change() as staged:
         if not kept.has(_FALLBACK):
-            staged.write(_FALLBACK, warehouse.read(FACT_SALES).agg(F.max("sale_date").alias("stock_date")))
+            latest = F.lit(warehouse.latest_date(SALES)).alias("stock_date")
+            staged.write(_FALLBACK, warehouse.spark.range(1, numPartitions=1).select(latest), arrange=False)
     return kept.read(_FALLBACK).first().stock_date

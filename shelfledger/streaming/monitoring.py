@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.operators.grouping import union_all
 from shelfledger.schemas import Partitioning, Table
-from shelfledger.sources.parquet import TableFolder
 from shelfledger.streaming.sinks import StreamRun, upsert
 from shelfledger.warehouse.audit import FAILED, SUCCESS
 
@@ -26,7 +25,11 @@ UPLOAD_HEALTH = Table(
 
 REPORT_READINESS = Table(
     "report_readiness",
-    {"store_id": "bigint", "report_date": "date", **dict.fromkeys(("sales_at", "stock_at", "ready_at"), "timestamp_ntz")},
+    {
+        "store_id": "bigint",
+        "report_date": "date",
+        **dict.fromkeys(("sales_at", "stock_at", "ready_at"), "timestamp_ntz"),
+    },
     key=("report_date", "store_id"),
     partitioning=Partitioning("report_month", "date", "trunc(report_date, 'month')"),
 )
@@ -34,7 +37,6 @@ REPORT_READINESS = Table(
 
 def start_upload_health(log: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
     """Keep `UPLOAD_HEALTH` current: attempts, failures and merged rows per day and upload type."""
-    folder = TableFolder(log.sparkSession, output_folder, [UPLOAD_HEALTH])
     status, inserted, updated = F.col("status"), F.zeroifnull("rows_inserted"), F.zeroifnull("rows_updated")
     days = (
         log.where("uploaded_at is not null")
@@ -49,7 +51,7 @@ def start_upload_health(log: DataFrame, output_folder: str, run: StreamRun) -> S
         )
         .withColumn("failure_rate", F.expr("failures / attempts"))
     )
-    return run.start(days, lambda changed: upsert(folder, UPLOAD_HEALTH, changed))
+    return run.start(days, lambda changed, _: upsert(output_folder, UPLOAD_HEALTH, changed))
 
 
 def start_report_readiness(sales: DataFrame, stock: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
@@ -58,7 +60,6 @@ def start_report_readiness(sales: DataFrame, stock: DataFrame, output_folder: st
     The two streams feed one aggregate instead of a join, so the state is two timestamps per store
     and day rather than every row of both.
     """
-    folder = TableFolder(sales.sparkSession, output_folder, [REPORT_READINESS])
     arrivals = union_all(
         [
             sales.selectExpr("store_id", "sale_date as report_date", "uploaded_at as sales_at"),
@@ -72,4 +73,4 @@ def start_report_readiness(sales: DataFrame, stock: DataFrame, output_folder: st
         .dropna()
         .withColumn("ready_at", F.greatest("sales_at", "stock_at"))
     )
-    return run.start(ready, lambda changed: upsert(folder, REPORT_READINESS, changed))
+    return run.start(ready, lambda changed, _: upsert(output_folder, REPORT_READINESS, changed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from shelfledger.runtime import materialize
 from shelfledger.schemas import BY_SALE_MONTH, SALES, SUMMED_MONEY, Table
 from shelfledger.settings import DEFAULT_RULES, Rules
 from shelfledger.sources.parquet import TableFolder
-from shelfledger.streaming.sinks import StreamRun, upsert
+from shelfledger.streaming.sinks import LatestTotals, StreamRun
 from shelfledger.warehouse.star import Star
 
 _UPLOADED_SALES = {
@@ -28,7 +28,10 @@ _UPLOADED_SALES = {
     "uploaded_at": "timestamp_ntz",
 }
 
-DAILY_SALES = Table("daily_sales", {**_UPLOADED_SALES, "store_name": "string"}, tuple(SALES.key), BY_SALE_MONTH)
+# `last_row_no` is the line that gave the store name, which a later line of that upload may still change.
+DAILY_SALES = Table(
+    "daily_sales", {**_UPLOADED_SALES, "store_name": "string", "last_row_no": "bigint"}, tuple(SALES.key), BY_SALE_MONTH
+)
 
 # The uploaded values that the totals count at present, kept so that they can be taken back.
 COUNTED_SALES = Table("counted_sales", _UPLOADED_SALES, tuple(SALES.key), BY_SALE_MONTH)
@@ -52,13 +55,22 @@ def start_daily_sales(
 ) -> StreamingQuery:
     """Keep `DAILY_SALES` current from a stream of raw lines; `uploads` is a static table.
 
-    Spark's state adds up the lines of each upload across batches. The table then keeps, per key,
-    the latest upload's sum, so an older upload that arrives late replaces nothing.
+    The lines of one upload add up across batches. A later upload replaces an earlier one, and an
+    older upload that arrives late replaces nothing.
     """
-    folder = TableFolder(uploads.sparkSession, output_folder, [DAILY_SALES])
+    daily_sales = LatestTotals(DAILY_SALES, version=UPLOAD_ORDER)
     accepted = accepted_uploads(uploads, SALES).select(*UPLOAD_ORDER)
-    sums = sum_sales_lines(clean_sales_lines(lines, rules))
-    return run.start(sums, lambda changed: upsert(folder, DAILY_SALES, changed.join(accepted, "upload_id"), UPLOAD_ORDER))
+    totals = [
+        *(F.try_sum(measure).alias(measure) for measure in SALES.measures),
+        F.max_by("store_name", "last_row_no").alias("store_name"),
+        F.max("last_row_no").alias("last_row_no"),
+    ]
+
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        sums = sum_sales_lines(arrived, F.max("row_no").alias("last_row_no"))
+        daily_sales.add(output_folder, sums.join(accepted, "upload_id"), totals, batch_id)
+
+    return run.start(clean_sales_lines(lines, rules).drop("product_code"), apply_batch)
 
 
 def start_brand_months(
@@ -72,9 +84,11 @@ def start_brand_months(
     folder = TableFolder(lines.sparkSession, output_folder, [COUNTED_SALES, BRAND_MONTHS])
     with folder.change() as staged:
         if not folder.has(BRAND_MONTHS):
-            staged.write(BRAND_MONTHS, _add_up(star.named_facts(SALES).select(*_contribution("day_qty", "day_revenue", "1"))))
+            stored = star.named_facts(SALES).select(*_contribution("day_qty", "day_revenue", "1"))
+            staged.write(BRAND_MONTHS, _add_up(stored))
 
-    def apply_batch(arrived: DataFrame) -> None:
+    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
+        arrived = materialize(arrived)
         # The id range lets the scan skip row groups that hold none of these uploads' lines.
         low, high = arrived.agg(F.min("upload_id"), F.max("upload_id")).first()
         own_lines = lines.where(F.col("upload_id").between(low, high)).join(arrived, "upload_id", "left_semi")
@@ -87,8 +101,12 @@ def start_brand_months(
                     "day_qty - zeroifnull(old.day_qty)", "day_revenue - zeroifnull(old.day_revenue)", "int(old is null)"
                 )
             )
-            staged.write(BRAND_MONTHS, _add_up(union_all([folder.read(BRAND_MONTHS), differences])))
-            staged.write(COUNTED_SALES, union_all([counted.join(winners, SALES.key, "left_anti"), winners.drop("old")]))
+            staged.write_all(
+                {
+                    BRAND_MONTHS: _add_up(union_all([folder.read(BRAND_MONTHS), differences])),
+                    COUNTED_SALES: union_all([counted.join(winners, SALES.key, "left_anti"), winners.drop("old")]),
+                }
+            )
 
     return run.start(uploads, apply_batch)
 
@@ -102,7 +120,7 @@ def _winners(incoming: DataFrame, versions: DataFrame) -> DataFrame:
     return incoming.join(current, SALES.key, "left").where(is_later).drop("old_order")
 
 
-def _contribution(qty: str, revenue: str, fact_rows: str) -> list:
+def _contribution(qty: str, revenue: str, fact_rows: str) -> list[Column]:
     """What a sales row adds to its brand's month, given as SQL for the three figures."""
     figures = {"qty": qty, "revenue": revenue, "fact_rows": fact_rows, "last_sale_date": "sale_date"}
     month = F.trunc("sale_date", "month").alias("month_start")

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.operators.grouping import last_per_key, union_all
+from shelfledger.operators.grouping import union_all
 from shelfledger.runtime import materialize
 from shelfledger.schemas import Table
 from shelfledger.sources.parquet import TableFolder
@@ -27,17 +27,17 @@ class StreamRun:
     # Such as "5 minutes". Without it, the job works off what is there and then stops.
     interval: str | None = None
 
-    def start(self, stream: DataFrame, apply_batch: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Call `apply_batch` with the new or changed rows of each batch, resuming from the checkpoint."""
+    def start(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call `apply_batch` with each batch's new or changed rows and its id, resuming from the checkpoint."""
 
-        def on_batch(rows: DataFrame, _batch_id: int) -> None:
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
             # The stream's own session runs without adaptive execution, and so without its handling
             # of skew. A union with nothing moves the rows back to the caller's session.
-            apply_batch(union_all([stream.sparkSession.range(0).limit(0).select(), materialize(rows)]))
+            apply_batch(union_all([stream.sparkSession.range(0).limit(0).select(), rows]), batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.checkpoint_folder}/progress")
-        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
+        return writer.start(checkpointLocation=f"{self.checkpoint_folder}/progress")
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -45,12 +45,49 @@ def read_stream(spark: SparkSession, folder: str, table: Table, max_files_per_ba
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", max_files_per_batch).parquet(str(folder))
 
 
-def upsert(folder: TableFolder, table: Table, updates: DataFrame, precedence: Sequence[str] = ()) -> None:
-    """Merge `updates` into the partitions that they touch.
+def upsert(output_folder: str, table: Table, updates: DataFrame) -> None:
+    """Replace or add the rows of `updates`, one per key, in the partitions that they touch."""
+    updates = materialize(table.conform(updates))
+    folder = TableFolder(updates.sparkSession, output_folder, [table])
+    with folder.change() as staged:
+        kept = folder.read_touched(table, updates).join(updates, list(table.key), "left_anti")
+        staged.write(table, union_all([kept, updates]))
+
+
+@dataclass(frozen=True)
+class LatestTotals:
+    """A table that holds, per key, the totals of its latest version alone, such as an upload or a snapshot.
 
-    Per key, the row with the greatest `precedence` stays; on a tie that is the update.
+    Rows of that version add up across batches, a later version replaces it and an earlier one is
+    ignored. The table is thus all the state there is. A streaming aggregate would have to keep
+    every version for ever, because no watermark may close one.
     """
-    with folder.change() as staged:
-        stored = folder.read_touched(table, updates).withColumn("is_update", F.lit(False))
-        both = union_all([stored, table.conform(updates).withColumn("is_update", F.lit(True))])
-        staged.write(table, last_per_key(both, table.key, [*precedence, "is_update"]))
+
+    table: Table
+    version: Sequence[str]
+
+    def add(self, output_folder: str, parts: DataFrame, totals: Sequence[Column], batch_id: int) -> None:
+        """Add one batch's `parts`, a row per key and version, which `totals` combine with the stored rows.
+
+        Adding can't be repeated, so the ids of the batch and of its stream are stored with the sums.
+        """
+        spark, key = parts.sparkSession, self.table.key
+        last_batch = Table(f"{self.table.name}_last_batch", {"id": "bigint", "stream_id": "string"})
+        # Spark keeps this id in the checkpoint, so it lasts through restarts.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder = TableFolder(spark, output_folder, [self.table, last_batch])
+        with folder.change() as staged:
+            last = folder.read(last_batch).first()
+            if last and last.stream_id != stream_id:
+                raise ValueError(f"{self.table.name} in {output_folder} was written under another checkpoint.")
+            if last and last.id >= batch_id:
+                return
+            parts = materialize(self.table.conform(parts))
+            latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, self.version))
+            latest = (
+                union_all([folder.read_touched(self.table, parts), parts])
+                .withColumn("age", F.rank().over(latest_first))
+                .where("age = 1")
+            )
+            this_batch = spark.sql("select ? as id, ? as stream_id", args=[batch_id, stream_id])
+            staged.write_all({self.table: latest.groupBy(*key, *self.version).agg(*totals), last_batch: this_batch})

@@ -12,7 +12,7 @@ from shelfledger.operators.grouping import union_all
 from shelfledger.runtime import materialize
 from shelfledger.schemas import STOCK, Partitioning, Table
 from shelfledger.sources.parquet import TableFolder
-from shelfledger.streaming.sinks import StreamRun, upsert
+from shelfledger.streaming.sinks import LatestTotals, StreamRun
 
 # A batch from a few stores then rewrites only a part of the table.
 _BY_STORE_BUCKET = Partitioning("store_bucket", "int", "pmod(hash(store_id), 8)")
@@ -39,19 +39,17 @@ STOCK_ALERTS = Table(
 def start_stock_positions(stock: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
     """Keep `STOCK_POSITIONS` at each store's latest snapshot; rows may arrive in any order.
 
-    Spark's state adds up each snapshot across batches. A newer one replaces the older wholly.
+    A snapshot's rows add up across batches. A newer snapshot replaces the older wholly.
     """
-    folder = TableFolder(stock.sparkSession, output_folder, [STOCK_POSITIONS])
-    snapshots = (
-        stock.dropna(subset=PAIR)
-        .groupBy("store_id", "stock_date")
-        .agg(
-            F.count("*").alias("brands"),
-            F.count_if(F.zeroifnull("new_stock") <= 0).alias("brands_out"),
-            *(sum_units(measure).alias(measure) for measure in STOCK.measures),
-        )
-    )
-    return run.start(snapshots, lambda changed: upsert(folder, STOCK_POSITIONS, changed, ["stock_date"]))
+    positions = LatestTotals(STOCK_POSITIONS, version=["stock_date"])
+    counts = {"brands": F.lit(1), "brands_out": (F.zeroifnull("new_stock") <= 0).cast("int")}
+    totals = [sum_units(name).alias(name) for name in (*counts, *STOCK.measures)]
+
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        snapshots = arrived.withColumns(counts).groupBy("store_id", "stock_date").agg(*totals)
+        positions.add(output_folder, snapshots, totals, batch_id)
+
+    return run.start(stock.dropna(subset=PAIR).select("store_id", "stock_date", *STOCK.measures), apply_batch)
 
 
 def start_stock_alerts(stock: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
@@ -63,13 +61,13 @@ def start_stock_alerts(stock: DataFrame, output_folder: str, run: StreamRun) ->
     """
     folder = TableFolder(stock.sparkSession, output_folder, [LAST_LEVELS, STOCK_ALERTS])
 
-    def apply_batch(arrived: DataFrame) -> None:
+    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
         levels = arrived.groupBy(*PAIR, "stock_date").agg(sum_units("new_stock").alias("new_stock"))
         with folder.change() as staged:
             steps = materialize(_steps(folder.read_touched(LAST_LEVELS, arrived), levels))
             changes = steps.where("(new_stock > 0) <> (previous_stock > 0)")
-            staged.write(STOCK_ALERTS, changes.withColumn("alert", F.expr("if(new_stock > 0, 'restocked', 'out')")))
-            staged.write(LAST_LEVELS, steps.where("is_last"))
+            alerts = changes.withColumn("alert", F.expr("if(new_stock > 0, 'restocked', 'out')"))
+            staged.write_all({STOCK_ALERTS: alerts, LAST_LEVELS: steps.where("is_last")})
 
     return run.start(stock.select(*LAST_LEVELS.columns).dropna(subset=PAIR), apply_batch)
 

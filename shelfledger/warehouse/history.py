@@ -17,7 +17,7 @@ def sales_change_feed(star: Star, batch: ScreenedBatch) -> DataFrame:
     """For every applied sales row, the values of its key before and after, and the `outcome`."""
     measures = F.struct("day_qty", "day_revenue")
     old = F.col("old")
-    versions = with_previous(_sales_versions(star, batch), UPLOAD_ORDER, {"old": measures}, within=SALES.key)
+    versions = with_previous(_sales_versions(star, batch, SALES.key), UPLOAD_ORDER, {"old": measures}, within=SALES.key)
     return versions.where("upload_id is not null").select(
         "upload_id",
         *SALES.key,
@@ -34,9 +34,10 @@ def stale_sales_keys(star: Star, batch: ScreenedBatch) -> DataFrame:
 
     A load never deletes, so these are the rows that a corrected file probably meant to remove.
     """
-    surviving = last_per_key(_sales_versions(star, batch), SALES.key, UPLOAD_ORDER)
+    store_day = ["sale_date", "id_store"]
+    surviving = last_per_key(_sales_versions(star, batch, store_day), SALES.key, UPLOAD_ORDER)
     # A store's day holds one surviving row per brand.
-    last_upload = F.max(F.struct(*UPLOAD_ORDER)).over(Window.partitionBy("sale_date", "id_store"))["upload_id"]
+    last_upload = F.max(F.struct(*UPLOAD_ORDER)).over(Window.partitionBy(*store_day))["upload_id"]
     return (
         surviving.withColumn("last_upload_id", last_upload)
         .where("upload_id is distinct from last_upload_id")
@@ -53,13 +54,17 @@ def store_name_history(stores: DataFrame, batch: ScreenedBatch) -> DataFrame:
     versions = with_position(renames, UPLOAD_ORDER, "version", within=["id_store"])
     successors = versions.selectExpr("id_store", "version - 1 as version", "uploaded_at as valid_to")
     return versions.join(successors, ["id_store", "version"], "left").selectExpr(
-        "id_store", "cast(version as int) as version", "store_name", "upload_id", "uploaded_at as valid_from", "valid_to"
+        "id_store", "int(version) as version", "store_name", "upload_id", "uploaded_at as valid_from", "valid_to"
     )
 
 
-def _sales_versions(star: Star, batch: ScreenedBatch) -> DataFrame:
-    """The applied sales rows and, with a null upload that sorts first, the stored facts of their dates."""
+def _sales_versions(star: Star, batch: ScreenedBatch, shared: list[str]) -> DataFrame:
+    """The applied sales rows, and the stored facts that agree with one of them in the `shared` columns.
+
+    A stored fact has a null upload, which sorts first.
+    """
     uploaded = batch.rows[SALES].select(*SALES.key, *SALES.measures, *UPLOAD_ORDER)
-    return union_all([uploaded, star.named_sales_on_dates_of(uploaded)]).withColumns(
+    stored = star.named_sales_on_dates_of(uploaded).join(uploaded.select(*shared).distinct(), shared)
+    return union_all([uploaded, stored]).withColumns(
         {"day_qty": F.zeroifnull("day_qty"), "day_revenue": F.zeroifnull("day_revenue").cast(STORED_MONEY)}
     )

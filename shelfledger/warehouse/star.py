@@ -46,9 +46,10 @@ class Star:
 
     def named_sales_on_dates_of(self, rows: DataFrame) -> DataFrame:
         """The natural key and measures of the sales facts on any `sale_date` that occurs in `rows`."""
-        # The distinct dates are bounded by the calendar.
-        dates = F.broadcast(rows.select("sale_date").distinct())
-        return self.with_names(self.sales.join(dates, "sale_date", "left_semi")).select(*SALES.key, *SALES.measures)
+        # The dates are bounded by the calendar. As a list, unlike a join, they let the scan skip row groups.
+        dates = [day.isoformat() for (day,) in rows.select("sale_date").distinct().collect()]
+        on_dates = F.col("sale_date").isin([F.expr(f"date'{day}'") for day in dates])
+        return self.with_names(self.sales.where(on_dates)).select(*SALES.key, *SALES.measures)
 
     def sales_in_periods(self, sales_date: date) -> DataFrame:
         """The named sales facts that a report for `sales_date` draws on, each with its period."""

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import Periods
 from shelfledger.runtime import map_concurrently
-from shelfledger.schemas import DIM_BRAND, DIM_STORE, FACT_SALES, FACT_STOCK, UPLOAD_LOG, Table
+from shelfledger.schemas import (
+    DIM_BRAND,
+    DIM_STORE,
+    FACT_ID_COUNTERS,
+    FACT_SALES,
+    FACT_STOCK,
+    SALES,
+    STOCK,
+    UPLOAD_LOG,
+    Feed,
+    Table,
+)
 from shelfledger.sources.parquet import TableFolder
 from shelfledger.warehouse.star import Star
 
@@ -21,15 +31,30 @@ class Warehouse(TableFolder):
     """The five warehouse tables under one root. A table that doesn't exist yet reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, WAREHOUSE_TABLES)
-
-    def star(self, sales_date: date | None = None) -> Star:
-        """The facts and dimensions. With `sales_date`, only the two months that its reports need."""
-        months = None
-        if sales_date:
-            periods = Periods(sales_date)
-            months = F.col(FACT_SALES.partitioning.column).between(periods.same_period_start, periods.month_start)
-        return Star(self.read(FACT_SALES, months), self.read(FACT_STOCK), self.read(DIM_STORE), self.read(DIM_BRAND))
+        super().__init__(spark, root, (*WAREHOUSE_TABLES, FACT_ID_COUNTERS))
+
+    def star(self) -> Star:
+        """The whole history of both facts, and the dimensions."""
+        return Star(self.read(FACT_SALES), self.read(FACT_STOCK), self.read(DIM_STORE), self.read(DIM_BRAND))
+
+    def report_star(self, sales_date: date, stock_date: date | None = None) -> Star:
+        """Only what the reports for these dates need: two months of sales and one stock snapshot."""
+        month = sales_date.replace(day=1)
+        sales = self.read(FACT_SALES, [(month - timedelta(1)).replace(day=1), month])
+        stock = self.read(FACT_STOCK, [stock_date or sales_date])
+        return Star(sales, stock, self.read(DIM_STORE), self.read(DIM_BRAND))
+
+    def latest_date(self, feed: Feed) -> date | None:
+        """The greatest date in a feed's facts, if there are any. Only the last filled partition is read."""
+        for partition in reversed(self.partitions(feed.fact)):
+            if latest := self.read(feed.fact, [partition]).agg(F.max(feed.date)).first()[0]:
+                return latest
+        return None
+
+    def report_dates(self, today: date) -> tuple[date, date]:
+        """The default sales and stock date of a report: the latest of each, else `today` and the sales date."""
+        sales_date = self.latest_date(SALES) or today
+        return sales_date, self.latest_date(STOCK) or sales_date
 
     def populate(self, contents: Mapping[Table, DataFrame]) -> None:
         """Fill empty tables with existing rows, ids included. Columns that the rows lack are null."""

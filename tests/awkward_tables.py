@@ -33,7 +33,9 @@ WIDE, ASTRAL = "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "\N{MATHEMATICAL BOLD DIG
 PADDING = ["", "", "", "", " ", "\t", "\xa0", "\n", "\N{IDEOGRAPHIC SPACE} "]
 STORED_BRANDS = ["HP", "Dell", "UNKNOWN", "Unknown", "Total", "GRAND TOTAL", "Élan", WIDE, ASTRAL, "A.b`c <&>"]
 STORED_NAMES = ["Gate", "Gate", "UNKNOWN STORE", "GRAND TOTAL", 'Mall, "2"', WIDE, ASTRAL, ASTRAL * 255, "x" * 256]
-BRAND_CELLS = ["hp", "DELL", "Dell", "del l", "delll", "dall", "ÉLAN", "élann", "NaN", "UNKNOWN", "o'neil  4x", "", None]
+BRAND_CELLS = [
+    "hp", "DELL", "Dell", "del l", "delll", "dall", "ÉLAN", "élann", "NaN", "UNKNOWN", "o'neil  4x", "", None,
+]
 NAME_CELLS = ["Gate", "gate", "Old  Quay", "old quay", "Pier\n9", ASTRAL * 255, "", None]
 PRODUCT_CELLS = [
     "Laptop HP/14", "laptop\xa0(dell), X", "MACBOOKAir", "Laptop Macbook", "Laptops HP", "Laptop ...", "Laptop /x",
@@ -41,8 +43,8 @@ PRODUCT_CELLS = [
 ]
 STATUS_CELLS = ["1-New", "1-New", "3-Show", "5-Error (New)", "7-Show (Sample)", "1-new", "3 - Show", "2-Used", "", None]
 NUMBER_CELLS = [
-    "1", "2", "3", "-1", "0", "2.5", "3.5", "-2.5", "0.125", "0.135", "1e1", "25E-1", ".5", "+4.", "007", "1e15", "1,000",
-    "1d", "NaN", "-", "", None, "2.5" + "0" * 30 + "1", "1e-99999999", "0e99", "\N{ARABIC-INDIC DIGIT THREE}",
+    "1", "2", "3", "-1", "0", "2.5", "3.5", "-2.5", "0.125", "0.135", "1e1", "25E-1", ".5", "+4.", "007", "1e15",
+    "1,000", "1d", "NaN", "-", "", None, "2.5" + "0" * 30 + "1", "1e-99999999", "0e99", "\N{ARABIC-INDIC DIGIT THREE}",
 ]
 STORE_CELLS = ["1", "2", "3", "1", "2", "2.9", "0003", "3e0", "77", "-0.5", "99999999999", "S-1", "", None]
 DATE_CELLS = [
@@ -122,9 +124,12 @@ def _uploads(chance: random.Random) -> list[dict]:
 def _as_file(chance: random.Random, item: dict) -> dict:
     order = chance.sample(range(len(item["feed"].cells)), len(item["feed"].cells) - (chance.random() < 0.1))
     rows = [[row[index] for index in order] + ["note"] for row in builders.grid(item["lines"], item["feed"])]
-    is_csv = item["file_name"].lower().endswith(".csv")
-    payload = builders.csv_bytes(rows) if is_csv else builders.workbook_bytes({"Data": builders.sheet_xml(rows), "About": ""})
-    return item | {"file_id": item["upload_id"], "payload": chance.choice([payload] * 20 + [None, b"", b"\xff" + payload[:99]])}
+    if item["file_name"].lower().endswith(".csv"):
+        payload = builders.csv_bytes(rows)
+    else:
+        payload = builders.workbook_bytes({"Data": builders.sheet_xml(rows), "About": ""})
+    damaged = [None, b"", b"\xff" + payload[:99]]
+    return item | {"file_id": item["upload_id"], "payload": chance.choice([payload] * 20 + damaged)}
 
 
 def _facts(chance: random.Random, feed: Feed) -> list[dict]:
@@ -143,6 +148,9 @@ def _facts(chance: random.Random, feed: Feed) -> list[dict]:
 
 
 def _log(chance: random.Random) -> list[dict]:
+    def moment() -> datetime:
+        return datetime(2026, 3, 7) + timedelta(seconds=chance.randrange(40) * 7200.7)
+
     return [
         {
             "id": 500 - number,
@@ -152,7 +160,7 @@ def _log(chance: random.Random) -> list[dict]:
             "rows_updated": chance.choice([0, 2, None]),
             "status": chance.choice(["success", "failed", "failed", "Failed", None]),
             "error_message": chance.choice([" Lost\xa0\r\n at: x", "Missing: a", ":", "", None]),
-            "uploaded_at": chance.choice([None, *[datetime(2026, 3, 7) + timedelta(seconds=chance.randrange(40) * 7200.7)] * 9]),
+            "uploaded_at": chance.choice([None, *[moment()] * 9]),
         }
         for number in range(200)
     ]
@@ -165,9 +173,11 @@ def _saved_report(chance: random.Random, report_id: int) -> dict:
         body = [[name, *(chance.choice(FIGURE_CELLS) for _ in labels)] for name in names]
         return builders.sheet_xml([["Title"], groups, labels, [None] * len(labels) + ["note"], *body])
 
-    brand_labels = [label if chance.random() < 0.9 else chance.choice([None, "New", "growth rate"]) for label in BRAND_HEADERS.values()]
+    retyped = [None, "New", "growth rate"]
+    brand_labels = [label if chance.random() < 0.9 else chance.choice(retyped) for label in BRAND_HEADERS.values()]
     store_groups = ["SHOP", None, " Total ", None, " ", "TOTAL", None, None]
-    store_labels = [chance.choice(["STORE NAME", None]), "x", "DAY Rev", "MTD Rev", None, "DAY Rev", "MTD Rev", "MTD Rev "]
+    first_label = chance.choice(["STORE NAME", None])
+    store_labels = [first_label, "x", "DAY Rev", "MTD Rev", None, "DAY Rev", "MTD Rev", "MTD Rev "]
     sheets = {
         STORE_SHEET: sheet(store_groups, store_labels, chance.choice([0, 3, 20])),
         BRAND_SHEET: sheet([None, "DAY"], brand_labels, chance.choice([0, 2, 4])),

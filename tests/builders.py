@@ -33,7 +33,8 @@ _ARROW_TYPES = {
 
 
 def arrow_table(table: Table, rows: Sequence[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Sequence[dict]) -> DataFrame:
@@ -103,15 +104,15 @@ def receipt(number: int, feed: Feed) -> dict:
 
 def upload(upload_id: int, lines: Sequence[dict], feed: Feed = SALES, **details) -> dict:
     numbered = [{"upload_id": upload_id, "row_no": row_no, **line} for row_no, line in enumerate(lines, start=1)]
-    return {"upload_id": upload_id, **receipt(upload_id, feed), "header_names": list(feed.headers), "lines": numbered} | details
+    usual = {"upload_id": upload_id, **receipt(upload_id, feed), "header_names": list(feed.headers), "lines": numbered}
+    return usual | details
 
 
 def batch_of(spark: SparkSession, *uploads: dict) -> UploadBatch:
-    feeds = [feed for feed in FEEDS if any(item["upload_type"] == feed.name for item in uploads)]
-    lines = {
-        feed: frame(spark, feed.lines, [line for item in uploads if item["upload_type"] == feed.name for line in item["lines"]])
-        for feed in feeds
-    }
+    lines = {}
+    for feed in FEEDS:
+        if own := [item for item in uploads if item["upload_type"] == feed.name]:
+            lines[feed] = frame(spark, feed.lines, [line for item in own for line in item["lines"]])
     return UploadBatch(frame(spark, UPLOADS, uploads), lines)
 
 
@@ -130,10 +131,11 @@ def star_of(
         ]
         return frame(spark, feed.fact, records)
 
+    stores = [{"id": n + 100, "id_store": n, "store_name": name} for n, name in store_names.items()]
     return Star(
         facts(SALES, sales),
         facts(STOCK, stock),
-        frame(spark, DIM_STORE, [{"id": n + 100, "id_store": n, "store_name": name} for n, name in store_names.items()]),
+        frame(spark, DIM_STORE, stores),
         frame(spark, DIM_BRAND, [{"id": number, "brand": brand} for brand, number in brand_ids.items()]),
     )
 
@@ -170,8 +172,11 @@ def workbook_bytes(sheets: Mapping[str, str], shared: str = "", styles: str = ""
     numbers = {name: len(sheets) - index for index, name in enumerate(sheets)}
 
     def links(targets: Mapping[str, tuple[str, str]]) -> str:
-        items = "".join(f'<Relationship Id="{key}" Type="{link}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+        items = "".join(
+            f'<Relationship Id="{key}" Type="{link}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        )
+        namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
     tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="s{n}"/>' for name, n in numbers.items())
     parts = {

@@ -15,7 +15,11 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = create_session("shelfledger tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

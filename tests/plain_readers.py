@@ -57,7 +57,8 @@ def sheets(payload: bytes | None) -> dict[str, dict[tuple[int, int], str]] | Non
     for name, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="([^"]*)"', parts["xl/workbook.xml"]):
         part = re.search(rf'Id="{link}"[^>]*(worksheets/\w+\.xml)', parts["xl/_rels/workbook.xml.rels"])[1]
         found[name] = {}
-        for letter, row, attributes, content in re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{part}"]):
+        cells = re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{part}"])
+        for letter, row, attributes, content in cells:
             if 't="inlineStr"' in attributes:
                 value = text_of(content)
             elif 't="s"' in attributes:
@@ -91,7 +92,8 @@ def extract(file: dict) -> tuple[list, list[list]] | None:
     if not records:
         return None
     header, *rows = records
-    rows = [[None if cell in STR_NA_VALUES else cell for cell in row] + [None] * (len(header) - len(row)) for row in rows]
+    padded = [row + [None] * (len(header) - len(row)) for row in rows]
+    rows = [[None if cell in STR_NA_VALUES else cell for cell in row] for row in padded]
     return header, [row for row in rows if row != [None] * len(header)]
 
 
@@ -122,5 +124,8 @@ def files_as_uploads(data_dir: str, target: Path) -> str:
     files = read_rows(data_dir, LANDING_FILES)
     uploads = [file | {"upload_id": file["file_id"], "header_names": (extract(file) or [None])[0]} for file in files]
     stored = {table: read_rows(data_dir, table) for table in WAREHOUSE_TABLES}
-    split = {feed.lines: [line for file in files if file["upload_type"] == feed.name for line in lines(file)] for feed in FEEDS}
+    split = {
+        feed.lines: [line for file in files if file["upload_type"] == feed.name for line in lines(file)]
+        for feed in FEEDS
+    }
     return write_tables(target, {UPLOADS: uploads, **split, **stored})

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from shelfledger.cli import main
+from shelfledger.plans import reports
 from shelfledger.runtime import shared_folder
-from shelfledger.schemas import STOCK
+from shelfledger.schemas import FACT_SALES, STOCK, UPLOAD_LOG
 from shelfledger.sources.landing import LandingFolder
-from tests.builders import csv_bytes, files_of, grid, landed, sales_line, sheet_xml, stock_line, workbook_bytes
+from shelfledger.warehouse.tables import Warehouse
+from tests import builders
+from tests.builders import csv_bytes, grid, sales_line, sheet_xml, stock_line, tuples, workbook_bytes
 
 
 @pytest.fixture
@@ -22,7 +26,7 @@ def run(spark, tmp_path, capsys):
     return command
 
 
-def test_load_report_and_check(run, tmp_path):
+def test_load_report_and_check(spark, run, tmp_path):
     inbox, stock_file, output = tmp_path / "inbox", tmp_path / "stock_20260331.xlsx", tmp_path / "output"
     inbox.mkdir()
     (inbox / "sales.csv").write_bytes(csv_bytes(grid([sales_line()])))
@@ -42,18 +46,47 @@ def test_load_report_and_check(run, tmp_path):
     assert (output / "shop_level" / "sales_date=2026-04-01" / "stock_date=2026-03-31").exists()
     assert run("check", "--output", output)[0] == 0
 
+    code, printed = run("dashboard", output / "workbooks", "--output", output, "--preview-rows", "1")
+    assert code == 0 and "report_20260401.xlsx" in printed and "|42.0 " in printed
+    previews = spark.read.parquet(str(output / "previews"))
+    assert tuples(previews.where("col_no = 1"), "shown") == [("Dell",), ("North Gate",)]
+
 
 def test_the_daily_run_takes_its_rules_from_a_file_and_can_be_repeated(spark, run, tmp_path):
     lines = [sales_line(), sales_line(main_category="Phone", sub_category="Phone", brand_name="oneplus")]
-    LandingFolder(spark, tmp_path / "landing").receive(files_of(spark, landed(1, "a.csv", csv_bytes(grid(lines)))))
+    files = builders.files_of(spark, builders.landed(1, "a.csv", csv_bytes(grid(lines))))
+    LandingFolder(spark, tmp_path / "landing").receive(files)
     (tmp_path / "rules.json").write_text(json.dumps({"category_keyword": "phone", "brand_spellings": ["OnePlus"]}))
-    daily = ["--rules", tmp_path / "rules.json", "daily", "--landing", tmp_path / "landing", "--output", tmp_path / "output"]
+    folders = ["--landing", tmp_path / "landing", "--output", tmp_path / "output"]
+    daily = ["--rules", tmp_path / "rules.json", "daily", *folders]
 
     code, printed = run(*daily)
     assert code == 0 and "OnePlus" in printed and "Dell" not in printed
     assert run(*daily) == (code, printed)
 
 
+def test_a_file_that_is_dropped_twice_is_ingested_once(spark, run, tmp_path):
+    (tmp_path / "sales.csv").write_bytes(csv_bytes(grid([sales_line(quantity="3")])))
+    landing = ["--landing", tmp_path / "landing"]
+    for _ in range(2):
+        assert run("drop", "sales", tmp_path / "sales.csv", "--uploaded-by", "ana", *landing)[0] == 0
+    assert run("ingest", *landing, "--checkpoint", tmp_path / "checkpoint")[0] == 0
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert tuples(warehouse.read(UPLOAD_LOG), "file_name", "uploaded_by", "status") == [("sales.csv", "ana", "success")]
+    assert tuples(warehouse.read(FACT_SALES), "day_qty") == [(3,)]
+
+
+def test_ready_made_jobs_are_listed_and_run_for_other_dates(spark, run, small_dir, tmp_path):
+    assert "top_stores [sales_date=2026-03-30]" in run("jobs")[1]
+    folders = ["--data", small_dir, "--output", tmp_path]
+    assert run("run", "top_stores", "sales_date=2026-01-09", *folders)[0] == 0
+    expected = reports.top_stores(spark, small_dir, sales_date=date(2026, 1, 9))
+    assert tuples(spark.read.parquet(str(tmp_path / "top_stores"))) == tuples(expected)
+    with pytest.raises(SystemExit, match="no date called cutoff"):
+        run("run", "top_stores", "cutoff=2026-01-09", *folders)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})

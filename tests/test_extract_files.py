@@ -145,7 +145,9 @@ def test_lines_and_rejections_equal_a_plain_reading(spark, data_dir, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/rejected_files"), "file_id", "verdict") == sorted(rejected)
 
 
-@pytest.mark.parametrize(("job", "statement"), [(loads.load_sales_files, "load_sales"), (loads.load_stock_files, "load_stock")])
+@pytest.mark.parametrize(
+    ("job", "statement"), [(loads.load_sales_files, "load_sales"), (loads.load_stock_files, "load_stock")]
+)
 def test_loading_files_equals_loading_their_lines(spark, data_dir, tmp_path, job, statement):
     as_lines = plain_readers.files_as_uploads(data_dir, tmp_path)
     assert_matches_sql(job(spark, data_dir).toArrow(), expected_sql(statement), as_lines)

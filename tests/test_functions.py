@@ -100,13 +100,16 @@ def test_numbers_parse_like_exact_fractions(spark, cells):
 @few_large_examples
 @given(st.lists(st.text("xXyéÉöжЖ4-'. \t\xa0", max_size=10), min_size=100, max_size=200))
 def test_unlisted_brands_are_title_cased(spark, cells):
-    assert apply(spark, brands.normalize_brand, cells) == [" ".join(cell.split()).title() or "UNKNOWN" for cell in cells]
+    expected = [" ".join(cell.split()).title() or "UNKNOWN" for cell in cells]
+    assert apply(spark, brands.normalize_brand, cells) == expected
 
 
 def test_figures_round_half_to_even_on_their_exact_value(spark):
     figures = [step / 1000 for step in range(-3000, 3000, 5)] + [1234567.5, -1234568.5, 1e15 + 0.5, 0.0049, -1e-9]
-    assert apply(spark, display.grouped_number, figures, pa.float64()) == [f"{x:_.0f}".replace("_", ".") for x in figures]
-    assert apply(spark, display.percent_label, figures, pa.float64()) == [f"{x:.2f}%".replace(".", ",") for x in figures]
+    grouped = apply(spark, display.grouped_number, figures, pa.float64())
+    percentages = apply(spark, display.percent_label, figures, pa.float64())
+    assert grouped == [f"{x:_.0f}".replace("_", ".") for x in figures]
+    assert percentages == [f"{x:.2f}%".replace(".", ",") for x in figures]
 
 
 def test_published_money_rounds_halves_away_from_zero(spark):

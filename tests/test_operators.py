@@ -49,7 +49,8 @@ def test_a_hot_group_is_ranked_by_several_tasks(skewed):
 
 
 def test_last_per_key_keeps_whole_rows_with_their_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, None), (None, 1, "x")], "key string, turn int, value string")
+    versions = [("a", 1, "old"), ("a", 2, None), (None, 1, "x")]
+    rows = spark.createDataFrame(versions, "key string, turn int, value string")
     assert tuples(last_per_key(rows, ["key"], ["turn"])) == [("a", 2, None), (None, 1, "x")]
 
 

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
 from pathlib import Path
 
 import pytest
 
-from shelfledger.plans import analytics, extracts, loads, models, quality, reports, sql
+from shelfledger.plans import sql
+from shelfledger.plans.catalog import JOBS
 from tests.comparison import assert_matches_sql
 
-JOBS = {
-    name: job
-    for module in (extracts, loads, reports, quality, analytics, models)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
 STATED = [name for name in JOBS if (Path(sql.__file__).parent / f"{name}.sql").exists()]
 
 

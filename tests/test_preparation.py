@@ -28,7 +28,8 @@ def test_returns_and_swaps_net_against_sales(spark):
         sales_line(quantity="0", revenue="0", type_of_output="Swap"),
         sales_line(quantity="-1", revenue="-500", type_of_output="Return"),
     ]
-    assert tuples(prepared_sales(spark, lines), *SALES.key, *SALES.measures) == [(date(2026, 4, 1), 11, "Dell", 2, 1000)]
+    prepared = prepared_sales(spark, lines)
+    assert tuples(prepared, *SALES.key, *SALES.measures) == [(date(2026, 4, 1), 11, "Dell", 2, 1000)]
 
 
 def test_lines_are_rounded_before_they_are_summed_and_the_last_names_the_store(spark):

@@ -35,14 +35,20 @@ def test_the_brand_report_scans_each_fact_once_with_its_dates_pushed_down(spark,
     assert "store_id" not in plan and "uploaded_by" not in plan
 
 
-def test_a_report_reads_only_its_two_months(spark, small_dir, explain):
-    plan = explain(loads.scan_sales_period(spark, small_dir, sales_date=date(2026, 1, 15)))
-    assert re.search(r"PartitionFilters: .*sale_month#\d+ >= 2025-12-01.*sale_month#\d+ <= 2026-01-01", plan)
+def test_a_report_lists_only_the_files_of_its_two_months(spark, small_dir):
+    files = loads.scan_sales_period(spark, small_dir, sales_date=date(2026, 1, 15)).inputFiles()
+    months = {file.split("/")[-2] for file in files if "/fact_sales/" in file}
+    assert months == {"sale_month=2025-12-01", "sale_month=2026-01-01"}
 
 
 @pytest.mark.parametrize(
     ("job", "expected"),
-    [(extracts.clean_sales_lines, 0), (extracts.prepare_sales, 1), (analytics.stock_movement, 2), (analytics.sales_anomalies, 2)],
+    [
+        (extracts.clean_sales_lines, 0),
+        (extracts.prepare_sales, 1),
+        (analytics.stock_movement, 2),
+        (analytics.sales_anomalies, 2),
+    ],
 )
 def test_shuffles_are_few_and_no_row_passes_through_python(spark, small_dir, explain, job, expected):
     plan = explain(job(spark, small_dir))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import zipfile
 from datetime import date
+from itertools import product
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 import pytest
 
 from shelfledger.plans import reports
-from shelfledger.reports import dashboard, store
+from shelfledger.reports import dashboard, store, workbooks
 from shelfledger.reports.brand import brand_report
 from shelfledger.reports.export import MissingSnapshotError, export_reports, read_exported_figures
 from shelfledger.reports.saved import total_check
@@ -68,10 +70,18 @@ def test_store_report(star):
     ]
 
 
-def test_a_store_report_too_wide_for_a_sheet_fails_instead_of_dropping_brands(star, monkeypatch):
-    monkeypatch.setattr(store, "MAX_BRANDS", 2)
-    with pytest.raises(Exception, match="more than 2 brands"):
-        store.store_report_pivot(star, SALES_DATE).collect()
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_store_report_with_too_many_brands_to_broadcast_is_the_same(star, monkeypatch):
+    expected = tuples(store.store_report(star, SALES_DATE))
+    monkeypatch.setattr(store, "MAX_BROADCAST_BRANDS", 2)
+    assert tuples(store.store_report(star, SALES_DATE)) == expected
+
+
+def test_a_store_report_too_wide_for_a_sheet_fails_instead_of_dropping_brands(star, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "MAX_BRANDS", 2)
+    with pytest.raises(ValueError, match="more than 2 brands"):
+        publish_workbook(star, SALES_DATE, STOCK_DATE, str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 def test_without_data_only_the_brand_report_has_a_total(star):
@@ -93,7 +103,8 @@ def test_an_export_rounds_each_cell_and_replaces_only_its_own_dates(spark, star,
     assert totals(STOCK_DATE) == [(1, 601), (2, 400), (3, 201), (4, 1201)]
     assert totals(SALES_DATE) == []
     saved = spark.read.parquet(str(tmp_path / "brand_level")).where("BRAND = 'GRAND TOTAL'")
-    assert tuples(saved, "sales_date", "stock_date", "New") == [(SALES_DATE, STOCK_DATE, 7), (SALES_DATE, SALES_DATE, 1)]
+    new_units = tuples(saved, "sales_date", "stock_date", "New")
+    assert new_units == [(SALES_DATE, STOCK_DATE, 7), (SALES_DATE, SALES_DATE, 1)]
 
 
 def test_an_export_without_a_snapshot_is_refused(star, tmp_path):
@@ -108,7 +119,18 @@ def test_a_long_store_sheet_continues_in_further_volumes(spark, star, tmp_path):
 
     files = read_report_files(spark, str(tmp_path))
     names = ReportArchive.decode(files).cells().where("header = 'STORE NAME'").join(files, "report_id")
-    assert [row[-1] for row in tuples(names, "file_name", "row_no", "cell_text")] == ["Beta", "Alpha", "Beta", "GRAND TOTAL"]
+    rows = [row[1:] for row in tuples(names, "file_name", "row_no", "cell_text")]
+    assert rows == [(4, "Beta"), (5, "Alpha"), (6, "Beta"), (4, "GRAND TOTAL")]
+
+
+def test_group_labels_are_merged_over_columns_of_one_two_and_three_letters(spark, tmp_path):
+    wide = star_of(spark, [("2026-03-30", 1, f"Brand {n}", 1, n) for n in range(360)])
+    publish_workbook(wide, SALES_DATE, None, str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "report_20260330.xlsx") as package:
+        merges = ElementTree.fromstring(package.read("xl/worksheets/sheet2.xml")).find("{*}mergeCells")
+    names = ["".join(letters) for size in (1, 2, 3) for letters in product(ascii_uppercase, repeat=size)]
+    pairs = [f"{names[n]}2:{names[n + 1]}2" for n in range(1, 723, 2)]
+    assert [merge.get("ref") for merge in merges] == ["A1:AAU1", *pairs]
 
 
 def test_workbooks_have_merged_headers_and_number_formats(star, tmp_path):
@@ -126,13 +148,15 @@ def test_workbooks_have_merged_headers_and_number_formats(star, tmp_path):
 
 def test_published_workbooks_read_back_as_the_exported_figures(spark, awkward_dir, tmp_path):
     listed = reports.publish_styled_workbooks(spark, awkward_dir, output_folder=str(tmp_path))
-    assert tuples(listed, "file_name", "size_bytes") == sorted((path.name, path.stat().st_size) for path in tmp_path.iterdir())
+    written = sorted((path.name, path.stat().st_size) for path in tmp_path.iterdir())
+    assert tuples(listed, "file_name", "size_bytes") == written
     assert listed.count() == 96
 
     cells = ReportArchive.decode(read_report_files(spark, f"{tmp_path}/report_20260329.xlsx")).cells()
     read_back = cells.where("col_no > 1").selectExpr("sheet", "row_no - 3", "col_no", "header", "cell_number")
     exported = reports.export_reports(spark, awkward_dir, sales_date=STOCK_DATE, stock_date=STOCK_DATE)
-    assert tuples(read_back) == tuples(exported.selectExpr("sheet", "position", "col_no", "header", "coalesce(amount, ratio)"))
+    figures = exported.selectExpr("sheet", "position", "col_no", "header", "coalesce(amount, ratio)")
+    assert tuples(read_back) == tuples(figures)
 
 
 def test_every_published_total_agrees_with_its_details(spark, small_dir, tmp_path):

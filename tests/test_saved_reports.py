@@ -68,7 +68,9 @@ def each_cell(archive):
 
 def test_cells_and_unreadable_workbooks(spark, data_dir, archive, tmp_path):
     found = reports.scan_report_archive(spark, data_dir, output_folder=str(tmp_path))
-    expected = [(*key, text(cell), float(cell) if isinstance(cell, Digits) else None) for key, cell in each_cell(archive)]
+    expected = [
+        (*key, text(cell), float(cell) if isinstance(cell, Digits) else None) for key, cell in each_cell(archive)
+    ]
     assert tuples(found) == expected
 
     problems = set()
@@ -108,8 +110,9 @@ def test_dashboards_and_their_series(spark, data_dir, archive, tmp_path):
         if name != BRAND_SHEET or not brands.details or not (stores := archive.get((report_id, STORE_SHEET))):
             continue
         rows = brands.totals[:1] or brands.details
-        groups = [["DAY Rev (IDR)"], ["MTD Rev (IDR)"], ["MTD Qty"], ["New", "Error (New)", "Display"], ["GROWTH RATE"] * 100]
-        figures = [pytest.approx(sum(brands.under(header, row) for header in group for row in rows)) for group in groups]
+        groups = [["DAY Rev (IDR)"], ["MTD Rev (IDR)"], ["MTD Qty"], ["New", "Error (New)", "Display"], ["GROWTH RATE"]]
+        *amounts, growth = (sum(brands.under(header, row) for header in group for row in rows) for group in groups)
+        figures = map(pytest.approx, [*amounts, growth * 100])
         leaders = [name_of(row) for row in sorted(stores.details, key=lambda row: -stores.under("TOTAL MTD Rev", row))]
         expected.append((report_id, bool(brands.totals), *figures, len(brands.details), len(leaders), leaders[:15]))
     assert tuples(reports.saved_report_dashboard(spark, data_dir, output_folder=str(tmp_path))) == expected
@@ -124,4 +127,5 @@ def test_dashboards_and_their_series(spark, data_dir, archive, tmp_path):
 def test_the_brand_sheet_may_be_on_a_tab_of_another_name(spark):
     payload = workbook_bytes({"Overview": sheet_xml([["Title"], [], ["BRAND"], ["HP"]])})
     files = frame(spark, REPORT_FILES, [{"report_id": 1, "file_name": "old.xlsx", "payload": payload}])
-    assert tuples(ReportArchive.decode(files, brand_tab="Overview").cells(), "sheet", "cell_text") == [(BRAND_SHEET, "HP")]
+    cells = ReportArchive.decode(files, brand_tab="Overview").cells()
+    assert tuples(cells, "sheet", "cell_text") == [(BRAND_SHEET, "HP")]

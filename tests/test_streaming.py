@@ -6,13 +6,22 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfledger.schemas import FACT_SALES, FACT_STOCK, SALES, SOURCE_LOG, STOCK, UPLOAD_LOG, UPLOADS, Table
 from shelfledger.sources.landing import LandingFolder
 from shelfledger.sources.parquet import TableFolder
-from shelfledger.streaming import monitoring, sales, stock
+from shelfledger.streaming import sales, stock
 from shelfledger.streaming.ingestion import start_ingestion
+from shelfledger.streaming.monitoring import (
+    REPORT_READINESS,
+    UPLOAD_HEALTH,
+    start_report_readiness,
+    start_upload_health,
+)
 from shelfledger.streaming.sinks import StreamRun, read_stream
+from shelfledger.warehouse.loading import waiting_drops
 from shelfledger.warehouse.tables import Warehouse
 from tests import builders
 from tests.builders import MORNING, batch_of, csv_bytes, grid, landed, sales_line, stock_line, tuples, upload
@@ -53,7 +62,8 @@ def test_lines_of_one_upload_add_up_and_uploads_replace_each_other(spark, tmp_pa
     older, newer = upload(1, [sales_line(quantity="9")] * 2), upload(2, [sales_line(), sales_line(store_name="Last")])
     rejected = upload(3, [sales_line(quantity="50")], file_name="sales.txt")
     uploads = batch_of(spark, older, newer, rejected).uploads
-    deliveries = [[older["lines"][:1]], [newer["lines"][1:]], [older["lines"][1:] + newer["lines"][:1] + rejected["lines"]]]
+    stragglers = older["lines"][1:] + newer["lines"][:1] + rejected["lines"]
+    deliveries = [[older["lines"][:1]], [newer["lines"][1:]], [stragglers]]
 
     def start(lines, *where):
         return sales.start_daily_sales(lines, uploads, *where)
@@ -83,13 +93,29 @@ def test_monthly_totals_take_back_replaced_values(spark, tmp_path):
 
 
 def test_a_newer_snapshot_replaces_the_position_and_an_older_one_changes_nothing(spark, tmp_path):
-    deliveries = [[[level(1, 1, 5), level(1, 2, 5)]], [[level(8, 1, 2), level(9, None, 1)]], [[level(8, 3, None), level(1, 3, 9)]]]
+    deliveries = [
+        [[level(1, 1, 5), level(1, 2, 5)]],
+        [[level(8, 1, 2), level(9, None, 1)]],
+        [[level(8, 3, None), level(1, 3, 9)]],
+    ]
     states = feed_in(spark, tmp_path, stock.start_stock_positions, [FACT_STOCK], deliveries, stock.STOCK_POSITIONS)
     assert [(day.day, *figures[:3]) for [(_, day, *figures)] in states] == [(1, 2, 0, 10), (8, 1, 0, 2), (8, 2, 1, 2)]
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_totals_refuse_a_new_checkpoint_instead_of_counting_twice(spark, tmp_path, batches):
+    deliveries = [[[level(1, brand_id, 5)]] for brand_id in range(batches)]
+    feed_in(spark, tmp_path, stock.start_stock_positions, [FACT_STOCK], deliveries, stock.STOCK_POSITIONS)
+    rows, fresh = read_stream(spark, tmp_path / FACT_STOCK.name, FACT_STOCK), StreamRun(str(tmp_path / "fresh"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        stock.start_stock_positions(rows, str(tmp_path / "output"), fresh).awaitTermination()
+
+
 def test_each_alert_is_raised_once(spark, tmp_path):
-    deliveries = [[[level(2, 1, None), level(1, 1, 3), level(1, 2, 0)]], [[level(9, 1, 4), level(5, 1, -1), level(9, 2, 0)]]]
+    deliveries = [
+        [[level(2, 1, None), level(1, 1, 3), level(1, 2, 0)]],
+        [[level(9, 1, 4), level(5, 1, -1), level(9, 2, 0)]],
+    ]
     out = (1, 1, date(2026, 3, 2), "out", 0, date(2026, 3, 1), 3)
     restocked = (1, 1, date(2026, 3, 9), "restocked", 4, date(2026, 3, 5), -1)
     states = feed_in(spark, tmp_path, stock.start_stock_alerts, [FACT_STOCK], deliveries, stock.STOCK_ALERTS)
@@ -98,9 +124,15 @@ def test_each_alert_is_raised_once(spark, tmp_path):
 
 def test_late_log_rows_still_count(spark, tmp_path):
     attempt, year_later = {"uploaded_at": MORNING, "status": "success"}, MORNING + timedelta(365)
-    deliveries = [[[attempt, attempt | {"uploaded_at": year_later, "rows_updated": 2}]], [[attempt | {"status": "failed"}, {}]]]
-    states = feed_in(spark, tmp_path, monitoring.start_upload_health, [SOURCE_LOG], deliveries, monitoring.UPLOAD_HEALTH)
-    assert states[-1] == [(MORNING.date(), "unknown", 2, 1, 1, 0, 0, 0.5), (year_later.date(), "unknown", 1, 0, 0, 0, 2, 0)]
+    deliveries = [
+        [[attempt, attempt | {"uploaded_at": year_later, "rows_updated": 2}]],
+        [[attempt | {"status": "failed"}, {}]],
+    ]
+    states = feed_in(spark, tmp_path, start_upload_health, [SOURCE_LOG], deliveries, UPLOAD_HEALTH)
+    assert states[-1] == [
+        (MORNING.date(), "unknown", 2, 1, 1, 0, 0, 0.5),
+        (year_later.date(), "unknown", 1, 0, 0, 0, 2, 0),
+    ]
 
 
 def test_a_day_is_ready_once_both_sides_have_arrived(spark, tmp_path):
@@ -111,7 +143,7 @@ def test_a_day_is_ready_once_both_sides_have_arrived(spark, tmp_path):
 
     deliveries = [[[fact(late), fact(late, 2)], [fact(None)]], [[], [fact(noon)]], [[fact(early)], []]]
     sources = [FACT_SALES, FACT_STOCK]
-    states = feed_in(spark, tmp_path, monitoring.start_report_readiness, sources, deliveries, monitoring.REPORT_READINESS)
+    states = feed_in(spark, tmp_path, start_report_readiness, sources, deliveries, REPORT_READINESS)
     assert states == [[], [(1, day, late, noon, late)], [(1, day, early, noon, noon)]]
 
 
@@ -125,13 +157,15 @@ def test_dropped_files_are_loaded_exactly_once(spark, tmp_path):
         ],
     ]
     for files in drops:
-        landing.receive(builders.files_of(spark, *files))
+        drop = landing.receive(builders.files_of(spark, *files))
+        assert waiting_drops(warehouse, landing) == [drop]
         start_ingestion(landing, warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
     forget_last_commit(tmp_path / "checkpoint")
     start_ingestion(landing, warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
 
     assert tuples(warehouse.read(FACT_SALES), "day_qty") == [(6,)]
-    assert tuples(warehouse.read(UPLOAD_LOG), "upload_id", "status", "rows_inserted", "rows_updated", "upload_date") == [
+    log = warehouse.read(UPLOAD_LOG)
+    assert tuples(log, "upload_id", "status", "rows_inserted", "rows_updated", "upload_date") == [
         (1, "success", 1, 0, date(2026, 4, 1)),
         (2, "failed", 0, 0, None),
         (3, "success", 0, 1, date(2026, 4, 1)),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import uuid
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from shelfledger.extracts.batch import UploadBatch
 from shelfledger.schemas import DIM_BRAND, DIM_STORE, FACT_SALES, FACT_STOCK, SALES, STOCK, UPLOAD_LOG
 from shelfledger.sources.database import Database, read_database_table
 from shelfledger.sources.parquet import TableFolder
@@ -48,7 +50,7 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("batches", [[SEQUENCE], [SEQUENCE[:1], SEQUENCE[1:3], SEQUENCE]], ids=["at once", "overlapping"])
+@pytest.mark.parametrize("batches", [[SEQUENCE], [SEQUENCE[:1], SEQUENCE[1:3], SEQUENCE]], ids=["whole", "overlapping"])
 def test_a_sequence_of_uploads(spark, tmp_path, batches):
     warehouse = Warehouse(spark, tmp_path)
     for uploads in batches:
@@ -58,7 +60,8 @@ def test_a_sequence_of_uploads(spark, tmp_path, batches):
     assert facts == [("Acer", 3, "clerk_2"), ("Asus", 5, "clerk_3"), ("HP", 1, "clerk_3")]
     assert tuples(warehouse.read(DIM_STORE)) == [(1, 11, "New Gate")]
     assert tuples(warehouse.read(DIM_BRAND)) == [(1, "Acer"), (2, "Asus"), (3, "HP")]
-    assert tuples(warehouse.read(UPLOAD_LOG), "id", "upload_date", "rows_inserted", "rows_updated", "error_message") == [
+    log = warehouse.read(UPLOAD_LOG)
+    assert tuples(log, "id", "upload_date", "rows_inserted", "rows_updated", "error_message") == [
         (1, APRIL_FIRST, 2, 0, None),
         (2, APRIL_FIRST, 0, 2, None),
         (3, APRIL_FIRST, 1, 1, None),
@@ -82,10 +85,53 @@ def test_a_load_keeps_ids_and_leaves_other_months_unwritten(spark, tmp_path):
     assert tuples(warehouse.read(DIM_STORE), "id", "id_store") == [(store + 100, store) for store in range(11, 61)]
 
 
-@pytest.mark.parametrize("moment", ["while staging", "in dim_store", "in fact_sales", "before the log", "after the log"])
+def test_later_loads_give_new_ids_without_opening_other_months(spark, tmp_path):
+    warehouse = stocked_warehouse(spark, tmp_path)
+    load_uploads(warehouse, batch_of(spark, upload(1, [sales_line(date_text="6/1/2026")])))
+    # A file that is corrupted on purpose, so that any read of January fails.
+    trap = tmp_path / "fact_sales" / "sale_month=2026-01-01" / "trap.parquet"
+    trap.write_bytes(b"not parquet")
+
+    load_uploads(warehouse, batch_of(spark, upload(2, FIRST_FILE), upload(3, [stock_line()], STOCK)))
+    assert warehouse.report_dates(MORNING.date()) == (date(2026, 4, 2), date(2026, 4, 2))
+    assert warehouse.report_star(APRIL_FIRST).sales.count() == 5
+
+    trap.unlink()
+    ids = tuples(warehouse.read(FACT_SALES), "id")
+    assert len(set(ids)) == len(ids) == 7
+
+
+def test_a_repeated_load_reads_no_line_and_writes_no_file(spark, tmp_path):
+    warehouse, batch = Warehouse(spark, tmp_path), batch_of(spark, upload(1, FIRST_FILE))
+    logged = tuples(load_uploads(warehouse, batch))
+    files = data_files(tmp_path)
+    unreadable = batch.lines[SALES].where("assert_true(row_no < 0) is null")
+
+    assert tuples(load_uploads(warehouse, UploadBatch(batch.uploads, {SALES: unreadable}))) == logged
+    assert data_files(tmp_path) == files
+
+
+def test_a_batch_of_failures_changes_only_the_log(spark, tmp_path):
+    warehouse = stocked_warehouse(spark, tmp_path)
+    tables = (DIM_STORE, DIM_BRAND, FACT_SALES)
+    before = [tuples(warehouse.read(table)) for table in tables]
+    entries = load_uploads(warehouse, batch_of(spark, *SEQUENCE[4:]))
+
+    assert tuples(entries, "status", "rows_inserted", "rows_updated") == [("failed", 0, 0)] * 2
+    assert [tuples(warehouse.read(table)) for table in tables] == before
+
+
+def test_an_empty_warehouse_reports_on_today(spark, tmp_path):
+    assert Warehouse(spark, tmp_path).report_dates(APRIL_FIRST) == (APRIL_FIRST, APRIL_FIRST)
+
+
+@pytest.mark.parametrize(
+    "moment", ["while staging", "in dim_store", "in fact_sales", "before the log", "after the log"]
+)
 def test_an_interrupted_load_ends_as_if_it_had_never_stopped(spark, tmp_path, monkeypatch, moment):
     warehouse, write = stocked_warehouse(spark, tmp_path), TableFolder.write
-    batch = batch_of(spark, upload(1, [sales_line(), sales_line(id_store="12", date_text="9/4/2026")]), upload(2, [stock_line()], STOCK))
+    sales = upload(1, [sales_line(), sales_line(id_store="12", date_text="9/4/2026")])
+    batch = batch_of(spark, sales, upload(2, [stock_line()], STOCK))
 
     def crashing_write(folder, table, rows, **options):
         if folder is not warehouse:
@@ -107,7 +153,8 @@ def test_an_interrupted_load_ends_as_if_it_had_never_stopped(spark, tmp_path, mo
     restarted = Warehouse(spark, tmp_path)
     load_uploads(restarted, batch)
 
-    assert tuples(restarted.read(FACT_SALES), "store_id", "day_qty") == [(111, 1), (111, 7), (111, 9), (112, 1), (None, None)]
+    facts = tuples(restarted.read(FACT_SALES), "store_id", "day_qty")
+    assert facts == [(111, 1), (111, 7), (111, 9), (112, 1), (None, None)]
     assert tuples(restarted.read(FACT_STOCK), "stock_date", "new_stock") == [(date(2026, 4, 2), 1)]
     assert tuples(restarted.read(DIM_STORE), "id", "id_store") == [(111, 11), (112, 12)]
     assert tuples(restarted.read(UPLOAD_LOG), "upload_id", "rows_inserted", "rows_updated") == [(1, 1, 1), (2, 1, 0)]
@@ -182,7 +229,7 @@ def test_a_database_is_imported_in_parallel_whatever_the_gaps_in_its_ids(spark,
     assert read_database_table(spark, embedded_database, FACT_SALES).rdd.getNumPartitions() == 4
     warehouse = Warehouse(spark, tmp_path)
     import_database(warehouse, embedded_database)
-    facts = tuples(warehouse.read(FACT_SALES).selectExpr("id", "brand_id", "string(day_revenue)", "uploaded_at", "uploaded_by"))
-    assert facts == [(n, None, "10.05", MORNING, "Zoë") for n in (-3, 1, 2, 9_000, 10**12)]
+    facts = tuples(warehouse.read(FACT_SALES), "id", "brand_id", "day_revenue", "uploaded_at", "uploaded_by")
+    assert facts == [(n, None, Decimal("10.05"), MORNING, "Zoë") for n in (-3, 1, 2, 9_000, 10**12)]
     assert tuples(warehouse.read(FACT_STOCK), *STOCK.measures) == [(2, 0, 1, 3)]
     assert warehouse.read(UPLOAD_LOG).isEmpty()
