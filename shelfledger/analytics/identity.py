@@ -50,7 +50,11 @@ def brand_spelling_groups(sales_lines: DataFrame, min_length: int = 4, rules: Ru
     between two. Brands are one edit apart exactly if they share a pattern, so none are compared.
     Brands shorter than `min_length` are too alike by chance, and stay alone.
     """
-    brands = materialize(brand_spellings(sales_lines, rules).groupBy("brand").agg(F.sum("lines").alias("lines")))
+    brands = materialize(
+        brand_spellings(sales_lines, rules)
+        .groupBy("brand")
+        .agg(F.sum("lines").alias("lines"), F.sha2("brand", 256).alias("member"))
+    )
     # Even slots lie between characters and odd ones on them. The wildcard is a tab, which no brand
     # holds, and patterns are digested so that a very long brand doesn't fill the shuffle.
     slots = F.when(F.length("brand") >= min_length, F.sequence(F.lit(0), F.length("word") * 2))
@@ -58,12 +62,12 @@ def brand_spelling_groups(sales_lines: DataFrame, min_length: int = 4, rules: Ru
         brands.withColumn("word", F.lower("brand"))
         .withColumn("slot", F.explode_outer(slots))
         .selectExpr(
-            "sha2(brand, 256) as member",
+            "member",
             r"sha2(concat(left(word, slot div 2), '\t', substr(word, (slot + 1) div 2 + 1)), 256) as pattern",
         )
     )
     components = connect_by_shared_key(patterns, "member", "pattern")
-    grouped = materialize(brands.withColumn("member", F.sha2("brand", 256)).join(components, "member"))
+    grouped = materialize(brands.join(components, "member"))
     groups = grouped.groupBy("component").agg(
         F.min_by("brand", F.struct(-F.col("lines"), "brand")).alias("suggested_brand"), F.count("*").alias("group_size")
     )

@@ -45,6 +45,11 @@ def along_timeline() -> WindowSpec:
     return Window.partitionBy(*PAIR).orderBy("day_number")
 
 
+def sold_until(offset: int) -> Column:
+    """The pair's sales from the start of its timeline through `offset` days after this row."""
+    return F.zeroifnull(F.sum("qty").over(along_timeline().rangeBetween(Window.unboundedPreceding, offset)))
+
+
 def stock_cover_as_of(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Each sales fact with the pair's latest snapshot up to its date, and the days of stock that implies."""
     month = Window.partitionBy(*PAIR, F.trunc("day", "month")).orderBy("day")
@@ -76,7 +81,7 @@ def stock_movement(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Per two successive snapshots, the receipts that the sales between them imply; negative is a loss."""
     return (
         timeline(sales, stock)
-        .withColumn("sold_to_date", _sold_until(0))
+        .withColumn("sold_to_date", sold_until(0))
         .where("stock_volume is not null")
         .select(
             *PAIR,
@@ -95,7 +100,7 @@ def stockout_spells(sales: DataFrame, stock: DataFrame, demand_days: int = 28) -
     """Each run of snapshots without new units, when it ended, and the sales of the days before it."""
     return (
         timeline(sales, stock)
-        .withColumn("prior_qty", _sold_until(-1) - _sold_until(-1 - demand_days))
+        .withColumn("prior_qty", sold_until(-1) - sold_until(-1 - demand_days))
         .where("new_stock is not null")
         # The number of stocked snapshots so far is the same all through a spell.
         .withColumn("spell", F.count_if(F.col("new_stock") > 0).over(along_timeline()))
@@ -195,8 +200,3 @@ def snapshot_calendar(sales: DataFrame, stock: DataFrame) -> DataFrame:
         .fillna({"has_sales": False, "has_snapshot": False, **dict.fromkeys(counts, 0)})
         .select("report_date", "has_sales", "has_snapshot", last_snapshot.alias("last_snapshot_date"), *counts)
     )
-
-
-def _sold_until(offset: int) -> Column:
-    """The pair's sales from the start of its timeline through `offset` days after this row."""
-    return F.zeroifnull(F.sum("qty").over(along_timeline().rangeBetween(Window.unboundedPreceding, offset)))

@@ -103,6 +103,8 @@ def _daily(options: argparse.Namespace) -> None:
     landing = LandingFolder(warehouse.spark, options.landing)
     batch = batch_from_files(landing.files(waiting_drops(warehouse, landing)))
     report = run_daily(warehouse, batch, options.output, date.today(), options.rules)
+    dates = report.select("sales_date", "stock_date").first()
+    publish_workbook(warehouse.report_star(*dates), *dates, f"{options.output}/workbooks")
     _show(report.orderBy("position").drop("is_total"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.extracts.cleaning import clean_sales_lines, clean_stock_lines
 from shelfledger.extracts.validation import OK, resolve_stock_dates, validate_uploads
+from shelfledger.operators.lookup import look_up
 from shelfledger.schemas import SALES, STOCK, STOCK_BUCKETS, SUMMED_MONEY, Feed
 from shelfledger.settings import DEFAULT_RULES, Rules
 
@@ -50,7 +51,7 @@ def sum_stock_lines(clean_lines: DataFrame) -> DataFrame:
 def prepare_sales(lines: DataFrame, uploads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The daily sales of each accepted upload, with its `uploaded_at` and `uploaded_by`."""
     accepted = accepted_uploads(uploads, SALES).select("upload_id", "uploaded_at", "uploaded_by")
-    return sum_sales_lines(clean_sales_lines(lines, rules)).join(accepted, "upload_id")
+    return look_up(sum_sales_lines(clean_sales_lines(lines, rules)), accepted, "upload_id", spread_by=SALES.key)
 
 
 def prepare_stock(
@@ -58,10 +59,10 @@ def prepare_stock(
 ) -> DataFrame:
     """The dated snapshot of each accepted upload, with its `uploaded_at` and `uploaded_by`."""
     dated = resolve_stock_dates(accepted_uploads(uploads, STOCK), fallback_date)
-    return (
-        sum_stock_lines(clean_stock_lines(lines, rules))
-        .join(dated.select("upload_id", "stock_date", "uploaded_at", "uploaded_by"), "upload_id")
-        .select("upload_id", *STOCK.key, "store_name", *STOCK.measures, "uploaded_at", "uploaded_by")
+    accepted = dated.select("upload_id", "stock_date", "uploaded_at", "uploaded_by")
+    sums = sum_stock_lines(clean_stock_lines(lines, rules))
+    return look_up(sums, accepted, "upload_id", spread_by=["id_store", "brand"]).select(
+        "upload_id", *STOCK.key, "store_name", *STOCK.measures, "uploaded_at", "uploaded_by"
     )
 
 

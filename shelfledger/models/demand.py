@@ -102,9 +102,9 @@ def price_elasticity(star: Star, min_days: int = 30, min_spread_percent: int = 1
 
     A brand needs `min_days` selling days and prices that differ by more than `min_spread_percent`.
     """
-    days = (
-        star.with_brand(star.sales.where("day_qty > 0 and day_revenue > 0"))
-        .groupBy("brand", "sale_date")
+    days = star.with_brand(
+        star.sales.where("day_qty > 0 and day_revenue > 0")
+        .groupBy("brand_id", "sale_date")
         .agg(F.sum("day_qty").alias("qty"), F.sum("day_revenue").alias("revenue"))
         .withColumn("price", F.col("revenue").cast("double") / F.col("qty"))
     )

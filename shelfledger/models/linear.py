@@ -1,4 +1,7 @@
-"""Linear models that Spark ML fits and plain column expressions apply."""
+"""Linear models that Spark ML fits and plain column expressions apply.
+
+Examples are read several times, so derive them from materialized rows.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.runtime import materialize
-
 # A slight ridge penalty keeps the fit defined when inputs are collinear or classes separable.
 _RIDGE = 1e-3
 
@@ -31,7 +32,7 @@ def fit_chance(examples: DataFrame, inputs: Sequence[str]) -> Column:
 
     Unless both outcomes occur, it is the same for every row: the smoothed share of true examples.
     """
-    vectors = materialize(_vectors(examples, inputs))
+    vectors = _vectors(examples, inputs)
     count, true = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if true in (0, count):
         return F.lit((true + 1) / (count + 2))

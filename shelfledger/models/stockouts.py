@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.analytics.inventory import PAIR, along_timeline, timeline
+from shelfledger.analytics.inventory import PAIR, along_timeline, sold_until, timeline
 from shelfledger.models.linear import fit_chance
 from shelfledger.runtime import materialize
 
@@ -22,7 +22,7 @@ def predict_stockouts(sales: DataFrame, stock: DataFrame, cutoff: date, horizon_
     held = F.col("new_stock")
 
     def sold_in_last(length: int) -> Column:
-        return F.greatest(F.sum("qty").over(days.rangeBetween(1 - length, 0)), F.lit(0))
+        return F.greatest(sold_until(0) - sold_until(-length), F.lit(0))
 
     inputs = {
         "log_held": F.log(held),

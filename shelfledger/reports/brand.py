@@ -25,18 +25,17 @@ def brand_report(star: Star, sales_date: date, stock_date: date | None = None) -
     has a sales row this month or a stock row, even if these sum to zero. The total covers the
     listed brands only and is there even if none is.
     """
-    return brand_report_of_facts(star.with_brand(star.sales), star.with_brand(star.stock), sales_date, stock_date)
+    snapshot = _snapshot(star.stock, stock_date or sales_date)
+    figures = period_figures(star.sales, snapshot, ["brand_id"], Periods(sales_date))
+    return _single_report(star.with_brand(figures), sales_date)
 
 
 def brand_report_of_facts(
     sales: DataFrame, stock: DataFrame, sales_date: date, stock_date: date | None = None
 ) -> DataFrame:
     """`brand_report` over any facts that carry a `brand`, such as prepared uploads."""
-    snapshot = stock.where(F.col("stock_date") == (stock_date or sales_date))
-    figures = period_figures(sales, snapshot, ["brand"], Periods(sales_date))
-    report_date = F.lit(sales_date).alias("report_date")
-    calendar = sales.sparkSession.range(1, numPartitions=1).select(report_date)
-    return _ranked_with_totals(figures.select("*", report_date), calendar).drop("report_date")
+    figures = period_figures(sales, _snapshot(stock, stock_date or sales_date), ["brand"], Periods(sales_date))
+    return _single_report(figures, sales_date)
 
 
 def brand_report_history(star: Star) -> DataFrame:
@@ -58,13 +57,13 @@ def brand_report_history(star: Star) -> DataFrame:
         .withColumn("report_date", F.col("stock_date"))
     )
     periods = Periods(F.col("report_date"))
-    figures = period_figures(star.with_brand(sales), star.with_brand(stock), ["report_date", "brand"], periods)
+    figures = star.with_brand(period_figures(sales, stock, ["report_date", "brand_id"], periods))
     return _ranked_with_totals(figures.join(calendar, "report_date", "left_semi"), calendar)
 
 
 def store_brand_scorecard(star: Star, sales_date: date, stock_date: date | None = None) -> DataFrame:
     """The brand report's figures for every single store, without totals."""
-    snapshot = star.stock.where(F.col("stock_date") == (stock_date or sales_date))
+    snapshot = _snapshot(star.stock, stock_date or sales_date)
     figures = period_figures(star.sales, snapshot, ["store_id", "brand_id"], Periods(sales_date))
     return star.with_names(figures).select(
         "id_store",
@@ -118,6 +117,16 @@ def position_by_revenue(within: str, *leading: str) -> Column:
     return F.row_number().over(order).alias("position")
 
 
+def _snapshot(stock: DataFrame, stock_date: date) -> DataFrame:
+    return stock.where(F.col("stock_date") == stock_date)
+
+
+def _single_report(figures: DataFrame, sales_date: date) -> DataFrame:
+    report_date = F.lit(sales_date).alias("report_date")
+    calendar = figures.sparkSession.range(1, numPartitions=1).select(report_date)
+    return _ranked_with_totals(figures.select("*", report_date), calendar).drop("report_date")
+
+
 def _ratios(volume: Column, days_elapsed: Column | int) -> list[Column]:
     return [
         days_of_stock(volume, F.col("mtd_qty"), days_elapsed).alias("stock_day"),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfledger.extracts.batch import ScreenedBatch, UploadBatch
 from shelfledger.extracts.cleaning import clean_sales_lines, clean_stock_lines, type_sales_lines
-from shelfledger.extracts.preparation import UPLOAD_ORDER
+from shelfledger.extracts.preparation import UPLOAD_ORDER, accepted_uploads
 from shelfledger.functions.dates import Periods
 from shelfledger.functions.numbers import days_of_stock, growth_rate, ratio, sum_money, sum_units
 from shelfledger.functions.text import category_name
 from shelfledger.operators.grouping import last_per_key, union_all
+from shelfledger.operators.lookup import look_up
 from shelfledger.reports.brand import SALES_FIGURES, period_sums, position_by_revenue
 from shelfledger.reports.dashboard import stock_units
 from shelfledger.schemas import SALES, STOCK
@@ -29,14 +30,14 @@ def category_report(
     """
     periods, day = Periods(sales_date), F.col("sale_date")
     key = [*SALES.key, "category"]
-    applied = screened.uploads.where((F.col("upload_type") == SALES.name) & F.isnull("error_message"))
-    uploaded = (
+    applied = accepted_uploads(batch.uploads, SALES).join(screened.violations, "upload_id", "left_anti")
+    sums = (
         type_sales_lines(batch.lines[SALES], rules, category_name("main_category").alias("category"))
         .where(periods.covers(day))
         .groupBy("upload_id", *key)
         .agg(F.try_sum("qty").alias("day_qty"), F.sum("revenue").alias("day_revenue"))
-        .join(applied.select(*UPLOAD_ORDER), "upload_id")
     )
+    uploaded = look_up(sums, applied.select(*UPLOAD_ORDER), "upload_id", spread_by=key)
     return (
         last_per_key(uploaded, key, UPLOAD_ORDER)
         .groupBy("category", "brand")

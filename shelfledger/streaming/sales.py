@@ -11,6 +11,7 @@ from shelfledger.extracts.cleaning import clean_sales_lines
 from shelfledger.extracts.preparation import UPLOAD_ORDER, accepted_uploads, sum_sales_lines
 from shelfledger.functions.numbers import sum_money, sum_units
 from shelfledger.operators.grouping import last_per_key, union_all
+from shelfledger.operators.lookup import look_up
 from shelfledger.runtime import materialize
 from shelfledger.schemas import BY_SALE_MONTH, SALES, SUMMED_MONEY, Table
 from shelfledger.settings import DEFAULT_RULES, Rules
@@ -68,7 +69,7 @@ def start_daily_sales(
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         sums = sum_sales_lines(arrived, F.max("row_no").alias("last_row_no"))
-        daily_sales.add(output_folder, sums.join(accepted, "upload_id"), totals, batch_id)
+        daily_sales.add(output_folder, look_up(sums, accepted, "upload_id", spread_by=SALES.key), totals, batch_id)
 
     return run.start(clean_sales_lines(lines, rules).drop("product_code"), apply_batch)
 
@@ -91,7 +92,8 @@ def start_brand_months(
         arrived = materialize(arrived)
         # The id range lets the scan skip row groups that hold none of these uploads' lines.
         low, high = arrived.agg(F.min("upload_id"), F.max("upload_id")).first()
-        own_lines = lines.where(F.col("upload_id").between(low, high)).join(arrived, "upload_id", "left_semi")
+        nearby = lines.where(F.col("upload_id").between(low, high))
+        own_lines = look_up(nearby, arrived.select("upload_id").distinct(), "upload_id", spread_by=["row_no"])
         incoming = materialize(screen(UploadBatch(arrived, {SALES: own_lines}), rules=rules).latest_rows(SALES))
         with folder.change() as staged:
             counted = folder.read_touched(COUNTED_SALES, incoming)

@@ -62,6 +62,7 @@ def test_the_daily_run_takes_its_rules_from_a_file_and_can_be_repeated(spark, ru
 
     code, printed = run(*daily)
     assert code == 0 and "OnePlus" in printed and "Dell" not in printed
+    assert (tmp_path / "output" / "workbooks" / "report_20260401.xlsx").exists()
     assert run(*daily) == (code, printed)
 
 

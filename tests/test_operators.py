@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.components import connect_by_shared_key
 from shelfledger.operators.grouping import last_per_key, most_frequent
+from shelfledger.operators.lookup import look_up
 from shelfledger.operators.matching import match_in_order
 from shelfledger.operators.ordered import with_position, with_previous, with_running_totals
 from tests.builders import tuples
@@ -48,6 +49,20 @@ def test_a_hot_group_is_ranked_by_several_tasks(skewed):
     assert len({row.task for row in ranked.collect() if row.team == "hot"}) > 1
 
 
+def test_overall_positions_equal_a_window(skewed):
+    order = [F.desc("score"), "id"]
+    expected = skewed.select("*", F.row_number().over(Window.orderBy(*order)))
+    assert tuples(with_position(skewed, order, "place")) == tuples(expected)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [3, 2], ids=["broadcast", "salted"])
+def test_a_look_up_equals_a_join_and_keeps_a_hot_key_spread(spark, skewed, max_broadcast_rows):
+    teams = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3)], "team string, floor int")
+    found = look_up(skewed.repartition(4), teams, "team", ["id"], max_broadcast_rows)
+    assert tuples(found) == tuples(skewed.join(teams, "team"))
+    assert len({task for team, task in found.select("team", F.spark_partition_id()).collect() if team == "hot"}) > 1
+
+
 def test_last_per_key_keeps_whole_rows_with_their_nulls(spark):
     versions = [("a", 1, "old"), ("a", 2, None), (None, 1, "x")]
     rows = spark.createDataFrame(versions, "key string, turn int, value string")
