@@ -71,7 +71,8 @@ def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tu
 
     means = materialize(members.groupBy("segment").agg(_mean_vector("features").alias("mean")))
     distance = _array_sum(F.zip_with("mix", "mean", lambda own, usual: (own - usual) ** 2), "double").alias("distance")
-    stores = members.join(_shared(means, assortments.slots), "segment").select("store_id", "units", "segment", distance)
+    # One row per segment.
+    stores = members.join(F.broadcast(means), "segment").select("store_id", "units", "segment", distance)
     shares = means.select("segment", F.posexplode("mean").alias("slot", "share")).join(assortments.brands, "slot")
     return stores, shares.select("segment", "brand_id", "share")
 

@@ -64,24 +64,32 @@ def publish_styled_workbooks(spark: SparkSession, data_dir: str, *, output_folde
     return workbooks.publish_workbook_history(Inputs(spark, data_dir).star(), output_folder)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, *, sales_date: date = SALES_DATE, stock_date: date | None = STOCK_DATE
+) -> DataFrame:
     """The dashboard's headline figures with their labels."""
-    return dashboard.headline_figures(brand_report(spark, data_dir))
+    return dashboard.headline_figures(brand_report(spark, data_dir, sales_date=sales_date, stock_date=stock_date))
 
 
-def brand_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_revenue_series(
+    spark: SparkSession, data_dir: str, *, sales_date: date = SALES_DATE, stock_date: date | None = STOCK_DATE
+) -> DataFrame:
     """Chart data: month-to-date revenue per brand."""
-    return dashboard.revenue_series(brand_report(spark, data_dir))
+    return dashboard.revenue_series(brand_report(spark, data_dir, sales_date=sales_date, stock_date=stock_date))
 
 
-def brand_growth_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_growth_series(
+    spark: SparkSession, data_dir: str, *, sales_date: date = SALES_DATE, stock_date: date | None = STOCK_DATE
+) -> DataFrame:
     """Chart data: each brand's growth against the same period of last month."""
-    return dashboard.growth_series(brand_report(spark, data_dir))
+    return dashboard.growth_series(brand_report(spark, data_dir, sales_date=sales_date, stock_date=stock_date))
 
 
-def stock_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_composition(
+    spark: SparkSession, data_dir: str, *, sales_date: date = SALES_DATE, stock_date: date | None = STOCK_DATE
+) -> DataFrame:
     """Chart data: each brand's new, faulty and display units."""
-    return dashboard.stock_composition(brand_report(spark, data_dir))
+    return dashboard.stock_composition(brand_report(spark, data_dir, sales_date=sales_date, stock_date=stock_date))
 
 
 def top_stores(spark: SparkSession, data_dir: str, *, sales_date: date = SALES_DATE) -> DataFrame:

@@ -8,7 +8,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.runtime import map_concurrently
 from shelfledger.schemas import (
     DIM_BRAND,
     DIM_STORE,
@@ -56,13 +55,15 @@ class Warehouse(TableFolder):
         sales_date = self.latest_date(SALES) or today
         return sales_date, self.latest_date(STOCK) or sales_date
 
-    def populate(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Fill empty tables with existing rows, ids included. Columns that the rows lack are null."""
+    def populate(self, contents: Mapping[Table, DataFrame], staged: TableFolder | None = None) -> None:
+        """Fill empty tables with existing rows, ids included, directly or as part of a `staged` change.
+
+        Columns that the rows lack are null.
+        """
         if filled := [table.name for table in contents if self.has(table) and not self.read(table).isEmpty()]:
             raise ValueError(f"These tables already hold rows: {', '.join(filled)}")
-
-        def fill(table: Table) -> None:
-            lacking = table.columns.keys() - set(contents[table].columns)
-            self.write(table, contents[table].withColumns(dict.fromkeys(lacking, F.lit(None))))
-
-        map_concurrently(self.spark, fill, contents)
+        completed = {
+            table: rows.withColumns(dict.fromkeys(table.columns.keys() - set(rows.columns), F.lit(None)))
+            for table, rows in contents.items()
+        }
+        (staged or self).write_all(completed)

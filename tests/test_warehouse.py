@@ -233,3 +233,16 @@ def test_a_database_is_imported_in_parallel_whatever_the_gaps_in_its_ids(spark,
     assert facts == [(n, None, Decimal("10.05"), MORNING, "Zoë") for n in (-3, 1, 2, 9_000, 10**12)]
     assert tuples(warehouse.read(FACT_STOCK), *STOCK.measures) == [(2, 0, 1, 3)]
     assert warehouse.read(UPLOAD_LOG).isEmpty()
+
+
+def test_an_import_that_fails_while_reading_can_be_started_again(spark, tmp_path, embedded_database, monkeypatch):
+    def failing_read(spark, database, table):
+        rows = read_database_table(spark, database, table)
+        return rows.where("assert_true(id < 0, 'connection lost') is null") if table is FACT_STOCK else rows
+
+    warehouse = Warehouse(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="connection lost"):
+        patch.setattr("shelfledger.warehouse.migration.read_database_table", failing_read)
+        import_database(warehouse, embedded_database)
+    import_database(warehouse, embedded_database)
+    assert (warehouse.read(FACT_SALES).count(), warehouse.read(FACT_STOCK).count()) == (5, 1)
