@@ -10,6 +10,7 @@ from shelfledger.functions.brands import brand_of_product, normalize_brand
 from shelfledger.functions.text import squash
 from shelfledger.operators.components import connect_by_shared_key
 from shelfledger.operators.grouping import most_frequent, union_all
+from shelfledger.operators.lookup import join_summary
 from shelfledger.runtime import materialize
 from shelfledger.settings import DEFAULT_RULES, UNKNOWN_STORE, Rules
 
@@ -71,7 +72,7 @@ def brand_spelling_groups(sales_lines: DataFrame, min_length: int = 4, rules: Ru
     groups = grouped.groupBy("component").agg(
         F.min_by("brand", F.struct(-F.col("lines"), "brand")).alias("suggested_brand"), F.count("*").alias("group_size")
     )
-    return grouped.join(groups, "component").select("brand", "lines", "suggested_brand", "group_size")
+    return join_summary(grouped, groups, "component").select("brand", "lines", "suggested_brand", "group_size")
 
 
 def store_sites(
@@ -85,9 +86,9 @@ def store_sites(
         .distinct()
         .select("id_store", F.when(~name.isin("", UNKNOWN_STORE.lower()), name).alias("name"))
     )
-    sites = connect_by_shared_key(names, "id_store", "name").withColumnRenamed("component", "site_id")
+    sites = materialize(connect_by_shared_key(names, "id_store", "name")).withColumnRenamed("component", "site_id")
     sizes = sites.groupBy("site_id").agg(F.count("*").alias("site_size"))
-    return sites.join(sizes, "site_id").select("id_store", "site_id", "site_size")
+    return join_summary(sites, sizes, "site_id").select("id_store", "site_id", "site_size")
 
 
 def _count_texts(lines: DataFrame, column: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.dates import Periods, each_day
 from shelfledger.functions.numbers import days_of_stock, sum_units
 from shelfledger.operators.grouping import union_all
+from shelfledger.operators.lookup import join_summary
 from shelfledger.operators.matching import match_in_order
 from shelfledger.runtime import materialize
 from shelfledger.warehouse.star import Star
@@ -129,18 +130,14 @@ def idle_stock(star: Star, stock_date: date, idle_days: int = 30) -> DataFrame:
         .join(last_sales, PAIR, "left")
         .where(F.isnull("last_sale_date") | ~is_recent)
     )
-    return (
-        star.with_names(idle)
-        .join(sellers, "brand_id", "left")
-        .select(
-            "id_store",
-            "store_name",
-            "brand",
-            "new_stock",
-            "last_sale_date",
-            F.datediff(F.lit(stock_date), "last_sale_date").alias("idle_days"),
-            F.zeroifnull("sellers").alias("selling_stores"),
-        )
+    return join_summary(star.with_names(idle), sellers, "brand_id", "left").select(
+        "id_store",
+        "store_name",
+        "brand",
+        "new_stock",
+        "last_sale_date",
+        F.datediff(F.lit(stock_date), "last_sale_date").alias("idle_days"),
+        F.zeroifnull("sellers").alias("selling_stores"),
     )
 
 

@@ -14,6 +14,7 @@ from shelfledger.functions.dates import parse_sale_date
 from shelfledger.functions.numbers import is_number, parse_store_number, sum_units
 from shelfledger.functions.text import WHITE_SPACE_PATTERN, strip, strip_category_code
 from shelfledger.operators.grouping import union_all
+from shelfledger.operators.lookup import join_summary
 from shelfledger.operators.ordered import with_previous
 from shelfledger.runtime import materialize
 from shelfledger.schemas import SALES, STOCK, Feed
@@ -157,7 +158,7 @@ def duplicate_uploads(batch: UploadBatch) -> DataFrame:
         .where("members > 1")
     )
     return (
-        printed.join(originals, fingerprint)
+        join_summary(printed, originals, fingerprint)
         .where("upload_id <> original.upload_id")
         .selectExpr(
             "upload_id",

@@ -27,8 +27,7 @@ def report_reconciliation(star: Star, sales_date: date) -> DataFrame:
     )
     has_brand, has_store = F.col("brand").isNotNull(), F.col("id_store").isNotNull()
     return (
-        pairs.join(star.stores.withColumnRenamed("id", "store_id"), "store_id", "left")
-        .join(star.brands.withColumnRenamed("id", "brand_id"), "brand_id", "left")
+        star.with_names(pairs, "left")
         .groupBy("brand")
         .agg(
             sum_money("revenue").alias("stored_rev"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import Periods, each_day
 from shelfledger.functions.numbers import growth_rate, ratio, sum_money, sum_units
+from shelfledger.operators.lookup import join_summary
 from shelfledger.operators.ordered import with_running_totals
 from shelfledger.runtime import materialize
 from shelfledger.warehouse.star import Star
@@ -121,7 +122,7 @@ def abc_classes(sales: DataFrame, sales_date: date, a_percent: int = 80, b_perce
     )
     totals = earners.groupBy("brand_id").agg(F.sum("mtd_rev").alias("total"))
     ahead, total = (F.col("so_far") - F.col("mtd_rev")) * 100, F.col("total")
-    return ranked.join(totals, "brand_id").select(
+    return join_summary(ranked, totals, "brand_id").select(
         "brand_id",
         "store_id",
         "mtd_rev",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.analytics.inventory import PAIR
+from shelfledger.operators.lookup import join_summary, look_up
 from shelfledger.operators.ordered import with_position
 from shelfledger.runtime import map_concurrently, materialize
 
@@ -26,7 +27,6 @@ class Assortments:
     brands: DataFrame
     # `store_id` and its `units` per slot.
     stores: DataFrame
-    slots: int
 
     @classmethod
     def of(cls, sales: DataFrame) -> Assortments:
@@ -38,12 +38,12 @@ class Assortments:
         slots = brands.count()
         units = F.expr(f"transform(array_repeat(0L, {slots}), (none, slot) -> ifnull(by_slot[slot], none))")
         stores = (
-            sold.join(_shared(brands, slots), "brand_id")
+            look_up(sold, brands, "brand_id", spread_by=["store_id"])
             .groupBy("store_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("slot", "units"))).alias("by_slot"))
             .select("store_id", units.alias("units"))
         )
-        return cls(brands, stores, slots)
+        return cls(brands, stores)
 
 
 def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -96,15 +96,16 @@ def recommend_brands(sales: DataFrame, count: int = 3) -> DataFrame:
         .agg(together.alias("together"), F.count("*").alias("stores"))
         .select("slot", array_to_vector(scaled).alias("row"))
     )
-    scored = (
-        listings.join(_shared(half_scaled, assortments.slots), "slot")
+    affinities = (
+        join_summary(listings, half_scaled, "slot", max_broadcast_rows=MAX_BROADCAST_BRANDS)
         .groupBy("store_id")
         .agg(_mean_vector("row").alias("affinity"))
         .join(baskets, "store_id")
         .select("store_id", "basket", F.posexplode("affinity").alias("slot", "affinity"))
         .where("basket[slot] = 0 and affinity > 0")
-        .join(_shared(assortments.brands, assortments.slots), "slot")
-        .selectExpr("store_id", "brand_id", "affinity / sqrt(stores) as score")
+    )
+    scored = look_up(affinities, assortments.brands, "slot", spread_by=["store_id"]).selectExpr(
+        "store_id", "brand_id", "affinity / sqrt(stores) as score"
     )
     best_first = Window.partitionBy("store_id").orderBy(F.round("score", 9).desc(), "brand_id")
     return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
@@ -116,8 +117,3 @@ def _mean_vector(column: str) -> Column:
 
 def _array_sum(values: Column, kind: str) -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
-
-
-def _shared(rows: DataFrame, brands: int) -> DataFrame:
-    """Broadcast a table whose size the number of `brands` sets, if they are few; else it is joined by shuffle."""
-    return F.broadcast(rows) if brands <= MAX_BROADCAST_BRANDS else rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.extracts.cleaning import in_category
 from shelfledger.functions.brands import brand_of_product, normalize_brand
 from shelfledger.functions.text import squash
+from shelfledger.operators.lookup import join_summary
 from shelfledger.runtime import materialize
 from shelfledger.settings import DEFAULT_RULES, UNKNOWN_BRAND, Rules
 
@@ -56,8 +57,7 @@ def infer_unknown_brands(sales_lines: DataFrame, stock_lines: DataFrame, rules:
         (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
     )
     return (
-        unknown.select(name, _words(name))
-        .join(decisions, "word", "left")
+        join_summary(unknown.select(name, _words(name)), decisions, "word", "left")
         .groupBy(name)
         .agg(
             F.max_by(label, F.struct("confidence", label)).alias("predicted_brand"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.operators.lookup import join_summary
 from shelfledger.runtime import materialize
 
 
@@ -21,7 +22,7 @@ def connect_by_shared_key(links: DataFrame, node: str, key: str) -> DataFrame:
     """
     links = materialize(links.select(F.col(node).alias("high"), F.col(key).alias("key")).distinct())
     hubs = links.groupBy("key").agg(F.min("high").alias("low"), F.count("*").alias("nodes")).where("nodes > 1")
-    edges = materialize(links.join(hubs, "key").where("high <> low").select("high", "low").distinct())
+    edges = materialize(join_summary(links, hubs, "key").where("high <> low").select("high", "low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return (
@@ -39,13 +40,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_summary(edges, onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbours to the least of these."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = join_summary(edges, _least_neighbours(edges), "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Looking up rows in a table of keys, where one key may hold much of the rows."""
+"""Inner and left joins of rows to a table of keys, where one key may hold much of the rows."""
 
 from __future__ import annotations
 
@@ -7,22 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.runtime import MAX_BROADCAST_ROWS
+from shelfledger.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
 
 # A hot key is cut into this many parts. Spark's skew handling splits a part that is still too large.
 SALTS = 16
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner-join `rows` to a narrow `table` that has one row per `key` and is cheap to count.
+    """Join `rows` to a narrow `table` that has one row per `key` and is cheap to count.
 
     A small table is broadcast, so `rows` don't move. A large one is repeated once per salt, and the
     rows of each key are spread over these copies by their `spread_by` columns.
     """
     if table.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(table), key)
+        return rows.join(F.broadcast(table), key, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str | list[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join `rows` to a narrow aggregate by `key` that may be too large to repeat for salting.
+
+    Joined directly, the aggregate would keep its partitioning, and Spark would then not split a hot
+    key. Once it is materialized, it is either broadcast or shuffled anew, which allows the split.
+    """
+    return rows.join(broadcast_if_small(materialize(summary), max_broadcast_rows), key, how)

@@ -45,8 +45,8 @@ def read_files(spark: SparkSession, *paths: str) -> DataFrame:
 def decode_files(files: DataFrame, decode: Decoder, block_schema: str) -> DataFrame:
     """Replace each file's `payload` by the blocks that `decode` cuts from it; other columns repeat.
 
-    Files are decoded in parallel, each by one task. A block holds a bounded number of cells, so
-    whatever follows is spread evenly even if one file is much larger than the rest.
+    Files are decoded in parallel, each by one task. A block holds a bounded number of cells, so a
+    shuffle can spread even one large file over many tasks.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:

@@ -69,7 +69,9 @@ def extract_lines(blocks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
 
 def batch_from_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> UploadBatch:
     """Decode the files of `feeds` once, as a batch in which every file is one upload."""
-    blocks = materialize(decode_extracts(files.where(F.col("upload_type").isin([feed.name for feed in feeds]))))
+    decoded = decode_extracts(files.where(F.col("upload_type").isin([feed.name for feed in feeds])))
+    # Cleaning then runs in tasks of even size, whether there is one huge file or a mass of tiny ones.
+    blocks = materialize(decoded.hint("rebalance"))
     return UploadBatch(
         _file_summaries(blocks).withColumnRenamed("file_id", "upload_id"),
         {feed: extract_lines(blocks, [feed]).withColumnRenamed("file_id", "upload_id") for feed in feeds},

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import Periods
+from shelfledger.operators.lookup import look_up
 from shelfledger.schemas import SALES, STORED_MONEY, Feed
 
 
@@ -18,8 +19,8 @@ class Star:
 
     `store_id` is the surrogate id of a store and `id_store` its number in the files.
 
-    No join here is forced to broadcast: Spark does that when a dimension's files are small. The
-    store dimension grows with the chain, so aggregate by `store_id` before adding store names.
+    A store has one fact per date and brand at most, so a plain join suits it. A brand's facts grow
+    with the number of stores, so they are never shuffled by brand alone.
     """
 
     sales: DataFrame
@@ -27,17 +28,20 @@ class Star:
     stores: DataFrame
     brands: DataFrame
 
-    def with_brand(self, rows: DataFrame) -> DataFrame:
-        """Add `brand` by `brand_id`, dropping rows that match none."""
-        return rows.join(self.brands.withColumnRenamed("id", "brand_id"), "brand_id")
+    def with_brand(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add `brand` by `brand_id`. Rows that match none are dropped, unless `how` is 'left'."""
+        brands = self.brands.withColumnRenamed("id", "brand_id")
+        if "store_id" in rows.columns:
+            return look_up(rows, brands, "brand_id", ["store_id"], how)
+        return rows.join(brands, "brand_id", how)
 
-    def with_store(self, rows: DataFrame) -> DataFrame:
-        """Add `id_store` and the current `store_name` by `store_id`, dropping rows that match none."""
-        return rows.join(self.stores.withColumnRenamed("id", "store_id"), "store_id")
+    def with_store(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add `id_store` and the current `store_name` by `store_id`, likewise."""
+        return rows.join(self.stores.withColumnRenamed("id", "store_id"), "store_id", how)
 
-    def with_names(self, rows: DataFrame) -> DataFrame:
+    def with_names(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of both dimensions."""
-        return self.with_store(self.with_brand(rows))
+        return self.with_store(self.with_brand(rows, how), how)
 
     def named_facts(self, feed: Feed) -> DataFrame:
         """A fact table under its natural key."""

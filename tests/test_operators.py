@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.components import connect_by_shared_key
 from shelfledger.operators.grouping import last_per_key, most_frequent
-from shelfledger.operators.lookup import look_up
+from shelfledger.operators.lookup import join_summary, look_up
 from shelfledger.operators.matching import match_in_order
 from shelfledger.operators.ordered import with_position, with_previous, with_running_totals
 from tests.builders import tuples
+from tests.conftest import session_settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -58,11 +59,25 @@ def test_overall_positions_equal_a_window(skewed):
 @pytest.mark.parametrize("max_broadcast_rows", [3, 2], ids=["broadcast", "salted"])
 def test_a_look_up_equals_a_join_and_keeps_a_hot_key_spread(spark, skewed, max_broadcast_rows):
     teams = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3)], "team string, floor int")
-    found = look_up(skewed.repartition(4), teams, "team", ["id"], max_broadcast_rows)
+    found = look_up(skewed.repartition(4), teams, "team", ["id"], max_broadcast_rows=max_broadcast_rows)
     assert tuples(found) == tuples(skewed.join(teams, "team"))
     assert len({task for team, task in found.select("team", F.spark_partition_id()).collect() if team == "hot"}) > 1
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id % 10 > 0, 0, id) as key")
+    counts = rows.groupBy("key").count()
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_limits):
+        found = join_summary(rows, counts, "key", max_broadcast_rows=0)
+        placed = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in placed) == tuples(rows.join(counts, "key"))
+    assert len({row.task for row in placed if row.key == 0}) > 1
+
+
 def test_last_per_key_keeps_whole_rows_with_their_nulls(spark):
     versions = [("a", 1, "old"), ("a", 2, None), (None, 1, "x")]
     rows = spark.createDataFrame(versions, "key string, turn int, value string")
