@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import whole_units
@@ -19,7 +19,7 @@ from shelfledger.operators.grouping import union_all
 from shelfledger.reports import layout
 from shelfledger.reports.brand import brand_report
 from shelfledger.reports.store import store_report_pivot
-from shelfledger.runtime import map_concurrently, materialize
+from shelfledger.runtime import materialize, run_concurrently
 from shelfledger.sources.parquet import save_result
 from shelfledger.warehouse.star import Star
 
@@ -43,16 +43,19 @@ def export_reports(
     stock_date = stock_date or sales_date
     if require_snapshot and not star.has_snapshot(stock_date):
         raise MissingSnapshotError(f"There is no stock snapshot for {stock_date}. Load one first.")
-    brands = materialize(brand_report(star, sales_date, stock_date))
-    sheets = {
-        layout.BRAND_SHEET: lambda: labelled_brand_table(brands),
-        layout.STORE_SHEET: lambda: wide_store_table(materialize(store_report_pivot(star, sales_date)), rounded=True),
-    }
 
-    def save(sheet: str) -> None:
-        save_result(sheets[sheet]().orderBy("position"), output_folder, _table_name(sheet, sales_date, stock_date))
+    def save(sheet: str, table: DataFrame) -> None:
+        save_result(table.orderBy("position"), output_folder, _table_name(sheet, sales_date, stock_date))
 
-    map_concurrently(brands.sparkSession, save, sheets)
+    def save_brands() -> DataFrame:
+        report = materialize(brand_report(star, sales_date, stock_date))
+        save(layout.BRAND_SHEET, labelled_brand_table(report))
+        return report
+
+    def save_stores() -> None:
+        save(layout.STORE_SHEET, wide_store_table(materialize(store_report_pivot(star, sales_date)), rounded=True))
+
+    brands, _ = run_concurrently(star.sales.sparkSession, save_brands, save_stores)
     return brands
 
 
@@ -87,7 +90,7 @@ def _table_name(sheet: str, sales_date: date, stock_date: date) -> str:
     return f"{_TABLES[sheet]}/sales_date={sales_date}/stock_date={stock_date}"
 
 
-def _labelled(rows: DataFrame, cells: Sequence, headers: Sequence[str]) -> DataFrame:
+def _labelled(rows: DataFrame, cells: Sequence[Column], headers: Sequence[str]) -> DataFrame:
     """Name the cells by their headers, which are also kept as column metadata.
 
     Spark compares column names without case, so headers such as those of the brands 'UNKNOWN' and
@@ -104,7 +107,7 @@ def _labelled(rows: DataFrame, cells: Sequence, headers: Sequence[str]) -> DataF
 def _figures(sheet: str, table: DataFrame) -> DataFrame:
     fields = {f"figure_{index}": field for index, field in enumerate(table.schema.fields[2:])}
 
-    def of_type(kind: str):
+    def of_type(kind: str) -> Column:
         cells = (name if field.dataType.simpleString() == kind else "null" for name, field in fields.items())
         return F.expr(f"cast(array({', '.join(cells)}) as array<{kind}>)")
 
