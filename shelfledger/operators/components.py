@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfledger.operators.lookup import join_summary
 from shelfledger.runtime import materialize
 
+EDGES_PER_TASK = 250_000
+
 
 def connect_by_shared_key(links: DataFrame, node: str, key: str) -> DataFrame:
     """One row per node with `component`, the least node that it reaches through shared keys.
@@ -22,36 +24,50 @@ def connect_by_shared_key(links: DataFrame, node: str, key: str) -> DataFrame:
     """
     links = materialize(links.select(F.col(node).alias("high"), F.col(key).alias("key")).distinct())
     hubs = links.groupBy("key").agg(F.min("high").alias("low"), F.count("*").alias("nodes")).where("nodes > 1")
-    edges = materialize(join_summary(links, hubs, "key").where("high <> low").select("high", "low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    stars = connect_edges(join_summary(links, hubs, "key").where("high <> low"))
     return (
         links.select("high")
         .distinct()
-        .join(edges, "high", "left")
+        .join(stars, "high", "left")
         .select(F.col("high").alias(node), F.coalesce("low", "high").alias("component"))
     )
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def connect_edges(edges: DataFrame) -> DataFrame:
+    """Rewire edges from a `high` to a `low` node so that each leads to the least node of its component.
+
+    The result has one edge for every node but those least ones.
+    """
+    edges = materialize(edges.select("high", "low"))
+    # A pass is many short jobs, so few edges shouldn't be spread over many tasks.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // EDGES_PER_TASK)
+    edges = edges.coalesce(tasks)
+    while not _are_stars(edges, tasks):
+        edges = _small_star(_large_star(edges, tasks), tasks)
+    return edges
+
+
+def _least_neighbours(edges: DataFrame, tasks: int) -> DataFrame:
+    """Materialized, so that a join to it is shuffled anew and Spark can split a hub's partition."""
+    return materialize(edges.groupBy("high").agg(F.min("low").alias("least")).coalesce(tasks))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Move the low end of each edge to that end's own least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return join_summary(edges, onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    onward = _least_neighbours(edges, tasks).withColumnRenamed("high", "low")
+    moved = edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return materialize(moved.coalesce(tasks))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Tie each node and all of its lower neighbours to the least of these."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = join_summary(edges, _least_neighbours(edges), "high")
-    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    joined = edges.join(_least_neighbours(edges, tasks), "high").coalesce(tasks)
+    return materialize(joined.select(moved.alias("high"), F.col("least").alias("low")).distinct().coalesce(tasks))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node with a lower neighbour has no other edge, which is the final state."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return degrees.where("is_high = 1 and edges > 1").isEmpty()
+    return degrees.where("is_high = 1 and edges > 1").coalesce(tasks).isEmpty()

@@ -43,12 +43,12 @@ class SharedPath:
         """Create an empty file, unless it exists."""
         self._filesystem.createNewFile(self._path)
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create a small file that appears under its name only once it is whole."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{self._path.getName()}.draft")
         stream = self._filesystem.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._filesystem.rename(draft._path, self._path):

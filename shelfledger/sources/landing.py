@@ -54,7 +54,7 @@ class LandingFolder:
         drop = uuid.uuid4().hex
         receipts = write_files(LANDING_FILES.conform(files), f"{self.root}/files/{drop}", "file_id")
         receipts.write.parquet(f"{self.root}/receipts/{drop}")
-        (self.root / "ready" / drop).publish_text(drop)
+        (self.root / "ready" / drop).publish(drop.encode())
         return drop
 
     def drops(self) -> list[str]:
