@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 # Tags that don't interrupt a run of text, tags without an end, and tags whose content isn't prose.
 INLINE_TAGS = frozenset(
@@ -43,6 +43,18 @@ HINT_WORDS = {
     "main": "content main",
 }
 _HINTS = {hint: frozenset(words.split()) for hint, words in HINT_WORDS.items()}
+
+# Every alternative also ends with the page, so that broken markup is never scanned twice.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--(?:-?>|.*?(?:--!?>|\Z))
+      | (?P<raw>script|style|textarea|title)(?=[\s>])[^>]*+(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+      | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | [!?/][^>]*+>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # Names such as `has-sidebar` describe what is near an element, not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
@@ -73,70 +85,80 @@ class Block:
 
 def parse_page(html: str | None) -> tuple[list[Block], list[Element]]:
     """The blocks and the elements of a page, both in page order. Broken markup is mended, never refused."""
-    parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub(r"&#\1", (html or "").removeprefix("﻿")))
-    parser.close()
-    parser.end_block()
-    return parser.blocks, parser.elements
-
-
-@lru_cache(maxsize=4096)
-def _hint(names: str) -> str | None:
+    html, tree, position = (html or "").removeprefix("\N{BYTE ORDER MARK}"), _Tree(), 0
+    for markup in _MARKUP.finditer(html):
+        start, end = markup.span()
+        if start > position:
+            tree.add_text(html[position:start])
+        position = end
+        _, is_end, tag, attributes = markup.groups()
+        if tag and not is_end:
+            tree.start(tag.lower(), attributes)
+        if tag and (is_end or (attributes.endswith("/") and tag.lower() in SILENT_TAGS)):
+            tree.end(tag.lower())
+    tree.add_text(html[position:])
+    tree.end_block()
+    return tree.blocks, tree.elements
+
+
+@lru_cache(maxsize=1024)
+def _read_attributes(tag: str, attributes: str) -> tuple[str | None, bool, bool]:
+    """A start tag's hint, whether it silences its content, and whether it is a link."""
+    # The names on the page's outermost elements describe the whole page.
+    given = () if tag in ("html", "body") else _ATTRIBUTE.findall(attributes)
+    values = {name.lower(): value.strip("\"'") for name, value in given}
+    silent = tag in SILENT_TAGS or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    if tag in INLINE_TAGS:
+        return None, silent, "href" in values
+    names = " ".join([tag, *(values.get(name, "") for name in _NAMING_ATTRIBUTES)])
     words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
-    return next((hint for hint, known in _HINTS.items() if words & known), None)
+    return next((hint for hint, known in _HINTS.items() if words & known), None), silent, False
+
 
+class _Tree:
+    """The elements and blocks so far, and where in them the next markup goes."""
 
-class _BlockParser(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("")]
         self._current = self.elements[0]
-        self._open: Counter[str] = Counter()
+        self._open: defaultdict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._linked = 0
         self._in_link = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        silent, names = tag in SILENT_TAGS, tag
-        for name, value in attrs:
-            if name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
-                silent = True
-            elif name in _NAMING_ATTRIBUTES and value:
-                names += f" {value}"
-        if tag in ("html", "body"):
-            silent, names = False, tag
-
+    def start(self, tag: str, attributes: str) -> None:
+        hint, silent, is_link = _read_attributes(tag, attributes)
         if tag in VOID_TAGS:
             if tag not in INLINE_TAGS:
-                self.handle_data(" ")
+                self.add_text(" ")
         elif silent or (self._current.silent and tag in INLINE_TAGS):
             self._enter(Element(tag, self._current, silent=True))
         elif tag in INLINE_TAGS:
-            self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+            self._in_link |= is_link
         else:
             while self._current.tag == "p" or self._current.tag in IMPLIED_ENDS.get(tag, ()):
                 self._leave()
             if not self._current.silent:
                 self.end_block()
-            self._enter(Element(tag, self._current, _hint(names), self._current.silent))
+            self._enter(Element(tag, self._current, hint, self._current.silent))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         if self._open[tag]:
             while self._leave() != tag:
                 pass
         elif tag in ("p", "br"):
-            self.handle_data(" ")
+            self.add_text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._current.silent:
-            self._pieces.append(data)
-            self._linked += len(data) if self._in_link else 0
+            text = unescape(_ENDLESS_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(text)
+            self._linked += len(text) if self._in_link else 0
 
     def end_block(self) -> None:
-        """Close the current run of text."""
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.blocks.append(Block(text, self._current, min(self._linked, len(text))))

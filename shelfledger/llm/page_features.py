@@ -14,12 +14,16 @@ from shelfledger.llm.page_blocks import Block, Element
 SAME_CONTAINER, SAME_REGION, OTHER_REGION = LINK_KINDS = range(3)
 
 CONTENT_HINTS = frozenset({"article", "main"})
+_FRAME_HINTS = frozenset({"form", "menu", "sidebar"})
 # Elements that structure running text. The nearest ancestor of any other kind is a block's container.
 TEXT_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul"
+    " table tbody td tfoot th thead tr".split()
 )
 # Phrases that are typical of a page's small print.
-_SMALL_PRINT = re.compile(r"©|all rights reserved|cookies|privacy policy|subscribe|sign in|log in|advertisement|sponsored")
+_SMALL_PRINT = re.compile(
+    r"©|all rights reserved|cookies|privacy policy|subscribe|sign in|log in|advertisement|sponsored"
+)
 _SMALL_PRINT_LENGTH = 300
 
 
@@ -46,9 +50,12 @@ def trace_ancestry(blocks: Sequence[Block], elements: Sequence[Element]) -> dict
     for element in elements[1:]:
         tags, hints, nearest, container = traced[element.parent]
         # A form or "sidebar layout" around the headline and most of the text is only the page's frame.
-        is_frame = element.hint in ("form", "sidebar", "menu") and headlines[element] and 2 * plain[element] > plain[root]
+        is_frame = element.hint in _FRAME_HINTS and headlines[element] and 2 * plain[element] > plain[root]
         if element.hint and not is_frame:
             hints, nearest = hints | {element.hint}, element.hint
+        # A header inside the content holds the article's own headline.
+        if element.tag in ("h1", "h2") and nearest == "header" and hints & CONTENT_HINTS:
+            hints, nearest = hints - {"header"}, min(hints & CONTENT_HINTS)
         if element.tag not in TEXT_TAGS or element in layout_cells:
             container = element
         traced[element] = Ancestry(tags if element.tag in tags else tags | {element.tag}, hints, nearest, container)
@@ -74,7 +81,7 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> lis
     for block in blocks:
         ancestry = traced[block.element]
         tags, hints, nearest, container = ancestry
-        zone = "furniture" if ancestry.is_furniture else "inside" if content in hints else "outside" if content else "open"
+        zone = _zone(ancestry, content)
         evidence = [
             *_text_features(block),
             f"tag={block.element.tag}",
@@ -93,6 +100,15 @@ def describe_blocks(blocks: Sequence[Block], elements: Sequence[Element]) -> lis
     return items
 
 
+def _zone(ancestry: Ancestry, content: str | None) -> str:
+    """Where a block lies, given the hint by which its page marks its content, if it does."""
+    if ancestry.is_furniture:
+        return "furniture"
+    if content is None:
+        return "open"
+    return "inside" if content in ancestry.hints else "outside"
+
+
 def _text_features(block: Block) -> list[str]:
     text = block.text
     features = [
@@ -111,7 +127,9 @@ def _link(previous: Ancestry | None, current: Ancestry) -> int:
     return SAME_CONTAINER if previous.container is current.container else SAME_REGION
 
 
-def _densest_subtree(blocks: Sequence[Block], elements: Sequence[Element], traced: dict[Element, Ancestry]) -> set[Element]:
+def _densest_subtree(
+    blocks: Sequence[Block], elements: Sequence[Element], traced: dict[Element, Ancestry]
+) -> set[Element]:
     """The container with the most unlinked text right in it or just below, and all its descendants."""
     density: Counter[Element] = Counter()
     for block in blocks:

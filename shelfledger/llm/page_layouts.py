@@ -23,6 +23,9 @@ SEMANTIC_TAGS = {
     "main": "main",
 }
 
+# How a page names its parts, and how common each way is.
+STYLES = {"semantic": 4, "named": 4, "partly named": 2, "nameless": 2, "table": 1}
+
 
 def common_layouts(count: int, seed: int = 0) -> list[tuple[str, str]]:
     """`count` pairs of a page and its main text, one block per line."""
@@ -34,7 +37,7 @@ class _Page:
 
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._style = chance.choice(["semantic", "semantic", "named", "named", "partly named", "nameless"])
+        self._style = chance.choices(list(STYLES), list(STYLES.values()))[0]
         self._main_blocks: list[str] = []
 
     def build(self) -> tuple[str, str]:
@@ -45,6 +48,7 @@ class _Page:
         self._chance.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self._often(0.1) else "{}{}"
         body = top + middle.format(*columns) + self._some(self._footer, share=0.9) + self._some(self._notice, share=0.2)
+        body = f"<table>{body}</table>" if self._style == "table" else body
         frame = self._chance.choice(["{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>"])
         return f"<html><body>{frame.format(body)}</body></html>", "\n".join(self._main_blocks)
 
@@ -76,7 +80,9 @@ class _Page:
         ]
         if self._style in ("semantic", "named"):
             others += [self._advert, self._chance.choice([self._sidebar, self._form, self._notice, self._menu])]
-        return paragraph() + self._several(lambda: (paragraph if self._often(0.7) else self._chance.choice(others))(), 0, 8)
+        count = self._chance.randrange(9)
+        rest = [paragraph if self._often(0.7) else self._chance.choice(others) for _ in range(count)]
+        return "".join(block() for block in [paragraph, *rest])
 
     def _main(self, tag: str, fewest: int, most: int, stop: float = 0.7) -> str:
         words = self._text(fewest, most, stop).split()
@@ -101,7 +107,8 @@ class _Page:
 
     def _sidebar(self) -> str:
         heading = f"<h3>{self._text(1, 3, 0)}</h3>" if self._often(0.7) else ""
-        teaser = self._chance.choice(["<p>{}</p>", "<article><p>{}</p></article>" if self._style == "semantic" else "{}"])
+        card = "<article><p>{}</p></article>" if self._style == "semantic" else "{}"
+        teaser = self._chance.choice(["<p>{}</p>", card])
         teasers = self._several(lambda: teaser.format(self._text(6, 45)), 0, 2) if self._often(0.5) else ""
         return self._part("sidebar", heading + teasers + self._some(lambda: self._links(2, 9), share=0.8))
 
@@ -136,6 +143,8 @@ class _Page:
         """Wrap a part of the page, naming it as far as this page's style does."""
         if self._style == "semantic" and hint in SEMANTIC_TAGS:
             return f"<{SEMANTIC_TAGS[hint]}>{inside}</{SEMANTIC_TAGS[hint]}>"
+        if self._style == "table":
+            return f"<tr><td>{inside}</td></tr>"
         if self._style == "nameless" or (self._style == "partly named" and self._often(0.5)):
             return f"<div>{inside}</div>"
         tag = "section" if self._often(0.15) else "div"
