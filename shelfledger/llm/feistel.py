@@ -47,7 +47,7 @@ class Feistel:
 
             return let(digest, lambda seed: F.transform(state, lambda symbol, place: shift(symbol, place, seed)))
 
-        return let(
-            F.struct(radices.alias("radices"), tweak.alias("tweak")),
-            lambda given: F.aggregate(rounds, symbols.cast("array<int>"), lambda state, number: play(state, number, given)),
-        )
+        def play_all(given: Column) -> Column:
+            return F.aggregate(rounds, symbols.cast("array<int>"), lambda state, number: play(state, number, given))
+
+        return let(F.struct(radices.alias("radices"), tweak.alias("tweak")), play_all)

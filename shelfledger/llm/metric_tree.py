@@ -100,7 +100,8 @@ class MetricTree:
             found = self._score(page.rows[entries], query, may_overflow)
             if page.children:
                 for entry, to_entry in zip(entries, distance(found).tolist()):
-                    heapq.heappush(waiting, (to_entry - page.radii[entry], next(arrival), to_entry, page.children[entry]))
+                    at_least = to_entry - page.radii[entry]
+                    heapq.heappush(waiting, (at_least, next(arrival), to_entry, page.children[entry]))
             elif len(rows) < k or (found >= scores[-1]).any():
                 rows, scores = best_rows(np.append(rows, page.rows[entries]), np.append(scores, found), k)
                 reach = distance(scores[-1]) + slack if len(rows) == k else math.inf

@@ -56,15 +56,15 @@ def mix_sources(
     """
     size = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     stratum, draw = F.struct("source"), F.xxhash64(F.lit(settings.seed), "doc_id")
-    sizes = materialize(
-        docs.select(stratum.alias("stratum"), draw.alias("draw"), F.greatest(size.cast("long"), F.lit(1)).alias("tokens"))
-    )
+    size = F.greatest(size.cast("long"), F.lit(1))
+    sizes = materialize(docs.select(stratum.alias("stratum"), draw.alias("draw"), size.alias("tokens")))
     budgets = materialize(_budgets(sizes, settings))
     name = spare_name(docs, "plan")
     plans = budgets.join(_cut_offs(sizes, budgets, settings.seed), "stratum", "left").select(F.struct("*").alias(name))
 
     plan = F.col(name)
-    last_place = F.struct(_block_order(settings.seed, plan, plan["full_epochs"], draw).alias("block"), draw.alias("draw"))
+    last_block = _block_order(settings.seed, plan, plan["full_epochs"], draw)
+    last_place = F.struct(last_block.alias("block"), draw.alias("draw"))
     uses = plan["full_epochs"] + F.when(last_place <= plan["cut_off"], 1).otherwise(0)
     epoch = spare_name(docs, "use")
     planned = docs.join(broadcast_if_small(materialize(plans)), stratum == plan["stratum"])

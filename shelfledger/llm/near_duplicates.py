@@ -188,7 +188,9 @@ class _Tasks:
             spans = pairwise(offsets_of(sets.sizes).tolist())
             prints = pa.array([xxhash.xxh3_128_digest(sets.hashes[first:end]) for first, end in spans], pa.binary())
             registers = binary_array(sets.registers().ravel(), np.arange(len(ids) + 1) * REGISTERS)
-            yield pa.record_batch({"doc_id": ids, "n_shingles": sets.sizes, "fingerprint": prints, "registers": registers})
+            yield pa.record_batch(
+                {"doc_id": ids, "n_shingles": sets.sizes, "fingerprint": prints, "registers": registers}
+            )
 
     def band(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

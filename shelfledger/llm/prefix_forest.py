@@ -47,9 +47,8 @@ def approximate_neighbours(
     finds them all. A row takes no part if its id or vector is null, or the vector is zero or has a
     null or non-finite component. Repeated rows count once, and other columns are ignored.
     """
-    vectors, queries = (
-        finite_vectors(rows).where(F.exists("embedding", lambda component: component != 0)) for rows in (vectors, queries)
-    )
+    has_direction = F.exists("embedding", lambda component: component != 0)
+    vectors, queries = (finite_vectors(rows).where(has_direction) for rows in (vectors, queries))
     build = partial(PrefixForest, settings=settings)
     return search_in_blocks(vectors, queries, build, k, pa.float64(), settings.shard_rows, settings.block_queries)
 

@@ -96,7 +96,8 @@ def _rewrite(docs: DataFrame, formats: _Formats, report: str | None) -> DataFram
     if report:
         columns[report] = F.filter(replaced, lambda one: one["kind"].isNotNull())
     # As the output of a generator, the replacements are computed once however the columns are used.
-    return docs.withColumn(name, F.explode(F.array(F.transform(found, formats.replace)))).withColumns(columns).drop(name)
+    once = F.explode(F.array(F.transform(found, formats.replace)))
+    return docs.withColumn(name, once).withColumns(columns).drop(name)
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,7 @@ class _Formats:
     def _email(self, value: Column) -> Column:
         mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
         lower = _characters(self._permute_text(F.lower(mailbox), F.concat(F.lit("email "), F.lower(domain))))
-        cased = F.zip_with(_characters(mailbox), lower, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
-        return F.concat(F.array_join(cased, ""), F.lit("@"), domain)
+        return F.concat(F.array_join(F.zip_with(_characters(mailbox), lower, _in_case), ""), F.lit("@"), domain)
 
     def _iban(self, value: Column) -> Column:
         compact = F.replace(value, F.lit(" "))
@@ -159,7 +159,8 @@ class _Formats:
         octets = F.split(value, r"\.").cast("array<int>")
         least = F.transform(octets, lambda octet: F.when(octet < 10, 0).when(octet < 100, 10).otherwise(100))
         radices = F.transform(octets, lambda octet: F.when(octet < 10, 10).when(octet < 100, 90).otherwise(156))
-        symbols = self.cipher.permute(F.zip_with(octets, least, lambda octet, base: octet - base), radices, F.lit("ipv4"))
+        above_least = F.zip_with(octets, least, lambda octet, base: octet - base)
+        symbols = self.cipher.permute(above_least, radices, F.lit("ipv4"))
         new = F.zip_with(symbols, least, lambda symbol, base: (symbol + base).cast("string"))
         return F.when(F.array_max(octets) <= 255, F.array_join(new, "."))
 
@@ -169,7 +170,8 @@ class _Formats:
         symbols = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
 
         def written(new: Column) -> Column:
-            return F.format_string("%03d-%02d-%04d", new[0] + F.when(new[0] >= 665, 2).otherwise(1), new[1] + 1, new[2] + 1)
+            new_area = new[0] + F.when(new[0] >= 665, 2).otherwise(1)
+            return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
 
         is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
         return F.when(is_valid, let(self.cipher.permute(symbols, F.lit([898, 99, 9999]), F.lit("ssn")), written))
@@ -217,6 +219,10 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _in_case(old: Column, new: Column) -> Column:
+    return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+
 def _in_layout(old: Column, new: Column, characters: str = "0-9") -> Column:
     """Write `new` over those characters of `old` that are in the given class, leaving its punctuation."""
 

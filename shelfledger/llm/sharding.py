@@ -66,7 +66,7 @@ def _rank(rows: DataFrame, slices: int) -> DataFrame:
     sliced = rows.withColumn("slice", F.floor(F.col("fraction") * slices))
     stratum = Window.partitionBy("stratum")
     counts = sliced.groupBy("stratum", "slice").count()
-    before = F.sum("count").over(stratum.orderBy("slice")) - F.col("count")
-    bases = counts.select("stratum", "slice", before.alias("before"), F.sum("count").over(stratum).alias("stratum_rows"))
+    before = (F.sum("count").over(stratum.orderBy("slice")) - F.col("count")).alias("before")
+    bases = counts.select("stratum", "slice", before, F.sum("count").over(stratum).alias("stratum_rows"))
     in_slice = F.row_number().over(Window.partitionBy("stratum", "slice").orderBy("fraction", "identity"))
     return sliced.join(bases, ["stratum", "slice"]).withColumn("rank", F.col("before") + in_slice - 1)

@@ -48,7 +48,7 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The `semi` or `anti` join of documents to `doc_id` values. Texts move only if the ids are too many to broadcast."""
+    """The `semi` or `anti` join of documents to `doc_id` values. Texts move only if there are many ids."""
     name = spare_name(docs, "listed_id")
     listed = broadcast_if_small(materialize(ids.select(F.col("doc_id").alias(name))))
     return docs.join(listed, F.col("doc_id") == F.col(name), how)

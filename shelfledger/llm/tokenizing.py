@@ -15,7 +15,7 @@ from shelfledger.llm.words import Words, offsets_of, ranges
 TOKEN_ID = np.dtype("<u4")
 
 # Every kind of gap between words, to learn whether a tokenizer takes notice of any.
-_GAP_PROBE = " It's  one,\ttwo\n3 \r\né\x0b́x\x0c!? end "
+_GAP_PROBE = " It's  one,\ttwo\n3 \r\né\x0b\N{COMBINING ACUTE ACCENT}x\x0c!? end "
 
 
 class TextEncoder:

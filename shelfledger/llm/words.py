@@ -31,7 +31,7 @@ _LONG_WORD = 4 * _LANE
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is `data[starts[i]:ends[i]]`. Text t begins at `text_starts[t]` and has words `bounds[t]:bounds[t + 1]`."""
+    """Word i is `data[starts[i]:ends[i]]`. Text t starts at `text_starts[t]`, with words `bounds[t]:bounds[t + 1]`."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -80,8 +80,8 @@ class Words:
 
     def run_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int, variant: int = 0) -> np.ndarray:
         """A hash of each run of words. The two variants, 0 and 1, collide independently."""
-        base = _MIXERS[variant]
-        powers, inverses = (np.cumprod(np.full(len(self), factor, np.uint64)) for factor in (base, pow(base, -1, 2**64)))
+        factors = _MIXERS[variant], pow(_MIXERS[variant], -1, 2**64)
+        powers, inverses = (np.cumprod(np.full(len(self), factor, np.uint64)) for factor in factors)
         sums = np.zeros(len(self) + 1, np.uint64)
         np.cumsum(self.hashes * powers, out=sums[1:])
         return scramble((sums[firsts + lengths] - sums[firsts]) * inverses[firsts])
