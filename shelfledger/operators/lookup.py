@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
+from shelfledger.runtime import MAX_BROADCAST_ROWS, SPLIT_HOT_KEYS_SETTING, is_small, materialize
 
 # A hot key is cut into this many parts. Spark's skew handling splits a part that is still too large.
 SALTS = 16
@@ -21,12 +21,12 @@ def look_up(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join `rows` to a narrow `table` that has one row per `key` and is cheap to count.
+    """Join `rows` to a narrow `table` that has one row per `key` and is cheap to measure.
 
     A small table is broadcast, so `rows` don't move. A large one is repeated once per salt, and the
     rows of each key are spread over these copies by their `spread_by` columns.
     """
-    if table.count() <= max_broadcast_rows:
+    if is_small(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), key, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -43,6 +43,11 @@ def join_summary(
     """Join `rows` to a narrow aggregate by `key` that may be too large to repeat for salting.
 
     Joined directly, the aggregate would keep its partitioning, and Spark would then not split a hot
-    key. Once it is materialized, it is either broadcast or shuffled anew, which allows the split.
+    key. Once it is materialized, it is either broadcast or shuffled anew, which allows the split. For a
+    shuffle, this turns the split on in the session, whoever created that.
     """
-    return rows.join(broadcast_if_small(materialize(summary), max_broadcast_rows), key, how)
+    summary = materialize(summary)
+    if is_small(summary, max_broadcast_rows):
+        return rows.join(F.broadcast(summary), key, how)
+    rows.sparkSession.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
+    return rows.join(summary, key, how)

@@ -12,7 +12,7 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -20,12 +20,14 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+# Split the partitions of a hot join key even where that costs another shuffle.
+SPLIT_HOT_KEYS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split the partitions of a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state on disk instead of in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,9 +74,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark materialized, narrow `rows` for broadcast if they are few; more are joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize` the rows, and take numeric SQL aggregates of them in the same pass. Null counts as 0."""
+    observation = Observation()
+    metrics = (F.expr(f"zeroifnull({aggregate}) as {name}") for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *metrics)), observation.get
+
+
+def is_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether `rows`, which should be cheap to read, are few and short enough to broadcast."""
+    row_bytes = " + ".join(["0L", *(_bytes_sql(name, kind) for name, kind in rows.dtypes)])
+    count, size = rows.selectExpr("count(*)", f"zeroifnull(sum({row_bytes}))").first()
+    return count <= max_rows and size <= max_bytes
+
+
+def _bytes_sql(name: str, kind: str) -> str:
+    """A cell's slot in a row and its content. That of a nested value is taken to be as long as its text."""
+    if kind.startswith(("array", "map", "struct")):
+        return f"8 + zeroifnull(octet_length(to_json(`{name}`)))"
+    return f"8 + zeroifnull(octet_length(`{name}`))" if kind in ("string", "binary") else "8"
+
+
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark materialized `rows` for broadcast if they are within both bounds; else they are joined by shuffle."""
+    return F.broadcast(rows) if is_small(rows, max_rows, max_bytes) else rows
 
 
 def place_in_task() -> Column:

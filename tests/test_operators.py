@@ -14,6 +14,7 @@ from shelfledger.operators.grouping import last_per_key, most_frequent
 from shelfledger.operators.lookup import join_summary, look_up
 from shelfledger.operators.matching import match_in_order
 from shelfledger.operators.ordered import with_position, with_previous, with_running_totals
+from shelfledger.runtime import SPLIT_HOT_KEYS_SETTING
 from tests.builders import tuples
 from tests.conftest import session_settings
 
@@ -70,9 +71,11 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        SPLIT_HOT_KEYS_SETTING: "false",
     }
     with session_settings(spark, small_limits):
         found = join_summary(rows, counts, "key", max_broadcast_rows=0)
+        assert spark.conf.get(SPLIT_HOT_KEYS_SETTING) == "true"
         placed = found.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row[:-1] for row in placed) == tuples(rows.join(counts, "key"))
     assert len({row.task for row in placed if row.key == 0}) > 1
