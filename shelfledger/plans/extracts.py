@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfledger.extracts import cleaning, preparation, validation
 from shelfledger.functions.text import file_suffix
+from shelfledger.operators.grouping import union_all
 from shelfledger.plans.inputs import Inputs
-from shelfledger.runtime import materialize, new_work_folder
-from shelfledger.schemas import LANDING_FILES, SALES, STOCK, UPLOADS
-from shelfledger.sources.decoders import CSV_SUFFIXES, WORKBOOK_SUFFIXES
-from shelfledger.sources.extract_files import decode_extracts, extract_cells, extract_lines, file_verdicts
+from shelfledger.runtime import new_work_folder
+from shelfledger.schemas import LANDING_FILES, LEGACY_FILES, SALES, STOCK, UPLOADS
+from shelfledger.sources.decoders import CSV_SUFFIXES, LEGACY_SUFFIXES, WORKBOOK_SUFFIXES
+from shelfledger.sources.extract_files import (
+    Decoding,
+    decode_extracts,
+    decode_once,
+    extract_cells,
+    extract_lines,
+    file_verdicts,
+)
 from shelfledger.sources.parquet import read_input, save_result
 
 _LINE_COLUMNS = (
@@ -73,6 +81,14 @@ def scan_workbook_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells_of(read_input(spark, data_dir, LANDING_FILES), WORKBOOK_SUFFIXES)
 
 
+def scan_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text cells on the first sheet of every readable old binary workbook, in both tables of files."""
+    return union_all(
+        _cells_of(read_input(spark, data_dir, table), LEGACY_SUFFIXES).selectExpr(f"'{table.name}' as table_name", "*")
+        for table in (LEGACY_FILES, LANDING_FILES)
+    )
+
+
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw file's verdict: wrong type, unreadable, missing columns or fit to load."""
     verdicts = file_verdicts(decode_extracts(read_input(spark, data_dir, LANDING_FILES)))
@@ -81,7 +97,7 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_extracts(spark: SparkSession, data_dir: str, *, output_folder: str | None = None) -> DataFrame:
     """A mixed folder of files as one table of text lines. The others are written to `rejected_files`."""
-    blocks = materialize(decode_extracts(Inputs(spark, data_dir).landed_files()))
+    blocks = decode_once(Inputs(spark, data_dir).landed_files())
     rejected = file_verdicts(blocks).where("error_message is not null")
     save_result(
         rejected.select("file_id", "upload_type", "file_name", "verdict", "error_message"),
@@ -92,5 +108,5 @@ def scan_extracts(spark: SparkSession, data_dir: str, *, output_folder: str | No
 
 
 def _cells_of(files: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
-    wanted = files.where(file_suffix("file_name").isin(*suffixes))
-    return extract_cells(decode_extracts(wanted.select("file_id", "file_name", "payload")))
+    wanted = files.where(file_suffix("file_name").isin(*suffixes)).select("file_id", "file_name", "payload")
+    return extract_cells(decode_extracts(wanted, Decoding(legacy_workbooks=True)))

@@ -56,8 +56,8 @@ class Inputs:
         """The waiting files of the given feeds, or of both, stored in a landing folder and read from it."""
         landing = LandingFolder(self.spark, new_work_folder(self.spark, "landing"))
         names = [feed.name for feed in feeds or FEEDS]
-        landing.receive(self.table(LANDING_FILES).where(F.col("upload_type").isin(names)))
-        return landing.files()
+        drop = landing.receive(self.table(LANDING_FILES).where(F.col("upload_type").isin(names)))
+        return landing.files([drop])
 
     def warehouse(self, folder: str | None = None, *tables: Table) -> Warehouse:
         """The warehouse in `folder`, or a new one. Those of `tables` that it lacks start as the stored ones."""

@@ -1,8 +1,8 @@
 """The two-sheet report workbook, for one date or for the whole history.
 
 Spark renders every sheet row where its figures lie, and sorts the rows of each workbook into one
-task, which only zips them. A workbook holds a bounded number of stores; a larger chain's report
-continues in further volumes, each with the brand sheet, and its total row ends the last.
+task, which only zips them. A report is always one file. Stores beyond the format's last row continue
+on further tabs, which `sources.report_archive` reads as one sheet again.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from shelfledger.sources.decoders import LABEL_ROW
 from shelfledger.sources.xlsx_package import package_batches
 from shelfledger.warehouse.star import Star
 
-STORES_PER_VOLUME = 50_000
+ROWS_PER_SHEET = MAX_ROWS - LABEL_ROW
 
 # The store sheet has two columns per brand, besides the name and two totals.
 MAX_BRANDS = (MAX_COLUMNS - 3) // 2
@@ -40,77 +40,89 @@ def publish_workbook(
     sales_date: date,
     stock_date: date | None,
     output_folder: str,
-    stores_per_volume: int = STORES_PER_VOLUME,
+    file_name: str | None = None,
+    rows_per_sheet: int = ROWS_PER_SHEET,
 ) -> DataFrame:
-    """Write the workbook of one report, replacing an earlier one of that sales date, and list its volumes."""
-    dates = {"report_date": F.lit(sales_date), "stock_date": F.lit(stock_date or sales_date)}
-    brands = brand_report(star, sales_date, stock_date).withColumns(dates)
-    return _publish(brands, store_report_pivot(star, sales_date).withColumns(dates), output_folder, stores_per_volume)
-
-
-def publish_workbook_history(star: Star, output_folder: str, stores_per_volume: int = STORES_PER_VOLUME) -> DataFrame:
+    """Write the workbook of one report and describe it in one row. It replaces only a file of the same name.
+
+    The name defaults to `report_<sales date>.xlsx`.
+    """
+    if file_name and ("/" in file_name or not file_name.lower().endswith(".xlsx")):
+        raise ValueError(f"{file_name} is not a plain file name that ends in .xlsx.")
+    details = {
+        "report_date": F.lit(sales_date),
+        "stock_date": F.lit(stock_date or sales_date),
+        "file_name": F.lit(file_name) if file_name else _usual_name(F.lit(sales_date)),
+    }
+    brands = brand_report(star, sales_date, stock_date).withColumns(details)
+    return _publish(brands, store_report_pivot(star, sales_date).withColumns(details), output_folder, rows_per_sheet)
+
+
+def publish_workbook_history(star: Star, output_folder: str, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
     """Write the workbook of every calendar day of the sales history, and list them."""
-    brands = brand_report_history(star).withColumn("stock_date", F.col("report_date"))
-    return _publish(brands, store_pivot_history(star), output_folder, stores_per_volume)
+    details = {"stock_date": F.col("report_date"), "file_name": _usual_name(F.col("report_date"))}
+    brands, pivots = (history(star).withColumns(details) for history in (brand_report_history, store_pivot_history))
+    return _publish(brands, pivots, output_folder, rows_per_sheet)
 
 
-def _publish(brands: DataFrame, pivots: DataFrame, output_folder: str, stores_per_volume: int) -> DataFrame:
-    """Write a workbook for each `report_date` of `brands`."""
-    if not 0 < stores_per_volume <= MAX_ROWS - LABEL_ROW:
-        raise ValueError(f"A sheet can't hold {stores_per_volume} stores.")
+def _publish(brands: DataFrame, pivots: DataFrame, output_folder: str, rows_per_sheet: int) -> DataFrame:
+    """Write a workbook for each `file_name` of `brands`."""
+    if not 0 < rows_per_sheet <= ROWS_PER_SHEET:
+        raise ValueError(f"A sheet can't hold {rows_per_sheet} stores.")
     brands = materialize(brands)
     stores = pivots.withColumns(
         {
-            "volume": F.ceil(F.col("position") / stores_per_volume).cast("int"),
-            "place": (F.col("position") - 1) % stores_per_volume + 1,
+            "sheet_no": 1 + F.ceil(F.col("position") / rows_per_sheet).cast("int"),
+            "place": (F.col("position") - 1) % rows_per_sheet + 1,
         }
     )
-    volumes = materialize(_volumes(brands, stores))
-    if not volumes.where(F.size("brands") > MAX_BRANDS).isEmpty():
+    books = materialize(_workbooks(brands, stores))
+    if not books.where(F.size("brands") > MAX_BRANDS).isEmpty():
         raise ValueError(f"A sheet can't show more than {MAX_BRANDS} brands. Use the long store report instead.")
     sheet_names = [layout.BRAND_SHEET, layout.STORE_SHEET]
     package = partial(package_batches, sheet_names=sheet_names, styles=list(STYLES.values()))
     files = (
-        union_all([_brand_sheet(brands, volumes), _store_sheet(stores, volumes)])
+        union_all([_brand_sheet(brands, books), _store_sheets(stores, books)])
         .repartition("file_name")
         .sortWithinPartitions("file_name", "sheet_no", F.asc_nulls_last("position"))
         .mapInArrow(package, "file_name string, payload binary")
-        .withColumn("size_bytes", F.octet_length("payload"))
     )
     written = materialize(write_files(files, output_folder, "file_name"))
-    return volumes.join(written, "file_name").select(
-        "report_date", "stock_date", "volume", "file_name", "listed_brands", "listed_stores", "size_bytes"
+    return books.join(written, "file_name").selectExpr(
+        "report_date", "stock_date", "file_name", "sheets", "listed_brands", "listed_stores", "size as size_bytes"
     )
 
 
-def _volumes(brands: DataFrame, stores: DataFrame) -> DataFrame:
+def _workbooks(brands: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per workbook. The total rows come last, so their positions give each report's size."""
-    listed = F.col("position") - 1
-    brand_totals = brands.where("is_total").select("report_date", "stock_date", listed.alias("listed_brands"))
-    store_totals = stores.where("is_total").select("report_date", "brands", "volume", listed.alias("listed_stores"))
+    brand_totals = brands.where("is_total").selectExpr(
+        "file_name", "report_date", "stock_date", "position - 1 as listed_brands"
+    )
+    store_totals = stores.where("is_total").selectExpr(
+        "report_date", "brands", "sheet_no as sheets", "position - 1 as listed_stores"
+    )
     return (
         brand_totals.join(store_totals, "report_date", "left")
-        .fillna({"volume": 1, "listed_stores": 0})
-        .withColumn("volume", F.explode(F.sequence(F.lit(1), "volume")))
-        .withColumns({"file_name": _file_name(), "brands": F.coalesce("brands", F.array())})
+        .fillna({"sheets": 2, "listed_stores": 0})
+        .withColumn("brands", F.coalesce("brands", F.array()))
     )
 
 
-def _brand_sheet(brands: DataFrame, volumes: DataFrame) -> DataFrame:
+def _brand_sheet(brands: DataFrame, books: DataFrame) -> DataFrame:
     name, *figures, growth = layout.BRAND_HEADERS
     numbers = (whole_units(figure) if figure in layout.REVENUE_COLUMNS else F.col(figure) for figure in figures)
     texts = F.array(*(number.cast("string") for number in numbers))
     row = figure_row(F.col("position"), F.col(name), texts, F.col("is_total"), percent=F.col(growth))
-    return _sheet(
-        1,
-        volumes.withColumn("groups", F.lit([_BRAND_GROUPS.get(column) for column in layout.BRAND_HEADERS])),
+    groups = F.lit([_BRAND_GROUPS.get(column) for column in layout.BRAND_HEADERS])
+    return _pieces(
+        books.withColumns({"sheet_no": F.lit(1), "groups": groups}),
         F.concat_ws(" ", F.lit("Brand report: sales of"), "report_date", F.lit("and stock of"), "stock_date"),
         F.lit(list(layout.BRAND_HEADERS.values())),
-        brands.join(volumes.select("report_date", "volume"), "report_date").withColumn("xml", row),
+        brands.withColumns({"sheet_no": F.lit(1), "xml": row}),
     )
 
 
-def _store_sheet(stores: DataFrame, volumes: DataFrame) -> DataFrame:
+def _store_sheets(stores: DataFrame, books: DataFrame) -> DataFrame:
     def pair(day: Column, month: Column) -> Column:
         return F.array(whole_units(day), whole_units(month))
 
@@ -119,26 +131,21 @@ def _store_sheet(stores: DataFrame, volumes: DataFrame) -> DataFrame:
     groups = F.array_append("brands", layout.TOTAL_GROUP)
     over_pairs = F.flatten(F.transform(groups, lambda group: F.array(group, F.lit(None))))
     under_pairs = F.flatten(F.array_repeat(F.lit(list(layout.STORE_REVENUE_LABELS)), F.size(groups)))
-    return _sheet(
-        2,
-        volumes.withColumn("groups", F.array_prepend(over_pairs, _STORE_GROUP)),
+    sheets = books.withColumn("sheet_no", F.explode(F.sequence(F.lit(2), "sheets")))
+    return _pieces(
+        sheets.withColumn("groups", F.array_prepend(over_pairs, _STORE_GROUP)),
         F.concat_ws(" ", F.lit("Store report: sales of"), "report_date"),
         F.array_prepend(under_pairs, layout.STORE_HEADER),
         stores.withColumn("xml", figure_row(F.col("place"), F.col("store_name"), texts, F.col("is_total"))),
     )
 
 
-def _sheet(sheet_no: int, volumes: DataFrame, title: Column, labels: Column, rows: DataFrame) -> DataFrame:
-    """A sheet's pieces: its head at position 0, its rows, and its tail, which has no position."""
-    head = volumes.withColumns({"position": F.lit(0), "xml": sheet_head(title, F.col("groups"), labels)})
-    tail = volumes.withColumns({"position": F.lit(None), "xml": sheet_tail(F.col("groups"))})
-    return union_all(
-        piece.select(_file_name().alias("file_name"), F.lit(sheet_no).alias("sheet_no"), "position", "xml")
-        for piece in (head, rows, tail)
-    )
+def _pieces(sheets: DataFrame, title: Column, labels: Column, rows: DataFrame) -> DataFrame:
+    """The pieces of sheets: each one's head at position 0, its rows, and its tail, which has no position."""
+    head = sheets.withColumns({"position": F.lit(0), "xml": sheet_head(title, F.col("groups"), labels)})
+    tail = sheets.withColumns({"position": F.lit(None), "xml": sheet_tail(F.col("groups"))})
+    return union_all(piece.select("file_name", "sheet_no", "position", "xml") for piece in (head, rows, tail))
 
 
-def _file_name() -> Column:
-    later_volume = F.when(F.col("volume") > 1, F.concat(F.lit("vol"), F.col("volume").cast("string")))
-    stem = F.concat_ws("_", F.lit("report"), F.date_format("report_date", "yyyyMMdd"), later_volume)
-    return F.concat(stem, F.lit(".xlsx"))
+def _usual_name(report_date: Column) -> Column:
+    return F.concat(F.lit("report_"), F.date_format(report_date, "yyyyMMdd"), F.lit(".xlsx"))

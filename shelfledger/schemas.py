@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,25 @@ SUMMED_MONEY = "decimal(38,2)"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder level of a table: a column, its type and the SQL that gives its value."""
+    """The folders of a table: a column, its type and the SQL that gives its value.
+
+    With `month_column`, the values are days, and their folders lie in one folder per month.
+    """
 
     column: str
     type: str
     expression: str
+    month_column: str | None = None
+
+    @property
+    def levels(self) -> dict[str, str]:
+        """The column and SQL of each level of folders, from the outside in."""
+        month = {self.month_column: f"trunc({self.expression}, 'month')"} if self.month_column else {}
+        return {**month, self.column: self.expression}
+
+    def outer_folder(self, value: date | int) -> str:
+        """The name of the outermost folder that holds a value."""
+        return f"{self.month_column}={value.replace(day=1)}" if self.month_column else f"{self.column}={value}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,7 +66,7 @@ class Table:
         return spark.sql(f"select {nulls} where false")
 
 
-BY_SALE_MONTH = Partitioning("sale_month", "date", "trunc(sale_date, 'month')")
+BY_SALE_DAY = Partitioning("sale_date", "date", "sale_date", month_column="sale_month")
 
 DIM_BRAND = Table("dim_brand", {"id": "bigint", "brand": "string"}, key=("brand",))
 
@@ -70,7 +85,7 @@ FACT_SALES = Table(
         "uploaded_by": "string",
     },
     key=("sale_date", "store_id", "brand_id"),
-    partitioning=BY_SALE_MONTH,
+    partitioning=BY_SALE_DAY,
 )
 
 FACT_STOCK = Table(
@@ -105,10 +120,10 @@ _LOG_COLUMNS = {
     "uploaded_at": "timestamp_ntz",
 }
 
-# The log as source systems keep it, and as the warehouse does. `upload_id` ties a row to the
-# upload that it reports, so that no upload is loaded twice; it is null on imported rows.
+# The log as source systems keep it, and as the warehouse does. `upload_id` and `attempt` tie a row to
+# the submission that it reports, so that none is loaded twice; they are null on imported rows.
 SOURCE_LOG = Table("upload_log", _LOG_COLUMNS)
-UPLOAD_LOG = Table("upload_log", {**_LOG_COLUMNS, "upload_id": "bigint"}, append_only=True)
+UPLOAD_LOG = Table("upload_log", {**_LOG_COLUMNS, "upload_id": "bigint", "attempt": "bigint"}, append_only=True)
 
 # The greatest id that each fact table has given out, so that a load needn't scan the table for it.
 FACT_ID_COUNTERS = Table("fact_id_counters", {"table_name": "string", "last_id": "bigint"}, key=("table_name",))
@@ -126,6 +141,9 @@ UPLOADS = Table(
 )
 RECEIPTS = Table("receipts", {"file_id": "bigint", **_RECEIPT_COLUMNS}, key=("file_id",))
 LANDING_FILES = Table("landing_files", {**RECEIPTS.columns, "payload": "binary"}, key=("file_id",))
+LEGACY_FILES = replace(LANDING_FILES, name="legacy_files")
+# Waiting files that stay where they are stored until a task opens them.
+STORED_FILES = Table("stored_files", {**RECEIPTS.columns, "location": "string", "size": "bigint"}, key=("file_id",))
 REPORT_FILES = Table(
     "report_files",
     {"report_id": "bigint", "file_name": "string", "saved_at": "timestamp_ntz", "payload": "binary"},

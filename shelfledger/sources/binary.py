@@ -1,78 +1,67 @@
-"""Whole files as rows: reading them from a folder, decoding them in parallel and writing them out."""
+"""Files as rows: listing a folder, decoding files in parallel and writing them out.
+
+A row either holds its file's bytes as `payload`, or points to them with `location` and `size`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfledger.runtime import ship_with_tasks
+from shelfledger.runtime import materialize, ship_with_tasks
 from shelfledger.sources.decoders import Decoder, decode_batches
 from shelfledger.sources.filesystem import SharedPath
+from shelfledger.sources.storage import LISTING, list_batches, write_batches
 
-ship_with_tasks(__package__)
-
+CONTENT_COLUMNS = ("payload", "location", "size")
 
-def file_version_id() -> Column:
-    """An id of the file from which a row is read. It changes when the file is saved again.
-
-    A filter on it is settled while Spark lists the files, before it opens any.
-    """
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+ship_with_tasks(__package__)
 
 
-def read_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per file at or under `paths`: `path`, `version_id`, `file_name`, `modified_at` and `payload`.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file now at or under `path`: `location`, `size`, `file_name`, `modified_at` and `version_id`.
 
-    Spark doesn't list empty files, nor those whose names start with a dot or an underscore.
+    The id changes when the file is saved again. No file is opened, and subfolders are listed in parallel.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([str(path) for path in paths])
-    return files.select(
-        "path",
-        file_version_id().alias("version_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("payload"),
+    root, schema = SharedPath(spark, path), from_arrow_schema(LISTING)
+    if not root.exists():
+        raise FileNotFoundError(str(root))
+    files = (
+        spark.range(1, numPartitions=1)
+        .select(F.lit(root.uri).alias("location"))
+        .mapInArrow(partial(list_batches, recursive=False), schema)
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(partial(list_batches, recursive=True), schema)
+        .where("size is not null")
+        .withColumn("version_id", F.xxhash64("location", "modified_at"))
     )
+    return materialize(files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz")))
 
 
-def decode_files(files: DataFrame, decode: Decoder, block_schema: str) -> DataFrame:
-    """Replace each file's `payload` by the blocks that `decode` cuts from it; other columns repeat.
+def decode_files(files: DataFrame, decode: Decoder, block_schema: str, tasks: int | None = None) -> DataFrame:
+    """Replace each file's content by the blocks that `decode` cuts from it; other columns repeat.
 
-    Files are decoded in parallel, each by one task. A block holds a bounded number of cells, so a
-    shuffle can spread even one large file over many tasks.
+    Rows are dealt to a number of `tasks`, by default so that at least every core has one. A block
+    holds a bounded number of cells.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores)
-    block = StructType.fromDDL(f"problem string, {block_schema}")
-    task = partial(decode_batches, decode=decode, fields=to_arrow_schema(block))
-    return files.mapInArrow(task, StructType(files.drop("payload").schema.fields + block.fields))
+    if tasks or files.rdd.getNumPartitions() < cores:
+        files = files.repartition(tasks or cores)
+    kept, block = files.drop(*CONTENT_COLUMNS).schema, StructType.fromDDL(f"problem string, {block_schema}")
+    task = partial(decode_batches, decode=decode, kept=kept.names, fields=to_arrow_schema(block))
+    return files.mapInArrow(task, StructType(kept.fields + block.fields))
 
 
 def write_files(files: DataFrame, folder: str, name_column: str) -> DataFrame:
-    """Write each `payload` to `<folder>/<name>` as the returned rows, which lack it, are computed.
+    """Write each file to `<folder>/<name>` as the returned rows, which have only its `size`, are computed.
 
-    A retried task writes the same bytes to the same names. A null payload writes no file.
+    A retried task writes the same bytes to the same names. A null payload gives an empty file.
     """
-    target = SharedPath(files.sparkSession, folder)
+    target, kept = SharedPath(files.sparkSession, folder), files.drop(*CONTENT_COLUMNS).schema
     target.make_folder()
-    # Hadoop and Arrow name the same object store by different schemes.
-    task = partial(_write_batches, uri=target.uri.replace("s3a://", "s3://", 1), name_column=name_column)
-    return files.mapInArrow(task, files.drop("payload").schema)
-
-
-def _write_batches(batches: Iterable[pa.RecordBatch], uri: str, name_column: str) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(uri)
-    for batch in batches:
-        for name, payload in zip(batch[name_column], batch["payload"]):
-            if payload.is_valid:
-                with filesystem.open_output_stream(f"{folder}/{name.as_py()}", compression=None) as file:
-                    file.write(payload.as_buffer())
-        yield batch.drop_columns("payload")
+    task = partial(write_batches, folder=target.uri, name=name_column, kept=kept.fieldNames())
+    return files.mapInArrow(task, kept.add("size", "long"))

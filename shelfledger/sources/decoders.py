@@ -5,17 +5,22 @@ A decoder only unpacks the container. What the cells mean is decided by Spark ex
 
 from __future__ import annotations
 
-import csv
 import io
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import chain, compress, count, islice, takewhile
+from typing import BinaryIO
 
 import pyarrow as pa
 
+from shelfledger.sources.csv_text import csv_records
+from shelfledger.sources.storage import Storage, each_file
+from shelfledger.sources.xls import LegacyWorkbook
 from shelfledger.sources.xlsx import NUMBER, TEXT, Cell, Workbook
+from shelfledger.sources.xlsx_package import continuation_tab
 
 CSV_SUFFIXES = (".csv",)
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
+LEGACY_SUFFIXES = (".xls",)
 
 # Texts that stand for a missing value in a data cell.
 MISSING_VALUE_TEXTS = frozenset(
@@ -24,26 +29,42 @@ MISSING_VALUE_TEXTS = frozenset(
         "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
     ]
 )
+_BLANK_CELLS = MISSING_VALUE_TEXTS | {None}
 
 # A saved report has a title row, a row of group labels and a row of labels above its figures.
 GROUP_ROW, LABEL_ROW = 2, 3
 
+# A workbook can't be cut into spans, so one task holds it whole. A larger one is unreadable.
+MAX_WORKBOOK_BYTES = 2**30
+
 _CELLS_PER_BLOCK = 20_000
 _BYTES_PER_BATCH = 8 * 2**20
+_BYTES_HELD_BACK = 64 * 2**20
 
-Decoder = Callable[[str, bytes], Iterable[dict]]
+# Takes a file's row and its content.
+Decoder = Callable[[dict, BinaryIO], Iterable[dict]]
 
 
-def decode_batches(batches: Iterable[pa.RecordBatch], decode: Decoder, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Replace each file's `payload` by its decoded blocks, which have the given `fields`.
+def decode_batches(
+    batches: Iterable[pa.RecordBatch], decode: Decoder, kept: Sequence[str], fields: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Give each file's `kept` columns beside each of its decoded blocks, which have the given `fields`.
 
     A file that fails at any point gives no data at all, only one block that names the `problem`.
     """
+    storage = Storage()
+
+    def blocks_of(file: dict) -> Iterator[pa.RecordBatch]:
+        with storage.open(file) as content:
+            if not content.seek(0, io.SEEK_END):
+                raise ValueError("the file is empty")
+            yield from (pa.RecordBatch.from_pylist([block], fields) for block in decode(file, content))
+
     for batch in batches:
-        others = batch.drop_columns("payload")
+        others = batch.select(kept)
         pending, size = [], 0
-        for index, (name, payload) in enumerate(zip(batch["file_name"], batch["payload"])):
-            for block in _decode_file(decode, name.as_py(), payload.as_py(), fields):
+        for index, file in enumerate(each_file(batch)):
+            for block in _all_or_nothing(blocks_of, file, fields):
                 pending.append((index, block))
                 size += block.get_total_buffer_size()
                 if size >= _BYTES_PER_BATCH:
@@ -53,16 +74,22 @@ def decode_batches(batches: Iterable[pa.RecordBatch], decode: Decoder, fields: p
             yield _beside(others, pending)
 
 
-def _decode_file(decode: Decoder, name: str, payload: bytes | None, fields: pa.Schema) -> list[pa.RecordBatch]:
+def _all_or_nothing(
+    blocks_of: Callable[[dict], Iterator[pa.RecordBatch]], file: dict, fields: pa.Schema
+) -> Iterable[pa.RecordBatch]:
+    """Hold blocks back until the file has proved sound. If they are too many, decode it a second time."""
+    held, size = [], 0
     try:
-        if not payload:
-            raise ValueError("the file is empty")
-        return [pa.RecordBatch.from_pylist([block], fields) for block in decode(name, payload)]
-    except MemoryError:
-        # That is the executor's fault, not the file's: let Spark retry the task.
-        raise
+        for block in blocks_of(file):
+            size += block.get_total_buffer_size()
+            if size <= _BYTES_HELD_BACK:
+                held.append(block)
     except Exception as error:
+        if isinstance(error, MemoryError | OSError) and not isinstance(error, FileNotFoundError | PermissionError):
+            # That is the fault of the executor or the store, not the file's: let Spark retry the task.
+            raise
         return [pa.RecordBatch.from_pylist([{"problem": str(error) or type(error).__name__}], fields)]
+    return held if size <= _BYTES_HELD_BACK else blocks_of(file)
 
 
 def _beside(files: pa.RecordBatch, blocks: list[tuple[int, pa.RecordBatch]]) -> pa.RecordBatch:
@@ -71,47 +98,43 @@ def _beside(files: pa.RecordBatch, blocks: list[tuple[int, pa.RecordBatch]]) ->
     return pa.RecordBatch.from_arrays(left.columns + right.columns, left.schema.names + right.schema.names)
 
 
-def decode_extract(file_name: str, payload: bytes) -> Iterator[dict]:
-    """Blocks of an extract's data rows, each with the header. The last one counts the `data_rows`."""
-    if file_name.lower().endswith(CSV_SUFFIXES):
-        records = _csv_records(payload)
-    elif file_name.lower().endswith(WORKBOOK_SUFFIXES):
-        records = _sheet_records(payload)
+def decode_extract(
+    file: dict, content: BinaryIO, columns: Collection[str] | None = None, legacy: bool = False
+) -> Iterator[dict]:
+    """Blocks of the data rows of an extract, or of its `span`, each with the header. The last counts the `data_rows`.
+
+    With `columns`, only cells under those header names are kept. `legacy` admits old binary workbooks.
+    """
+    name = file["file_name"].lower()
+    if name.endswith(CSV_SUFFIXES):
+        records = csv_records(content, **(file.get("span") or {}))
+    elif name.endswith(WORKBOOK_SUFFIXES):
+        records = _sheet_records(Workbook(_whole(content)))
+    elif name.endswith(LEGACY_SUFFIXES) and legacy:
+        records = _sheet_records(LegacyWorkbook(_whole(content)))
     else:
         raise ValueError("this format is not decoded; save the file as .xlsx or .csv")
     header = next(records, None)
     if header is None:
         raise ValueError("the file has no header")
-    blanked = ([None if cell in MISSING_VALUE_TEXTS else cell for cell in record] for record in records)
-    rows_before = 0
-    for rows, is_last in _blocks(filter(any, blanked), len(header)):
+    is_kept = [columns is None or name in columns for name in header]
+    names, rows_before = list(compress(header, is_kept)), 0
+    filled = (record for record in records if not _BLANK_CELLS.issuperset(record))
+    blanked = ([None if cell in _BLANK_CELLS else cell for cell in compress(record, is_kept)] for record in filled)
+    for rows, is_last in _blocks(blanked, len(names)):
         data_rows = rows_before + len(rows) if is_last else None
-        yield {"header_names": header, "rows_before": rows_before, "rows": rows, "data_rows": data_rows}
+        yield {"header_names": names, "rows_before": rows_before, "rows": rows, "data_rows": data_rows}
         rows_before += len(rows)
 
 
-def _csv_records(payload: bytes) -> Iterator[list[str]]:
-    exhausted = False
+def _whole(content: BinaryIO) -> bytes:
+    if content.seek(0, io.SEEK_END) > MAX_WORKBOOK_BYTES:
+        raise ValueError(f"a workbook may have {MAX_WORKBOOK_BYTES} bytes at most; save the file as .csv")
+    content.seek(0)
+    return content.read()
 
-    def lines() -> Iterator[str]:
-        nonlocal exhausted
-        yield from io.TextIOWrapper(io.BytesIO(payload), encoding="utf-8-sig", newline="")
-        exhausted = True
 
-    csv.field_size_limit(max(csv.field_size_limit(), len(payload)))
-    width = None
-    for record in filter(None, csv.reader(lines())):
-        # The reader only asks for a line beyond the last while it is inside quotes.
-        if exhausted:
-            raise ValueError("a quote never closes")
-        width = width or len(record)
-        if len(record) > width:
-            raise ValueError("a record is longer than the header")
-        yield record
-
-
-def _sheet_records(payload: bytes) -> Iterator[list[str | None]]:
-    book = Workbook(payload)
+def _sheet_records(book: Workbook | LegacyWorkbook) -> Iterator[list[str | None]]:
     (header,), body = _split_head(book.rows(list(book.sheets)[0]), [1])
     columns = range(1, max(header, default=0) + 1)
     yield [_as_text(header.get(col_no)) for col_no in columns]
@@ -125,14 +148,14 @@ def _as_text(cell: Cell | None) -> str | None:
     return cell and cell.value
 
 
-def decode_report(sheet_names: Sequence[str], _file_name: str, payload: bytes) -> Iterator[dict]:
+def decode_report(sheet_names: Sequence[str], _file: dict, content: BinaryIO) -> Iterator[dict]:
     """Blocks of the figure rows of a saved report's sheets, each with the sheet's two label rows."""
-    book = Workbook(payload)
+    book = Workbook(_whole(content))
     for sheet in sheet_names:
         if sheet not in book.sheets:
             yield {"sheet": sheet, "problem": "the sheet is missing"}
             continue
-        (groups, labels), body = _split_head(book.rows(sheet), [GROUP_ROW, LABEL_ROW])
+        (groups, labels), body = _split_head(_continued_rows(book, sheet), [GROUP_ROW, LABEL_ROW])
         columns = range(1, max(labels, default=0) + 1)
         head = {
             "sheet": sheet,
@@ -144,6 +167,19 @@ def decode_report(sheet_names: Sequence[str], _file_name: str, payload: bytes) -
             yield {**head, "rows": rows}
 
 
+def _continued_rows(book: Workbook, sheet: str) -> Iterator[tuple[int, dict]]:
+    """The rows of a sheet and the figure rows of the tabs that continue it, numbered as on one sheet."""
+    last = 0
+    for last, cells in book.rows(sheet):
+        yield last, cells
+    for tab in takewhile(book.sheets.__contains__, (continuation_tab(sheet, part) for part in count(2))):
+        before = last - LABEL_ROW
+        for row_no, cells in book.rows(tab):
+            if row_no > LABEL_ROW:
+                last = before + row_no
+                yield last, cells
+
+
 def _report_row(row_no: int, cells: list[Cell | None]) -> dict:
     return {
         "row_no": row_no,

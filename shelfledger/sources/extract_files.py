@@ -1,12 +1,14 @@
 """CSV and workbook extracts as cells, verdicts and lines.
 
 Every file has its own header, so cells are placed by header name and stay text. The input is a
-frame of files with the columns of `schemas.LANDING_FILES`.
+frame of files with the columns of `schemas.LANDING_FILES` or of `schemas.STORED_FILES`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,35 @@ from shelfledger.runtime import materialize
 from shelfledger.schemas import FEEDS, Feed
 from shelfledger.sources.binary import decode_files
 from shelfledger.sources.decoders import decode_extract
+from shelfledger.sources.large_csv import Spans, join_spans
 
 _BLOCK_SCHEMA = "header_names array<string>, rows_before bigint, rows array<array<string>>, data_rows bigint"
 
 
-def decode_extracts(files: DataFrame) -> DataFrame:
-    """Cut each file into blocks of rows, choosing the format by the suffix of its name."""
-    return decode_files(files, decode_extract, _BLOCK_SCHEMA)
+@dataclass(frozen=True)
+class Decoding:
+    """How stored CSV files are cut, and whether old binary .xls workbooks are read or count as unreadable."""
+
+    spans: Spans = Spans()
+    legacy_workbooks: bool = False
+
+
+def decode_extracts(files: DataFrame, decoding: Decoding = Decoding()) -> DataFrame:
+    """Cut each file into blocks of rows, one task to a file, choosing the format by the suffix of its name."""
+    return decode_files(files, partial(decode_extract, legacy=decoding.legacy_workbooks), _BLOCK_SCHEMA)
+
+
+def decode_once(files: DataFrame, columns: Collection[str] | None = None, decoding: Decoding = Decoding()) -> DataFrame:
+    """The blocks of `decode_extracts`, materialized, perhaps of some `columns` only. Large files are cut."""
+    decode = partial(decode_extract, columns=columns, legacy=decoding.legacy_workbooks)
+    if "location" not in files.columns:
+        return materialize(decode_files(files, decode, _BLOCK_SCHEMA))
+    spans = decoding.spans
+    size, has_spans = files.agg(F.zeroifnull(F.sum("size")), F.bool_or(spans.needed())).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // spans.most_bytes, min(cores, 1 + size // spans.least_bytes))
+    blocks = materialize(decode_files(spans.cut(files, tasks) if has_spans else files, decode, _BLOCK_SCHEMA, tasks))
+    return join_spans(blocks) if has_spans else blocks
 
 
 def file_verdicts(blocks: DataFrame) -> DataFrame:
@@ -67,11 +91,10 @@ def extract_lines(blocks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     )
 
 
-def batch_from_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> UploadBatch:
+def batch_from_files(files: DataFrame, feeds: Sequence[Feed] = FEEDS, decoding: Decoding = Decoding()) -> UploadBatch:
     """Decode the files of `feeds` once, as a batch in which every file is one upload."""
-    decoded = decode_extracts(files.where(F.col("upload_type").isin([feed.name for feed in feeds])))
-    # Cleaning then runs in tasks of even size, whether there is one huge file or a mass of tiny ones.
-    blocks = materialize(decoded.hint("rebalance"))
+    own = files.where(F.col("upload_type").isin([feed.name for feed in feeds]))
+    blocks = decode_once(own, {name for feed in feeds for name in feed.headers}, decoding)
     return UploadBatch(
         _file_summaries(blocks).withColumnRenamed("file_id", "upload_id"),
         {feed: extract_lines(blocks, [feed]).withColumnRenamed("file_id", "upload_id") for feed in feeds},

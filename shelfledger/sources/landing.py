@@ -6,25 +6,26 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.grouping import last_per_key, union_all
-from shelfledger.runtime import materialize
-from shelfledger.schemas import LANDING_FILES, RECEIPTS, Feed
-from shelfledger.sources.binary import read_files, write_files
+from shelfledger.operators.grouping import last_per_key
+from shelfledger.schemas import RECEIPTS, STORED_FILES, Feed
+from shelfledger.sources.binary import list_files, write_files
 from shelfledger.sources.filesystem import SharedPath
 
+_SIZED_RECEIPTS = RECEIPTS.with_column("size", "bigint")
+
 
 def read_uploads(
     spark: SparkSession, path: str, feed: Feed, uploaded_by: str, stock_date: date | None = None
 ) -> DataFrame:
-    """A file, or a plain folder of files, as the uploads of one person.
+    """A file, or every file in a plain folder, as the uploads of one person.
 
     Each file counts as uploaded when it was last modified, so saving it again makes a new upload.
     """
-    return LANDING_FILES.conform(
-        read_files(spark, path).withColumns(
+    return STORED_FILES.conform(
+        list_files(spark, path).withColumns(
             {
                 "file_id": F.col("version_id"),
                 "upload_type": F.lit(feed.name),
@@ -36,6 +37,18 @@ def read_uploads(
     )
 
 
+def read_submissions(folder: str, receipts: DataFrame) -> DataFrame:
+    """Files in a plain folder as the uploads of many people.
+
+    Each receipt has the columns of `schemas.RECEIPTS` and the file's `path` within the folder. A
+    receipt without a file counts as an empty file.
+    """
+    spark = receipts.sparkSession
+    encoded = F.substr("location", F.lit(len(SharedPath(spark, folder).uri) + 2))
+    listed = list_files(spark, folder).select(F.url_decode(encoded).alias("path"), "location", "size")
+    return STORED_FILES.conform(receipts.select(*RECEIPTS.columns, "path").join(listed, "path", "left"))
+
+
 class LandingFolder:
     """A folder in which many uploaders' files arrive, in drops.
 
@@ -50,37 +63,27 @@ class LandingFolder:
         self.root = SharedPath(spark, root)
 
     def receive(self, files: DataFrame) -> str:
-        """Store files that have the columns of `schemas.LANDING_FILES` as one drop; return its name."""
+        """Store rows of `schemas.LANDING_FILES`, or copy those of `STORED_FILES`, as one drop; return its name."""
         drop = uuid.uuid4().hex
-        receipts = write_files(LANDING_FILES.conform(files), f"{self.root}/files/{drop}", "file_id")
+        receipts = _SIZED_RECEIPTS.conform(write_files(files, f"{self.root}/files/{drop}", "file_id"))
         receipts.write.parquet(f"{self.root}/receipts/{drop}")
         (self.root / "ready" / drop).publish(drop.encode())
         return drop
 
-    def drops(self) -> list[str]:
-        """The names of all complete drops."""
-        return [name for name in (self.root / "ready").child_names() if not name.startswith(".")]
-
-    def receipts(self, drops: Sequence[str] | None = None) -> DataFrame:
-        """The receipts of the given drops, or of all, each with the name of its `drop`."""
-        drops = self.drops() if drops is None else drops
-        if not drops:
-            return RECEIPTS.with_column("drop", "string").empty(self.spark)
-        receipts = self.spark.read.schema(RECEIPTS.ddl).parquet(*(f"{self.root}/receipts/{drop}" for drop in drops))
-        return receipts.withColumn("drop", _folder_name("_metadata.file_path"))
-
     def files(self, drops: Sequence[str] | None = None) -> DataFrame:
-        """The files of the given drops, or of all. An empty or absent file has a null payload."""
-        drops = self.drops() if drops is None else drops
-        if not drops:
-            return LANDING_FILES.empty(self.spark)
-        receipts = materialize(last_per_key(self.receipts(drops), ["file_id"], ["drop"]))
-        contents = read_files(self.spark, *(f"{self.root}/files/{drop}" for drop in drops)).select(
-            _folder_name("path").alias("drop"), F.col("file_name").try_cast("bigint").alias("file_id"), "payload"
-        )
-        # Unlike an outer join, these two let Spark bring the receipts to the bytes.
-        key = ["drop", "file_id"]
-        return union_all([receipts.join(contents, key), receipts.join(contents, key, "left_anti")]).drop("drop")
+        """The files of the given drops, or of all complete ones, as `STORED_FILES`. Only receipts are read."""
+        folders = [self.root / "receipts"] if drops is None else [self.root / "receipts" / drop for drop in drops]
+        if not folders or not all(folder.exists() for folder in (self.root / "ready", self.root / "receipts")):
+            return STORED_FILES.empty(self.spark)
+        # The markers are listed before the receipts, so every drop that counts was whole by then.
+        complete = self.spark.read.text(str(self.root / "ready")).toDF("drop") if drops is None else None
+        reader = self.spark.read.schema(_SIZED_RECEIPTS.ddl).option("recursiveFileLookup", True)
+        folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        receipts = reader.parquet(*map(str, folders)).withColumn("drop", folder_name)
+        if complete is not None:
+            receipts = receipts.join(complete, "drop", "left_semi")
+        location = F.concat_ws("/", F.lit((self.root / "files").uri), "drop", "file_id")
+        return STORED_FILES.conform(last_per_key(receipts, ["file_id"], ["drop"]).withColumn("location", location))
 
     def new_drops(self, max_per_batch: int) -> DataFrame:
         """A stream with the name of each `drop`, oldest first."""
@@ -88,7 +91,3 @@ class LandingFolder:
         ready.make_folder()
         markers = self.spark.readStream.option("maxFilesPerTrigger", max_per_batch).text(str(ready))
         return markers.select(F.col("value").alias("drop"))
-
-
-def _folder_name(path: str) -> Column:
-    return F.split_part(path, F.lit("/"), F.lit(-2))

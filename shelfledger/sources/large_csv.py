@@ -1,109 +1,92 @@
-"""CSV extracts that are too large for one task, read in splits.
+"""Cutting stored CSV files into spans of bytes, so that many tasks can decode one file.
 
-A file can be cut at any line end if each of its lines is a whole record. One pass checks that and
-finds the header, and a second places the cells; no line is shuffled. A file that fails the check,
-for a quoted line break or a fault, is left to the decoder in `extract_files`, which reads it whole.
+A quoted cell may hold line breaks, so a span alone doesn't show where its first record starts. A
+quick first pass notes how each span would end if it began outside or inside of quotes. Chaining
+these notes tells every span which of the two it does. The one decoder in `csv_text` then reads a span
+just as it reads a whole file, so the cutting can't change a result.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.extracts.batch import UploadBatch
 from shelfledger.functions.text import file_suffix
 from shelfledger.operators.grouping import union_all
-from shelfledger.runtime import broadcast_if_small, materialize, place_in_task
-from shelfledger.schemas import Feed
-from shelfledger.sources.binary import file_version_id
-from shelfledger.sources.decoders import CSV_SUFFIXES, MISSING_VALUE_TEXTS
-from shelfledger.sources.extract_files import batch_from_files
-from shelfledger.sources.landing import read_uploads
-
-LARGE_FILE_BYTES = 64 * 2**20
-
-# A cell in quotes, or one that doesn't start with a quote.
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"^{_CELL}(?:,{_CELL})*+\z"
-
-
-def batch_from_path(
-    spark: SparkSession,
-    path: str,
-    feed: Feed,
-    uploaded_by: str,
-    stock_date: date | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-) -> UploadBatch:
-    """A file, or a plain folder of files of any size, as a batch of one person's uploads."""
-    files = read_uploads(spark, path, feed, uploaded_by, stock_date)
-    records = _records(spark, path, large_file_bytes)
-    headers = materialize(_headers_of_splittable_files(records))
-    # One id per large file. As a list, they keep the decoder from even opening these files.
-    split_ids = [upload_id for (upload_id,) in headers.select("upload_id").collect()]
-    whole = batch_from_files(files.where(~F.col("file_id").isin(split_ids)), [feed])
-    if not split_ids:
-        return whole
-    split = files.drop("payload").withColumnRenamed("file_id", "upload_id").join(headers, "upload_id")
-    return UploadBatch(
-        union_all([whole.uploads, split.drop("header")]),
-        {feed: union_all([whole.lines[feed], _lines(records, headers, feed)])},
-    )
-
-
-def _records(spark: SparkSession, path: str, large_file_bytes: int) -> DataFrame:
-    """The lines of the large CSV files, each cut into `cells` that still have their quotes."""
-    line, file = F.col("value"), F.col("_metadata")
-    has_quotes = line.contains('"')
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return (
-        spark.read.text(str(path), recursiveFileLookup=True)
-        .where((file["file_size"] > large_file_bytes) & file_suffix(file["file_name"]).isin(*CSV_SUFFIXES))
-        .where(line != "")
-        .select(
-            file_version_id().alias("upload_id"),
-            # A task has no more lines than a full split has bytes, so this rises along the file, with gaps.
-            (file["file_block_start"] + place_in_task()).alias("row_no"),
-            (file["file_block_start"] == 0).alias("in_first_split"),
-            (F.is_valid_utf8(line) & (~has_quotes | line.rlike(_WHOLE_RECORD))).alias("is_whole_record"),
-            F.when(has_quotes, quoted_cells).otherwise(F.split(line, ",")).alias("cells"),
-        )
-    )
-
-
-def _headers_of_splittable_files(records: DataFrame) -> DataFrame:
-    return (
-        records.groupBy("upload_id")
-        .agg(
-            F.min_by(F.when(F.col("in_first_split"), F.col("cells")), "row_no").alias("header"),
-            F.max(F.size("cells")).alias("longest_record"),
-            F.bool_and("is_whole_record").alias("is_splittable"),
+from shelfledger.operators.lookup import join_summary
+from shelfledger.sources.binary import decode_files
+from shelfledger.sources.csv_text import quote_states_after
+from shelfledger.sources.decoders import CSV_SUFFIXES
+
+
+@dataclass(frozen=True)
+class Spans:
+    """A CSV file gets one span per core, unless these would be smaller or larger than the given bytes."""
+
+    least_bytes: int = 2**18
+    most_bytes: int = 16 * 2**20
+
+    def needed(self) -> Column:
+        """Whether a stored file has more than one span."""
+        is_large = F.zeroifnull("size") > self.least_bytes
+        return is_large & file_suffix("file_name").isin(*CSV_SUFFIXES)
+
+    def cut(self, files: DataFrame, tasks: int) -> DataFrame:
+        """One row per `span` of each file. It is null for a file that is read whole."""
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        step = F.least(F.greatest(F.ceil(F.col("size") / cores), F.lit(self.least_bytes)), F.lit(self.most_bytes))
+        spans = (
+            files.where(self.needed())
+            .select(F.struct("*").alias("file"), "location", step.alias("step"))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("file.size") - 1, "step")))
+            .withColumn("end", F.col("start") + F.col("step"))
         )
-        .where("is_splittable and longest_record = size(header)")
-        .select("upload_id", "header", F.transform("header", _unquoted).alias("header_names"))
+        noted = decode_files(spans, _note_quote_states, "from_outside boolean, from_inside boolean", tasks)
+        chained = _chain(noted).select("file.*", F.struct("start", "end", "in_quotes").alias("span"))
+        return union_all([files.where(~self.needed()), chained])
+
+
+def join_spans(blocks: DataFrame) -> DataFrame:
+    """Make the materialized blocks of spans those of whole files: numbered through, or one problem."""
+    is_last = F.expr("problem is not null or data_rows is not null")
+    blocks = blocks.withColumn("start", F.col("span.start")).drop("span")
+    file = Window.partitionBy("file_id")
+    spans = blocks.where(is_last & F.isnotnull("start")).select(
+        "file_id",
+        "start",
+        (F.sum("data_rows").over(file.orderBy("start")) - F.col("data_rows")).alias("earlier_rows"),
+        F.sum("data_rows").over(file).alias("file_rows"),
+        F.min_by("problem", F.when(F.isnotnull("problem"), F.col("start"))).over(file).alias("file_problem"),
     )
-
-
-def _lines(records: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
-    """The lines of the files that have every required column, without the header or any copy of it."""
-
-    def cell(column: str) -> Column:
-        return _unquoted(F.get("cells", column)).alias(column)
-
-    indexes = (
-        (F.array_position("header_names", name) - 1).cast("int").alias(column) for name, column in feed.headers.items()
-    )
-    complete = headers.where(F.size(F.array_except(F.lit(list(feed.headers)), "header_names")) == 0)
-    return (
-        records.join(broadcast_if_small(complete.select("upload_id", "header", *indexes)), "upload_id")
-        .where("cells <> header")
-        .select("upload_id", "row_no", *map(cell, feed.cells))
-        .withColumns({name: F.when(~F.col(name).isin(*MISSING_VALUE_TEXTS), F.col(name)) for name in feed.cells})
-    )
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    # The last block of the first span speaks for the file.
+    speaks, is_sound = is_last & (F.zeroifnull("start") == 0), F.isnull("file_problem")
+    whole = {
+        "problem": F.coalesce("file_problem", "problem"),
+        "rows": F.when(is_sound, F.col("rows")),
+        "rows_before": F.col("rows_before") + F.zeroifnull("earlier_rows"),
+        "data_rows": F.when(speaks & is_sound, F.coalesce("file_rows", "data_rows")),
+    }
+    joined = join_summary(blocks, spans, ["file_id", "start"], "left")
+    return joined.where(is_sound | speaks).withColumns(whole).drop(*spans.columns[1:])
+
+
+def _note_quote_states(span: dict, content: BinaryIO) -> Iterator[dict]:
+    yield quote_states_after(content, span["start"], span["end"])
+
+
+def _chain(noted: DataFrame) -> DataFrame:
+    """Add whether each span begins `in_quotes`.
+
+    A span either ends the same way however it begins, which settles the state, or it keeps or flips the
+    state. So the state is that of the last settling span, flipped as often as the spans since then did.
+    """
+    earlier = Window.partitionBy("file.file_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") - flips)
+    state = F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + flips
+    counted = noted.withColumn("flips", F.count_if(from_outside & ~from_inside).over(earlier))
+    return counted.withColumn("in_quotes", state % 2 == 1)

@@ -25,6 +25,7 @@ INPUT_TABLES = (
     schemas.FACT_STOCK,
     schemas.SOURCE_LOG,
     schemas.REPORT_FILES,
+    schemas.LEGACY_FILES,
 )
 
 # In UTF-16 the first of these sorts after the second; by code point it sorts before.
@@ -69,6 +70,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
         _facts(chance, STOCK),
         _log(chance),
         [_saved_report(chance, report_id) for report_id in range(1, 21)],
+        [],
     ]
     return dict(zip(INPUT_TABLES, contents))
 

@@ -24,14 +24,14 @@ class Digits(str):
 
 def csv_records(text: str) -> list[list[str]] | None:
     records, record, field, state = [], [], "", "start"
-    for character in text + "\n":
+    for character in [*re.findall(r"(?s)\r\n|.", text), "\n"]:
         if state == "quoted":
             field, state = (field, "closed") if character == '"' else (field + character, state)
         elif character == '"' and state in ("start", "closed"):
             field, state = field + '"' * (state == "closed"), "quoted"
         elif character == ",":
             record, field, state = [*record, field], "", "start"
-        elif character in "\r\n":
+        elif character in ("\r\n", "\n"):
             if record or state != "start":
                 records.append([*record, field])
             record, field, state = [], "", "start"

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
 from shelfledger.plans import extracts, loads
 from shelfledger.plans.sql import expected_sql
 from shelfledger.schemas import LANDING_FILES, SALES
+from shelfledger.sources import decoders
 from shelfledger.sources.extract_files import decode_extracts, extract_cells, extract_lines, file_verdicts
 from shelfledger.sources.landing import LandingFolder, read_uploads
+from shelfledger.sources.storage import Storage
 from tests import plain_readers
 from tests.builders import csv_bytes, files_of, grid, landed, read_rows, sales_line, sheet_xml, tuples, workbook_bytes
 from tests.comparison import assert_matches_sql
@@ -38,6 +41,10 @@ def test_csv_quoting_line_ends_and_missing_values(spark):
     ]
 
 
+def test_a_carriage_return_alone_ends_no_record(spark):
+    assert cells(spark, "f.csv", b"a,b,c\n1,x\ry,3\r\n") == [(1, "a", "1"), (1, "b", "x\ry"), (1, "c", "3")]
+
+
 @pytest.mark.parametrize(("options", "day"), [("", "01/04/2026"), ('<workbookPr date1904="true"/>', "02/04/2030")])
 def test_workbook_texts_numbers_and_dates(spark, options, day):
     styles = (
@@ -60,7 +67,9 @@ def test_workbook_texts_numbers_and_dates(spark, options, day):
     assert found == [(n, "head", cell) for n, cell in enumerate([" two runs\r", day, day, "12.50", "result"], start=1)]
 
 
-def test_an_unreadable_file_gives_no_rows_and_stops_no_other(spark):
+@pytest.mark.parametrize("held_back", [2**26, 1], ids=["in one pass", "in two passes"])
+def test_an_unreadable_file_gives_no_rows_and_stops_no_other(spark, monkeypatch, held_back):
+    monkeypatch.setattr(decoders, "_BYTES_HELD_BACK", held_back)
     good = csv_bytes(grid([sales_line()] * 5_000))
     book = workbook_bytes({"Data": sheet_xml(grid([sales_line()]))})
     # These files are corrupted on purpose, most of them only after thousands of sound rows.
@@ -103,7 +112,10 @@ def test_a_landing_folder_returns_its_complete_drops(spark, tmp_path):
     first = landing.receive(files_of(spark, landed(1, "../_same: name.csv", b"one"), landed(2, "empty.csv", b"")))
     landing.receive(files_of(spark, landed(3, "../_same: name.csv", b"two"), landed(-4, "null.csv", None)))
     (tmp_path / "land ing" / "files" / "half-copied").mkdir()
-    assert tuples(landing.files(), "file_id", "payload") == [(-4, None), (1, b"one"), (2, None), (3, b"two")]
+    shutil.copytree(tmp_path / "land ing" / "receipts" / first, tmp_path / "land ing" / "receipts" / "half-copied")
+    files = landing.files().orderBy("file_id").toArrow().to_pylist()
+    contents = [(file["file_id"], file["size"], Storage().open(file).read()) for file in files]
+    assert contents == [(-4, 0, b""), (1, 3, b"one"), (2, 0, b""), (3, 3, b"two")]
     assert tuples(landing.files([first]), "file_name") == [("../_same: name.csv",), ("empty.csv",)]
 
 

@@ -1,30 +1,27 @@
-"""Reading CSV files in splits gives what reading them whole does."""
+"""Reading CSV files in spans gives what reading them whole does."""
 
 from __future__ import annotations
 
+import io
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfledger.extracts.validation import validate_uploads
 from shelfledger.schemas import SALES
-from shelfledger.sources.large_csv import batch_from_path
-from shelfledger.warehouse.loading import load_uploads
+from shelfledger.sources.csv_text import csv_records, quote_states_after
+from shelfledger.sources.extract_files import Decoding, batch_from_files, decode_once, extract_lines, file_verdicts
+from shelfledger.sources.landing import LandingFolder, read_uploads
+from shelfledger.sources.large_csv import Spans
+from shelfledger.warehouse.loading import load_files
 from shelfledger.warehouse.tables import Warehouse
-from tests.builders import csv_bytes, grid, sales_line, tuples
-from tests.conftest import session_settings
-
-LARGE = 1_000
+from tests import plain_readers
+from tests.builders import csv_bytes, grid, landed, sales_line, tuples
 
 # These cells, like the corrupted files below, are made up for the tests.
-ODD_CELLS = ['a,"b"', '"', '""', ",", " x ", "N/A", " N/A", "", "é\N{LINE SEPARATOR}\x85\x00", "\\", "#"]
-
-
-@pytest.fixture(autouse=True)
-def small_splits(spark):
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        yield
+ODD_CELLS = ['a,"b"', '"', '""', ",", " x ", "N/A", " N/A", "", "é\N{LINE SEPARATOR}\x85\x00", "\\", "#", "\n", '\r\n"']
 
 
 @pytest.fixture
@@ -34,46 +31,73 @@ def rows() -> list[list]:
     return grid([*lines, *(sales_line(revenue=cell) for cell in ODD_CELLS), sales_line(product_name='x"' * 20_000)])
 
 
-def outcome(batch) -> tuple[list, list]:
-    """Each file's verdict, and all lines in their order but without their numbers."""
-    lines = tuples(batch.lines[SALES], "upload_id", "row_no", *SALES.cells)
-    assert len({line[:2] for line in lines}) == len(lines)
-    verdicts = tuples(validate_uploads(batch.uploads), "upload_id", "file_name", "uploaded_at", "error_message")
-    return verdicts, [(upload_id, *cells) for upload_id, _, *cells in lines]
+@settings(max_examples=2_000, deadline=None, database=None)
+@given(st.text('",\n\ré', max_size=40), st.sampled_from(["", "\N{BYTE ORDER MARK}", "a,b,c,d,e\n"]), st.integers(4, 12))
+def test_any_text_has_the_same_records_in_spans_of_any_size(text, prefix, size):
+    payload = (prefix + text).encode()
+    content, in_quotes, records = io.BytesIO(payload), False, []
+    try:
+        for start in range(0, len(payload), size):
+            records += list(csv_records(content, start, start + size, in_quotes))[bool(start) :]
+            in_quotes = quote_states_after(content, start, start + size)["from_inside" if in_quotes else "from_outside"]
+    except ValueError:
+        records = []
+    assert (records or None) == plain_readers.csv_records(payload.decode("utf-8-sig"))
 
 
-def test_split_and_whole_reading_agree_on_sound_and_faulty_files(spark, tmp_path, rows):
+@pytest.mark.parametrize("span_bytes", [97, 10**9], ids=["in spans", "whole"])
+def test_sound_and_faulty_files_read_alike_however_they_are_cut(spark, tmp_path, rows, span_bytes):
     plain = csv_bytes(rows)
-    files = {
-        "plain 100%.csv": plain,
+    payloads = {
+        "plain 100%+.csv": plain,
         "shuffled.CSV": b"\xef\xbb\xbf\n" + csv_bytes([[*reversed(row), row[0] + "?", "DATE"] for row in rows]),
-        "loose.csv": plain.replace(b"\r\n", b"\n") + b'\n1/4/2026,7,14" screen\r2/4/2026',
+        "bare CR.csv": plain.replace(b"\r\n", b"\n") + b'\n1/4/2026,7,14" screen\r2/4/2026',
+        "repeated header.csv": plain + b",,N/A,\n\n" + plain,
         "lacking.csv": csv_bytes([row[:-1] for row in rows]),
-        "line break.csv": plain + csv_bytes(grid([sales_line(store_name="two\nlines")])[1:]),
+        "records in a cell.csv": plain + csv_bytes(grid([sales_line(store_name=plain.decode())] * 2)[1:]),
+        "only quotes.csv": plain + b'"\n' * 500,
         "text after quote.csv": plain + b'"1/4"/2026,7',
-        "long record.csv": plain + b"," * 12,
-        "open quote.csv": plain + b'"never closed',
+        "long record.csv": plain + b"," * 12 + b"\n" + plain,
+        "open quote.csv": plain + b'"never closed' + b"\n" * 500,
         "latin.csv": plain + b"caf\xe9",
-        "small.csv": csv_bytes(rows[:2]),
+        "blank.csv": b"\n" * 500,
+        "small.csv": b"DATE",
         "wrong suffix.txt": plain,
     }
-    for name, payload in files.items():
+    for name, payload in payloads.items():
         (tmp_path / name).write_bytes(payload)
-
-    verdicts, lines = outcome(batch_from_path(spark, tmp_path, SALES, "ana", large_file_bytes=LARGE))
-    assert (verdicts, lines) == outcome(batch_from_path(spark, tmp_path, SALES, "ana"))
-    assert [verdict[-1] for verdict in verdicts].count(None) == len({line[0] for line in lines}) == 6
-
-
-def test_a_file_too_large_to_be_held_whole_is_loaded_by_many_tasks(spark, tmp_path):
-    lines = [sales_line(store_name=f"Name {n}") for n in range(1_000)]
+    listed = read_uploads(spark, tmp_path, SALES, "ana")
+    files = [landed(0, name, payloads[name]) | {"file_id": key} for key, name in tuples(listed, "file_id", "file_name")]
+    blocks = decode_once(listed, decoding=Decoding(Spans(span_bytes, span_bytes * 1_000)))
+
+    verdicts = tuples(file_verdicts(blocks), "file_id", "verdict", "missing", "data_rows")
+    assert verdicts == [(file["file_id"], *plain_readers.verdict(file)) for file in files]
+    assert [verdict[1] for verdict in verdicts].count("ok") == 7
+    expected = [tuple(line.values()) for file in files for line in plain_readers.lines(file)]
+    assert tuples(extract_lines(blocks), "file_id", "row_no", *SALES.cells) == expected
+
+
+def test_the_quote_state_is_chained_through_many_spans(spark, tmp_path):
+    chance = random.Random(1)
+    payload = "".join(chance.choices(['"\n', "a\n", '"a",b\n', ',"a\n'], [8, 8, 1, 1], k=600)).encode()
+    (tmp_path / "quotes.csv").write_bytes(payload)
+    expected, in_quotes = [], False
+    for start in range(0, len(payload), 5):
+        expected.append((start, in_quotes))
+        states = quote_states_after(io.BytesIO(payload), start, start + 5)
+        in_quotes = states["from_inside" if in_quotes else "from_outside"]
+    spans = Spans(5, 5).cut(read_uploads(spark, tmp_path, SALES, "ana"), tasks=3)
+    assert tuples(spans, "span.start", "span.in_quotes") == expected
+
+
+def test_a_dropped_file_with_line_breaks_is_loaded_by_many_tasks(spark, tmp_path):
+    lines = [sales_line(store_name=f"Name {n}", product_name="two\nlines") for n in range(20_000)]
     (tmp_path / "sales.csv").write_bytes(csv_bytes(grid(lines)))
-    warehouse = Warehouse(spark, tmp_path / "warehouse")
-
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(LARGE)}):
-        batch = batch_from_path(spark, tmp_path / "sales.csv", SALES, "ana", large_file_bytes=LARGE)
-        assert batch.lines[SALES].select(F.spark_partition_id()).distinct().count() > 10
-        load_uploads(warehouse, batch)
+    landing, warehouse = LandingFolder(spark, tmp_path / "landing"), Warehouse(spark, tmp_path / "warehouse")
+    landing.receive(read_uploads(spark, tmp_path / "sales.csv", SALES, "ana"))
 
+    batch = batch_from_files(landing.files(), [SALES], Decoding(Spans(2**16, 2**17)))
+    assert batch.lines[SALES].select(F.spark_partition_id()).distinct().count() > 10
+    load_files(warehouse, landing.files(), [SALES])
     star = warehouse.star()
-    assert tuples(star.with_names(star.sales), "store_name", "day_qty") == [("Name 999", 1_000)]
+    assert tuples(star.with_names(star.sales), "store_name", "day_qty") == [("Name 19999", 20_000)]

@@ -113,14 +113,18 @@ def test_an_export_without_a_snapshot_is_refused(star, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_long_store_sheet_continues_in_further_volumes(spark, star, tmp_path):
-    listed = publish_workbook(star, SALES_DATE, STOCK_DATE, str(tmp_path), stores_per_volume=3)
-    assert tuples(listed, "volume", "file_name") == [(1, "report_20260330.xlsx"), (2, "report_20260330_vol2.xlsx")]
-
-    files = read_report_files(spark, str(tmp_path))
-    names = ReportArchive.decode(files).cells().where("header = 'STORE NAME'").join(files, "report_id")
-    rows = [row[1:] for row in tuples(names, "file_name", "row_no", "cell_text")]
-    assert rows == [(4, "Beta"), (5, "Alpha"), (6, "Beta"), (4, "GRAND TOTAL")]
+def test_a_report_too_long_for_one_sheet_reads_back_as_one_report(spark, star, tmp_path):
+    readings = []
+    for rows_per_sheet, sheets in {1: 5, 3: 3, 100: 2}.items():
+        listed = publish_workbook(star, SALES_DATE, STOCK_DATE, str(tmp_path), rows_per_sheet=rows_per_sheet)
+        assert tuples(listed, "file_name", "sheets") == [("report_20260330.xlsx", sheets)]
+        archive = ReportArchive.decode(read_report_files(spark, str(tmp_path)))
+        assert tuples(total_check(archive).select("agrees").distinct()) == [(True,)]
+        readings.append(tuples(archive.cells().drop("report_id")))
+
+    assert readings[0] == readings[1] == readings[2]
+    names = [(row_no, text) for _, row_no, _, header, text, _ in readings[0] if header == "STORE NAME"]
+    assert names == [(4, "Beta"), (5, "Alpha"), (6, "Beta"), (7, "GRAND TOTAL")]
 
 
 def test_group_labels_are_merged_over_columns_of_one_two_and_three_letters(spark, tmp_path):
