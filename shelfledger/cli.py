@@ -21,19 +21,21 @@ from shelfledger.reports.export import MissingSnapshotError, export_reports
 from shelfledger.reports.layout import BRAND_SHEET
 from shelfledger.reports.workbooks import publish_workbook
 from shelfledger.runtime import create_session
-from shelfledger.schemas import FEEDS
+from shelfledger.schemas import FEEDS, UPLOAD_LOG
 from shelfledger.settings import DEFAULT_RULES, Rules
 from shelfledger.sources.database import Database
-from shelfledger.sources.extract_files import batch_from_files
+from shelfledger.sources.extract_files import Decoding
 from shelfledger.sources.landing import LandingFolder, read_uploads
-from shelfledger.sources.large_csv import batch_from_path
-from shelfledger.sources.parquet import save_result
+from shelfledger.sources.parquet import TableFolder, UnsettledTablesError, save_result
 from shelfledger.sources.report_archive import ReportArchive, read_report_files
 from shelfledger.streaming.ingestion import start_ingestion
+from shelfledger.streaming.monitoring import REPORT_READINESS
+from shelfledger.streaming.sales import COUNTED_SALES, DAILY_SALES
 from shelfledger.streaming.sinks import StreamRun
 from shelfledger.warehouse.audit import FAILED
+from shelfledger.warehouse.dimensions import greatest_id
 from shelfledger.warehouse.integrity import constraint_violations
-from shelfledger.warehouse.loading import load_uploads, waiting_drops
+from shelfledger.warehouse.loading import load_files
 from shelfledger.warehouse.migration import import_database, migrate
 from shelfledger.warehouse.tables import Warehouse
 
@@ -46,12 +48,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfledger").setLevel(logging.INFO)
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except (MissingSnapshotError, UnsettledTablesError) as refusal:
+        print(refusal)
+        return 1
 
 
 def _migrate(options: argparse.Namespace) -> None:
-    """Create missing tables and bring old files under the current schema."""
-    migrate(_warehouse(options))
+    """Create missing tables and bring old files under the current schema and layout."""
+    warehouse = _warehouse(options)
+    migrate(warehouse)
+    for folder in options.stream_output:
+        TableFolder(warehouse.spark, folder, [DAILY_SALES, COUNTED_SALES, REPORT_READINESS]).upgrade_layout()
 
 
 def _import_database(options: argparse.Namespace) -> None:
@@ -62,16 +71,23 @@ def _import_database(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> int:
     """Load a CSV file or workbook, or a folder of them."""
     warehouse, feed = _warehouse(options), _FEEDS[options.feed]
-    batch = batch_from_path(warehouse.spark, options.path, feed, options.uploaded_by, options.stock_date)
-    entries = load_uploads(warehouse, batch, options.rules)
-    has_failed = F.col("status") == FAILED
-    count, failed, inserted, updated = entries.agg(
-        F.count("*"), F.count_if(has_failed), sum_units("rows_inserted"), sum_units("rows_updated")
-    ).first()
+    files = read_uploads(warehouse.spark, options.path, feed, options.uploaded_by, options.stock_date)
+    is_new, has_failed = F.col("id") > greatest_id(warehouse.read(UPLOAD_LOG)), F.col("status") == FAILED
+    decoding = Decoding(legacy_workbooks=options.legacy_workbooks)
+    entries = load_files(warehouse, files, [feed], options.rules, attempt=options.attempt, decoding=decoding)
+    count, failed, inserted, updated = (
+        entries.where(is_new)
+        .agg(F.count("*"), F.count_if(has_failed), sum_units("rows_inserted"), sum_units("rows_updated"))
+        .first()
+    )
     print(f"{count} files, {failed} failed; {inserted} rows inserted, {updated} updated")
-    if failed:
-        _show(entries.where(has_failed).select("file_name", "error_message"))
-    return int(failed > 0)
+    if skipped := files.count() - count:
+        print(f"{skipped} files skipped as already logged; --attempt {options.attempt + 1} applies them again")
+    failures = entries.where(has_failed).select("file_name", "error_message", (~is_new).alias("skipped"))
+    if failures.isEmpty():
+        return 0
+    _show(failures)
+    return 1
 
 
 def _drop(options: argparse.Namespace) -> None:
@@ -81,28 +97,22 @@ def _drop(options: argparse.Namespace) -> None:
     print(f"Received as drop {LandingFolder(spark, options.landing).receive(files)}")
 
 
-def _report(options: argparse.Namespace) -> int:
+def _report(options: argparse.Namespace) -> None:
     """Save the brand and store reports as tables and as a workbook."""
     warehouse = _warehouse(options)
     sales_date, stock_date = (options.date, options.date) if options.date else warehouse.report_dates(date.today())
     dates = sales_date, options.stock_date or stock_date
     star = warehouse.report_star(*dates)
-    try:
-        report = export_reports(star, *dates, options.output, require_snapshot=not options.without_stock)
-    except MissingSnapshotError as refusal:
-        print(refusal)
-        return 1
-    publish_workbook(star, *dates, f"{options.output}/workbooks")
+    report = export_reports(star, *dates, options.output, require_snapshot=not options.without_stock)
+    publish_workbook(star, *dates, f"{options.output}/workbooks", options.workbook_name)
     _show(report.orderBy("position").drop("is_total"))
-    return 0
 
 
 def _daily(options: argparse.Namespace) -> None:
     """Load the new files in a landing folder, then save the reports for the latest dates."""
     warehouse = _warehouse(options)
     landing = LandingFolder(warehouse.spark, options.landing)
-    batch = batch_from_files(landing.files(waiting_drops(warehouse, landing)))
-    report = run_daily(warehouse, batch, options.output, date.today(), options.rules)
+    report = run_daily(warehouse, landing.files(), options.output, date.today(), options.rules)
     dates = report.select("sales_date", "stock_date").first()
     publish_workbook(warehouse.report_star(*dates), *dates, f"{options.output}/workbooks")
     _show(report.orderBy("position").drop("is_total"))
@@ -130,7 +140,7 @@ def _dashboard(options: argparse.Namespace) -> None:
     save_result(saved.preview(archive, options.preview_rows), options.output, "previews")
     dashboards = saved.SavedDashboards.of(archive)
     dashboards.save_series(options.output)
-    headlines = files.drop("payload").join(dashboards.headline_figures(), "report_id")
+    headlines = files.drop("location").join(dashboards.headline_figures(), "report_id")
     _show(save_result(headlines, options.output, "headlines").orderBy(F.desc("saved_at")).drop("top_stores"))
 
 
@@ -198,7 +208,10 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
         return subparser
 
-    for upload in (command("load", _load), command("drop", _drop, "landing")):
+    load = command("load", _load)
+    load.add_argument("--attempt", type=int, default=1, help="2, 3, ... to apply files again that are already logged")
+    load.add_argument("--legacy-workbooks", action="store_true", help="decode .xls files instead of failing them")
+    for upload in (load, command("drop", _drop, "landing")):
         upload.add_argument("feed", choices=_FEEDS)
         upload.add_argument("path")
         upload.add_argument("--uploaded-by", required=True)
@@ -213,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--date", type=date.fromisoformat, help="default: the latest sales date")
     report.add_argument("--stock-date", type=date.fromisoformat, help="default: --date, or else the latest snapshot")
     report.add_argument("--without-stock", action="store_true", help="show zeros if that date has no snapshot")
+    report.add_argument("--workbook-name", help="default: report_<sales date>.xlsx")
 
     dashboard = command("dashboard", _dashboard, "output")
     dashboard.add_argument("path", help="a report workbook, or a folder of them")
@@ -220,7 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--preview-rows", type=int, help="default: every row")
 
     command("check", _check, "output")
-    command("migrate", _migrate)
+
+    migration = command("migrate", _migrate)
+    migration.add_argument("--stream-output", nargs="*", default=[], help="output folders of streams to upgrade too")
 
     importer = command("import-database", _import_database)
     importer.add_argument("connection", type=_json_file, help="a JSON file with the JDBC url and properties")

@@ -13,7 +13,7 @@ from shelfledger.extracts.limits import limit_violations, summarize_stores
 from shelfledger.extracts.preparation import UPLOAD_ORDER, prepare_sales, prepare_stock
 from shelfledger.extracts.validation import resolve_stock_dates, validate_uploads
 from shelfledger.operators.grouping import last_per_key, union_all
-from shelfledger.runtime import broadcast_if_small, map_concurrently, materialize
+from shelfledger.runtime import broadcast_if_small, map_concurrently, materialize, materialize_observing
 from shelfledger.schemas import SALES, Feed
 from shelfledger.settings import DEFAULT_RULES, Rules
 
@@ -65,9 +65,11 @@ def screen(
         return prepared, summary, limit_violations(prepared, summary, rules)
 
     rows, stores, broken = zip(*map_concurrently(batch.uploads.sparkSession, check, batch.lines))
-    violations = materialize(union_all(broken))
-    failed = broadcast_if_small(violations.select("upload_id"))
+    violations, seen = materialize_observing(union_all(broken), violations="count(*)")
     uploads = resolve_stock_dates(validate_uploads(batch.own_uploads()), fallback_stock_date)
+    if not seen["violations"]:
+        return ScreenedBatch(uploads, dict(zip(batch.lines, rows)), union_all(stores), violations)
+    failed = broadcast_if_small(violations.select("upload_id"))
     return ScreenedBatch(
         _with_limit_errors(uploads, violations),
         {feed: prepared.join(failed, "upload_id", "left_anti") for feed, prepared in zip(batch.lines, rows)},

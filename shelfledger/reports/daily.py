@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from shelfledger.extracts.batch import UploadBatch
 from shelfledger.reports.export import export_reports
 from shelfledger.settings import DEFAULT_RULES, Rules
-from shelfledger.warehouse.loading import load_uploads
+from shelfledger.warehouse.loading import load_files, load_uploads
 from shelfledger.warehouse.migration import create_missing_tables
 from shelfledger.warehouse.tables import Warehouse
 
 
 def run_daily(
-    warehouse: Warehouse, batch: UploadBatch, output_folder: str, today: date, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    waiting: UploadBatch | DataFrame,
+    output_folder: str,
+    today: date,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Load the batch, save both reports for the latest dates, and return the dated brand report.
+    """Load a batch or a frame of files, save both reports for the latest dates, and return the dated brand report.
 
     `today` is the sales date of a warehouse that has no sales yet. The run is safe to repeat.
     """
     create_missing_tables(warehouse)
-    load_uploads(warehouse, batch, rules)
+    load = load_uploads if isinstance(waiting, UploadBatch) else load_files
+    load(warehouse, waiting, rules=rules)
     sales_date, stock_date = warehouse.report_dates(today)
     star = warehouse.report_star(sales_date, stock_date)
     report = export_reports(star, sales_date, stock_date, output_folder, require_snapshot=False)

@@ -4,8 +4,8 @@ Plain Parquet has no transactions. A change is therefore written in full to a st
 marked as ready, and only then copied into the tables. Copying can be repeated, so a job that
 stops at any point has either changed nothing or is completed by `TableFolder.recover`.
 
-A folder must have one writer at a time. A reader that runs during the copy may see some tables
-changed and others not yet.
+A folder must have one writer at a time. `TableFolder.require_settled` keeps a reader from starting
+while some tables are changed and others not yet.
 """
 
 from __future__ import annotations
@@ -13,23 +13,30 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfledger.runtime import map_concurrently
-from shelfledger.schemas import Table
+from shelfledger.schemas import Partitioning, Table
 from shelfledger.sources.filesystem import OwnFolder, SharedPath
 
 _STAGING = "_staging"
 _READY = "_READY"
 _RECOVERED = "_RECOVERED"
+# Marks a staged table that replaces the stored one as a whole, not just the partitions that it fills.
+_WHOLE = "_WHOLE"
 
 log = logging.getLogger(__name__)
 
 
+class UnsettledTablesError(RuntimeError):
+    """The tables can't be used until a change is completed or their layout is upgraded."""
+
+
 def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, under the declared schema."""
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
@@ -41,7 +48,7 @@ def save_result(rows: DataFrame, folder: str, name: str, partition_by: str | Non
     A rerun replaces the table or, with `partition_by`, only the partitions that `rows` fill.
     """
     path = f"{folder}/{name}"
-    _replacing(rows, partition_by).parquet(path)
+    _replacing(rows, [partition_by] if partition_by else []).parquet(path)
     saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return saved.select(*rows.columns) if partition_by else saved
 
@@ -58,26 +65,38 @@ class TableFolder:
         """Whether the table's folder exists."""
         return (self.root / table.name).exists()
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values for which the table has a partition folder, in text order."""
-        prefix = f"{table.partitioning.column}="
-        return [name.removeprefix(prefix) for name in (self.root / table.name).child_names() if name.startswith(prefix)]
+    def latest_days(self, table: Table) -> Iterator[date]:
+        """The days for which a table has a partition, latest first. Months are listed only as they are reached."""
+        base, layout = self.root / table.name, table.partitioning
+        parents = [base]
+        if layout.month_column:
+            parents = (base / f"{layout.month_column}={month}" for month in _values_in(base, layout.month_column))
+        return (date.fromisoformat(day) for parent in parents for day in _values_in(parent, layout.column))
 
     def read(self, table: Table, partitions: Iterable | None = None, *, apply_defaults: bool = True) -> DataFrame:
-        """The rows of a table; none if it is missing. With `partitions`, no other folder is even listed.
+        """The rows of a table; none if it is missing. With `partitions`, no file of any other is opened.
 
         Files that predate a column give its default, while nulls in newer files stay null.
         """
-        base, level = self.root / table.name, table.partitioning
-        wanted = [base] if partitions is None else [base / f"{level.column}={value}" for value in partitions]
-        folders = [str(folder) for folder in wanted if folder.exists()]
+        base, layout = self.root / table.name, self._layout(table)
+        if partitions is None:
+            folders = [str(base)] if base.exists() else []
+        else:
+            partitions = list(partitions)
+            wanted = (base / name for name in sorted(set(map(layout.outer_folder, partitions))))
+            folders = [str(folder) for folder in wanted if folder.exists()]
         if not folders:
             return table.empty(self.spark)
-        schema = StructType.fromDDL((table.with_column(level.column, level.type) if level else table).ddl)
-        if apply_defaults:
+        schema = (table.with_column(layout.column, layout.type) if layout else table).ddl
+        if apply_defaults and table.defaults:
+            schema = StructType.fromDDL(schema)
             for name, default in table.defaults.items():
                 schema[name].metadata = {"EXISTS_DEFAULT": default}
-        return self.spark.read.schema(schema).option("basePath", str(base)).parquet(*folders).select(*table.columns)
+        rows = self.spark.read.schema(schema).option("basePath", str(base)).parquet(*folders)
+        if partitions and layout.month_column:
+            days = ", ".join(f"date'{day}'" for day in partitions)
+            rows = rows.where(f"{layout.column} in ({days})")
+        return rows.selectExpr(*table.columns)
 
     def read_touched(self, table: Table, incoming: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which `incoming` rows fall."""
@@ -85,35 +104,81 @@ class TableFolder:
         touched = incoming.selectExpr(table.partitioning.expression).distinct().collect()
         return self.read(table, [value for (value,) in touched])
 
-    def write(self, table: Table, rows: DataFrame, *, arrange: bool = True) -> None:
-        """Append `rows` to an append-only table; else replace the partitions that they fill.
+    def write(self, table: Table, rows: DataFrame, *, arrange: bool = True, whole: bool = False) -> None:
+        """Append `rows` to an append-only table; else replace the partitions that they fill, or the `whole` table.
 
-        With `arrange`, rows are first spread over files of even size and sorted by the table's
-        key, which lets readers skip row groups. A large partition is split over many tasks.
+        With `arrange`, rows are first spread over tasks of even size, a large partition over many.
+        Each file is sorted by the table's key, which lets readers skip row groups.
         """
-        rows = table.conform(rows)
-        partition = table.partitioning.column if table.partitioning else None
-        if partition:
-            rows = rows.withColumn(partition, F.expr(table.partitioning.expression))
+        rows, layout = table.conform(rows), self._layout(table)
+        levels = table.partitioning.levels if table.partitioning else {}
+        if levels:
+            rows = rows.withColumns({column: F.expr(expression) for column, expression in levels.items()})
         if arrange:
-            folders = [partition] if partition else []
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *table.key)
-        writer = rows.write.mode("append") if table.append_only else _replacing(rows, partition)
-        writer.parquet(f"{self.root}/{table.name}")
+            rows = rows.hint("rebalance", *levels)
+        rows = rows.sortWithinPartitions(*dict.fromkeys([*levels, *table.key]))
+        folders = list(layout.levels) if layout else []
+        writer = _replacing(rows, folders, whole)
+        (writer.mode("append") if table.append_only else writer).parquet(f"{self.root}/{table.name}")
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """`write` several tables side by side."""
         map_concurrently(self.spark, lambda table: self.write(table, contents[table]), contents)
 
-    @contextmanager
-    def change(self) -> Iterator[TableFolder]:
-        """Yield a staging folder. What is written there reaches the tables when the block ends.
+    def change(self) -> AbstractContextManager[TableFolder]:
+        """A block that yields a staging folder. What is written there reaches the tables when it ends.
 
         An earlier, unfinished change is completed first, so read the tables inside the block.
         """
         self.recover()
+        self._require_current_layout()
+        return self._staging()
+
+    def recover(self) -> None:
+        """Complete a change that an earlier run staged in full but didn't finish copying."""
+        for folder in self._unfinished_changes():
+            log.warning("Completing the interrupted change in %s", folder)
+            self._publish(_StagedTables(self.spark, str(folder), self.tables), again=True)
+            (folder / _RECOVERED).touch()
+
+    def require_settled(self) -> None:
+        """Refuse tables that a change has reached only in part, or that have an outdated layout."""
+        if self._unfinished_changes():
+            raise UnsettledTablesError(
+                f"A change to {self.root} is unfinished. Wait for it or, if it was interrupted, run it again."
+            )
+        self._require_current_layout()
+
+    def upgrade_layout(self) -> None:
+        """Rewrite by day the tables that were stored by month alone. A second run writes nothing."""
+        self.recover()
+        for table in filter(self._is_stored_by_month, self.tables):
+            with self._staging() as staged:
+                staged.write(table, self.read(table))
+                (staged.root / table.name / _WHOLE).touch()
+
+    def _layout(self, table: Table) -> Partitioning | None:
+        return table.partitioning
+
+    def _is_stored_by_month(self, table: Table) -> bool:
+        """Whether files lie where folders of days belong. All months have the same layout, so one tells."""
+        base, layout = self.root / table.name, self._layout(table)
+        months = _values_in(base, layout.month_column) if layout and layout.month_column else []
+        names = (base / f"{layout.month_column}={months[0]}").child_names() if months else []
+        return any(name.endswith(".parquet") for name in names)
+
+    def _require_current_layout(self) -> None:
+        if outdated := [table.name for table in self.tables if self._is_stored_by_month(table)]:
+            raise UnsettledTablesError(f"{', '.join(outdated)} in {self.root} is stored by month. Run migrate first.")
+
+    def _unfinished_changes(self) -> list[SharedPath]:
+        folders = (self.root / _STAGING / name for name in (self.root / _STAGING).child_names())
+        return [folder for folder in folders if (folder / _READY).exists() and not (folder / _RECOVERED).exists()]
+
+    @contextmanager
+    def _staging(self) -> Iterator[TableFolder]:
         folder = OwnFolder(self.spark, f"{self.root}/{_STAGING}/{uuid.uuid4().hex}")
-        staged = TableFolder(self.spark, str(folder), self.tables)
+        staged = _StagedTables(self.spark, str(folder), self.tables)
         try:
             yield staged
         except Exception:
@@ -125,29 +190,34 @@ class TableFolder:
         folder.remove_file(_READY)
         folder.remove()
 
-    def recover(self) -> None:
-        """Complete a change that an earlier run staged in full but didn't finish copying."""
-        for name in (self.root / _STAGING).child_names():
-            folder = self.root / _STAGING / name
-            if (folder / _READY).exists() and not (folder / _RECOVERED).exists():
-                log.warning("Completing the interrupted change in %s", folder)
-                self._publish(TableFolder(self.spark, str(folder), self.tables), again=True)
-                (folder / _RECOVERED).touch()
-
     def _publish(self, staged: TableFolder, again: bool = False) -> None:
         """Copy the staged tables. Append-only tables record what happened, so they go last."""
 
         def copy(table: Table) -> None:
-            rows = staged.read(table)
+            rows, whole = staged.read(table), (staged.root / table.name / _WHOLE).exists()
+            if again and not whole and self._is_stored_by_month(table):
+                raise UnsettledTablesError(f"Complete the change in {staged.root} with the version that began it.")
             if again and table.append_only:
                 rows = rows.join(self.read(table), list(table.key), "left_anti")
-            self.write(table, rows, arrange=False)
+            self.write(table, rows, arrange=False, whole=whole)
 
         changed = [table for table in self.tables if staged.has(table)]
         map_concurrently(self.spark, copy, [table for table in changed if not table.append_only])
         map_concurrently(self.spark, copy, [table for table in changed if table.append_only])
 
 
-def _replacing(rows: DataFrame, partition: str | None) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite")
-    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition) if partition else writer
+class _StagedTables(TableFolder):
+    """Staged rows are read just once, so they lie in a few large files instead of a folder per partition."""
+
+    def _layout(self, table: Table) -> None:
+        return None
+
+
+def _values_in(folder: SharedPath, column: str) -> list[str]:
+    """The values for which a folder has partitions, in descending text order."""
+    return [name.partition("=")[2] for name in reversed(folder.child_names()) if name.startswith(f"{column}=")]
+
+
+def _replacing(rows: DataFrame, folders: Sequence[str], whole: bool = False) -> DataFrameWriter:
+    mode = "dynamic" if folders and not whole else "static"
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*folders)

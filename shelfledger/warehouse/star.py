@@ -37,7 +37,12 @@ class Star:
 
     def with_store(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add `id_store` and the current `store_name` by `store_id`, likewise."""
-        return rows.join(self.stores.withColumnRenamed("id", "store_id"), "store_id", how)
+        if how == "inner":
+            return rows.join(self.stores.withColumnRenamed("id", "store_id"), "store_id")
+        # Rows without a store match nothing, so a hash of their own may spread them over the tasks.
+        spread_id = F.coalesce("store_id", F.xxhash64(*rows.columns))
+        matches = (spread_id == F.col("_store_id")) & F.isnotnull("store_id")
+        return rows.join(self.stores.withColumnRenamed("id", "_store_id"), matches, how).drop("_store_id")
 
     def with_names(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of both dimensions."""
@@ -48,12 +53,15 @@ class Star:
         facts = self.sales if feed is SALES else self.stock
         return self.with_names(facts).select(*feed.key, *feed.measures, "uploaded_by", "uploaded_at")
 
-    def named_sales_on_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The natural key and measures of the sales facts on any `sale_date` that occurs in `rows`."""
-        # The dates are bounded by the calendar. As a list, unlike a join, they let the scan skip row groups.
+    def sales_on_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The sales facts on any `sale_date` that occurs in `rows`."""
+        # The dates are bounded by the calendar. As a list, unlike a join, they let the scan skip files.
         dates = [day.isoformat() for (day,) in rows.select("sale_date").distinct().collect()]
-        on_dates = F.col("sale_date").isin([F.expr(f"date'{day}'") for day in dates])
-        return self.with_names(self.sales.where(on_dates)).select(*SALES.key, *SALES.measures)
+        return self.sales.where(F.col("sale_date").isin([F.expr(f"date'{day}'") for day in dates]))
+
+    def named_sales_on_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The natural key and measures of those facts."""
+        return self.with_names(self.sales_on_dates_of(rows)).select(*SALES.key, *SALES.measures)
 
     def sales_in_periods(self, sales_date: date) -> DataFrame:
         """The named sales facts that a report for `sales_date` draws on, each with its period."""

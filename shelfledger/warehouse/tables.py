@@ -1,4 +1,4 @@
-"""The warehouse folder: sales by month, stock by snapshot date, two dimensions and the upload log."""
+"""The warehouse folder: sales by month and day, stock by snapshot date, two dimensions and the upload log."""
 
 from __future__ import annotations
 
@@ -33,25 +33,25 @@ class Warehouse(TableFolder):
         super().__init__(spark, root, (*WAREHOUSE_TABLES, FACT_ID_COUNTERS))
 
     def star(self) -> Star:
-        """The whole history of both facts, and the dimensions."""
+        """The whole history of both facts, and the dimensions. A half-changed warehouse is refused."""
+        self.require_settled()
         return Star(self.read(FACT_SALES), self.read(FACT_STOCK), self.read(DIM_STORE), self.read(DIM_BRAND))
 
     def report_star(self, sales_date: date, stock_date: date | None = None) -> Star:
-        """Only what the reports for these dates need: two months of sales and one stock snapshot."""
-        month = sales_date.replace(day=1)
-        sales = self.read(FACT_SALES, [(month - timedelta(1)).replace(day=1), month])
+        """Only what the reports for these dates need: sales since the start of last month, and one snapshot."""
+        self.require_settled()
+        first = (sales_date.replace(day=1) - timedelta(1)).replace(day=1)
+        sales = self.read(FACT_SALES, [first + timedelta(days) for days in range((sales_date - first).days + 1)])
         stock = self.read(FACT_STOCK, [stock_date or sales_date])
         return Star(sales, stock, self.read(DIM_STORE), self.read(DIM_BRAND))
 
     def latest_date(self, feed: Feed) -> date | None:
         """The greatest date in a feed's facts, if there are any. Only the last filled partition is read."""
-        for partition in reversed(self.partitions(feed.fact)):
-            if latest := self.read(feed.fact, [partition]).agg(F.max(feed.date)).first()[0]:
-                return latest
-        return None
+        return next((day for day in self.latest_days(feed.fact) if not self.read(feed.fact, [day]).isEmpty()), None)
 
     def report_dates(self, today: date) -> tuple[date, date]:
         """The default sales and stock date of a report: the latest of each, else `today` and the sales date."""
+        self.require_settled()
         sales_date = self.latest_date(SALES) or today
         return sales_date, self.latest_date(STOCK) or sales_date
 

@@ -11,8 +11,10 @@ import pytest
 from shelfledger.cli import main
 from shelfledger.plans import reports
 from shelfledger.runtime import shared_folder
-from shelfledger.schemas import FACT_SALES, STOCK, UPLOAD_LOG
+from shelfledger.schemas import DIM_STORE, FACT_SALES, FACT_STOCK, STOCK, UPLOAD_LOG
+from shelfledger.sources import decoders
 from shelfledger.sources.landing import LandingFolder
+from shelfledger.sources.parquet import TableFolder
 from shelfledger.warehouse.tables import Warehouse
 from tests import builders
 from tests.builders import csv_bytes, grid, sales_line, sheet_xml, stock_line, tuples, workbook_bytes
@@ -45,6 +47,8 @@ def test_load_report_and_check(spark, run, tmp_path):
     assert (output / "workbooks" / "report_20260401.xlsx").exists()
     assert (output / "shop_level" / "sales_date=2026-04-01" / "stock_date=2026-03-31").exists()
     assert run("check", "--output", output)[0] == 0
+    assert run("report", "--output", tmp_path / "named", "--workbook-name", "board meeting.xlsx")[0] == 0
+    assert [path.name for path in (tmp_path / "named" / "workbooks").iterdir()] == ["board meeting.xlsx"]
 
     code, printed = run("dashboard", output / "workbooks", "--output", output, "--preview-rows", "1")
     assert code == 0 and "report_20260401.xlsx" in printed and "|42.0 " in printed
@@ -52,6 +56,62 @@ def test_load_report_and_check(spark, run, tmp_path):
     assert tuples(previews.where("col_no = 1"), "shown") == [("Dell",), ("North Gate",)]
 
 
+def test_every_file_of_a_folder_is_logged_and_a_logged_one_is_not_opened_again(spark, run, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    (inbox / ".hidden").mkdir(parents=True)
+    (inbox / "_north.csv").write_bytes(csv_bytes(grid([sales_line()])))
+    (inbox / ".hidden" / ".south.csv").write_bytes(csv_bytes(grid([sales_line(id_store="12")])))
+    (inbox / "empty.csv").touch()
+    (inbox / "oversized.xlsx").write_bytes(workbook_bytes({"Data": sheet_xml(grid([sales_line(id_store="13")]))}))
+    monkeypatch.setattr(decoders, "MAX_WORKBOOK_BYTES", 1_000)
+
+    code, printed = run("load", "sales", inbox, "--uploaded-by", "ana")
+    assert code == 1 and "4 files, 2 failed; 2 rows inserted" in printed
+    assert "the file is empty" in printed and "1000 bytes at most" in printed
+
+    monkeypatch.delattr("shelfledger.sources.storage.Storage.open")
+    code, printed = run("load", "sales", inbox, "--uploaded-by", "ana")
+    assert code == 1 and "0 files, 0 failed" in printed and "4 files skipped" in printed
+    assert Warehouse(spark, tmp_path / "warehouse").read(UPLOAD_LOG).count() == 4
+
+
+def test_a_failed_file_can_be_retried_and_a_stock_date_corrected(spark, run, tmp_path):
+    (tmp_path / "stock.csv").write_bytes(csv_bytes(grid([stock_line(quantity="7")], STOCK)))
+    (tmp_path / "strict.json").write_text(json.dumps({"max_quantity": 5}))
+    load = ["load", "stock", tmp_path / "stock.csv", "--uploaded-by", "ana", "--stock-date"]
+
+    assert run("--rules", tmp_path / "strict.json", *load, "2026-04-05")[0] == 1
+    for _ in range(2):
+        assert run(*load, "2026-04-05", "--attempt", 2)[0] == 0
+        assert run(*load, "2026-04-12")[0] == 0
+
+    warehouse, (fifth, twelfth) = Warehouse(spark, tmp_path / "warehouse"), (date(2026, 4, day) for day in (5, 12))
+    assert tuples(warehouse.read(FACT_STOCK), "stock_date", "new_stock") == [(fifth, 7), (twelfth, 7)]
+    assert tuples(warehouse.read(UPLOAD_LOG), "id", "attempt", "upload_date", "status") == [
+        (1, 1, fifth, "failed"),
+        (2, 2, fifth, "success"),
+        (3, 1, twelfth, "success"),
+    ]
+
+
+def test_no_report_is_made_from_a_half_published_warehouse(run, tmp_path, monkeypatch):
+    (tmp_path / "sales.csv").write_bytes(csv_bytes(grid([sales_line()])))
+    load, write = ["load", "sales", tmp_path / "sales.csv", "--uploaded-by", "ana"], TableFolder.write
+    report = ["report", "--output", tmp_path / "output", "--without-stock"]
+
+    def crashing_write(folder, table, rows, **options):
+        if isinstance(folder, Warehouse) and table is DIM_STORE:
+            raise ConnectionError
+        write(folder, table, rows, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(TableFolder, "write", crashing_write)
+        run(*load)
+    code, printed = run(*report)
+    assert code == 1 and "is unfinished" in printed and not (tmp_path / "output").exists()
+    assert run(*load)[0] == 0 and "Dell" in run(*report)[1]
+
+
 def test_the_daily_run_takes_its_rules_from_a_file_and_can_be_repeated(spark, run, tmp_path):
     lines = [sales_line(), sales_line(main_category="Phone", sub_category="Phone", brand_name="oneplus")]
     files = builders.files_of(spark, builders.landed(1, "a.csv", csv_bytes(grid(lines))))

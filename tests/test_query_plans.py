@@ -37,7 +37,7 @@ def test_the_brand_report_scans_each_fact_once_with_its_dates_pushed_down(spark,
 
 def test_a_report_lists_only_the_files_of_its_two_months(spark, small_dir):
     files = loads.scan_sales_period(spark, small_dir, sales_date=date(2026, 1, 15)).inputFiles()
-    months = {file.split("/")[-2] for file in files if "/fact_sales/" in file}
+    months = {file.split("/")[-3] for file in files if "/fact_sales/" in file}
     assert months == {"sale_month=2025-12-01", "sale_month=2026-01-01"}
 
 
@@ -69,3 +69,11 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, small_dir, explain
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_within_its_bound(spark, explain, max_rows, join):
     assert join in explain(spark.range(100).join(broadcast_if_small(materialize(spark.range(10)), max_rows), "id"))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("cell", ["repeat('x', 200)", "array(repeat('x', 200))"])
+@pytest.mark.parametrize(("max_bytes", "join"), [(3_000, "BroadcastHashJoin"), (2_000, "SortMergeJoin")])
+def test_long_cells_count_against_a_broadcast(spark, explain, cell, max_bytes, join):
+    side = broadcast_if_small(spark.range(10).selectExpr("id", f"{cell} as cell"), max_bytes=max_bytes)
+    assert join in explain(spark.range(100).join(side, "id"))

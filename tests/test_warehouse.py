@@ -10,11 +10,12 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from shelfledger.extracts.batch import UploadBatch
 from shelfledger.schemas import DIM_BRAND, DIM_STORE, FACT_SALES, FACT_STOCK, SALES, STOCK, UPLOAD_LOG
 from shelfledger.sources.database import Database, read_database_table
-from shelfledger.sources.parquet import TableFolder
+from shelfledger.sources.parquet import TableFolder, UnsettledTablesError
 from shelfledger.warehouse.integrity import constraint_violations
 from shelfledger.warehouse.loading import load_uploads
 from shelfledger.warehouse.migration import import_database, migrate
@@ -85,6 +86,14 @@ def test_a_load_keeps_ids_and_leaves_other_months_unwritten(spark, tmp_path):
     assert tuples(warehouse.read(DIM_STORE), "id", "id_store") == [(store + 100, store) for store in range(11, 61)]
 
 
+def test_a_late_line_rewrites_only_its_day_and_no_unchanged_dimension(spark, tmp_path):
+    warehouse = stocked_warehouse(spark, tmp_path)
+    before = data_files(tmp_path)
+    load_uploads(warehouse, batch_of(spark, upload(1, [sales_line(store_name="Store 11")])))
+    assert {path.parent.name for path in before - data_files(tmp_path)} == {"sale_date=2026-04-01"}
+    assert tuples(warehouse.read(FACT_SALES), "id", "day_qty") == [(1, 7), (2, 1), (3, 9), (50, None)]
+
+
 def test_later_loads_give_new_ids_without_opening_other_months(spark, tmp_path):
     warehouse = stocked_warehouse(spark, tmp_path)
     load_uploads(warehouse, batch_of(spark, upload(1, [sales_line(date_text="6/1/2026")])))
@@ -94,7 +103,7 @@ def test_later_loads_give_new_ids_without_opening_other_months(spark, tmp_path):
 
     load_uploads(warehouse, batch_of(spark, upload(2, FIRST_FILE), upload(3, [stock_line()], STOCK)))
     assert warehouse.report_dates(MORNING.date()) == (date(2026, 4, 2), date(2026, 4, 2))
-    assert warehouse.report_star(APRIL_FIRST).sales.count() == 5
+    assert warehouse.report_star(date(2026, 4, 30)).sales.count() == 5
 
     trap.unlink()
     ids = tuples(warehouse.read(FACT_SALES), "id")
@@ -188,6 +197,37 @@ def test_migration_fills_only_the_column_that_old_files_lack(spark, tmp_path):
         assert table is FACT_STOCK or warehouse.read(table).isEmpty()
 
 
+def test_migration_stores_monthly_sales_by_day_even_if_it_is_interrupted(spark, tmp_path, monkeypatch):
+    sales = star_of(spark, [(day, 11, "Dell", 1, 10) for day in ("2026-01-05", "2026-04-01", "2026-04-02")]).sales
+    monthly = sales.withColumn("sale_month", F.trunc("sale_date", "month"))
+    monthly.write.partitionBy("sale_month").parquet(str(tmp_path / "fact_sales"))
+    warehouse, write = Warehouse(spark, tmp_path), TableFolder.write
+    with pytest.raises(UnsettledTablesError, match="Run migrate"):
+        load_uploads(warehouse, batch_of(spark, upload(1, FIRST_FILE)))
+
+    def crashing_write(folder, table, rows, **options):
+        write(folder, table, rows.limit(1) if folder is warehouse else rows, **options)
+        if folder is warehouse:
+            raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(TableFolder, "write", crashing_write)
+        migrate(warehouse)
+    migrate(warehouse)
+
+    assert tuples(warehouse.star().sales) == tuples(sales)
+    assert len({path.parent for path in data_files(tmp_path / "fact_sales")}) == 3
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_facts_without_a_store_are_spread_over_the_tasks_of_a_check(spark):
+    star = star_of(spark, [("2026-04-01", 1, "HP", 1, 1)])
+    orphans = frame(spark, FACT_SALES, [{"id": n, "sale_date": APRIL_FIRST} for n in range(2, 102)])
+    placed = tuples(star.with_store(star.sales.union(orphans), "left").select("id_store", F.spark_partition_id()))
+    assert [store for store, _ in placed] == [1, *[None] * 100]
+    assert len({task for _, task in placed[1:]}) == 5
+
+
 def test_repeated_keys_are_violations_unless_an_id_is_null(spark):
     star = star_of(spark, [("2026-04-01", 1, "HP", 1, 1)] * 2)
     twins = frame(spark, FACT_SALES, [{"id": n, "sale_date": APRIL_FIRST, "brand_id": 1} for n in (8, 9)])
