@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.operators.grouping import union_all
+from shelfledger.runtime import materialize
 from shelfledger.schemas import Partitioning, Table
+from shelfledger.sources.parquet import TableFolder
 from shelfledger.streaming.sinks import StreamRun, upsert
 from shelfledger.warehouse.audit import FAILED, SUCCESS
 
@@ -31,9 +35,12 @@ REPORT_READINESS = Table(
         **dict.fromkeys(("sales_at", "stock_at", "ready_at"), "timestamp_ntz"),
     },
     key=("report_date", "store_id"),
-    partitioning=Partitioning("report_month", "date", "trunc(report_date, 'month')"),
+    partitioning=Partitioning("report_date", "date", "report_date", month_column="report_month"),
 )
 
+# Every store day of which either side has arrived.
+FIRST_ARRIVALS = replace(REPORT_READINESS, name="first_arrivals")
+
 
 def start_upload_health(log: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
     """Keep `UPLOAD_HEALTH` current: attempts, failures and merged rows per day and upload type."""
@@ -57,20 +64,27 @@ def start_upload_health(log: DataFrame, output_folder: str, run: StreamRun) -> S
 def start_report_readiness(sales: DataFrame, stock: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
     """Keep `REPORT_READINESS` current: the store days for which both sales and stock have arrived.
 
-    The two streams feed one aggregate instead of a join, so the state is two timestamps per store
-    and day rather than every row of both.
+    Either side may be late by any time, so streaming state could never forget a day. The first arrivals
+    are kept in a table instead, of which a batch reads only its own days.
     """
+    folder = TableFolder(sales.sparkSession, output_folder, [FIRST_ARRIVALS, REPORT_READINESS])
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        times = (F.min(side).alias(side) for side in ("sales_at", "stock_at"))
+        return materialize(rows.groupBy(*FIRST_ARRIVALS.key).agg(*times))
+
+    def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
+        arrived = earliest(arrived)
+        with folder.change() as staged:
+            days = earliest(union_all([folder.read_touched(FIRST_ARRIVALS, arrived), arrived]))
+            has_both = F.isnotnull("sales_at") & F.isnotnull("stock_at")
+            days = days.withColumn("ready_at", F.when(has_both, F.greatest("sales_at", "stock_at")))
+            staged.write_all({FIRST_ARRIVALS: days, REPORT_READINESS: days.where(has_both)})
+
     arrivals = union_all(
         [
             sales.selectExpr("store_id", "sale_date as report_date", "uploaded_at as sales_at"),
             stock.selectExpr("store_id", "stock_date as report_date", "uploaded_at as stock_at"),
         ]
     )
-    ready = (
-        arrivals.where("store_id is not null")
-        .groupBy("store_id", "report_date")
-        .agg(F.min("sales_at").alias("sales_at"), F.min("stock_at").alias("stock_at"))
-        .dropna()
-        .withColumn("ready_at", F.greatest("sales_at", "stock_at"))
-    )
-    return run.start(ready, lambda changed, _: upsert(output_folder, REPORT_READINESS, changed))
+    return run.start(arrivals.where("store_id is not null"), apply_batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from shelfledger.functions.numbers import sum_money, sum_units
 from shelfledger.operators.grouping import last_per_key, union_all
 from shelfledger.operators.lookup import look_up
 from shelfledger.runtime import materialize
-from shelfledger.schemas import BY_SALE_MONTH, SALES, SUMMED_MONEY, Table
+from shelfledger.schemas import BY_SALE_DAY, SALES, SUMMED_MONEY, Table
 from shelfledger.settings import DEFAULT_RULES, Rules
 from shelfledger.sources.parquet import TableFolder
 from shelfledger.streaming.sinks import LatestTotals, StreamRun
@@ -31,11 +33,11 @@ _UPLOADED_SALES = {
 
 # `last_row_no` is the line that gave the store name, which a later line of that upload may still change.
 DAILY_SALES = Table(
-    "daily_sales", {**_UPLOADED_SALES, "store_name": "string", "last_row_no": "bigint"}, tuple(SALES.key), BY_SALE_MONTH
+    "daily_sales", {**_UPLOADED_SALES, "store_name": "string", "last_row_no": "bigint"}, tuple(SALES.key), BY_SALE_DAY
 )
 
 # The uploaded values that the totals count at present, kept so that they can be taken back.
-COUNTED_SALES = Table("counted_sales", _UPLOADED_SALES, tuple(SALES.key), BY_SALE_MONTH)
+COUNTED_SALES = Table("counted_sales", _UPLOADED_SALES, tuple(SALES.key), BY_SALE_DAY)
 
 BRAND_MONTHS = Table(
     "brand_months",
@@ -52,15 +54,18 @@ BRAND_MONTHS = Table(
 
 
 def start_daily_sales(
-    lines: DataFrame, uploads: DataFrame, output_folder: str, run: StreamRun, rules: Rules = DEFAULT_RULES
+    lines: DataFrame,
+    read_uploads: Callable[[], DataFrame],
+    output_folder: str,
+    run: StreamRun,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Keep `DAILY_SALES` current from a stream of raw lines; `uploads` is a static table.
+    """Keep `DAILY_SALES` current from a stream of raw lines. Their uploads are read anew for every batch.
 
     The lines of one upload add up across batches. A later upload replaces an earlier one, and an
     older upload that arrives late replaces nothing.
     """
     daily_sales = LatestTotals(DAILY_SALES, version=UPLOAD_ORDER)
-    accepted = accepted_uploads(uploads, SALES).select(*UPLOAD_ORDER)
     totals = [
         *(F.try_sum(measure).alias(measure) for measure in SALES.measures),
         F.max_by("store_name", "last_row_no").alias("store_name"),
@@ -68,6 +73,7 @@ def start_daily_sales(
     ]
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        accepted = accepted_uploads(read_uploads(), SALES).select(*UPLOAD_ORDER)
         sums = sum_sales_lines(arrived, F.max("row_no").alias("last_row_no"))
         daily_sales.add(output_folder, look_up(sums, accepted, "upload_id", spread_by=SALES.key), totals, batch_id)
 
@@ -75,14 +81,20 @@ def start_daily_sales(
 
 
 def start_brand_months(
-    uploads: DataFrame, lines: DataFrame, star: Star, output_folder: str, run: StreamRun, rules: Rules = DEFAULT_RULES
+    uploads: DataFrame,
+    read_lines: Callable[[], DataFrame],
+    star: Star,
+    output_folder: str,
+    run: StreamRun,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Keep `BRAND_MONTHS` current from a stream of uploads whose sales lines are in `lines`.
+    """Keep `BRAND_MONTHS` current from a stream of uploads, whose sales lines are stored before they arrive.
 
+    `read_lines` is called for every batch, because a frame knows only the files that it first saw.
     The totals start from the facts in `star`, which must not change afterwards. Each batch adds
     only the difference between the rows that it replaces and their replacements.
     """
-    folder = TableFolder(lines.sparkSession, output_folder, [COUNTED_SALES, BRAND_MONTHS])
+    folder = TableFolder(uploads.sparkSession, output_folder, [COUNTED_SALES, BRAND_MONTHS])
     with folder.change() as staged:
         if not folder.has(BRAND_MONTHS):
             stored = star.named_facts(SALES).select(*_contribution("day_qty", "day_revenue", "1"))
@@ -92,7 +104,7 @@ def start_brand_months(
         arrived = materialize(arrived)
         # The id range lets the scan skip row groups that hold none of these uploads' lines.
         low, high = arrived.agg(F.min("upload_id"), F.max("upload_id")).first()
-        nearby = lines.where(F.col("upload_id").between(low, high))
+        nearby = read_lines().where(F.col("upload_id").between(low, high))
         own_lines = look_up(nearby, arrived.select("upload_id").distinct(), "upload_id", spread_by=["row_no"])
         incoming = materialize(screen(UploadBatch(arrived, {SALES: own_lines}), rules=rules).latest_rows(SALES))
         with folder.change() as staged:

@@ -71,7 +71,7 @@ class LatestTotals:
 
         Adding can't be repeated, so the ids of the batch and of its stream are stored with the sums.
         """
-        spark, key = parts.sparkSession, self.table.key
+        spark, key = parts.sparkSession, list(self.table.key)
         last_batch = Table(f"{self.table.name}_last_batch", {"id": "bigint", "stream_id": "string"})
         # Spark keeps this id in the checkpoint, so it lasts through restarts.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -83,11 +83,15 @@ class LatestTotals:
             if last and last.id >= batch_id:
                 return
             parts = materialize(self.table.conform(parts))
+            stored = folder.read_touched(self.table, parts)
             latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, self.version))
             latest = (
-                union_all([folder.read_touched(self.table, parts), parts])
+                union_all([stored.join(parts, key, "left_semi"), parts])
                 .withColumn("age", F.rank().over(latest_first))
                 .where("age = 1")
+                .groupBy(*key, *self.version)
+                .agg(*totals)
             )
+            rows = union_all([stored.join(parts, key, "left_anti"), latest])
             this_batch = spark.sql("select ? as id, ? as stream_id", args=[batch_id, stream_id])
-            staged.write_all({self.table: latest.groupBy(*key, *self.version).agg(*totals), last_batch: this_batch})
+            staged.write_all({self.table: rows, last_batch: this_batch})

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.analytics.inventory import PAIR
 from shelfledger.functions.numbers import sum_units
 from shelfledger.operators.grouping import union_all
-from shelfledger.runtime import materialize
-from shelfledger.schemas import STOCK, Partitioning, Table
+from shelfledger.runtime import materialize, materialize_observing
+from shelfledger.schemas import FACT_STOCK, STOCK, Partitioning, Table
 from shelfledger.sources.parquet import TableFolder
-from shelfledger.streaming.sinks import LatestTotals, StreamRun
+from shelfledger.streaming.sinks import LatestTotals, StreamRun, read_stream
 
 # A batch from a few stores then rewrites only a part of the table.
 _BY_STORE_BUCKET = Partitioning("store_bucket", "int", "pmod(hash(store_id), 8)")
@@ -28,6 +28,9 @@ _STOCK_LEVEL = {"store_id": "bigint", "brand_id": "bigint", "stock_date": "date"
 
 LAST_LEVELS = Table("last_levels", {**_STOCK_LEVEL, "new_stock": "bigint"}, tuple(PAIR), _BY_STORE_BUCKET)
 
+# The levels that the alerts have taken into account, which tell a repeated row from a late one.
+COUNTED_LEVELS = Table("counted_levels", _STOCK_LEVEL, tuple(_STOCK_LEVEL), FACT_STOCK.partitioning, append_only=True)
+
 STOCK_ALERTS = Table(
     "stock_alerts",
     {**_STOCK_LEVEL, "alert": "string", "new_stock": "bigint", "previous_date": "date", "previous_stock": "bigint"},
@@ -52,37 +55,45 @@ def start_stock_positions(stock: DataFrame, output_folder: str, run: StreamRun)
     return run.start(stock.dropna(subset=PAIR).select("store_id", "stock_date", *STOCK.measures), apply_batch)
 
 
-def start_stock_alerts(stock: DataFrame, output_folder: str, run: StreamRun) -> StreamingQuery:
+def start_stock_alerts(
+    spark: SparkSession, stock_folder: str, output_folder: str, run: StreamRun, max_files_per_batch: int = 10_000
+) -> StreamingQuery:
     """Append to `STOCK_ALERTS` whenever a store runs out of a brand's new units or is restocked.
 
-    Batches must follow `stock_date`. Each pair's last level is kept in a table that changes
-    together with the alerts. Rows no newer than that level are ignored, so a repeated batch raises
-    nothing again.
+    Deliveries to the folder must follow `stock_date`, but the files of one delivery needn't: a batch
+    also takes the rows of its dates from files that are still waiting, so it always ends with a date.
+    Rows that were counted before are passed over, so a repeated batch raises nothing again. Any other
+    row that is older than its pair's last level stops the job, as alerts can't be taken back.
     """
-    folder = TableFolder(stock.sparkSession, output_folder, [LAST_LEVELS, STOCK_ALERTS])
+    folder = TableFolder(spark, output_folder, [LAST_LEVELS, COUNTED_LEVELS, STOCK_ALERTS])
+    saved_at = F.unix_micros("_metadata.file_modification_time")
 
     def apply_batch(arrived: DataFrame, _batch_id: int) -> None:
-        levels = arrived.groupBy(*PAIR, "stock_date").agg(sum_units("new_stock").alias("new_stock"))
+        first_saved_at, last_date = arrived.agg(F.min("saved_at"), F.max("stock_date")).first()
+        delivered = spark.read.schema(FACT_STOCK.ddl).parquet(str(stock_folder))
+        due = delivered.where((saved_at >= first_saved_at) & (F.col("stock_date") <= last_date)).dropna(subset=PAIR)
+        levels = materialize(due.groupBy(*_STOCK_LEVEL).agg(sum_units("new_stock").alias("new_stock")))
         with folder.change() as staged:
-            steps = materialize(_steps(folder.read_touched(LAST_LEVELS, arrived), levels))
+            new = materialize(levels.join(folder.read_touched(COUNTED_LEVELS, levels), list(_STOCK_LEVEL), "left_anti"))
+            steps = _steps(folder.read_touched(LAST_LEVELS, new), new)
+            steps, seen = materialize_observing(steps, late="count_if(is_known and previous_date is not null)")
+            if seen["late"]:
+                raise ValueError(f"Stock of {seen['late']} stores and brands arrived after that of a later date.")
             changes = steps.where("(new_stock > 0) <> (previous_stock > 0)")
             alerts = changes.withColumn("alert", F.expr("if(new_stock > 0, 'restocked', 'out')"))
-            staged.write_all({STOCK_ALERTS: alerts, LAST_LEVELS: steps.where("is_last")})
+            staged.write_all({STOCK_ALERTS: alerts, LAST_LEVELS: steps.where("is_last"), COUNTED_LEVELS: new})
 
-    return run.start(stock.select(*LAST_LEVELS.columns).dropna(subset=PAIR), apply_batch)
+    files = read_stream(spark, stock_folder, FACT_STOCK, max_files_per_batch)
+    return run.start(files.select("stock_date", saved_at.alias("saved_at")), apply_batch)
 
 
 def _steps(last_levels: DataFrame, levels: DataFrame) -> DataFrame:
-    """Each pair's last known level and its newer ones, each beside the level before it."""
+    """Each pair's last known level and its new ones, each beside the level before it."""
     by_date = Window.partitionBy(*PAIR).orderBy("stock_date")
-    return (
-        union_all([last_levels.withColumn("known_date", F.col("stock_date")), levels])
-        .withColumn("seen_until", F.max("known_date").over(Window.partitionBy(*PAIR)))
-        .where("known_date is not null or seen_until is null or stock_date > seen_until")
-        .select(
-            *LAST_LEVELS.columns,
-            F.lag("stock_date").over(by_date).alias("previous_date"),
-            F.lag("new_stock").over(by_date).alias("previous_stock"),
-            F.lead("stock_date").over(by_date).isNull().alias("is_last"),
-        )
+    return union_all([last_levels.withColumn("is_known", F.lit(True)), levels]).withColumns(
+        {
+            "previous_date": F.lag("stock_date").over(by_date),
+            "previous_stock": F.lag("new_stock").over(by_date),
+            "is_last": F.lead("stock_date").over(by_date).isNull(),
+        }
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from shelfledger.streaming.monitoring import (
     start_upload_health,
 )
 from shelfledger.streaming.sinks import StreamRun, read_stream
-from shelfledger.warehouse.loading import waiting_drops
+from shelfledger.warehouse.audit import not_yet_logged
 from shelfledger.warehouse.tables import Warehouse
 from tests import builders
 from tests.builders import MORNING, batch_of, csv_bytes, grid, landed, sales_line, stock_line, tuples, upload
@@ -35,6 +36,13 @@ def forget_last_commit(checkpoint: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def put(path: Path, table: Table, rows: list[dict]) -> None:
+    """Let a file appear whole, as a running stream needs it."""
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(builders.arrow_table(table, rows), path.with_name(".draft"))
+    path.with_name(".draft").rename(path)
+
+
 def feed_in(spark, folder: Path, start, sources: list[Table], deliveries: list[list[list[dict]]], result: Table):
     """Run a job once per delivery, repeat its last batch, and return `result` after each delivery."""
 
@@ -46,8 +54,7 @@ def feed_in(spark, folder: Path, start, sources: list[Table], deliveries: list[l
     states = []
     for number, delivery in enumerate(deliveries):
         for table, rows in zip(sources, delivery):
-            (folder / table.name).mkdir(exist_ok=True)
-            pq.write_table(builders.arrow_table(table, rows), folder / table.name / f"{number}.parquet")
+            put(folder / table.name / f"{number}.parquet", table, rows)
         states.append(run())
     forget_last_commit(folder / "checkpoint")
     assert run() == states[-1]
@@ -66,7 +73,7 @@ def test_lines_of_one_upload_add_up_and_uploads_replace_each_other(spark, tmp_pa
     deliveries = [[older["lines"][:1]], [newer["lines"][1:]], [stragglers]]
 
     def start(lines, *where):
-        return sales.start_daily_sales(lines, uploads, *where)
+        return sales.start_daily_sales(lines, lambda: uploads, *where)
 
     states = feed_in(spark, tmp_path, start, [SALES.lines], deliveries, sales.DAILY_SALES)
     assert [[(row[3], row[4], row[7]) for row in state] for state in states] == [
@@ -84,7 +91,7 @@ def test_monthly_totals_take_back_replaced_values(spark, tmp_path):
     lines = batch_of(spark, late, correction, failed).lines[SALES]
 
     def start(uploads, *where):
-        return sales.start_brand_months(uploads, lines, star, *where)
+        return sales.start_brand_months(uploads, lambda: lines, star, *where)
 
     assert feed_in(spark, tmp_path, start, [UPLOADS], [[[correction]], [[failed, late]]], sales.BRAND_MONTHS) == [
         [(date(2026, 1, 1), "Dell", 3, 30, 2, date(2026, 1, 6))],
@@ -92,6 +99,32 @@ def test_monthly_totals_take_back_replaced_values(spark, tmp_path):
     ]
 
 
+def test_monthly_totals_follow_lines_that_arrive_while_the_stream_runs(spark, tmp_path):
+    output = TableFolder(spark, tmp_path / "output", [sales.BRAND_MONTHS])
+
+    def deliver(item: dict) -> None:
+        put(tmp_path / "lines" / f"{item['upload_id']}.parquet", SALES.lines, item["lines"])
+        put(tmp_path / "uploads" / f"{item['upload_id']}.parquet", UPLOADS, [item])
+
+    deliver(upload(1, [sales_line(quantity="2"), sales_line(date_text="2/4/2026")]))
+    query = sales.start_brand_months(
+        read_stream(spark, tmp_path / "uploads", UPLOADS),
+        lambda: spark.read.parquet(str(tmp_path / "lines")),
+        builders.star_of(spark, []),
+        str(output.root),
+        StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds"),
+    )
+    try:
+        query.processAllAvailable()
+        second_day = set((tmp_path / "output").glob("counted_sales/*/sale_date=2026-04-02/*.parquet"))
+        deliver(upload(2, [sales_line(quantity="40")]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(output.read(sales.BRAND_MONTHS), "qty") == [(41,)]
+    assert second_day and all(path.exists() for path in second_day)
+
+
 def test_a_newer_snapshot_replaces_the_position_and_an_older_one_changes_nothing(spark, tmp_path):
     deliveries = [
         [[level(1, 1, 5), level(1, 2, 5)]],
@@ -118,8 +151,30 @@ def test_each_alert_is_raised_once(spark, tmp_path):
     ]
     out = (1, 1, date(2026, 3, 2), "out", 0, date(2026, 3, 1), 3)
     restocked = (1, 1, date(2026, 3, 9), "restocked", 4, date(2026, 3, 5), -1)
-    states = feed_in(spark, tmp_path, stock.start_stock_alerts, [FACT_STOCK], deliveries, stock.STOCK_ALERTS)
-    assert states == [[out], [out, restocked]]
+
+    def start(_stream, *where):
+        return stock.start_stock_alerts(spark, tmp_path / FACT_STOCK.name, *where)
+
+    assert feed_in(spark, tmp_path, start, [FACT_STOCK], deliveries, stock.STOCK_ALERTS) == [[out], [out, restocked]]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 10])
+def test_alerts_are_the_same_for_any_number_of_files_per_batch(spark, tmp_path, files_per_batch):
+    inbox, output = tmp_path / "inbox", TableFolder(spark, tmp_path / "output", [stock.STOCK_ALERTS])
+
+    def deliver(first_number: int, *files: list[dict]) -> list[tuple]:
+        for number, rows in enumerate(files, start=first_number):
+            put(inbox / f"{number}.parquet", FACT_STOCK, rows)
+            os.utime(inbox / f"{number}.parquet", (MORNING.timestamp() + number,) * 2)
+        run = StreamRun(str(tmp_path / "checkpoint"))
+        stock.start_stock_alerts(spark, inbox, str(output.root), run, files_per_batch).awaitTermination()
+        return [(day.day, alert) for day, alert in tuples(output.read(stock.STOCK_ALERTS), "stock_date", "alert")]
+
+    assert deliver(0, [level(2, 1, 0)], [level(3, 1, 4)], [level(1, 1, 3)]) == [(2, "out"), (3, "restocked")]
+    if files_per_batch == 10:
+        assert deliver(3, [level(2, 1, 0), level(9, 1, 0)]) == [(2, "out"), (3, "restocked"), (9, "out")]
+        with pytest.raises(StreamingQueryException, match="after that of a later date"):
+            deliver(4, [level(5, 1, 0)])
 
 
 def test_late_log_rows_still_count(spark, tmp_path):
@@ -157,8 +212,10 @@ def test_dropped_files_are_loaded_exactly_once(spark, tmp_path):
         ],
     ]
     for files in drops:
-        drop = landing.receive(builders.files_of(spark, *files))
-        assert waiting_drops(warehouse, landing) == [drop]
+        landing.receive(builders.files_of(spark, *files))
+        received = landing.files().withColumnRenamed("file_id", "upload_id")
+        waiting = not_yet_logged(received, warehouse.read(UPLOAD_LOG), attempt=1)
+        assert tuples(waiting, "upload_id") == [(file["file_id"],) for file in files]
         start_ingestion(landing, warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
     forget_last_commit(tmp_path / "checkpoint")
     start_ingestion(landing, warehouse, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
