@@ -15,9 +15,6 @@ from shelfledger.operators.lookup import join_summary, look_up
 from shelfledger.operators.ordered import with_position
 from shelfledger.runtime import map_concurrently, materialize
 
-# Up to this many brands, the brand-by-brand matrix stays within 32 MB and is broadcast.
-MAX_BROADCAST_BRANDS = 2_000
-
 
 @dataclass(frozen=True)
 class Assortments:
@@ -80,32 +77,27 @@ def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tu
 def recommend_brands(sales: DataFrame, count: int = 3) -> DataFrame:
     """For each store, the unsold brands with the highest mean cosine similarity to those it sells.
 
-    Both steps are sums of vectors, which Spark takes before it shuffles: a brand's co-occurrences
-    are the sum of its stores' baskets, and a store's scores the mean of its brands' similarities.
-    Pairs of brands are never spelled out as rows.
+    Only brands that some store sells together are ever paired, so a long tail of rare brands costs
+    little. Both sums are taken within each task before they are shuffled.
     """
-    assortments = Assortments.of(sales)
-    baskets = materialize(assortments.stores.selectExpr("store_id", "transform(units, count -> sign(count)) as basket"))
-    listings = baskets.select("*", F.posexplode("basket").alias("slot", "sells")).where("sells > 0")
-
-    # Each row is scaled by its own brand's store count here, and by the other brand's at the end.
-    together = vector_to_array(Summarizer.sum(array_to_vector("basket")))
-    scaled = F.transform("together", lambda count: F.round(count) / F.sqrt("stores"))
-    half_scaled = (
-        listings.groupBy("slot")
-        .agg(together.alias("together"), F.count("*").alias("stores"))
-        .select("slot", array_to_vector(scaled).alias("row"))
-    )
-    affinities = (
-        join_summary(listings, half_scaled, "slot", max_broadcast_rows=MAX_BROADCAST_BRANDS)
-        .groupBy("store_id")
-        .agg(_mean_vector("row").alias("affinity"))
-        .join(baskets, "store_id")
-        .select("store_id", "basket", F.posexplode("affinity").alias("slot", "affinity"))
-        .where("basket[slot] = 0 and affinity > 0")
+    sells = sales.where("day_qty > 0").dropna(subset=PAIR)
+    baskets = materialize(sells.groupBy("store_id").agg(F.collect_set("brand_id").alias("basket")))
+    listings = baskets.withColumn("sold_id", F.explode("basket"))
+    pairings = listings.select("sold_id", F.explode("basket").alias("brand_id"))
+    together = materialize(pairings.groupBy("sold_id", "brand_id").count())
+
+    # A brand occurs together with itself in every store that sells it.
+    stores = together.where("sold_id = brand_id")
+    similarities = (
+        together.join(stores.selectExpr("sold_id", "count as sold_stores"), "sold_id")
+        .join(stores.selectExpr("brand_id", "count as brand_stores"), "brand_id")
+        .selectExpr("sold_id", "brand_id", "count / sqrt(double(sold_stores) * brand_stores) as similarity")
     )
-    scored = look_up(affinities, assortments.brands, "slot", spread_by=["store_id"]).selectExpr(
-        "store_id", "brand_id", "affinity / sqrt(stores) as score"
+    scored = (
+        join_summary(listings, similarities, "sold_id")
+        .where(~F.array_contains("basket", F.col("brand_id")))
+        .groupBy(*PAIR)
+        .agg(F.sum(F.col("similarity") / F.size("basket")).alias("score"))
     )
     best_first = Window.partitionBy("store_id").orderBy(F.round("score", 9).desc(), "brand_id")
     return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)

@@ -14,9 +14,8 @@ from shelfledger.runtime import materialize
 from shelfledger.warehouse.star import Star
 
 # The forecast looks at history in periods as long as its horizon. Its inputs are the mean sales of
-# the latest 1, 3 and 12 periods, and it learns from the 4 periods before the cut-off.
+# the latest 1, 3 and 12 periods and of all, and it learns from every period up to the cut-off.
 _SPANS = (1, 3, 12)
-_TRAINING_PERIODS = 4
 
 
 def smoothed_demand(sales: DataFrame, weight: float = 0.1) -> DataFrame:
@@ -62,39 +61,29 @@ def forecast_demand(sales: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     """
     # Period 0 ends on the cut-off, period 1 before it, and period -1 is the one to forecast.
     period = F.col("period")
-    history = F.array(*(sum_units("day_qty", period == back) for back in range(max(_SPANS) + _TRAINING_PERIODS)))
-    pairs = materialize(
+    pairs = (
         sales.dropna(subset=PAIR)
-        .withColumn("period", F.floor(F.datediff(F.lit(cutoff), "sale_date") / horizon_days))
+        .groupBy(*PAIR, F.floor(F.datediff(F.lit(cutoff), "sale_date") / horizon_days).alias("period"))
+        .agg(sum_units("day_qty").alias("qty"))
         .groupBy(*PAIR)
-        .agg(
-            history.alias("history"),
-            F.max(period).alias("first_period"),
-            sum_units("day_qty", period == -1).alias("actual_qty"),
-        )
-        .where("first_period >= 0")
+        .agg(F.map_from_entries(F.collect_list(F.struct(period, "qty"))).alias("sold"), F.max(period).alias("first"))
+        .where("first >= 0")
     )
-    # The means as they were known `back` periods ago, over no more than the pair's lifetime.
-    means = {
-        f"mean_of_{span}": F.expr(
-            f"aggregate(slice(history, back + 1, {span}), 0L, (total, qty) -> total + qty)"
-            f" / least({span}, first_period - back + 1)"
-        )
-        for span in _SPANS
-    }
-    examples = (
-        pairs.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_PERIODS))))
-        .where("first_period >= back")
-        .withColumns({**means, "label": F.expr("history[back - 1]")})
+    # The means as they were known before each period, over no more than the pair's lifetime.
+    timeline = Window.partitionBy(*PAIR).orderBy(period.desc())
+    starts = {**{f"mean_of_{span}": -span for span in _SPANS}, "mean_of_all": Window.unboundedPreceding}
+    means = {name: F.avg("label").over(timeline.rowsBetween(start, -1)) for name, start in starts.items()}
+    periods = materialize(
+        pairs.withColumn("period", F.explode(F.sequence(F.lit(-1), "first")))
+        .select(*PAIR, period, F.expr("zeroifnull(sold[period])").alias("label"))
+        .withColumns({**means, "baseline_qty": F.lag("label").over(timeline)})
+        .dropna()
     )
-    mean = fit_linear(examples, list(means), untrained=F.col(f"mean_of_{max(_SPANS)}"))
+    mean = fit_linear(periods.where(period >= 0), list(means), untrained=F.col("mean_of_all"))
     # A Poisson count's median lies within one of its mean plus a third; it is 0 below ln 2.
     median = F.when(mean > F.log(F.lit(2.0)), F.floor(mean + 1 / 3)).otherwise(0)
-    return (
-        pairs.withColumn("back", F.lit(0))
-        .withColumns(means)
-        .select(*PAIR, median.cast("double").alias("forecast_qty"), "actual_qty", F.expr("history[0] as baseline_qty"))
-    )
+    forecast = median.cast("double").alias("forecast_qty")
+    return periods.where(period == -1).select(*PAIR, forecast, F.col("label").alias("actual_qty"), "baseline_qty")
 
 
 def price_elasticity(star: Star, min_days: int = 30, min_spread_percent: int = 1) -> DataFrame:
