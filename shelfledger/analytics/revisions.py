@@ -61,16 +61,20 @@ def restatements(star: Star, batch: ScreenedBatch) -> DataFrame:
     )
 
 
-def arrival_delays(batch: ScreenedBatch) -> DataFrame:
+def arrival_delays(star: Star, batch: ScreenedBatch) -> DataFrame:
     """Per uploader, how many store days first arrive `delay_days` after their date, and the share by then.
 
-    This tells how long a day's report should wait to be, say, 99% complete.
+    This tells how long a day's report should wait to be, say, 99% complete. A store day that `star`
+    already holds arrived earlier, so an upload of it is a correction and doesn't count.
     """
+    store_day = ["sale_date", "id_store"]
+    stored = star.with_store(star.sales_on_dates_of(batch.rows[SALES])).select(*store_day)
     first_upload = F.min(F.struct("uploaded_at", "upload_id", "uploaded_by")).alias("first")
     delays = (
         batch.rows[SALES]
-        .groupBy("sale_date", "id_store")
+        .groupBy(*store_day)
         .agg(first_upload)
+        .join(stored, store_day, "left_anti")
         .groupBy("first.uploaded_by", F.datediff("first.uploaded_at", "sale_date").alias("delay_days"))
         .agg(F.count("*").alias("store_days"))
     )

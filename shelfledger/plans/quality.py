@@ -85,4 +85,5 @@ def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each uploader's store days take to arrive."""
-    return revisions.arrival_delays(Inputs(spark, data_dir).screened(SALES))
+    inputs = Inputs(spark, data_dir)
+    return revisions.arrival_delays(inputs.star(), inputs.screened(SALES))
