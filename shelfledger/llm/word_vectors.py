@@ -36,7 +36,9 @@ _BYTE_CLASSES = (
     b"!?",
     b"\"'()[]-",
 )
-_CLASS_OF = np.array([sum(rank * (byte in members) for rank, members in enumerate(_BYTE_CLASSES, 1)) for byte in range(256)])
+_CLASS_OF = np.array(
+    [next((number for number, members in enumerate(_BYTE_CLASSES, 1) if byte in members), 0) for byte in range(256)]
+)
 _CLASSES = len(_BYTE_CLASSES) + 1
 _LENGTHS = 16
 _TERMS = WORD_TERMS + _CLASSES**2 * _LENGTHS
