@@ -25,6 +25,7 @@ _BITS = 64
 # The bits that a prefix of each length leaves open.
 _OPEN_BITS = np.array([2 ** (_BITS - depth) - 1 for depth in range(_BITS + 1)], np.uint64)
 _ROWS_AT_ONCE = 256
+_ROWS_SCORED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,9 @@ class PrefixForest:
         # One more component gives all vectors the same length, so that the angle orders inner products.
         norms = np.linalg.norm(self._vectors, axis=1)
         self._radius = norms.max()
-        strings = self._hash(self._vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2))
-        self._rows = np.argsort(strings, axis=1).astype(np.int32)
+        self._scaled = (self._vectors / self._radius).astype(np.float32)
+        strings = self._hash(self._scaled, np.sqrt(1 - (norms / self._radius) ** 2))
+        self._rows = np.argsort(strings, axis=1)
         self._strings = np.take_along_axis(strings, self._rows, axis=1)
         self.rows_scored = 0
 
@@ -75,31 +77,31 @@ class PrefixForest:
             yield from self._search_together(queries[first : first + _ROWS_AT_ONCE].astype(np.float64), k)
 
     def _search_together(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        norms = np.linalg.norm(queries, axis=1)
-        strings = self._hash(queries / norms[:, None], np.zeros(len(queries)))
+        directions = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+        strings = self._hash(directions, np.zeros(len(queries)))
+        # The stretch of each tree that each query has gathered, which is empty at first.
         low = self._places(strings, "left")
-        high, depths = low.copy(), self._longest_prefixes(strings, low)
-        seen = np.zeros((len(queries), len(self._vectors)), bool)
-        best = [(np.empty(0, np.intp), np.empty(0))] * len(queries)
-        to_beat = np.full(len(queries), -math.inf)
+        high, depths = low.copy(), self._longest_prefixes(strings, low, low)
+        candidates = [_Candidates(self._scaled, direction, k) for direction in directions]
         active = np.arange(len(queries))
         while len(active):
-            open_bits = _OPEN_BITS[depths[active]]
-            wider_low = self._places(strings[:, active] & ~open_bits, "left")
-            wider_high = self._places(strings[:, active] | open_bits, "right")
+            own, open_bits = strings[:, active], _OPEN_BITS[depths]
+            wider_low, wider_high = self._places(own & ~open_bits, "left"), self._places(own | open_bits, "right")
             firsts = np.concatenate([wider_low, high[:, active]]).T
             lengths = np.concatenate([low[:, active], wider_high]).T - firsts
-            low[:, active], high[:, active] = wider_low, wider_high
-            for grown in np.flatnonzero(lengths.any(axis=1)):
-                query = active[grown]
-                rows, scores = self._score(queries[query], ranges(firsts[grown], lengths[grown]), seen[query])
-                best[query] = best_rows(np.append(best[query][0], rows), np.append(best[query][1], scores), k)
-                if len(best[query][1]) == k:
-                    to_beat[query] = best[query][1][-1]
-            cosines = to_beat[active] / (norms[active] * self._radius)
-            active = active[(depths[active] > 0) & ~self._is_sure(cosines, depths[active])]
-            depths[active] -= 1
-        return best
+            depths = self._longest_prefixes(own, wider_low, wider_high)
+            # While the trees offer only a few rows, a query goes on ascending before it looks at them.
+            is_due = (depths < 0) | ((wider_high - wider_low).mean(axis=0) >= k / 2)
+            for due in np.flatnonzero(is_due):
+                candidates[active[due]].add(self._rows.take(ranges(firsts[due], lengths[due])))
+            low[:, active[is_due]], high[:, active[is_due]] = wider_low[:, is_due], wider_high[:, is_due]
+
+            to_beat = np.array([candidates[query].to_beat for query in active])
+            goes_on = (depths >= 0) & ~(is_due & self._is_sure(to_beat, depths + 1))
+            active, depths = active[goes_on], depths[goes_on]
+
+        self.rows_scored += sum(np.count_nonzero(found.seen) for found in candidates)
+        return [best_rows(found.rows, self._scores(found.rows, query), k) for found, query in zip(candidates, queries)]
 
     def _hash(self, vectors: np.ndarray, last_components: np.ndarray) -> np.ndarray:
         """One string per tree (rows) and unit vector (columns)."""
@@ -115,23 +117,45 @@ class PrefixForest:
     def _tree_starts(self) -> np.ndarray:
         return np.arange(self._settings.trees)[:, None] * len(self._vectors)
 
-    def _longest_prefixes(self, strings: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Per query, its longest match in any tree, which is with a string next to its own place."""
-        starts = self._tree_starts()
-        beside = np.clip([places - 1, places], starts, starts + len(self._vectors) - 1)
-        least_difference = (self._strings.take(beside) ^ strings).min(axis=(0, 1))
-        return (least_difference[:, None] <= _OPEN_BITS[1:]).sum(axis=1)
-
-    def _score(self, query: np.ndarray, places: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows at these places that the query hasn't seen, and their inner products."""
-        before = seen.copy()
-        seen[self._rows.take(places)] = True
-        rows = np.flatnonzero(seen != before)
-        self.rows_scored += len(rows)
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        return rows, np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+    def _longest_prefixes(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Per query, its longest match outside its stretches, which is right next to one; -1 if no row is left."""
+        beside, starts = np.stack([low - 1, high]), self._tree_starts()
+        exists = (beside >= starts) & (beside < starts + len(self._vectors))
+        differences = self._strings.take(beside, mode="clip") ^ strings
+        least = differences.min(axis=(0, 1), where=exists, initial=_OPEN_BITS[0])
+        return np.where(exists.any(axis=(0, 1)), (least[:, None] <= _OPEN_BITS[1:]).sum(axis=1), -1)
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products in double precision. Each is summed from left to right, so equal vectors tie exactly."""
+        return np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
 
     def _is_sure(self, cosines: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """Whether a row at such an angle shares a prefix of that depth in some tree often enough."""
         same_bit = 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi
         return 1 - (1 - same_bit**depths) ** self._settings.trees >= self._settings.recall
+
+
+class _Candidates:
+    """The rows that one query has seen, and those among them that may be in its best k.
+
+    They compete in single precision, so every row within the rounding error of the k-th stays.
+    """
+
+    def __init__(self, scaled: np.ndarray, direction: np.ndarray, k: int):
+        self._scaled, self._direction, self._k = scaled, direction, k
+        self._rounding = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+        self._cosines = np.empty(0, np.float32)
+        self.rows, self.seen, self.to_beat = np.empty(0, np.intp), np.zeros(len(scaled), bool), -math.inf
+
+    def add(self, rows: np.ndarray) -> None:
+        """Score those of the rows that are new."""
+        before = self.seen.copy()
+        self.seen[rows] = True
+        new = np.flatnonzero(self.seen != before)
+        pieces = (new[first : first + _ROWS_SCORED_AT_ONCE] for first in range(0, len(new), _ROWS_SCORED_AT_ONCE))
+        scored = (self._scaled.take(some, axis=0) @ self._direction for some in pieces)
+        cosines = np.concatenate([self._cosines, *scored])
+        if len(cosines) >= self._k:
+            self.to_beat = np.partition(cosines, -self._k)[-self._k] - self._rounding
+        close = np.flatnonzero(cosines >= self.to_beat)
+        self.rows, self._cosines = np.concatenate([self.rows, new])[close], cosines[close]
