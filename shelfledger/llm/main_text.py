@@ -62,7 +62,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200, seed: int = 0) -> Da
     # Only the draws compete for the sample, so that no task forwards whole pages in vain.
     chosen = F.broadcast(marked.select(draw).distinct().orderBy("draw").limit(max_pages))
     sample = marked.select("html", draw).join(chosen, "draw", "semi").select("html").distinct()
-    return sample.withColumn("main_text", marked_text("html"))
+    # Spark would otherwise push a filter on the label below the sampling, and parse every page for it.
+    return sample.withColumn("main_text", marked_text.asNondeterministic()("html"))
 
 
 def train_extractor(labelled: DataFrame, max_chains: int = 300, layouts: int = 600, seed: int = 0) -> ChainModel:
