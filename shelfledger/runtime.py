@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     SPLIT_HOT_KEYS_SETTING: "true",
+    # Even a small load writes a file per day, which all cores should share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep streaming state on disk instead of in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,10 +76,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, int]]:
-    """`materialize` the rows, and take numeric SQL aggregates of them in the same pass. Null counts as 0."""
+def materialize_observing(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and take SQL aggregates of bounded size in the same pass."""
     observation = Observation()
-    metrics = (F.expr(f"zeroifnull({aggregate}) as {name}") for name, aggregate in aggregates.items())
+    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
     return materialize(rows.observe(observation, *metrics)), observation.get
 
 

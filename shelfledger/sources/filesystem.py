@@ -9,8 +9,8 @@ class SharedPath:
     """A path on HDFS, an object store or a local disk, handled through the session's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
         self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._filesystem.makeQualified(given)
 
@@ -18,7 +18,10 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        # A child shares its parent's file system, which saves a dozen calls to the JVM.
+        child = object.__new__(SharedPath)
+        vars(child).update(vars(self), _path=self._path_class(f"{self}/{name}"))
+        return child
 
     @property
     def uri(self) -> str:
@@ -45,13 +48,13 @@ class SharedPath:
 
     def publish(self, content: bytes) -> None:
         """Create a small file that appears under its name only once it is whole."""
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{self._path.getName()}.draft")
-        stream = self._filesystem.create(draft._path, False)
+        draft = self._path_class(f"{self._path.getParent().toString()}/.{self._path.getName()}.draft")
+        stream = self._filesystem.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._filesystem.rename(draft._path, self._path):
+        if not self._filesystem.rename(draft, self._path):
             raise OSError(f"Could not create {self}")
 
 
