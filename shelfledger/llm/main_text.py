@@ -17,7 +17,7 @@ from shelfledger.llm.crf import ChainModel, Item, fit_chain_model
 from shelfledger.llm.page_blocks import parse_page
 from shelfledger.llm.page_features import LINK_KINDS, describe_blocks, trace_ancestry
 from shelfledger.llm.page_layouts import common_layouts
-from shelfledger.llm.support import ship_library
+from shelfledger.llm.support import prepare_python_tasks
 
 # For training only, a page's blocks are cut into chains of this length.
 CHAIN_BLOCKS = 48
@@ -32,7 +32,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     Character references are decoded and white space within a block becomes one space. A null or empty
     page gives an empty text. Rows are independent, so repeats and other columns don't matter.
     """
-    ship_library(pages.sparkSession)
+    prepare_python_tasks(pages.sparkSession)
 
     def extract(html: str) -> str:
         blocks, elements = parse_page(html)
@@ -51,7 +51,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200, seed: int = 0) -> Da
 
     The main text of such a page is what the article holds, less what the markup calls furniture.
     """
-    ship_library(pages.sparkSession)
+    prepare_python_tasks(pages.sparkSession)
 
     @F.arrow_udf("string")
     def marked_text(htmls: pa.Array) -> pa.Array:
@@ -71,7 +71,7 @@ def train_extractor(labelled: DataFrame, max_chains: int = 300, layouts: int = 6
 
     A page whose `html` or `main_text` is null is left out. Without labelled pages, the layouts suffice.
     """
-    ship_library(labelled.sparkSession)
+    prepare_python_tasks(labelled.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.hyperminhash import REGISTERS, Banding, ShingleSets, estimate_similarities
 from shelfledger.llm.singletons import Fingerprints, single_places
-from shelfledger.llm.support import each_below, filter_by_id, ship_library
+from shelfledger.llm.support import each_below, filter_by_id, prepare_python_tasks
 from shelfledger.llm.words import binary_array, binary_values, chunks, offsets_of
 from shelfledger.operators.components import connect_edges
 from shelfledger.operators.grouping import union_all
@@ -67,7 +67,7 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     A null or wordless text has no shingles and no links. A row with a null id has no links either, has
     no component and is kept. Rows that share an id are one document. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     tasks = _Tasks(settings, Banding.for_similarity(settings.similarity, settings.miss_rate))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(

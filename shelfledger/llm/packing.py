@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.support import ship_library
+from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.tokenizing import TOKEN_ID, shared_encoder
 from shelfledger.llm.words import binary_array, chunks
 from shelfledger.runtime import materialize
@@ -78,7 +78,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
 
 def _tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFrame:
     """Each document's ids, its partition `part`, and the number of tokens `before` it there."""
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfledger.llm.singletons import Fingerprints, single_places
-from shelfledger.llm.support import ship_library
+from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.words import Words, chunks, ranges
 from shelfledger.runtime import materialize
 
@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must have at least one word.")
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     cover = _Cover(window)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("owner"))
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES

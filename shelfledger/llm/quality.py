@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.network import Network, fit_network
-from shelfledger.llm.support import ship_library
+from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.word_vectors import POOLED_WIDTH, WordVectors, learn_word_vectors
 from shelfledger.llm.words import binary_array, binary_values
 
@@ -70,7 +70,7 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, least_score: float
 
 
 def _score(spark: SparkSession, model: QualityModel) -> Column:
-    ship_library(spark)
+    prepare_python_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

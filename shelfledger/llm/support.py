@@ -14,9 +14,21 @@ from shelfledger.runtime import broadcast_if_small, materialize, shared_folder
 from shelfledger.sources.filesystem import SharedPath
 
 _LIBRARY = __name__.partition(".")[0]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ready a session for the operators that run Python on the executors.
+
+    Spark hands Python 10,000 rows at a time, which is tens of megabytes of documents that both sides
+    then buffer. Unless the session has a limit in bytes of its own, it gets a small one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, by an archive in the shared folder.
 
     Unlike pickled code, imported modules keep their caches from one task to the next.

@@ -25,13 +25,13 @@ class TextEncoder:
     their 64-bit hash and in a table of fixed size, which makes it several times faster.
     """
 
-    def __init__(self, definition: str, cache_slots: int = 2**22, cache_ids: int = 2**23):
+    def __init__(self, definition: str, cache_slots: int = 2**21, cache_ids: int = 2**23):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = np.array_equal(self._encode_each([_GAP_PROBE])[0], self._encode_each(_GAP_PROBE.split())[0])
         self._slots = np.zeros(cache_slots, [("hash", np.uint64), ("first", np.int32), ("length", np.int32)])
-        self._ids = np.zeros(cache_ids, TOKEN_ID)
+        self._ids = np.zeros(cache_ids, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._ids_used = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +59,8 @@ class TextEncoder:
         else:
             known_ids = np.concatenate([self._ids[:start], new_ids])
             self._slots["hash"], self._ids_used = 0, 0
-        return known_ids[ranges(entries["first"], entries["length"])], offsets_of(entries["length"])[words.bounds]
+        ids = known_ids[ranges(entries["first"], entries["length"])]
+        return ids.astype(TOKEN_ID), offsets_of(entries["length"])[words.bounds]
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

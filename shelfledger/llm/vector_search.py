@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfledger.llm.support import each_below, ship_library
+from shelfledger.llm.support import each_below, prepare_python_tasks
 
 _TILE = ("dimensions", "shard", "block")
 
@@ -64,7 +64,7 @@ def search_in_blocks(
     """
     if k < 1:
         raise ValueError("A search must ask for at least one neighbour.")
-    ship_library(vectors.sparkSession)
+    prepare_python_tasks(vectors.sparkSession)
     counts = {
         "shard": max(1, math.ceil(vectors.count() / shard_rows)),
         "block": max(1, math.ceil(queries.count() / block_queries)),

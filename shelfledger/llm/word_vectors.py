@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.support import ship_library
+from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.words import Words, chunks, scramble, starts_run
 
 DIMENSIONS = 32
@@ -81,7 +81,7 @@ class WordVectors:
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
     """Learn vectors from every `text`. Sums are integers, so the partitioning doesn't affect them."""
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     partial = docs.select("text").mapInArrow(_sum_contexts, "term long, context array<long>")
     total = F.array(*(F.sum(F.col("context")[place]) for place in range(DIMENSIONS)))
     summed = partial.groupBy("term").agg(total.alias("context")).toArrow().sort_by("term")
