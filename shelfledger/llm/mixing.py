@@ -54,11 +54,15 @@ def mix_sources(
     token, also a null or empty one. Null is a source like any other. Rows that share a source and id,
     null too, all count and are taken or left together. The partitioning affects nothing.
     """
-    size = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
     stratum, draw = F.struct("source"), F.xxhash64(F.lit(settings.seed), "doc_id")
-    size = F.greatest(size.cast("long"), F.lit(1))
-    sizes = materialize(docs.select(stratum.alias("stratum"), draw.alias("draw"), size.alias("tokens")))
-    budgets = materialize(_budgets(sizes, settings))
+    sizes = materialize(docs.select(stratum.alias("stratum"), draw.alias("draw"), _size(tokens).alias("tokens")))
+    weights = mixture_weights(sizes.select("stratum.source", "tokens"), settings, F.col("tokens"))
+    budgets = weights.select(
+        stratum.alias("stratum"),
+        F.ceil(F.col("documents") / settings.block_documents).alias("blocks"),
+        F.expr("budget div tokens").alias("full_epochs"),
+        F.expr("budget % tokens").alias("left"),
+    )
     name = spare_name(docs, "plan")
     plans = budgets.join(_cut_offs(sizes, budgets, settings.seed), "stratum", "left").select(F.struct("*").alias(name))
 
@@ -73,6 +77,19 @@ def mix_sources(
     return mixed.withColumns(order if with_order else {}).drop(name, epoch)
 
 
+def mixture_weights(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None) -> DataFrame:
+    """What `mix_sources` aims at. Per `source`: its `documents` and `tokens`, its `weight`, and its token `budget`."""
+    totals = F.count("*").alias("documents"), F.sum(_size(tokens)).alias("tokens")
+    sources = materialize(docs.groupBy("source").agg(*totals))
+    # However many sources there are, n tokens allow fewer than sqrt(2n) different totals.
+    histogram = sources.groupBy("tokens").count().toArrow().sort_by("tokens")
+    sizes, counts = histogram["tokens"].to_numpy(), histogram["count"].to_numpy()
+    exponent = find_exponent(sizes, counts, settings) if len(sizes) else 1.0
+    weight = F.pow("tokens", exponent) / float(sizes**exponent @ counts)
+    budget = F.round(weight * settings.budget_share * float(sizes @ counts)).cast("long")
+    return sources.withColumns({"weight": weight, "budget": budget})
+
+
 def find_exponent(tokens: np.ndarray, sources: np.ndarray, settings: MixSettings) -> float:
     """The exponent for a corpus in which `sources[i]` sources have `tokens[i]` tokens each."""
     total = float(tokens @ sources)
@@ -100,21 +117,9 @@ def _least_exponent(holds: Callable[[float], bool]) -> float:
     return high
 
 
-def _budgets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
-    """Per source: its number of `blocks`, its `full_epochs`, and the tokens `left` for one more."""
-    sources = materialize(sizes.groupBy("stratum").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")))
-    # However many sources there are, n tokens allow fewer than sqrt(2n) different totals.
-    histogram = sources.groupBy("tokens").count().toArrow().sort_by("tokens")
-    tokens, counts = histogram["tokens"].to_numpy(), histogram["count"].to_numpy()
-    exponent = find_exponent(tokens, counts, settings) if len(tokens) else 1.0
-    scale = settings.budget_share * float(tokens @ counts) / max(float(tokens**exponent @ counts), 1)
-    budget = F.round(F.pow("tokens", exponent) * scale).cast("long")
-    return sources.withColumn("budget", budget).select(
-        "stratum",
-        F.ceil(F.col("rows") / settings.block_documents).alias("blocks"),
-        F.expr("budget div tokens").alias("full_epochs"),
-        F.expr("budget % tokens").alias("left"),
-    )
+def _size(tokens: Column | None) -> Column:
+    counted = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
+    return F.greatest(counted.cast("long"), F.lit(1))
 
 
 def _block_order(seed: int, plan: Column, epoch: Column, draw: Column) -> Column:
@@ -123,7 +128,7 @@ def _block_order(seed: int, plan: Column, epoch: Column, draw: Column) -> Column
 
 
 def _cut_offs(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Per source, the block and draw of the last document of its partial epoch, if that has any.
+    """Per source with tokens `left` after its full epochs, the block and draw of the last document they pay for.
 
     Whole blocks are summed first; only the block in which the budget ends is opened.
     """

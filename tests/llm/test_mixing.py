@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfledger.llm.mixing import MixSettings, find_exponent, mix_sources
+from shelfledger.llm.mixing import MixSettings, find_exponent, mix_sources, mixture_weights
 from tests.builders import tuples
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 
@@ -50,6 +50,8 @@ def test_each_source_spends_its_budget_on_permuted_blocks(spark):
         spent[source] += size[doc_id]
     budgets = dict(zip(held, weights_for(settings, np.array(list(held.values()))) * sum(size)))
     assert spent == pytest.approx(budgets, abs=21)
+    planned = dict(tuples(mixture_weights(documents(spark, rows), settings), "source", "budget"))
+    assert planned == pytest.approx(budgets, abs=0.5)
 
     uses = Counter(doc_id for *_, doc_id in mixed)
     for doc_id, source in enumerate(sources):
