@@ -14,7 +14,7 @@ from shelfledger.llm.page_blocks import Block, Element
 SAME_CONTAINER, SAME_REGION, OTHER_REGION = LINK_KINDS = range(3)
 
 CONTENT_HINTS = frozenset({"article", "main"})
-_FRAME_HINTS = frozenset({"form", "menu", "sidebar"})
+_FRAME_HINTS = frozenset({"advert", "comments", "form", "menu", "notice", "sidebar"})
 # Elements that structure running text. The nearest ancestor of any other kind is a block's container.
 TEXT_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul"
@@ -49,7 +49,7 @@ def trace_ancestry(blocks: Sequence[Block], elements: Sequence[Element]) -> dict
     traced = {root: Ancestry(frozenset(), frozenset(), None, root)}
     for element in elements[1:]:
         tags, hints, nearest, container = traced[element.parent]
-        # A form or "sidebar layout" around the headline and most of the text is only the page's frame.
+        # A form, "sidebar-layout" or "comments-open" around the headline and most of the text only frames the page.
         is_frame = element.hint in _FRAME_HINTS and headlines[element] and 2 * plain[element] > plain[root]
         if element.hint and not is_frame:
             hints, nearest = hints | {element.hint}, element.hint
