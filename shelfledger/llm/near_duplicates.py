@@ -2,10 +2,11 @@
 
 1. Documents with equal shingle sets collapse into one representative.
 2. Representatives that agree in a band of registers share a bucket.
-3. Each bucket's least document meets the other members. That settles a group of near copies of any
-   size with one comparison per member.
-4. In buckets that still span several groups, the members outside the largest group meet all others,
-   unless too many of their shingles occur nowhere else for any link to be possible.
+3. Each bucket's most central document meets the other members. That settles a group of near copies
+   of any size with one comparison per member.
+4. In buckets that still span several groups, the members outside the largest group seek further
+   links, unless too many of their shingles occur nowhere else for any to be possible. Where they are
+   many, each first meets one block of the others. Those still outside then meet all.
 
 Documents meet in tiles of bounded size, first as sketches and then, if the collision-corrected
 estimate allows a link, as full sets. A tile returns a spanning forest of its links, never all pairs.
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.hyperminhash import REGISTERS, Banding, ShingleSets, estimate_similarities
@@ -31,7 +32,7 @@ from shelfledger.llm.support import each_below, filter_by_id, prepare_python_tas
 from shelfledger.llm.words import binary_array, binary_values, chunks, offsets_of
 from shelfledger.operators.components import connect_edges
 from shelfledger.operators.grouping import union_all
-from shelfledger.runtime import materialize
+from shelfledger.runtime import materialize, materialize_observing
 
 _TILE = ("hub", "seeker_block", "member_block")
 _SEAT = (*_TILE, "seeks", "doc_id", "component", "n_shingles")
@@ -84,16 +85,23 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     shingled = candidates.mapInArrow(tasks.shingle, "doc_id long, shingles binary")
     sets = materialize(shingled.where(F.length("shingles") > 0))
 
-    def links_in(meetings: DataFrame) -> DataFrame:
-        seats = _seat_in_tiles(meetings, settings)
+    def links_in(meetings: DataFrame, facing_all: bool = True) -> DataFrame:
+        seats = _seat_in_tiles(meetings, facing_all)
         sketched = seats.join(representatives.select("doc_id", "registers"), "doc_id").groupBy(*_TILE)
         likely = sketched.applyInArrow(lambda tile: _screen(tile, tasks.banding), seats.schema.simpleString())
         in_full = likely.join(sets, "doc_id").groupBy(*_TILE)
         return in_full.applyInArrow(lambda tile: _confirm(tile, settings.threshold), "high long, low long")
 
-    settled = connect_edges(links_in(_pivot_meetings(members)))
-    remaining = links_in(_remaining_meetings(_with_component(members, settled), sets, settings.threshold))
-    stars = connect_edges(union_all([copies, settled, remaining]))
+    def unsettled_by(stars: DataFrame) -> tuple[DataFrame, int]:
+        return _with_grids(_remaining_meetings(_with_component(members, stars), sets, settings.threshold), settings)
+
+    meetings, _ = _with_grids(_pivot_meetings(members), settings)
+    settled = connect_edges(links_in(meetings))
+    meetings, most_seeker_blocks = unsettled_by(settled)
+    if most_seeker_blocks > 1:
+        settled = connect_edges(union_all([settled, links_in(meetings, facing_all=False)]))
+        meetings, _ = unsettled_by(settled)
+    stars = connect_edges(union_all([copies, settled, links_in(meetings)]))
     return _with_component(sketches.select("doc_id", "n_shingles"), stars).select(
         "doc_id",
         "n_shingles",
@@ -116,11 +124,12 @@ def _link_equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(representatives: DataFrame, tasks: _Tasks) -> DataFrame:
-    """The members of buckets that have several, each with the bucket's least member, `pivot`."""
+    """The members of buckets that have several, each with the `crowd` that all its buckets hold together."""
     banded = representatives.mapInArrow(tasks.band, "doc_id long, n_shingles long, buckets array<long>")
     entries = banded.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-    return materialize(entries.join(materialize(buckets.where("members > 1")), "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+    members = entries.join(materialize(buckets.where("members > 1")), "bucket")
+    return materialize(members.withColumn("crowd", F.sum("members").over(Window.partitionBy("doc_id"))))
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -129,10 +138,10 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _pivot_meetings(members: DataFrame) -> DataFrame:
-    """Each pivot seeks links among the members of its buckets."""
-    seeks = (F.col("doc_id") == F.col("pivot")).alias("seeks")
-    component = F.col("doc_id").alias("component")
-    return members.select(F.col("pivot").alias("hub"), "doc_id", component, "n_shingles", seeks).distinct()
+    """In each bucket, the member with the largest crowd seeks links. Among copies, it is nearest the original."""
+    pivots = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("crowd"), "doc_id")).alias("hub"))
+    placed = members.join(materialize(pivots), "bucket")
+    return placed.selectExpr("hub", "doc_id", "doc_id as component", "n_shingles", "doc_id = hub as seeks").distinct()
 
 
 def _remaining_meetings(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -142,38 +151,50 @@ def _remaining_meetings(members: DataFrame, sets: DataFrame, threshold: Fraction
     parts = crowded.groupBy("bucket", "component").count().groupBy("bucket").agg(largest, F.count("*").alias("parts"))
     unsettled = crowded.join(materialize(parts.where("parts > 1")), "bucket")
     meetings = materialize(unsettled.select("hub", "doc_id", "component", "n_shingles").distinct())
+    return _without_loners(meetings, sets, threshold).withColumn("seeks", F.col("component") != F.col("hub"))
+
 
-    # Documents that share little more than boilerplate leave here, at linear cost.
+def _without_loners(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave out, at linear cost, the members that provably have no link within their hub.
+
+    A shingle that only one document has is in none of its intersections but in all of its unions.
+    """
     expected = meetings.agg(F.sum("n_shingles")).first()[0] or 0
     singles = single_places(sets.join(meetings, "doc_id", "semi"), _shingle_fingerprints, expected)
-    private = singles.select(F.col("owner").alias("doc_id"), F.size("places").alias("private"))
-    shared = F.col("n_shingles") - F.zeroifnull("private")
-    return (
-        meetings.join(private, "doc_id", "left")
-        .where(shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
-        .select(*meetings.columns, (F.col("component") != F.col("hub")).alias("seeks"))
-    )
+    counted = meetings.join(singles.selectExpr("owner as doc_id", "size(places) as private"), "doc_id", "left")
+    smallest = materialize(meetings.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
+    most_common = F.col("n_shingles") - F.zeroifnull("private")
+    least_union = F.greatest("n_shingles", F.col("smallest") + F.zeroifnull("private"))
+    may_link = most_common * threshold.denominator >= least_union * threshold.numerator
+    return counted.join(smallest, "hub").where(may_link).select(meetings.columns)
 
 
-def _seat_in_tiles(meetings: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Spread each hub over a grid of tiles, in one of which each seeker faces each member."""
+def _with_grids(meetings: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, int]:
+    """Add into how many blocks each hub's seekers and members fall, and tell the most seeker blocks of any hub."""
 
     def blocks(shingles: Column) -> Column:
         by_count, by_size = F.count(shingles) / settings.block_documents, F.sum(shingles) / settings.block_shingles
         return F.least(F.ceil(F.greatest(by_count, by_size)), F.count(shingles))
 
-    def seats(rows: DataFrame, own: str, facing: str) -> DataFrame:
-        placed = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("doc_id"), F.col(f"{own}_blocks")))
-        return placed.withColumn(f"{facing}_block", each_below(F.col(f"{facing}_blocks"))).select(*_SEAT)
-
     meetings = materialize(meetings)
     grids = meetings.groupBy("hub").agg(
         blocks(F.when(F.col("seeks"), F.col("n_shingles"))).alias("seeker_blocks"),
         blocks(F.col("n_shingles")).alias("member_blocks"),
     )
-    sized = meetings.join(materialize(grids.where("seeker_blocks > 0")), "hub")
-    seekers = seats(sized.where("seeks"), "seeker", "member")
-    return seekers.unionByName(seats(sized.withColumn("seeks", F.lit(False)), "member", "seeker"))
+    grids, seen = materialize_observing(grids.where("seeker_blocks > 0"), most="zeroifnull(max(seeker_blocks))")
+    return meetings.join(grids, "hub"), seen["most"]
+
+
+def _seat_in_tiles(meetings: DataFrame, facing_all: bool) -> DataFrame:
+    """Spread each hub over tiles, in which a block of seekers faces each block of members, or just one."""
+
+    def seats(rows: DataFrame, own: str, facing: str) -> DataFrame:
+        placed = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("doc_id"), F.col(f"{own}_blocks")))
+        faced = each_below(F.col(f"{facing}_blocks")) if facing_all else F.col(f"{own}_block")
+        return placed.withColumn(f"{facing}_block", faced).where("seeker_block < seeker_blocks").select(*_SEAT)
+
+    seekers = seats(meetings.where("seeks"), "seeker", "member")
+    return seekers.unionByName(seats(meetings.withColumn("seeks", F.lit(False)), "member", "seeker"))
 
 
 @dataclass(frozen=True)

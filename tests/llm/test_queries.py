@@ -18,8 +18,7 @@ import corpus_pipeline
 from shelfledger.llm import queries
 from tests.builders import tuples
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import with_clashing_columns
-from tests.llm.test_near_duplicates import groups_by_all_pairs
+from tests.llm.corpus import groups_by_all_pairs, with_clashing_columns
 
 PERSONAL_DATA = re.compile(r"\S+@\S+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b")
 
