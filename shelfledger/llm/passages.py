@@ -69,9 +69,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     # Short hashes do for anchors: one that only seems shared has its windows compared in vain.
     anchors = materialize(single_places(texts, cover.hash_anchors, int(words * cover.density), "int"))
     # Both uses of this join read the same shuffle, so the texts move once.
-    anchored = texts.join(anchors.withColumnRenamed("places", "single_anchors").hint("shuffle_hash"), "owner", "left")
+    anchored = texts.join(anchors.withColumnRenamed("places", "single_anchors"), "owner", "left")
     windows = single_places(anchored, cover.hash_windows, words).withColumnRenamed("places", "single_windows")
-    cut = anchored.join(windows.hint("shuffle_hash"), "owner", "left").mapInArrow(cover.cut, from_arrow_schema(_RESULT))
+    cut = anchored.join(windows, "owner", "left").mapInArrow(cover.cut, from_arrow_schema(_RESULT))
     return cut.withColumn("text", F.col("text").cast("string"))
 
 

@@ -43,7 +43,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, key: Sequence[s
     name = spare_name(docs, "place")
     place = F.struct("identity", F.col("shard").cast("int").alias("shard"), slot.alias("slot")).alias(name)
     places = _rank(merged, slices).withColumn("shard", shard).select(place)
-    placed = docs.join(places.hint("shuffle_hash"), identity == F.col(name)["identity"])
+    placed = docs.join(places, identity == F.col(name)["identity"])
     return placed.withColumns({part: F.col(name)[part] for part in ("shard", "slot")}).drop(name)
 
 
