@@ -72,24 +72,20 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     tasks = _Tasks(settings, Banding.for_similarity(settings.similarity, settings.miss_rate))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(
-        texts.mapInArrow(tasks.sketch, "doc_id long, n_shingles long, fingerprint binary, registers binary")
+        texts.mapInArrow(tasks.band, "doc_id long, n_shingles long, fingerprint binary, buckets array<long>")
     )
     copies = _link_equal_sets(sketches)
-    representatives = materialize(
-        sketches.where("doc_id is not null and n_shingles > 0")
-        .join(copies, F.col("doc_id") == F.col("high"), "anti")
-        .drop("fingerprint")
-    )
-    members = _shared_buckets(representatives, tasks)
+    members = _shared_buckets(sketches, copies)
+    # Registers and full sets are large, so they are made again for just the documents that need them.
     candidates = filter_by_id(texts, members.select("doc_id").distinct(), "semi")
-    shingled = candidates.mapInArrow(tasks.shingle, "doc_id long, shingles binary")
-    sets = materialize(shingled.where(F.length("shingles") > 0))
+    described = candidates.mapInArrow(tasks.describe, "doc_id long, registers binary, shingles binary")
+    sets = materialize(described.where(F.length("shingles") > 0))
 
     def links_in(meetings: DataFrame, facing_all: bool = True) -> DataFrame:
         seats = _seat_in_tiles(meetings, facing_all)
-        sketched = seats.join(representatives.select("doc_id", "registers"), "doc_id").groupBy(*_TILE)
+        sketched = seats.join(sets.drop("shingles"), "doc_id").groupBy(*_TILE)
         likely = sketched.applyInArrow(lambda tile: _screen(tile, tasks.banding), seats.schema.simpleString())
-        in_full = likely.join(sets, "doc_id").groupBy(*_TILE)
+        in_full = likely.join(sets.drop("registers"), "doc_id").groupBy(*_TILE)
         return in_full.applyInArrow(lambda tile: _confirm(tile, settings.threshold), "high long, low long")
 
     def unsettled_by(stars: DataFrame) -> tuple[DataFrame, int]:
@@ -100,8 +96,9 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     meetings, most_seeker_blocks = unsettled_by(settled)
     if most_seeker_blocks > 1:
         settled = connect_edges(union_all([settled, links_in(meetings, facing_all=False)]))
-        meetings, _ = unsettled_by(settled)
-    stars = connect_edges(union_all([copies, settled, links_in(meetings)]))
+        meetings, most_seeker_blocks = unsettled_by(settled)
+    last_links = [links_in(meetings)] if most_seeker_blocks else []
+    stars = connect_edges(union_all([copies, settled, *last_links]))
     return _with_component(sketches.select("doc_id", "n_shingles"), stars).select(
         "doc_id",
         "n_shingles",
@@ -123,10 +120,11 @@ def _link_equal_sets(sketches: DataFrame) -> DataFrame:
     return materialize(edges.select("high", "low"))
 
 
-def _shared_buckets(representatives: DataFrame, tasks: _Tasks) -> DataFrame:
+def _shared_buckets(sketches: DataFrame, copies: DataFrame) -> DataFrame:
     """The members of buckets that have several, each with the `crowd` that all its buckets hold together."""
-    banded = representatives.mapInArrow(tasks.band, "doc_id long, n_shingles long, buckets array<long>")
-    entries = banded.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    linkable = sketches.where("doc_id is not null and n_shingles > 0").drop("fingerprint")
+    representatives = linkable.join(copies, F.col("doc_id") == F.col("high"), "anti")
+    entries = materialize(representatives).select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"))
     members = entries.join(materialize(buckets.where("members > 1")), "bucket")
     return materialize(members.withColumn("crowd", F.sum("members").over(Window.partitionBy("doc_id"))))
@@ -160,7 +158,7 @@ def _without_loners(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -
     A shingle that only one document has is in none of its intersections but in all of its unions.
     """
     expected = meetings.agg(F.sum("n_shingles")).first()[0] or 0
-    singles = single_places(sets.join(meetings, "doc_id", "semi"), _shingle_fingerprints, expected)
+    singles = single_places(sets.drop("registers").join(meetings, "doc_id", "semi"), _shingle_fingerprints, expected)
     counted = meetings.join(singles.selectExpr("owner as doc_id", "size(places) as private"), "doc_id", "left")
     smallest = materialize(meetings.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
     most_common = F.col("n_shingles") - F.zeroifnull("private")
@@ -204,25 +202,19 @@ class _Tasks:
     settings: NearDuplicateSettings
     banding: Banding
 
-    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def band(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in self._shingled(batches):
             spans = pairwise(offsets_of(sets.sizes).tolist())
             prints = pa.array([xxhash.xxh3_128_digest(sets.hashes[first:end]) for first, end in spans], pa.binary())
-            registers = binary_array(sets.registers().ravel(), np.arange(len(ids) + 1) * REGISTERS)
-            yield pa.record_batch(
-                {"doc_id": ids, "n_shingles": sets.sizes, "fingerprint": prints, "registers": registers}
-            )
+            keys = pa.FixedSizeListArray.from_arrays(self.banding.keys(sets.registers()).ravel(), self.banding.bands)
+            buckets = keys.cast(pa.list_(pa.int64()))
+            yield pa.record_batch({"doc_id": ids, "n_shingles": sets.sizes, "fingerprint": prints, "buckets": buckets})
 
-    def band(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["registers"]):
-                keys = self.banding.keys(_registers(batch[part]))
-                buckets = pa.FixedSizeListArray.from_arrays(keys.ravel(), self.banding.bands).cast(pa.list_(pa.int64()))
-                yield batch[part].select(["doc_id", "n_shingles"]).append_column("buckets", buckets)
-
-    def shingle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in self._shingled(batches):
-            yield pa.record_batch({"doc_id": ids, "shingles": binary_array(sets.hashes, offsets_of(sets.sizes))})
+            registers = binary_array(sets.registers().ravel(), np.arange(len(ids) + 1) * REGISTERS)
+            shingles = binary_array(sets.hashes, offsets_of(sets.sizes))
+            yield pa.record_batch({"doc_id": ids, "registers": registers, "shingles": shingles})
 
     def _shingled(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, ShingleSets]]:
         for batch in batches:
