@@ -108,8 +108,13 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """The rows that `group_near_duplicates` keeps, with all their columns."""
-    return filter_by_id(docs, group_near_duplicates(docs, settings).where(~F.col("kept")), "anti")
+    """The rows that `group_near_duplicates` keeps, with all their columns. Of repeats of an id and text, one stays."""
+    by_id = group_near_duplicates(docs, settings).where("doc_id is not null").groupBy("doc_id", "kept").count()
+    thinned, seen = materialize_observing(by_id.where("not kept or count > 1"), repeated="count_if(kept)")
+    untouched = filter_by_id(docs, thinned, "anti")
+    if not seen["repeated"]:
+        return untouched
+    return untouched.union(filter_by_id(docs, thinned.where("kept"), "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _link_equal_sets(sketches: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     raw, good, distinct, private, mixed = states
 
     assert set(good) < set(raw)
-    assert [row[0] for row in distinct] == [row[0] for row in groups_by_all_pairs(good, 80) if row[3]]
+    assert [row[0] for row in distinct] == [row[0] for row in groups_by_all_pairs(list(set(good)), 80) if row[3]]
     assert len(distinct) == len(private) < len(good) and private != distinct
     assert set(mixed) < set(private)
     assert tuples(docs.where("start = 0"), "doc_id") == [row[:1] for row in mixed]
