@@ -48,8 +48,12 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, key: Sequence[s
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` as Parquet: one new folder per shard, rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of `assign_shards` as Parquet, in one new folder per shard.
+
+    Many tasks share a large shard. Its files, taken by name, hold its rows in slot order.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _uniform(seed: int, column: str) -> Column:

@@ -50,8 +50,10 @@ def test_an_empty_table_has_no_shards(spark):
     assert tuples(assign_shards(documents(spark, []), 3)) == []
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS), 3), str(tmp_path / "shards"))
     for shard in range(3):
-        (file,) = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
-        assert pq.read_table(file)["slot"].to_pylist() == list(range(len(ROWS) // 3))
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(len(ROWS) // 3))
