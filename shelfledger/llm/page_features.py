@@ -20,6 +20,8 @@ TEXT_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul"
     " table tbody td tfoot th thead tr".split()
 )
+# The ancestors that become features. A page may invent any number of other tags.
+_KNOWN_TAGS = TEXT_TAGS | {"address", "article", "aside", "div", "footer", "form", "header", "main", "nav", "section"}
 # Phrases that are typical of a page's small print.
 _SMALL_PRINT = re.compile(
     r"©|all rights reserved|cookies|privacy policy|subscribe|sign in|log in|advertisement|sponsored"
@@ -58,7 +60,9 @@ def trace_ancestry(blocks: Sequence[Block], elements: Sequence[Element]) -> dict
             hints, nearest = hints - {"header"}, min(hints & CONTENT_HINTS)
         if element.tag not in TEXT_TAGS or element in layout_cells:
             container = element
-        traced[element] = Ancestry(tags if element.tag in tags else tags | {element.tag}, hints, nearest, container)
+        if element.tag in _KNOWN_TAGS and element.tag not in tags:
+            tags = tags | {element.tag}
+        traced[element] = Ancestry(tags, hints, nearest, container)
     return traced
 
 

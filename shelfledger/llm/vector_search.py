@@ -20,6 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfledger.llm.support import each_below, prepare_python_tasks
 
 _TILE = ("dimensions", "shard", "block")
+# Tiles are small but slow, so each gets a task. Beyond this many, a task works off several in turn.
+_MOST_TASKS = 100_000
 
 
 class ShardIndex(Protocol):
@@ -69,11 +71,12 @@ def search_in_blocks(
         "shard": max(1, math.ceil(vectors.count() / shard_rows)),
         "block": max(1, math.ceil(queries.count() / block_queries)),
     }
+    tasks = min(2 * math.prod(counts.values()), _MOST_TASKS)
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
     def tiled(rows: DataFrame, own: str, facing: str) -> DataFrame:
         dealt = rows.withColumns({"dimensions": F.size("embedding"), own: F.pmod(F.xxhash64("vec_id"), counts[own])})
-        return dealt.withColumn(facing, each_below(counts[facing])).repartition(2 * math.prod(counts.values()), *_TILE)
+        return dealt.withColumn(facing, each_below(counts[facing])).repartition(tasks, *_TILE)
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
