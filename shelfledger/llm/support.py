@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import io
+import os
+import threading
 import zipfile
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from shelfledger.sources.filesystem import SharedPath
 _LIBRARY = __name__.partition(".")[0]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_shipping_lock = threading.Lock()
+
 
 def prepare_python_tasks(spark: SparkSession) -> None:
     """Ready a session for the operators that run Python on the executors.
@@ -25,22 +30,28 @@ def prepare_python_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
-    _ship_library(spark)
+    with _shipping_lock:
+        _ship_library(spark)
 
 
 def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, by an archive in the shared folder.
+    """Make the library importable in tasks: by its path in a local session, else by an archive in the shared folder.
 
     Unlike pickled code, imported modules keep their caches from one task to the next.
     """
-    target = SharedPath(spark, shared_folder(spark)) / f"{_LIBRARY}.zip"
-    if any(path.endswith(f"/{_LIBRARY}.zip") for path in spark.sparkContext.listFiles):
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        paths = [str(Path(__file__).parents[2]), *context.environment.get("PYTHONPATH", "").split(os.pathsep)]
+        context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
         return
+    if any(path.endswith(f"/{_LIBRARY}.zip") for path in context.listFiles):
+        return
+    target = SharedPath(spark, shared_folder(spark)) / f"{_LIBRARY}.zip"
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         _add_sources(archive, resources.files(_LIBRARY), _LIBRARY)
     target.publish(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
+    context.addPyFile(str(target))
 
 
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
