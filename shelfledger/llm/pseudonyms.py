@@ -8,7 +8,9 @@ and different values never do, so records stay linked without any lookup table o
 | --- | --- | --- |
 | `email` | it has a mailbox and a dotted domain | the domain, and the class of each character |
 | `iban` | its check digits agree | the country and valid check digits |
-| `date` | it is a day of the years 1900 to 2099 | the notation |
+| `mac` | it has six pairs of hexadecimal digits | zeros, and which places hold letters |
+| `ipv6` | it is a unicast or multicast address of three groups or more | as for `mac`, and the first group |
+| `date` | it is a day of the years 1900 to 2099 | the notation, in digits or with an English month |
 | `ipv4` | no octet exceeds 255 | the width of each octet |
 | `ssn` | area, group and serial can be issued | that they can be issued |
 | `card` | it passes the Luhn test, or has 16 digits | whether it passes |
@@ -18,23 +20,31 @@ and different values never do, so records stay linked without any lookup table o
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.llm.date_notations import NOTATIONS, notation_of, pattern_of, read_day
 from shelfledger.llm.feistel import Feistel, let
 from shelfledger.llm.support import spare_name
 
+# The first and last small letter of each further alphabet: three of accented Latin, Greek, two Cyrillic, Armenian.
+LETTER_RANGES = ("àþ", "āț", "ḁỹ", "άώ", "ая", "ѐӿ", "աֆ")
+
+
+def _small_letters(first: str, last: str) -> str:
+    """The letters of a range that have a capital of their own."""
+    letters = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(letter for letter in letters if letter.upper() != letter == letter.upper().lower())
+
+
 # A character is replaced by another of its own alphabet. Characters of none stay.
-ALPHABETS = (
-    string.digits,
-    string.ascii_lowercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
-    "абвгдежзийклмнопрстуфхцчшщъыьэюя",
-)
+NUMBER_ALPHABETS = (string.digits, string.ascii_uppercase)
+MAILBOX_ALPHABETS = (string.digits, string.ascii_lowercase, *(_small_letters(*ends) for ends in LETTER_RANGES))
+HEXADECIMAL_ALPHABETS = ("123456789", "abcdef")
 
 FIRST_DAY = date(1900, 1, 1)
 # The 73,049 days of the years 1900 to 2099, as a product.
@@ -42,9 +52,11 @@ DAY_RADICES = (17, 4297)
 
 # The layouts of each kind, tried in this order.
 PATTERNS = {
-    "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": r"[\p{LC}0-9][\p{LC}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2})",
     "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
-    "date": r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}|\d{2}-\d{2}-\d{4}",
+    "mac": r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})",
+    "ipv6": r"[23fF]\p{XDigit}{3}(?:::?\p{XDigit}{1,4}){2,7}",
+    "date": pattern_of(*NOTATIONS),
     "ipv4": r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
@@ -53,8 +65,9 @@ PATTERNS = {
         r"|\+\d{8,15}|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]\d{1,8}){1,2}(?:[ -]\d{2,4}){0,3}"
     ),
 }
-# A value is no part of a longer word or dotted number. A time of day may follow a date.
-_BEFORE, _AFTER = r"(?<![\p{L}\d])(?<!\d\.(?=\d))", r"(?=T\d\d:|(?![\p{L}\d]|\.\d))"
+# A value is no part of a longer word or dotted number. A time of day may follow a date. Only letters
+# with capitals make a word, because scripts such as Chinese leave no space around a value.
+_BEFORE, _AFTER = r"(?<![\p{LC}\d])(?<!\d\.(?=\d))", r"(?=T\d\d:|(?![\p{LC}\d]|\.\d))"
 _ANY_VALUE = f"{_BEFORE}(?:{'|'.join(PATTERNS.values())}){_AFTER}"
 # Calling codes have one digit for 1 and 7, two for the listed ones and three otherwise.
 _CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -80,7 +93,11 @@ def pseudonymize(
 
 
 def restore(docs: DataFrame, key: str, settings: PseudonymSettings = PseudonymSettings()) -> DataFrame:
-    """Undo `pseudonymize`, given the same key and settings."""
+    """Undo `pseudonymize`, given the same key and settings.
+
+    A date comes back as the same day. Where its pseudonym fits two notations, as 12/11/1950 and
+    12 May 1950 do, its leading zeros or the length of its month's name may differ.
+    """
     return _rewrite(docs, _Formats(Feistel(key, inverse=True), settings), report=None)
 
 
@@ -112,6 +129,8 @@ class _Formats:
         kinds: dict[str, Callable[[Column], Column]] = {
             "email": self._email,
             "iban": self._iban,
+            "mac": self._mac,
+            "ipv6": self._ipv6,
             "date": self._date,
             "ipv4": self._ipv4,
             "ssn": self._ssn,
@@ -127,8 +146,9 @@ class _Formats:
 
     def _email(self, value: Column) -> Column:
         mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-        lower = _characters(self._permute_text(F.lower(mailbox), F.concat(F.lit("email "), F.lower(domain))))
-        return F.concat(F.array_join(F.zip_with(_characters(mailbox), lower, _in_case), ""), F.lit("@"), domain)
+        tweak = F.concat(F.lit("email "), F.lower(domain))
+        new = _keeping_case(mailbox, lambda lower: self._permute_text(lower, tweak, MAILBOX_ALPHABETS))
+        return F.concat(new, F.lit("@"), domain)
 
     def _iban(self, value: Column) -> Column:
         compact = F.replace(value, F.lit(" "))
@@ -141,19 +161,27 @@ class _Formats:
         new = let(self._permute_text(account, F.concat(F.lit("iban "), country)), with_check_digits)
         return F.when(with_check_digits(account) == compact, _in_layout(value, new, "A-Z0-9"))
 
+    def _mac(self, value: Column) -> Column:
+        return self._permute_hexadecimal(value, F.lit("mac"))
+
+    def _ipv6(self, value: Column) -> Column:
+        """An address has eight groups, or fewer and one gap. Without any digit, it is rather a name in code."""
+        groups, gaps = F.size(F.split(value, ":+")), F.regexp_count(value, F.lit("::"))
+        new = F.concat(F.substring(value, 1, 4), self._permute_hexadecimal(F.substr(value, F.lit(5)), F.lit("ipv6")))
+        return F.when((gaps == (groups < 8).cast("int")) & value.rlike(r"\d"), new)
+
     def _date(self, value: Column) -> Column:
-        slashed = "MMddyyyy" if self.settings.month_first else "ddMMyyyy"
-        notation = F.when(value.rlike(r"^\d{4}"), "yyyyMMdd").when(value.contains("/"), slashed).otherwise("ddMMyyyy")
-        parts = (F.substring(_digits(value), F.instr(notation, part), len(part)) for part in ("yyyy", "MM", "dd"))
-        number = F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(FIRST_DAY))
         high, low = DAY_RADICES
 
         def permuted(day: Column) -> Column:
             symbols = self.cipher.permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), F.lit("date"))
             new = let(symbols, lambda pair: F.date_add(F.lit(FIRST_DAY), pair[0] * low + pair[1]))
-            return F.when(day.between(0, high * low - 1), _in_layout(value, F.to_char(new, notation)))
+            return F.when(day.between(0, high * low - 1), new)
+
+        def rewritten(notation: Column) -> Column:
+            return F.to_char(let(F.datediff(read_day(value, notation), F.lit(FIRST_DAY)), permuted), notation)
 
-        return let(number, permuted)
+        return let(notation_of(value, self.settings.month_first), rewritten)
 
     def _ipv4(self, value: Column) -> Column:
         octets = F.split(value, r"\.").cast("array<int>")
@@ -192,9 +220,18 @@ class _Formats:
         new = F.concat(code, self._permute_text(F.substr(digits, F.length(code) + 1), F.lit("phone")))
         return F.when(F.length(digits).between(8, 15), _in_layout(value, new))
 
-    def _permute_text(self, text: Column, tweak: Column) -> Column:
+    def _permute_hexadecimal(self, text: Column, tweak: Column) -> Column:
+        """Zeros stay and take no part, so that an address is linked to its forms without them."""
+
+        def permuted(lower: Column) -> Column:
+            new = self._permute_text(F.regexp_replace(lower, "[^1-9a-f]", ""), tweak, HEXADECIMAL_ALPHABETS)
+            return _in_layout(lower, new, "1-9a-f")
+
+        return _keeping_case(text, permuted)
+
+    def _permute_text(self, text: Column, tweak: Column, among: Sequence[str] = NUMBER_ALPHABETS) -> Column:
         """Permute a text among those that have the same alphabet at each place."""
-        known = F.lit([*ALPHABETS, string.ascii_uppercase])
+        known = F.lit(list(among))
 
         def alphabet_of(character: Column) -> Column:
             return F.coalesce(F.get(F.filter(known, lambda alphabet: alphabet.contains(character)), 0), character)
@@ -219,8 +256,17 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
-def _in_case(old: Column, new: Column) -> Column:
-    return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+def _keeping_case(text: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Rewrite a text in lower case, and put capitals back where it had them."""
+
+    def is_capital(one: Column) -> Column:
+        # The lower case of a dotted capital I has two characters.
+        return (F.lower(one) != one) & (F.length(F.lower(one)) == 1)
+
+    lower = F.transform(_characters(text), lambda one: F.when(is_capital(one), F.lower(one)).otherwise(one))
+    new = _characters(let(F.array_join(lower, ""), rewrite))
+    cased = F.zip_with(_characters(text), new, lambda old, one: F.when(is_capital(old), F.upper(one)).otherwise(one))
+    return F.array_join(cased, "")
 
 
 def _in_layout(old: Column, new: Column, characters: str = "0-9") -> Column:

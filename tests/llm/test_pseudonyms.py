@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, timedelta
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 
 from shelfledger.llm.pseudonyms import PseudonymSettings, pseudonymize, restore
 from tests.builders import tuples
@@ -14,6 +14,8 @@ KEY = "a key for tests"
 VALUES = {
     "email": ["jo.smith42@mail.example.com", "JO.SMITH42@MAIL.EXAMPLE.COM", "zoë_müller+x@example.org"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000"],
+    "mac": ["00:00:5e:00:53:af", "00-00-5E-00-53-AF"],
+    "ipv6": ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1ff:fe23:4567:890a"],
     "date": ["1984-02-29", "29/02/1984", "29.02.1984", "2099/12/31"],
     "ipv4": ["192.0.2.17", "10.200.99.255"],
     "ssn": ["123-45-6789", "899-01-0001"],
@@ -24,6 +26,7 @@ HARMLESS = [
     "Version 3, licence 4.0, pages 10-12, 1,000.50 in the year 1999, and me@home.",
     "No such day: 2023-02-30, 31/04/2020, 1776-07-04. No such host: 300.1.1.1, 1.2.3.4.5.",
     "Never issued: 666-12-3456. A failed check: GB83WEST12345698765432, 9780306406157. Inside: x4111111111111111y.",
+    "Not a day: 30 February 2020, May 32, 2020, 5 Mayors 2020, 13/13/2020. No address: face::add::bed, 2001:12:30.",
 ]
 
 
@@ -59,6 +62,8 @@ def test_values_change_within_their_format_and_stay_valid_and_linked(spark):
     assert all(int("".join(str(int(one, 36)) for one in iban[4:] + iban[:4])) % 97 == 1 for iban in new["iban"][1:])
     assert [date.fromisoformat(new["date"][0]).strftime(form) for form in ("%d/%m/%Y", "%d.%m.%Y")] == new["date"][1:3]
     assert [str(IPv4Address(address)) for address in new["ipv4"]] == new["ipv4"]
+    assert IPv6Address(new["ipv6"][0]) == IPv6Address(new["ipv6"][1]) and IPv6Address(new["ipv6"][2]).is_link_local
+    assert new["mac"][0].upper().replace(":", "-") == new["mac"][1]
     assert digits(new["card"][0]) == new["card"][1]
     assert [passes_luhn(number) for number in new["card"]] == [True, True, True, False]
     assert digits(new["phone"][0]) == "1" + digits(new["phone"][1])
@@ -78,6 +83,28 @@ def test_a_whole_format_is_permuted_and_the_key_restores_it(spark):
     assert replaced(spark, texts[2:], key="another key")[0].text != new[2]
 
 
+def test_a_day_has_one_pseudonym_in_every_notation(spark):
+    def forms(day: date) -> str:
+        unpadded = f"{day.day}/{day.month}/{day.year}; {day.day}.{day.month}.{day.year}"
+        named = (f"{day.day} {month} {day.year}; {month} {day.day}, {day.year}" for month in f"{day:%B %b}".split())
+        return "; ".join([str(day), unpadded, f"{day:%d-%b-%Y}", *named])
+
+    # "May" is its own abbreviation, and two-digit days and months don't show whether they are padded.
+    days = [date(1984, month, 7) for month in range(1, 13) if month != 5]
+    for day, row in zip(days, replaced(spark, [forms(day) for day in days])):
+        assert row.text == forms(date.fromisoformat(row.text[:10])) != forms(day)
+
+
+def test_mailboxes_of_other_scripts_change_and_values_need_no_spaces_around_them(spark):
+    mailboxes = ["δημήτρη", "ΣΟΦΊΑ", "łżś", "ёїє", "արամ", "ễệạ", "İpek"]
+    texts = [f"{mailbox}@example.org" for mailbox in mailboxes]
+    texts += ["jo@example.org", "202-555-0143", "请联系jo@example.org或致电202-555-0143。"]
+    new = [row.text for row in replaced(spark, texts)]
+    assert all(one != old and shape(one) == shape(old) for one, old in zip(new, texts))
+    assert new[-1] == f"请联系{new[-3]}或致电{new[-2]}。"
+    assert tuples(restore(documents(spark, enumerate(new)), KEY), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_settings_choose_the_date_order_and_how_strictly_cards_are_checked(spark):
     texts = ["02/29/1984", "1984-02-29", "4111111111111112"]
     slashed, dashed, card = (row.text for row in replaced(spark, texts, month_first=True, mistyped_cards=False))
