@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.vector_search import best_rows, finite_vectors, search_in_blocks
+from shelfledger.llm.length_classes import best_rows
+from shelfledger.llm.vector_search import finite_vectors, search_in_blocks
 
 _MAX_SCORE = 2**63 - 1
 # Distances are rounded, so a bound must fail by this share of the vectors' lengths before it prunes.

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.vector_search import best_rows, finite_vectors, search_in_blocks
+from shelfledger.llm.length_classes import best_rows, lengths_of
+from shelfledger.llm.vector_search import finite_vectors, search_in_blocks
 from shelfledger.llm.words import ranges
 
 _BITS = 64
@@ -63,7 +64,7 @@ class PrefixForest:
         random = np.random.default_rng(settings.seed)
         self._planes = random.standard_normal((vectors.shape[1] + 1, settings.trees * _BITS), np.float32)
         # One more component gives all vectors the same length, so that the angle orders inner products.
-        norms = np.linalg.norm(self._vectors, axis=1)
+        norms = lengths_of(self._vectors)
         self._radius = norms.max()
         self._scaled = (self._vectors / self._radius).astype(np.float32)
         strings = self._hash(self._scaled, np.sqrt(1 - (norms / self._radius) ** 2))
@@ -77,7 +78,7 @@ class PrefixForest:
             yield from self._search_together(queries[first : first + _ROWS_AT_ONCE].astype(np.float64), k)
 
     def _search_together(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        directions = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+        directions = (queries / lengths_of(queries)[:, None]).astype(np.float32)
         strings = self._hash(directions, np.zeros(len(queries)))
         # The stretch of each tree that each query has gathered, which is empty at first.
         low = self._places(strings, "left")

@@ -7,8 +7,7 @@ task indexes one shard and answers one block of queries, and Spark merges the an
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from typing import Protocol
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfledger.llm.length_classes import LengthClasses, ShardIndex
 from shelfledger.llm.support import each_below, prepare_python_tasks
 
 _TILE = ("dimensions", "shard", "block")
@@ -24,13 +24,6 @@ _TILE = ("dimensions", "shard", "block")
 _MOST_TASKS = 100_000
 
 
-class ShardIndex(Protocol):
-    """An index over the rows of one matrix."""
-
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its best `k` row numbers and their scores; of equal scores, the earlier rows."""
-
-
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and `embedding` of rows that have both, with every component a finite number."""
 
@@ -41,15 +34,6 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` highest scores and their rows, best first, and earlier rows first among equals."""
-    if len(rows) > k:
-        contends = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contends], scores[contends]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
-
-
 def search_in_blocks(
     vectors: DataFrame,
     queries: DataFrame,
@@ -83,7 +67,7 @@ def search_in_blocks(
             return schema.empty_table()
         (ids, matrix), (query_ids, query_matrix) = _in_id_order(shard), _in_id_order(block)
         # One more than k, since the query's own row may be among them.
-        rows, scores = zip(*build_index(matrix).search(query_matrix, k + 1))
+        rows, scores = zip(*LengthClasses(matrix, build_index).search(query_matrix, k + 1))
         askers = np.repeat(query_ids, [len(found) for found in rows])
         return pa.table([askers, ids[np.concatenate(rows)], np.concatenate(scores)], schema=schema)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfledger.llm.length_classes import LengthClasses
 from shelfledger.llm.metric_tree import MetricTree, TreeSettings, exact_neighbours
 from shelfledger.llm.prefix_forest import ForestSettings, PrefixForest, approximate_neighbours
 from tests.builders import tuples
@@ -73,6 +75,26 @@ def test_both_indexes_skip_most_rows_of_clustered_data():
         assert index.rows_scored < 0.25 * 50 * len(matrix)
 
 
+@pytest.mark.parametrize(
+    "build", [partial(PrefixForest, settings=ForestSettings()), partial(MetricTree, settings=TreeSettings(16))]
+)
+def test_one_very_long_vector_keeps_no_index_from_skipping_rows(build):
+    matrix = cloud("clustered", 4_000)
+    matrix = np.floor(1024 * matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.int64)
+    matrix[-1] *= 100
+    index = LengthClasses(matrix, build)
+    expected = np.argsort(-matrix[:50] @ matrix.T, kind="stable")[:, :10]
+    assert np.mean([np.isin(best, rows) for best, (rows, _) in zip(expected, index.search(matrix[:50], 10))]) >= 0.95
+    assert index.rows_scored < 0.25 * 50 * len(matrix)
+
+
+def test_vectors_whose_squares_vanish_or_overflow_are_searched(spark):
+    doubles = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    vectors = table_of(spark, doubles, [(1, [2.0**-600, 0]), (2, [2.0**600, 0]), (3, [1, 1]), (4, [-1, 1])])
+    found = approximate_neighbours(vectors, vectors.where("vec_id = 1"), 2)
+    assert tuples(found, "rank", "vec_id", "score") == [(1, 2, 1.0), (2, 3, 2.0**-600)]
+
+
 def test_odd_rows(spark):
     rows = [(1, [1, 0]), (2, [0.5, 1]), (2, [0.5, 1]), (3, [0.5, -1]), (4, [0, 0]), (5, [1, 1, 1]), (6, []), (7, [])]
     vectors = with_clashing_columns(table_of(spark, VECTORS, rows + UNUSABLE))
