@@ -53,28 +53,26 @@ def mix_sources(
     `tokens` gives a document's size and defaults to its words. Every document counts as at least one
     token, also a null or empty one. Null is a source like any other. Rows that share a source and id,
     null too, all count and are taken or left together. The partitioning affects nothing.
+
+    No text moves, so the uses of a document lie side by side. For training, see `mix_in_reading_order`.
     """
-    stratum, draw = F.struct("source"), F.xxhash64(F.lit(settings.seed), "doc_id")
-    sizes = materialize(docs.select(stratum.alias("stratum"), draw.alias("draw"), _size(tokens).alias("tokens")))
-    weights = mixture_weights(sizes.select("stratum.source", "tokens"), settings, F.col("tokens"))
-    budgets = weights.select(
-        stratum.alias("stratum"),
-        F.ceil(F.col("documents") / settings.block_documents).alias("blocks"),
-        F.expr("budget div tokens").alias("full_epochs"),
-        F.expr("budget % tokens").alias("left"),
-    )
-    name = spare_name(docs, "plan")
-    plans = budgets.join(_cut_offs(sizes, budgets, settings.seed), "stratum", "left").select(F.struct("*").alias(name))
+    name = spare_name(docs, "use")
+    order = {part: F.col(name)[part] for part in ("epoch", "block_order")}
+    return _with_uses(docs, settings, tokens, name).withColumns(order if with_order else {}).drop(name)
 
-    plan = F.col(name)
-    last_block = _block_order(settings.seed, plan, plan["full_epochs"], draw)
-    last_place = F.struct(last_block.alias("block"), draw.alias("draw"))
-    uses = plan["full_epochs"] + F.when(last_place <= plan["cut_off"], 1).otherwise(0)
-    epoch = spare_name(docs, "use")
-    planned = docs.join(broadcast_if_small(materialize(plans)), stratum == plan["stratum"])
-    mixed = planned.where(uses > 0).withColumn(epoch, each_below(uses))
-    order = {"epoch": F.col(epoch), "block_order": _block_order(settings.seed, plan, F.col(epoch), draw)}
-    return mixed.withColumns(order if with_order else {}).drop(name, epoch)
+
+def mix_in_reading_order(
+    docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None
+) -> DataFrame:
+    """The rows of `mix_sources` with the documents' own columns, laid out to be written or packed as they lie.
+
+    One shuffle deals the blocks to partitions. Within each, all sources go through their permuted blocks
+    and epochs at the same pace, so a document returns only after the rest of its epoch.
+    """
+    name, block = spare_name(docs, "use"), spare_name(docs, "block")
+    use = F.col(name)
+    dealt = _with_uses(docs, settings, tokens, name).withColumn(block, use["block_order"]).hint("rebalance", block)
+    return dealt.sortWithinPartitions(use["progress"], block, F.xxhash64(block, "doc_id")).drop(name, block)
 
 
 def mixture_weights(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None) -> DataFrame:
@@ -108,6 +106,33 @@ def find_exponent(tokens: np.ndarray, sources: np.ndarray, settings: MixSettings
     return max(_least_exponent(is_too_uneven), _least_exponent(is_within_limit))
 
 
+def _with_uses(docs: DataFrame, settings: MixSettings, tokens: Column | None, use_name: str) -> DataFrame:
+    """One row per use, with a struct of its `epoch`, `block_order` and `progress` from 0 to 1 through its source."""
+    stratum, draw = F.struct("source"), F.xxhash64(F.lit(settings.seed), "doc_id")
+    sizes = materialize(docs.select(stratum.alias("stratum"), draw.alias("draw"), _size(tokens).alias("tokens")))
+    weights = mixture_weights(sizes.select("stratum.source", "tokens"), settings, F.col("tokens"))
+    budgets = weights.select(
+        stratum.alias("stratum"),
+        F.ceil(F.col("documents") / settings.block_documents).alias("blocks"),
+        F.expr("budget div tokens").alias("full_epochs"),
+        F.expr("budget % tokens").alias("left"),
+    )
+    name = spare_name(docs, "plan")
+    plans = budgets.join(_cut_offs(sizes, budgets, settings.seed), "stratum", "left").select(F.struct("*").alias(name))
+
+    plan = F.col(name)
+    last_block = _block_order(settings.seed, plan, plan["full_epochs"], draw)
+    last_place = F.struct(last_block.alias("block"), draw.alias("draw"))
+    uses = plan["full_epochs"] + F.when(last_place <= plan["cut_off"], 1).otherwise(0)
+    epoch = F.col(use_name)
+    block = _block_order(settings.seed, plan, epoch, draw)
+    last_epoch = F.zeroifnull(_share_before(plan["cut_off"]["block"]) + 1 / plan["blocks"])
+    progress = (epoch + _share_before(block)) / (plan["full_epochs"] + F.least(last_epoch, F.lit(1)))
+    use = F.struct(epoch.alias("epoch"), block.alias("block_order"), progress.alias("progress"))
+    planned = docs.join(broadcast_if_small(materialize(plans)), stratum == plan["stratum"])
+    return planned.where(uses > 0).withColumn(use_name, each_below(uses)).withColumn(use_name, use).drop(name)
+
+
 def _least_exponent(holds: Callable[[float], bool]) -> float:
     """Where from 0 to 1 a condition begins to hold; 1 if it never does."""
     low, high = 0.0, 1.0
@@ -127,6 +152,11 @@ def _block_order(seed: int, plan: Column, epoch: Column, draw: Column) -> Column
     return F.xxhash64(F.lit(seed), plan["stratum"], epoch, F.pmod(draw, plan["blocks"]))
 
 
+def _share_before(block_order: Column) -> Column:
+    """About which share of an epoch's blocks come before this one, as their keys are uniform."""
+    return block_order / 2.0**64 + 0.5
+
+
 def _cut_offs(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Per source with tokens `left` after its full epochs, the block and draw of the last document they pay for.
 

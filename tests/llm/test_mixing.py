@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from shelfledger.llm.mixing import MixSettings, find_exponent, mix_sources, mixture_weights
+from shelfledger.llm.mixing import MixSettings, find_exponent, mix_in_reading_order, mix_sources, mixture_weights
 from tests.builders import tuples
 from tests.llm.corpus import documents, with_clashing_columns, words_of
 
@@ -63,16 +64,32 @@ def test_each_source_spends_its_budget_on_permuted_blocks(spark):
     assert len(set(web)) < len(web) / 8
 
 
+def test_the_reading_order_interleaves_sources_and_parts_the_uses_of_a_document(spark):
+    sources = ["web"] * 3_000 + ["books"] * 600 + [None] * 400
+    docs = documents(spark, [(doc_id, "word", source) for doc_id, source in enumerate(sources)], partitions=1)
+    settings = MixSettings(target_entropy=1, block_documents=4)
+    read = mix_in_reading_order(docs, settings).collect()
+    planned = mix_sources(docs, settings).collect()
+    assert Counter(read) == Counter(row[:3] for row in planned)
+
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(planned)) > 1_000
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(read)) == 0
+    assert len({row.doc_id for row in [row for row in read if row.source == "books"][:600]}) == 600
+    for first in range(0, 4_000, 1_000):
+        shares = Counter(row.source for row in read[first : first + 1_000])
+        assert shares == pytest.approx(dict.fromkeys(sources, 333), rel=0.3)
+
+
 def test_odd_rows_count_and_other_columns_stay(spark):
     rows = [(1, None, None), (2, "", None), (None, "a b", None), (3, "x " * 100_000, None), *[(4, "c", None)] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     mixed = mix_sources(docs, MixSettings(budget_share=2), with_order=False)
     assert mixed.columns == docs.columns
-    assert tuples(mixed) == tuples(docs.union(docs))
+    assert tuples(mixed) == tuples(docs.union(docs)) == tuples(mix_in_reading_order(docs, MixSettings(budget_share=2)))
 
 
 def test_an_empty_table_mixes_to_nothing(spark):
-    assert tuples(mix_sources(documents(spark, []))) == []
+    assert tuples(mix_sources(documents(spark, []))) == tuples(mix_in_reading_order(documents(spark, []))) == []
 
 
 def test_a_budget_beyond_the_repetition_limit_is_refused():
