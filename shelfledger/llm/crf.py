@@ -11,8 +11,10 @@ from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from shelfledger.llm.descent import descend
+from shelfledger.llm.saving import load_arrays, save_arrays
 
 STEPS = 120
 LEARNING_RATE = 0.3
@@ -33,6 +35,17 @@ class ChainModel:
     weights: dict[str, float]
     transitions: list[list[list[float]]]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder."""
+        features, weights = list(self.weights), list(self.weights.values())
+        save_arrays(spark, folder, {"features": features, "weights": weights, "transitions": self.transitions})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ChainModel:
+        """The model that was saved in a folder."""
+        lists = {name: array.tolist() for name, array in load_arrays(spark, folder).items()}
+        return cls(dict(zip(lists["features"], lists["weights"])), lists["transitions"])
+
     def decode(self, items: Sequence[Item]) -> list[bool]:
         """The most probable labels of a whole chain, by the Viterbi algorithm."""
         ends_false = ends_true = 0.0

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.network import Network, fit_network
+from shelfledger.llm.saving import load_arrays, save_arrays
 from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.word_vectors import POOLED_WIDTH, WordVectors, learn_word_vectors
 from shelfledger.llm.words import binary_array, binary_values
@@ -27,6 +28,17 @@ class QualityModel:
     vectors: WordVectors
     network: Network
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder, so that later crawls are scored alike."""
+        save_arrays(spark, folder, {"word_vectors": self.vectors.table, **vars(self.network)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that was saved in a folder."""
+        arrays = load_arrays(spark, folder)
+        vectors, temperature = WordVectors(arrays.pop("word_vectors")), float(arrays.pop("temperature"))
+        return cls(vectors, Network(**arrays, temperature=temperature))
+
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> QualityModel:
     """Learn `labels.quality`, 0 or 1 by `doc_id`, from the texts of `docs`.

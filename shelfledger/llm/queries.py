@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
@@ -30,6 +31,8 @@ PSEUDONYM_KEY_SETTING = "spark.shelfledger.pseudonym.secret"
 # Anyone can undo pseudonyms under this key. It is for trying the jobs on data that isn't private.
 DEMONSTRATION_KEY = "demonstration"
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -37,8 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's pseudonym key, or the demonstration key if it has none."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    """The session's pseudonym key, or with a warning the demonstration key if it has none."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, DEMONSTRATION_KEY)
+    if key == DEMONSTRATION_KEY:
+        log.warning("Anyone can undo these pseudonyms. Set %s to a key of your own.", PSEUDONYM_KEY_SETTING)
+    return key
 
 
 def is_held_out() -> Column:
