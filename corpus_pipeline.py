@@ -2,23 +2,33 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of the documents.
+
+    spark-submit --properties-file corpus.conf corpus_pipeline.py hdfs:///data/tables hdfs:///data/corpus
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfledger.llm.mixing import mix_sources
+from shelfledger.llm import queries
+from shelfledger.llm.mixing import mix_in_reading_order
 from shelfledger.llm.near_duplicates import drop_near_duplicates
+from shelfledger.llm.packing import assemble_sequences
 from shelfledger.llm.pseudonyms import pseudonymize
 from shelfledger.llm.quality import keep_good_documents
-from shelfledger.llm.queries import MIXTURE, pack_for_training, pseudonym_key, quality_model, read_table
-from shelfledger.runtime import new_work_folder
+from shelfledger.llm.saving import write_once
+from shelfledger.llm.support import spare_name
+from shelfledger.runtime import create_session, new_work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return keep_good_documents(docs, quality_model(docs, sf_dir))
+    return keep_good_documents(docs, queries.quality_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,18 +37,22 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. They are as long as what they replace."""
-    return pseudonymize(docs, pseudonym_key(spark), report=None)
+    """Put pseudonyms in place of personal data. `n_chars` follows where a date changes the text's length."""
+    before = spare_name(docs, "length_before")
+    private = pseudonymize(docs.withColumn(before, F.length("text")), queries.pseudonym_key(spark), report=None)
+    if "n_chars" in docs.columns:
+        private = private.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text") - F.col(before)))
+    return private.drop(before)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A repeated document keeps its id."""
-    return mix_sources(docs, MIXTURE, with_order=False)
+    """Thin out large sources, repeat small ones and interleave them. A repeated document keeps its id."""
+    return mix_in_reading_order(docs, queries.MIXTURE)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and cut them into the pieces of fixed-length sequences."""
-    return pack_for_training(docs)
+    return queries.pack_for_training(docs)
 
 
 STAGES = [
@@ -50,12 +64,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
-    folder = new_work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back.
+
+    The results go to a new place in the shared folder, or to `output_folder`. A run into the output
+    folder of an earlier one goes on after its last finished stage, so new input needs a new folder.
+    """
+    folder = output_folder or new_work_folder(spark, "corpus")
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and assemble their pieces into the padded sequences that a trainer reads."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for each stage's table and the sequences; name it again to resume")
+    parser.add_argument("--pad-id", type=int, default=queries.END_OF_DOCUMENT_ID, help="fills the last sequence")
+    given = parser.parse_args(arguments)
+    spark = create_session("corpus pipeline")
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING} to a secret key")
+    pieces = run(spark, given.data, given.output)
+    assemble = partial(assemble_sequences, pieces, given.pad_id, queries.SEQUENCE_LENGTH)
+    write_once(spark, f"{given.output}/sequences", assemble)
+
+
+if __name__ == "__main__":
+    main()
