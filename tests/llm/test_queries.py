@@ -112,6 +112,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     assert tuples(docs.where("start = 0"), "doc_id") == [row[:1] for row in mixed]
 
 
+def test_character_counts_follow_the_pseudonyms(spark, small_dir):
+    # The birthdays are made up.
+    texts = [f"Born on {day} May 1984." for day in range(1, 10)]
+    docs = spark.createDataFrame([(text, len(text)) for text in texts] + [(None, 0)], "text string, n_chars long")
+    found = corpus_pipeline.replace_personal_data(spark, docs, small_dir).collect()
+    assert all(n_chars == len(text or "") for text, n_chars in found) and len({row.n_chars for row in found}) > 2
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pa.Table.from_pylist([], pq.read_schema(f"{small_dir}/{table}")), tmp_path / table)
