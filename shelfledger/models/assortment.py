@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger.analytics.inventory import PAIR
 from shelfledger.operators.lookup import join_summary, look_up
@@ -16,62 +14,37 @@ from shelfledger.operators.ordered import with_position
 from shelfledger.runtime import map_concurrently, materialize
 
 
-@dataclass(frozen=True)
-class Assortments:
-    """What each store has sold, as one vector with a slot for every brand."""
-
-    # `brand_id`, its `slot` from 0, and the number of `stores` that sell it.
-    brands: DataFrame
-    # `store_id` and its `units` per slot.
-    stores: DataFrame
-
-    @classmethod
-    def of(cls, sales: DataFrame) -> Assortments:
-        """Sum the facts that record a sale. Returns and facts without both ids don't count."""
-        selling = sales.where("day_qty > 0").dropna(subset=PAIR)
-        sold = materialize(selling.groupBy(*PAIR).agg(F.sum("day_qty").alias("units")))
-        counted = sold.groupBy("brand_id").agg(F.count("*").alias("stores"))
-        brands = with_position(counted, ["brand_id"], "slot").withColumn("slot", F.col("slot") - 1)
-        slots = brands.count()
-        units = F.expr(f"transform(array_repeat(0L, {slots}), (none, slot) -> ifnull(by_slot[slot], none))")
-        stores = (
-            look_up(sold, brands, "brand_id", spread_by=["store_id"])
-            .groupBy("store_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("slot", "units"))).alias("by_slot"))
-            .select("store_id", units.alias("units"))
-        )
-        return cls(brands, stores)
-
-
 def segment_stores(sales: DataFrame, segments: int = 5, restarts: int = 4) -> tuple[DataFrame, DataFrame]:
     """Cluster stores by each brand's share of their units, keeping the best of several k-means runs.
 
     Returns the stores, each with its `segment` and squared `distance` to the segment's mean, and
-    the mean `share` per segment and brand.
+    the mean `share` per segment and brand. Returns and facts without both ids don't count. A store
+    carries only the brands that it sells, so a long tail of rare brands costs little.
     """
-    assortments = Assortments.of(sales)
-    mixes = materialize(
-        assortments.stores.withColumn("total", _array_sum(F.col("units"), "bigint"))
-        .selectExpr("store_id", "total as units", "transform(units, count -> count / total) as mix")
-        .withColumn("features", array_to_vector("mix"))
-        .sortWithinPartitions("store_id")
+    selling = sales.where("day_qty > 0").dropna(subset=PAIR)
+    sold = materialize(selling.groupBy(*PAIR).agg(F.sum("day_qty").alias("units")))
+    brands = with_position(sold.select("brand_id").distinct(), ["brand_id"], "position")
+    members = materialize(_cluster(_brand_mixes(sold, brands), segments, restarts).drop("features"))
+
+    # Whatever is broadcast here has one row per segment.
+    sizes = F.broadcast(members.groupBy("segment").agg(F.count("*").alias("stores")))
+    cells = members.select("store_id", "units", "segment", F.inline("mix"))
+    sums = cells.groupBy("segment", "brand_id").agg(F.sum("share").alias("total"))
+    means = materialize(sums.join(sizes, "segment").selectExpr("segment", "brand_id", "total / stores as mean"))
+    squares = F.broadcast(means.groupBy("segment").agg(F.expr("sum(mean * mean) as mean_square")))
+
+    # The mean's square is the distance of a store that sells nothing. Each sold brand corrects its own term.
+    cell = F.struct("segment", "brand_id").alias("cell")
+    corrections = (
+        look_up(cells.withColumn("cell", cell), means.select(cell, "mean"), "cell", spread_by=["store_id"])
+        .groupBy("store_id", "units", "segment")
+        .agg(F.expr("sum(share * (share - 2 * mean)) as correction"))
     )
-    if mixes.isEmpty():
-        members = mixes.withColumn("segment", F.lit(0))
-    else:
-
-        def fit(seed: int):
-            return KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(mixes)
-
-        models = map_concurrently(sales.sparkSession, fit, range(restarts))
-        members = min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(mixes)
-
-    means = materialize(members.groupBy("segment").agg(_mean_vector("features").alias("mean")))
-    distance = _array_sum(F.zip_with("mix", "mean", lambda own, usual: (own - usual) ** 2), "double").alias("distance")
-    # One row per segment.
-    stores = members.join(F.broadcast(means), "segment").select("store_id", "units", "segment", distance)
-    shares = means.select("segment", F.posexplode("mean").alias("slot", "share")).join(assortments.brands, "slot")
-    return stores, shares.select("segment", "brand_id", "share")
+    distance = F.expr("greatest(mean_square + correction, 0) as distance")
+    stores = corrections.join(squares, "segment").select("store_id", "units", "segment", distance)
+    grid = brands.withColumn("segment", F.explode(F.lit(list(range(segments))))).join(squares, "segment", "semi")
+    shares = grid.join(means, ["segment", "brand_id"], "left")
+    return stores, shares.select("segment", "brand_id", F.zeroifnull("mean").alias("share"))
 
 
 def recommend_brands(sales: DataFrame, count: int = 3) -> DataFrame:
@@ -103,9 +76,33 @@ def recommend_brands(sales: DataFrame, count: int = 3) -> DataFrame:
     return scored.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
 
 
-def _mean_vector(column: str) -> Column:
-    return vector_to_array(Summarizer.mean(F.col(column)))
+def _brand_mixes(sold: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per store, its `units`, the `mix` of each sold brand's share, and the same as sparse `features`."""
+    baskets = (
+        look_up(sold, brands, "brand_id", spread_by=["store_id"])
+        .groupBy("store_id")
+        .agg(F.sum("units").alias("units"), F.expr("sort_array(collect_list((position, brand_id, units))) as basket"))
+    )
+    mix = "transform(basket, one -> (one.position - 1 as slot, one.brand_id as brand_id, one.units / units as share))"
+    mixes = baskets.select("store_id", "units", F.expr(mix).alias("mix"))
+    features = _sparse_vector(brands.count(), F.col("mix.slot"), F.col("mix.share"))
+    return materialize(mixes.withColumn("features", features).sortWithinPartitions("store_id"))
+
+
+def _cluster(mixes: DataFrame, segments: int, restarts: int) -> DataFrame:
+    """Add each store's `segment`."""
+    if mixes.isEmpty():
+        return mixes.withColumn("segment", F.lit(0))
+
+    def fit(seed: int):
+        return KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(mixes)
+
+    models = map_concurrently(mixes.sparkSession, fit, range(restarts))
+    return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(mixes)
 
 
-def _array_sum(values: Column, kind: str) -> Column:
-    return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON, which needs no Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector"))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
