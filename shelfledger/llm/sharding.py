@@ -13,27 +13,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.support import spare_name
-from shelfledger.runtime import materialize
+from shelfledger.runtime import broadcast_if_small, materialize, materialize_observing
 
 ROWS_PER_SLICE = 500_000
 LEAST_SLICES = 256
 
 
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Add each row's `shard` and its `slot` there, both from 0. Shards differ by at most one document.
+    """Add each row's `shard` and its `slot` there, both from 0. Shards differ by at most one row.
 
-    The result depends on the keys, sources and seed alone, not on the partitioning. Null is a source
-    and a key like any other. Rows that repeat a source and `key` are one document and share a slot; to
-    place the repeats of a mixture apart, add `epoch` to the key.
+    The result depends on the rows and the seed alone, not on the partitioning. Null is a source and a
+    key like any other. Rows that repeat a source and `key`, or all columns, each get a slot of their own.
+    Those rows move twice, so for a mixture it is cheaper to add `epoch` to the key.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    identity = F.struct("source", *key)
-    keys = materialize(docs.select(identity.alias("identity"), F.struct("source").alias("stratum")).distinct())
-    total = keys.count()
-    slices = max(LEAST_SLICES, total // ROWS_PER_SLICE)
+    identity = spare_name(docs, "identity")
+    identified, identities, total = _identify(docs, key, identity)
 
-    ranked = _rank(keys.withColumn("fraction", _uniform(seed, "identity")), slices)
+    strata = identities.withColumn("stratum", F.struct("identity.source"))
+    ranked = _rank(strata.withColumn("fraction", _uniform(seed, "identity")), total)
     # Each source starts at a phase of its own, or all small sources would crowd the middle shards.
     spread = (F.col("rank") + _uniform(seed, "stratum")) / F.col("stratum_rows")
     merged = materialize(ranked.select("identity", F.lit(0).alias("stratum"), spread.alias("fraction")))
@@ -42,9 +41,9 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, key: Sequence[s
     slot = F.expr(f"rank - (shard * {total} + {n_shards - 1}) div {n_shards:d}")
     name = spare_name(docs, "place")
     place = F.struct("identity", F.col("shard").cast("int").alias("shard"), slot.alias("slot")).alias(name)
-    places = _rank(merged, slices).withColumn("shard", shard).select(place)
-    placed = docs.join(places, identity == F.col(name)["identity"])
-    return placed.withColumns({part: F.col(name)[part] for part in ("shard", "slot")}).drop(name)
+    places = _rank(merged, total).withColumn("shard", shard).select(place)
+    placed = identified.join(places, F.col(identity) == F.col(name)["identity"])
+    return placed.withColumns({part: F.col(name)[part] for part in ("shard", "slot")}).drop(name, identity)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -56,17 +55,49 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _identify(docs: DataFrame, key: Sequence[str], name: str) -> tuple[DataFrame, DataFrame, int]:
+    """The rows with a struct `name` that no two share, those structs alone as `identity`, and their number."""
+    own_key = F.struct("source", *(F.col(column).alias(f"key_{place}") for place, column in enumerate(key)))
+    counted = docs.groupBy(own_key.alias(name)).count()
+    keys, seen = materialize_observing(counted, total="zeroifnull(sum(count))", repeated="count_if(count > 1)")
+
+    keyed = docs.withColumn(name, own_key)
+    alone = F.col(name).withField("content", F.lit(0).cast("long")).withField("copy", F.lit(0).cast("long"))
+    identities = keys.where("count = 1").select(alone.alias("identity"))
+    if not seen["repeated"]:
+        return keyed.withColumn(name, alone), identities, seen["total"]
+
+    repeated = broadcast_if_small(keys.where("count > 1").select(name))
+    copies = _number_copies(keyed.join(repeated, name, "semi"), name, seen["total"])
+    others = keyed.join(repeated, name, "anti").select(keyed["*"]).withColumn(name, alone)
+    return others.unionByName(copies), identities.union(copies.select(name)), seen["total"]
+
+
+def _number_copies(rows: DataFrame, name: str, total: int) -> DataFrame:
+    """Extend the struct `name` by a hash of the row's `content`, and by which `copy` of that content it is.
+
+    Only rows that are equal throughout are numbered in an arbitrary order, which no result can show.
+    """
+    content = F.col(name).withField("content", F.xxhash64(F.to_json(F.struct("*"))))
+    tagged = rows.select(F.struct("*").alias("row"), content.alias("stratum"))
+    pinned = materialize(tagged.withColumn("identity", F.monotonically_increasing_id()))
+    ranked = _rank(pinned.withColumn("fraction", _uniform(0, "identity")), total)
+    numbered = F.col("row").withField(name, F.col("stratum").withField("copy", F.col("rank")))
+    return ranked.select(numbered.alias("row")).select("row.*")
+
+
 def _uniform(seed: int, column: str) -> Column:
     """A number from 0 up to 1 that the seed and the column's value decide."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(column), column), 11) / 2**53
 
 
-def _rank(rows: DataFrame, slices: int) -> DataFrame:
-    """Add the `rank` from 0 by `fraction` within each `stratum`, and `stratum_rows`.
+def _rank(rows: DataFrame, total: int) -> DataFrame:
+    """Add the `rank` from 0 by `fraction` within each `stratum`, and `stratum_rows`, to at most `total` rows.
 
     Fractions are uniform, so equal steps cut a stratum of any size into even slices. Rows are numbered
     within their slice, and the slices' counts supply the rest.
     """
+    slices = max(LEAST_SLICES, total // ROWS_PER_SLICE)
     sliced = rows.withColumn("slice", F.floor(F.col("fraction") * slices))
     stratum = Window.partitionBy("stratum")
     counts = sliced.groupBy("stratum", "slice").count()

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.llm.sharding import assign_shards, write_shards
 from tests.builders import tuples
@@ -43,7 +44,23 @@ def test_odd_rows_and_more_shards_than_documents(spark):
     sharded = assign_shards(docs, 40)
     assert tuples(sharded.drop("shard", "slot")) == tuples(docs.drop("shard", "slot"))
     places = set(tuples(sharded, "shard", "slot"))
-    assert len(places) == 4 and all(0 <= shard < 40 and slot == 0 for shard, slot in places)
+    assert len(places) == 5 and all(0 <= shard < 40 and slot == 0 for shard, slot in places)
+    assert sharded.columns == docs.columns
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rows_without_an_id_and_repeated_rows_fill_slots_of_their_own(spark):
+    def placed(rows: list, partitions: int) -> list[tuple]:
+        docs = documents(spark, rows, partitions).withColumn("notes", F.create_map(F.lit("text"), "text"))
+        return tuples(assign_shards(docs, 6), "shard", "slot", "doc_id", "text", "source")
+
+    rows = [(n, "single", "web") for n in range(300)] + [(None, f"text {n}", None) for n in range(300)]
+    rows += [(7, "again", "books")] * 300
+    found = placed(rows, 3)
+    assert [row[:2] for row in found] == [divmod(place, 150) for place in range(900)]
+    assert Counter(row[2:] for row in found) == Counter(rows)
+    assert set(Counter((row[0], row[4]) for row in found).values()) == {50}
+    assert placed(rows[::-1], 5) == found
 
 
 def test_an_empty_table_has_no_shards(spark):
