@@ -12,6 +12,10 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
+from numpy.typing import ArrayLike
+
+# For each query, row numbers and their scores, best first.
+Answers = Iterator[tuple[np.ndarray, np.ndarray]]
 
 # Each class has half the length of the one before it. The last takes all that are shorter still.
 _CLASSES = 32
@@ -24,8 +28,8 @@ class ShardIndex(Protocol):
 
     rows_scored: int
 
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its best `k` row numbers and their scores; of equal scores, the earlier rows."""
+    def search(self, queries: np.ndarray, k: int, floors: ArrayLike = -np.inf) -> Answers:
+        """Each query's best `k` rows; of equal scores, the earlier. Rows that score below its floor may be left out."""
 
 
 class LengthClasses:
@@ -44,23 +48,23 @@ class LengthClasses:
         """How many inner products all searches have computed."""
         return sum(index.rows_scored for index in self._indexes)
 
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, queries: np.ndarray, k: int, floors: ArrayLike = -np.inf) -> Answers:
         """For each query, the best `k` rows found in any class and their inner products."""
-        best, query_lengths = list(self._search_class(0, queries, k)), lengths_of(queries)
+        best, query_lengths = list(self._search_class(0, queries, k, floors)), lengths_of(queries)
         for number in range(1, len(self._members)):
-            to_beat = np.array([scores[-1] if len(scores) == k else -np.inf for _, scores in best])
-            asking = np.flatnonzero(query_lengths * self._lengths[self._members[number]].max() * _MARGIN >= to_beat)
+            floors = np.fmax(floors, [scores[-1] if len(scores) == k else -np.inf for _, scores in best])
+            asking = np.flatnonzero(query_lengths * self._lengths[self._members[number]].max() * _MARGIN >= floors)
             if not len(asking):
                 break
-            for query, (rows, scores) in zip(asking, self._search_class(number, queries[asking], k)):
+            for query, (rows, scores) in zip(asking, self._search_class(number, queries[asking], k, floors[asking])):
                 best[query] = best_rows(np.append(best[query][0], rows), np.append(best[query][1], scores), k)
         return iter(best)
 
-    def _search_class(self, number: int, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _search_class(self, number: int, queries: np.ndarray, k: int, floors: ArrayLike) -> Answers:
         members = self._members[number]
         if number == len(self._indexes):
             self._indexes.append(self._build_index(self._vectors[members]))
-        return ((members[rows], scores) for rows, scores in self._indexes[number].search(queries, k))
+        return ((members[rows], scores) for rows, scores in self._indexes[number].search(queries, k, floors))
 
 
 def lengths_of(vectors: np.ndarray) -> np.ndarray:

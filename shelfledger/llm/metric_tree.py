@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.length_classes import best_rows
+from shelfledger.llm.length_classes import Answers, best_rows
 from shelfledger.llm.vector_search import finite_vectors, search_in_blocks
 
 _MAX_SCORE = 2**63 - 1
@@ -35,7 +35,7 @@ class TreeSettings:
     leaf_entries: int = 128
     fan_out: int = 16
     shard_rows: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 16_384
 
 
 def exact_neighbours(
@@ -78,11 +78,12 @@ class MetricTree:
         self._root = self._load(rows, self._root_router)
         self.rows_scored = 0
 
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its best `k` rows and their inner products."""
-        return (self._search_one(query, k) for query in queries)
+    def search(self, queries: np.ndarray, k: int, floors: ArrayLike = -math.inf) -> Answers:
+        """For each query, the best `k` rows that reach its floor, and their inner products."""
+        floors = np.broadcast_to(floors, len(queries))
+        return (self._search_one(query, k, floor) for query, floor in zip(queries, floors))
 
-    def _search_one(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search_one(self, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         query_length = float(np.linalg.norm(query))
         may_overflow = query_length * self._length > _MAX_SCORE / 2
         # Scores at the limit no longer tell distances, so nothing is pruned where they can occur.
@@ -91,7 +92,7 @@ class MetricTree:
         def distance(scores: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(query_length**2 + self._length**2 - 2.0 * scores, 0))
 
-        rows, scores, reach = np.empty(0, np.intp), np.empty(0, np.int64), math.inf
+        rows, scores, reach = np.empty(0, np.intp), np.empty(0, np.int64), distance(floor) + slack
         arrival = count()
         to_root = distance(self._score(np.array([self._root_router]), query, may_overflow))[0]
         waiting = [(0.0, next(arrival), to_root, self._root)]
@@ -103,9 +104,10 @@ class MetricTree:
                 for entry, to_entry in zip(entries, distance(found).tolist()):
                     at_least = to_entry - page.radii[entry]
                     heapq.heappush(waiting, (at_least, next(arrival), to_entry, page.children[entry]))
-            elif len(rows) < k or (found >= scores[-1]).any():
-                rows, scores = best_rows(np.append(rows, page.rows[entries]), np.append(scores, found), k)
-                reach = distance(scores[-1]) + slack if len(rows) == k else math.inf
+            elif (good := found >= floor).any():
+                rows, scores = best_rows(np.append(rows, page.rows[entries[good]]), np.append(scores, found[good]), k)
+                if len(rows) == k:
+                    floor, reach = scores[-1], distance(scores[-1]) + slack
         return rows, scores
 
     def _score(self, rows: np.ndarray, query: np.ndarray, may_overflow: bool) -> np.ndarray:

@@ -9,16 +9,16 @@ with the wanted probability (Aumüller et al., "PUFFINN", 2019), so recall needs
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.llm.length_classes import best_rows, lengths_of
+from shelfledger.llm.length_classes import Answers, best_rows, lengths_of
 from shelfledger.llm.vector_search import finite_vectors, search_in_blocks
 from shelfledger.llm.words import ranges
 
@@ -37,7 +37,7 @@ class ForestSettings:
     trees: int = 64
     seed: int = 0
     shard_rows: int = 16_384
-    block_queries: int = 2_048
+    block_queries: int = 16_384
 
 
 def approximate_neighbours(
@@ -72,18 +72,22 @@ class PrefixForest:
         self._strings = np.take_along_axis(strings, self._rows, axis=1)
         self.rows_scored = 0
 
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the best `k` rows found and their inner products."""
+    def search(self, queries: np.ndarray, k: int, floors: ArrayLike = -math.inf) -> Answers:
+        """For each query, the best `k` rows found that may reach its floor, and their inner products."""
+        # A score that has overflowed tells no angle.
+        floors = np.broadcast_to(np.where(np.isfinite(floors), floors, -math.inf), len(queries))
         for first in range(0, len(queries), _ROWS_AT_ONCE):
-            yield from self._search_together(queries[first : first + _ROWS_AT_ONCE].astype(np.float64), k)
+            some = slice(first, first + _ROWS_AT_ONCE)
+            yield from self._search_together(queries[some].astype(np.float64), k, floors[some])
 
-    def _search_together(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        directions = (queries / lengths_of(queries)[:, None]).astype(np.float32)
+    def _search_together(self, queries: np.ndarray, k: int, floors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        norms = lengths_of(queries)
+        directions, to_beat = (queries / norms[:, None]).astype(np.float32), floors / norms / self._radius
         strings = self._hash(directions, np.zeros(len(queries)))
         # The stretch of each tree that each query has gathered, which is empty at first.
         low = self._places(strings, "left")
         high, depths = low.copy(), self._longest_prefixes(strings, low, low)
-        candidates = [_Candidates(self._scaled, direction, k) for direction in directions]
+        candidates = [_Candidates(self._scaled, direction, k, least) for direction, least in zip(directions, to_beat)]
         active = np.arange(len(queries))
         while len(active):
             own, open_bits = strings[:, active], _OPEN_BITS[depths]
@@ -92,13 +96,13 @@ class PrefixForest:
             lengths = np.concatenate([low[:, active], wider_high]).T - firsts
             depths = self._longest_prefixes(own, wider_low, wider_high)
             # While the trees offer only a few rows, a query goes on ascending before it looks at them.
-            is_due = (depths < 0) | ((wider_high - wider_low).mean(axis=0) >= k / 2)
-            for due in np.flatnonzero(is_due):
-                candidates[active[due]].add(self._rows.take(ranges(firsts[due], lengths[due])))
+            is_due = self._may_stop(to_beat[active], depths) | ((wider_high - wider_low).mean(axis=0) >= k / 2)
+            for due, query in zip(np.flatnonzero(is_due), active[is_due]):
+                candidates[query].add(self._rows.take(ranges(firsts[due], lengths[due])))
+                to_beat[query] = candidates[query].to_beat
             low[:, active[is_due]], high[:, active[is_due]] = wider_low[:, is_due], wider_high[:, is_due]
 
-            to_beat = np.array([candidates[query].to_beat for query in active])
-            goes_on = (depths >= 0) & ~(is_due & self._is_sure(to_beat, depths + 1))
+            goes_on = ~self._may_stop(to_beat[active], depths)
             active, depths = active[goes_on], depths[goes_on]
 
         self.rows_scored += sum(np.count_nonzero(found.seen) for found in candidates)
@@ -130,10 +134,10 @@ class PrefixForest:
         """Inner products in double precision. Each is summed from left to right, so equal vectors tie exactly."""
         return np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
 
-    def _is_sure(self, cosines: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """Whether a row at such an angle shares a prefix of that depth in some tree often enough."""
+    def _may_stop(self, cosines: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Whether no row is left, or one at such an angle shares a longer prefix in some tree often enough."""
         same_bit = 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi
-        return 1 - (1 - same_bit**depths) ** self._settings.trees >= self._settings.recall
+        return (depths < 0) | (1 - (1 - same_bit ** (depths + 1)) ** self._settings.trees >= self._settings.recall)
 
 
 class _Candidates:
@@ -142,11 +146,11 @@ class _Candidates:
     They compete in single precision, so every row within the rounding error of the k-th stays.
     """
 
-    def __init__(self, scaled: np.ndarray, direction: np.ndarray, k: int):
+    def __init__(self, scaled: np.ndarray, direction: np.ndarray, k: int, least: float):
         self._scaled, self._direction, self._k = scaled, direction, k
         self._rounding = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
         self._cosines = np.empty(0, np.float32)
-        self.rows, self.seen, self.to_beat = np.empty(0, np.intp), np.zeros(len(scaled), bool), -math.inf
+        self.rows, self.seen, self.to_beat = np.empty(0, np.intp), np.zeros(len(scaled), bool), least - self._rounding
 
     def add(self, rows: np.ndarray) -> None:
         """Score those of the rows that are new."""
@@ -157,6 +161,6 @@ class _Candidates:
         scored = (self._scaled.take(some, axis=0) @ self._direction for some in pieces)
         cosines = np.concatenate([self._cosines, *scored])
         if len(cosines) >= self._k:
-            self.to_beat = np.partition(cosines, -self._k)[-self._k] - self._rounding
+            self.to_beat = max(self.to_beat, np.partition(cosines, -self._k)[-self._k] - self._rounding)
         close = np.flatnonzero(cosines >= self.to_beat)
         self.rows, self._cosines = np.concatenate([self.rows, new])[close], cosines[close]

@@ -2,26 +2,35 @@
 
 Vectors are dealt to shards by a hash of their id, so a vector that many rows share is no hot key. A
 task indexes one shard and answers one block of queries, and Spark merges the answers.
+
+The shards are searched in waves of growing size. Each query takes its k-th best score so far along as
+a floor, so later shards skip more rows and return only what can still enter the result. A query's
+answers then grow with the logarithm of the number of shards, not with that number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfledger.llm.length_classes import LengthClasses, ShardIndex
 from shelfledger.llm.support import each_below, prepare_python_tasks
+from shelfledger.runtime import materialize
 
 _TILE = ("dimensions", "shard", "block")
 # Tiles are small but slow, so each gets a task. Beyond this many, a task works off several in turn.
 _MOST_TASKS = 100_000
+# Each wave takes the number of searched shards to this multiple.
+_WAVE_GROWTH = 4
+# Fewer queries than this aren't worth another copy of a shard and its index.
+_SMALL_BLOCK = 512
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -51,38 +60,66 @@ def search_in_blocks(
     if k < 1:
         raise ValueError("A search must ask for at least one neighbour.")
     prepare_python_tasks(vectors.sparkSession)
-    counts = {
-        "shard": max(1, math.ceil(vectors.count() / shard_rows)),
-        "block": max(1, math.ceil(queries.count() / block_queries)),
-    }
-    tasks = min(2 * math.prod(counts.values()), _MOST_TASKS)
+    shards, n_queries = max(1, math.ceil(vectors.count() / shard_rows)), max(1, queries.count())
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score_type})
 
-    def tiled(rows: DataFrame, own: str, facing: str) -> DataFrame:
-        dealt = rows.withColumns({"dimensions": F.size("embedding"), own: F.pmod(F.xxhash64("vec_id"), counts[own])})
-        return dealt.withColumn(facing, each_below(counts[facing])).repartition(tasks, *_TILE)
-
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
             return schema.empty_table()
-        (ids, matrix), (query_ids, query_matrix) = _in_id_order(shard), _in_id_order(block)
+        (shard, matrix), (block, query_matrix) = _in_id_order(shard), _in_id_order(block)
+        floors = block["floor"].fill_null(-math.inf).to_numpy()
         # One more than k, since the query's own row may be among them.
-        rows, scores = zip(*LengthClasses(matrix, build_index).search(query_matrix, k + 1))
-        askers = np.repeat(query_ids, [len(found) for found in rows])
-        return pa.table([askers, ids[np.concatenate(rows)], np.concatenate(scores)], schema=schema)
+        rows, scores = zip(*LengthClasses(matrix, build_index).search(query_matrix, k + 1, floors))
+        askers = np.repeat(block["vec_id"].to_numpy(), [len(found) for found in rows])
+        return pa.table([askers, shard["vec_id"].take(np.concatenate(rows)), np.concatenate(scores)], schema=schema)
+
+    def search(wave: range, asking: DataFrame) -> DataFrame:
+        # Every block costs a copy of the vectors, so blocks are only cut smaller for cores that would idle.
+        blocks = max(math.ceil(n_queries / block_queries), min(cores // len(wave), n_queries // _SMALL_BLOCK))
+        tasks = min(2 * len(wave) * blocks, _MOST_TASKS)
+        indexed = vectors.withColumn("shard", _deal(shards) - wave.start).where(f"shard between 0 and {len(wave) - 1}")
+        tiles = _tiles(indexed.withColumn("block", each_below(blocks)), tasks)
+        facing = _tiles(asking.withColumn("block", _deal(blocks)).withColumn("shard", each_below(len(wave))), tasks)
+        return tiles.cogroup(facing).applyInArrow(answer, from_arrow_schema(schema)).where("vec_id <> query_id")
+
+    first_wave, *later_waves = _waves(shards)
+    best = _best(search(first_wave, queries.withColumn("floor", F.lit(-math.inf))), k)
+    for wave in later_waves:
+        best = materialize(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id as vec_id", "double(score) as floor")
+        best = _best(best.drop("rank").unionByName(search(wave, queries.join(floors, "vec_id", "left"))), k)
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    first, end = 0, _WAVE_GROWTH
+    while first < shards:
+        yield range(first, min(end, shards))
+        first, end = end, end * _WAVE_GROWTH
+
+
+def _deal(piles: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), piles)
+
+
+def _tiles(rows: DataFrame, tasks: int) -> GroupedData:
+    # Queries and vectors often come from one table. Naming the columns anew lets Spark tell the two apart.
+    sized = rows.toDF(*rows.columns).withColumn("dimensions", F.size("embedding"))
+    return sized.repartition(tasks, *_TILE).groupBy(*_TILE)
+
 
-    tiles = tiled(vectors, "shard", "block").groupBy(*_TILE).cogroup(tiled(queries, "block", "shard").groupBy(*_TILE))
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = tiles.applyInArrow(answer, from_arrow_schema(schema)).where("vec_id <> query_id")
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_id_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, ascending, and a matrix of their vectors."""
+def _in_id_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One row for each id, ascending, with the vectors apart as a matrix."""
     matrix = pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1)
     all_ids = rows["vec_id"].to_numpy()
     ids, chosen = np.unique(all_ids, return_index=True)
     if len(ids) < len(all_ids):
         order = np.lexsort((*matrix.T[::-1], all_ids))
         chosen = order[np.searchsorted(all_ids[order], ids)]
-    return ids, matrix[chosen]
+    return rows.drop_columns("embedding").take(chosen), matrix[chosen]

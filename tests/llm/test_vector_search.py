@@ -41,13 +41,15 @@ def brute_force(matrix: np.ndarray, queries: range, k: int) -> list[tuple]:
 
 
 SHAPES = ["even", "clustered", "uneven lengths", "many copies"]
+INDEXES = [partial(PrefixForest, settings=ForestSettings()), partial(MetricTree, settings=TreeSettings(16))]
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_the_forest_reaches_its_recall_with_true_scores(spark, shape):
+@pytest.mark.parametrize("shard_rows", [2_000, 150], ids=["one wave", "three waves"])
+def test_the_forest_reaches_its_recall_with_true_scores(spark, shape, shard_rows):
     matrix = cloud(shape, 3_000).astype(np.float64)
     vectors = table_of(spark, VECTORS, enumerate(matrix.tolist()))
-    settings = ForestSettings(shard_rows=2_000, block_queries=50)
+    settings = ForestSettings(shard_rows=shard_rows, block_queries=50)
     found = tuples(approximate_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, settings))
     expected = brute_force(matrix, range(0, 3_000, 20), 20)
 
@@ -58,10 +60,11 @@ def test_the_forest_reaches_its_recall_with_true_scores(spark, shape):
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_the_tree_is_exact(spark, shape):
+@pytest.mark.parametrize("shard_rows", [600, 75], ids=["one wave", "three waves"])
+def test_the_tree_is_exact(spark, shape, shard_rows):
     matrix = cloud(shape, 1_500, 6)
     vectors = table_of(spark, VECTORS, enumerate(matrix.tolist()))
-    settings = TreeSettings(leaf_entries=4, fan_out=4, shard_rows=600, block_queries=30)
+    settings = TreeSettings(leaf_entries=4, fan_out=4, shard_rows=shard_rows, block_queries=30)
     # So coarse a scale makes many scores tie.
     found = exact_neighbours(vectors, vectors.where("vec_id % 25 = 0"), 10, scale=2, settings=settings)
     assert tuples(found) == brute_force(np.floor(2 * matrix).astype(np.int64), range(0, 1_500, 25), 10)
@@ -75,9 +78,23 @@ def test_both_indexes_skip_most_rows_of_clustered_data():
         assert index.rows_scored < 0.25 * 50 * len(matrix)
 
 
-@pytest.mark.parametrize(
-    "build", [partial(PrefixForest, settings=ForestSettings()), partial(MetricTree, settings=TreeSettings(16))]
-)
+@pytest.mark.parametrize("build", INDEXES)
+def test_a_floor_from_other_shards_saves_work_and_answers(build):
+    matrix = cloud("clustered", 16_000)
+    matrix = np.floor(1024 * matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.int64)
+    # The shard has fewer than k rows of each cluster, so on its own it must look into the others.
+    k, queries, shard = 150, matrix[-50:], matrix[:2_000]
+    floors = np.sort(queries @ matrix[2_000:].T, axis=1)[:, -k]
+    alone, informed = build(shard), build(shard)
+    assert all(len(rows) == k for rows, _ in alone.search(queries, k))
+
+    found = [rows for rows, _ in informed.search(queries, k, floors)]
+    wanted = [np.flatnonzero(shard @ query >= floor) for query, floor in zip(queries, floors)]
+    assert np.concatenate(list(map(np.isin, wanted, found))).mean() >= 0.95
+    assert sum(map(len, found)) < 0.25 * 50 * k and informed.rows_scored < 0.5 * alone.rows_scored
+
+
+@pytest.mark.parametrize("build", INDEXES)
 def test_one_very_long_vector_keeps_no_index_from_skipping_rows(build):
     matrix = cloud("clustered", 4_000)
     matrix = np.floor(1024 * matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.int64)
@@ -110,6 +127,13 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_query_has_no_floor_until_it_has_k_answers(spark):
+    vectors = table_of(spark, VECTORS, [(n, [1, -n]) for n in range(1, 9)])
+    query, expected = vectors.where("vec_id = 1"), [(1, 9 - n, n, 1 + n) for n in range(8, 1, -1)]
+    assert tuples(approximate_neighbours(vectors, query, 10, ForestSettings(shard_rows=1))) == expected
+    assert tuples(exact_neighbours(vectors, query, 10, 1, TreeSettings(shard_rows=1))) == expected
+
+
 def test_large_scores_are_exact_up_to_the_limit(spark):
     vectors = table_of(spark, VECTORS, [(1, [2.0**31, 1]), (2, [2.0**31, 2]), (3, [2.0**31, 3]), (4, [1e30, 0])])
     found = exact_neighbours(vectors, vectors.where("vec_id = 1"), 3, scale=1)
