@@ -51,8 +51,9 @@ def mix_sources(
 
     A source is read in the order of those two columns. It ends within half a document of its budget.
     `tokens` gives a document's size and defaults to its words. Every document counts as at least one
-    token, also a null or empty one. Null is a source like any other. Rows that share a source and id,
-    null too, all count and are taken or left together. The partitioning affects nothing.
+    token, also a null or empty one. Null is a source like any other. Rows that share a source and id
+    all count and are taken or left together; without an id, the text stands in for it. The partitioning
+    affects nothing.
 
     No text moves, so the uses of a document lie side by side. For training, see `mix_in_reading_order`.
     """
@@ -72,7 +73,7 @@ def mix_in_reading_order(
     name, block = spare_name(docs, "use"), spare_name(docs, "block")
     use = F.col(name)
     dealt = _with_uses(docs, settings, tokens, name).withColumn(block, use["block_order"]).hint("rebalance", block)
-    return dealt.sortWithinPartitions(use["progress"], block, F.xxhash64(block, "doc_id")).drop(name, block)
+    return dealt.sortWithinPartitions(use["progress"], block, _draw(docs, F.col(block))).drop(name, block)
 
 
 def mixture_weights(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None) -> DataFrame:
@@ -108,7 +109,7 @@ def find_exponent(tokens: np.ndarray, sources: np.ndarray, settings: MixSettings
 
 def _with_uses(docs: DataFrame, settings: MixSettings, tokens: Column | None, use_name: str) -> DataFrame:
     """One row per use, with a struct of its `epoch`, `block_order` and `progress` from 0 to 1 through its source."""
-    stratum, draw = F.struct("source"), F.xxhash64(F.lit(settings.seed), "doc_id")
+    stratum, draw = F.struct("source"), _draw(docs, F.lit(settings.seed))
     sizes = materialize(docs.select(stratum.alias("stratum"), draw.alias("draw"), _size(tokens).alias("tokens")))
     weights = mixture_weights(sizes.select("stratum.source", "tokens"), settings, F.col("tokens"))
     budgets = weights.select(
@@ -147,6 +148,12 @@ def _size(tokens: Column | None) -> Column:
     return F.greatest(counted.cast("long"), F.lit(1))
 
 
+def _draw(docs: DataFrame, seed: Column) -> Column:
+    """A random number for each document. Were it the same for all null ids, they would be one indivisible block."""
+    stand_in = [F.when(F.isnull("doc_id"), F.col("text"))] if "text" in docs.columns else []
+    return F.xxhash64(seed, "doc_id", *stand_in)
+
+
 def _block_order(seed: int, plan: Column, epoch: Column, draw: Column) -> Column:
     """A sort key that puts the blocks of a source in another order in every epoch."""
     return F.xxhash64(F.lit(seed), plan["stratum"], epoch, F.pmod(draw, plan["blocks"]))

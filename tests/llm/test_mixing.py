@@ -88,6 +88,12 @@ def test_odd_rows_count_and_other_columns_stay(spark):
     assert tuples(mixed) == tuples(docs.union(docs)) == tuples(mix_in_reading_order(docs, MixSettings(budget_share=2)))
 
 
+def test_sources_without_ids_meet_their_budgets(spark):
+    rows = [(None, f"word{number}", "web" if number < 900 else "books") for number in range(1_100)]
+    mixed = mix_sources(documents(spark, rows), MixSettings(target_entropy=1, block_documents=10))
+    assert tuples(mixed.groupBy("source").count()) == [("books", 550), ("web", 550)]
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert tuples(mix_sources(documents(spark, []))) == tuples(mix_in_reading_order(documents(spark, []))) == []
 
