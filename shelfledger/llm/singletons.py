@@ -2,12 +2,13 @@
 
 Asking for the single occurrences instead of the repeated ones lets a task forward one record for a
 fingerprint that it has seen many times, so a passage in every third document is no hot key. Records
-travel as arrays, one row per chunk of text and bucket, which costs a fraction of a row each.
+travel as arrays, one row per bucket, which costs a fraction of a row each. The more buckets a corpus
+needs, the more records a task gathers before it deals them, so that those arrays stay long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from shelfledger.llm.words import starts_run
 
 RECORDS_PER_BUCKET = 1_000_000
+# A task deals its records once it has this many for each bucket, or about 50 MB of them.
+_RECORDS_PER_ROW = 128
+_MOST_GATHERED = 2_000_000
 _REPEATED = -1
 
 
@@ -45,9 +49,7 @@ def single_places(
     buckets = max(4 * rows.sparkSession.sparkContext.defaultParallelism, expected_records // RECORDS_PER_BUCKET)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in fingerprints(batch):
-                yield _by_bucket(_once_each(found), buckets)
+        return deal_to_buckets((found for batch in batches for found in fingerprints(batch)), buckets)
 
     return (
         rows.mapInArrow(deal, f"bucket long, value array<{value_type}>, owner array<long>, place array<int>")
@@ -59,6 +61,26 @@ def single_places(
     )
 
 
+def deal_to_buckets(parts: Iterable[Fingerprints], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The rows that one task sends for its fingerprints: a `bucket`, and lists of `value`, `owner` and `place`."""
+    for some in _gathered(parts, min(buckets * _RECORDS_PER_ROW, _MOST_GATHERED)):
+        found = some[0] if len(some) == 1 else Fingerprints(*map(np.concatenate, zip(*some)))
+        yield _by_bucket(_once_each(found), buckets)
+
+
+def _gathered(parts: Iterable[Fingerprints], records: int) -> Iterator[list[Fingerprints]]:
+    """Consecutive parts in lists of at least so many records, but for the last."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part.route)
+        if count >= records:
+            yield held
+            held, count = [], 0
+    if count:
+        yield held
+
+
 def _once_each(found: Fingerprints) -> Fingerprints:
     """Keep one record of each fingerprint, in the given order, and mark it if there were more."""
     order = np.argsort(found.route)
