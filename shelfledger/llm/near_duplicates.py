@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.hyperminhash import REGISTERS, Banding, ShingleSets, estimate_similarities
-from shelfledger.llm.singletons import Fingerprints, single_places
+from shelfledger.llm.singletons import Fingerprints, single_occurrences
 from shelfledger.llm.support import each_below, filter_by_id, prepare_python_tasks
 from shelfledger.llm.words import binary_array, binary_values, chunks, offsets_of
 from shelfledger.operators.components import connect_edges
@@ -163,8 +163,9 @@ def _without_loners(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -
     A shingle that only one document has is in none of its intersections but in all of its unions.
     """
     expected = meetings.agg(F.sum("n_shingles")).first()[0] or 0
-    singles = single_places(sets.drop("registers").join(meetings, "doc_id", "semi"), _shingle_fingerprints, expected)
-    counted = meetings.join(singles.selectExpr("owner as doc_id", "size(places) as private"), "doc_id", "left")
+    shingles = sets.drop("registers").join(meetings, "doc_id", "semi")
+    singles = single_occurrences(shingles, _shingle_fingerprints, expected).groupBy(F.col("owner").alias("doc_id"))
+    counted = meetings.join(singles.agg(F.count("*").alias("private")), "doc_id", "left")
     smallest = materialize(meetings.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
     most_common = F.col("n_shingles") - F.zeroifnull("private")
     least_union = F.greatest("n_shingles", F.col("smallest") + F.zeroifnull("private"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfledger.llm.singletons import Fingerprints, single_places
+from shelfledger.llm.singletons import Fingerprints, single_occurrences
 from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.words import Words, chunks, ranges
 from shelfledger.runtime import materialize
@@ -67,14 +67,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES
 
     # Short hashes do for anchors: one that only seems shared has its windows compared in vain.
-    anchors = materialize(single_places(texts, cover.hash_anchors, int(words * cover.density), "int"))
+    anchors = single_occurrences(texts, cover.hash_anchors, int(words * cover.density), "int")
     # Both uses of this join read the same shuffle, so the texts move once.
-    anchored = texts.join(anchors.withColumnRenamed("places", "single_anchors"), "owner", "left")
-    windows = single_places(anchored, cover.hash_windows, words).withColumnRenamed("places", "single_windows")
+    anchored = texts.join(materialize(_places_by_owner(anchors, "single_anchors")), "owner", "left")
+    windows = _places_by_owner(single_occurrences(anchored, cover.hash_windows, words), "single_windows")
     cut = anchored.join(windows, "owner", "left").mapInArrow(cover.cut, from_arrow_schema(_RESULT))
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
+def _places_by_owner(occurrences: DataFrame, name: str) -> DataFrame:
+    """One list per text. Its places lie all over the buckets, so lists made before the shuffle would save nothing."""
+    return occurrences.repartition("owner").groupBy("owner").agg(F.collect_list("place").alias(name))
+
+
 @dataclass(frozen=True)
 class _Cover:
     """The three passes over the texts for one window length. Words are numbered through a whole chunk."""

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfledger.llm.words import starts_run
 
@@ -35,13 +34,13 @@ class Fingerprints(NamedTuple):
     place: np.ndarray
 
 
-def single_places(
+def single_occurrences(
     rows: DataFrame,
     fingerprints: Callable[[pa.RecordBatch], Iterator[Fingerprints]],
     expected_records: int,
     value_type: str = "bigint",
 ) -> DataFrame:
-    """Per `owner`, the `places` whose fingerprint occurs nowhere else. An owner without any has no row.
+    """The `owner` and `place` of each fingerprint that occurs nowhere else.
 
     `expected_records` only sizes the buckets. A single occurrence is missed if its value equals another
     in its bucket by chance: for one in 10^13 as `bigint` and one in 4,000 as `int`, at any corpus size.
@@ -51,14 +50,8 @@ def single_places(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return deal_to_buckets((found for batch in batches for found in fingerprints(batch)), buckets)
 
-    return (
-        rows.mapInArrow(deal, f"bucket long, value array<{value_type}>, owner array<long>, place array<int>")
-        .groupBy("bucket")
-        .applyInArrow(_singles_of_bucket, "owner long, places array<int>")
-        .repartition("owner")
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_list("places")).alias("places"))
-    )
+    dealt = rows.mapInArrow(deal, f"bucket long, value array<{value_type}>, owner array<long>, place array<int>")
+    return dealt.groupBy("bucket").applyInArrow(_singles_of_bucket, "owner long, place int")
 
 
 def deal_to_buckets(parts: Iterable[Fingerprints], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -106,7 +99,7 @@ def _singles_of_bucket(records: pa.Table) -> pa.Table:
     single = np.zeros(len(order), bool)
     single[order] = is_first & np.append(is_first[1:], True)
     single &= place != _REPEATED
-    return pa.table(_lists_by(owner[single], place[single]), ["owner", "places"])
+    return pa.table({"owner": owner[single], "place": place[single]})
 
 
 def _lists_by(key: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from shelfledger.llm.singletons import Fingerprints, deal_to_buckets, single_places
+from shelfledger.llm.singletons import Fingerprints, deal_to_buckets, single_occurrences
 from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.words import scramble
 
@@ -31,8 +31,8 @@ def test_the_number_of_buckets_changes_no_result(spark, expected_records):
     expected = {(owner, place) for own in given for _, value, owner, place in zip(*own) if uses[value] == 1}
 
     owners = spark.range(100, numPartitions=3)
-    found = single_places(owners, lambda batch: (given[n] for n in batch["id"].to_pylist()), expected_records)
-    assert sorted((owner, place) for owner, places in found.collect() for place in places) == sorted(expected)
+    found = single_occurrences(owners, lambda batch: (given[n] for n in batch["id"].to_pylist()), expected_records)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_rows_stay_long_where_buckets_outnumber_the_records_of_a_chunk():
