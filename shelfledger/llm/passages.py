@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfledger.llm.singletons import Fingerprints, single_occurrences
+from shelfledger.llm.repeats import repeated_stretches
+from shelfledger.llm.singletons import Fingerprints
 from shelfledger.llm.support import prepare_python_tasks
 from shelfledger.llm.words import Words, chunks, ranges
+from shelfledger.operators.lookup import join_summary
 from shelfledger.runtime import materialize
 
 # The perfect difference covers, by period.
@@ -49,12 +52,13 @@ _RESULT = pa.schema(
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, single_spaced: bool = False) -> DataFrame:
     """Cut every word that lies in a run of `window` words which also starts elsewhere, in any document.
 
     All occurrences go, the first too, and windows are judged on the input. The result has a row for
     each input row: `doc_id`, the remaining `text`, `n_words`, `n_removed` and `removed_spans`. A span
-    takes the white space after it along; all other white space stays.
+    takes the white space after it along; all other white space stays. With `single_spaced`, the text
+    is instead the remaining words joined by one space.
 
     A null text stays null and has no words. A text shorter than the window stays whole. Repeated rows
     are copies of each other. Ids may be null or shared, and other columns are ignored.
@@ -64,20 +68,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     prepare_python_tasks(docs.sparkSession)
     cover = _Cover(window)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("owner"))
-    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _USUAL_WORD_BYTES
+    copies, distinct_bytes = _whole_copies(texts)
+    words = distinct_bytes // _USUAL_WORD_BYTES
 
+    # All three passes read the same shuffle, so the texts move once.
+    marked = texts.join(copies.hint("shuffle_hash"), "owner", "left")
+    distinct = marked.where("is_first_copy is not false")
     # Short hashes do for anchors: one that only seems shared has its windows compared in vain.
-    anchors = single_occurrences(texts, cover.hash_anchors, int(words * cover.density), "int")
-    # Both uses of this join read the same shuffle, so the texts move once.
-    anchored = texts.join(materialize(_places_by_owner(anchors, "single_anchors")), "owner", "left")
-    windows = _places_by_owner(single_occurrences(anchored, cover.hash_windows, words), "single_windows")
-    cut = anchored.join(windows, "owner", "left").mapInArrow(cover.cut, from_arrow_schema(_RESULT))
+    anchors = repeated_stretches(distinct, cover.hash_anchors, int(words * cover.density), cover.period, np.int32)
+    anchored = texts.join(anchors.hint("shuffle_hash"), "owner")
+    windows = repeated_stretches(anchored, cover.hash_windows, words, window)
+    judged = marked.join(windows.hint("shuffle_hash"), "owner", "left")
+    cut = judged.mapInArrow(partial(cover.cut, single_spaced=single_spaced), from_arrow_schema(_RESULT))
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _places_by_owner(occurrences: DataFrame, name: str) -> DataFrame:
-    """One list per text. Its places lie all over the buckets, so lists made before the shuffle would save nothing."""
-    return occurrences.repartition("owner").groupBy("owner").agg(F.collect_list("place").alias(name))
+def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each `owner` whose whole text occurs again, with `is_first_copy`; and the size of all distinct texts.
+
+    All windows of such a text repeat, so one copy is hashed, and only for the sake of other texts.
+    """
+    content = {"digest": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text"), "size": F.octet_length("text")}
+    digests = materialize(texts.withColumns(content).select("owner", *content))
+    groups = digests.groupBy(*content).agg(F.count("*").alias("copies"), F.min("owner").alias("first_owner"))
+    copied = join_summary(digests, groups.where("copies > 1").drop("copies"), list(content))
+    copies = copied.selectExpr("owner", "owner = first_owner as is_first_copy").distinct()
+    return copies, groups.agg(F.sum("size")).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -101,37 +117,45 @@ class _Cover:
 
     def hash_anchors(self, batch: pa.RecordBatch) -> Iterator[Fingerprints]:
         for rows, words in _split(batch):
-            anchors = self._anchors(words)
-            hashes = words.run_hashes(anchors, self.anchor_length)
-            yield Fingerprints(hashes, (hashes >> np.uint64(32)).astype(np.int32), *_locate(rows, words, anchors))
+            texts, places = self._anchors(words)
+            hashes = words.run_hashes(words.bounds[texts] + places, self.anchor_length)
+            value = (hashes >> np.uint64(32)).astype(np.int32)
+            yield Fingerprints(hashes, value, rows["owner"].to_numpy()[texts], places)
 
     def hash_windows(self, batch: pa.RecordBatch) -> Iterator[Fingerprints]:
         for rows, words in _split(batch):
-            windows = self._extend_shared_anchors(rows, words)
+            texts, places = self._extend_shared_anchors(rows, words)
+            windows = words.bounds[texts] + places
             route, value = (words.run_hashes(windows, self.window, variant) for variant in (0, 1))
-            yield Fingerprints(route, value.view(np.int64), *_locate(rows, words, windows))
+            yield Fingerprints(route, value.view(np.int64), rows["owner"].to_numpy()[texts], places)
 
-    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(self, batches: Iterator[pa.RecordBatch], single_spaced: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words in _split(batch):
-                repeated = _without(self._extend_shared_anchors(rows, words), rows["single_windows"], words)
-                yield _cut_spans(rows, words, *_merge(words, repeated, repeated + self.window))
+                yield _cut_spans(rows, words, *self._repeated_spans(rows, words), single_spaced)
 
-    def _anchors(self, words: Words) -> np.ndarray:
-        """The first word of every anchor. Texts without a whole window have none."""
+    def _anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The text of every anchor and its place there. Texts without a whole window have none."""
+        cover = np.array(DIFFERENCE_COVERS[self.period])
         room = np.where(words.counts >= self.window, words.counts - self.anchor_length + 1, 0)
-        firsts = ranges(words.bounds[:-1], room)
-        in_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
-        return firsts[in_cover[(firsts - np.repeat(words.bounds[:-1], room)) % self.period]]
-
-    def _extend_shared_anchors(self, rows: pa.RecordBatch, words: Words) -> np.ndarray:
-        """The first word of every window that holds an anchor which also occurs elsewhere."""
-        shared = _without(self._anchors(words), rows["single_anchors"], words)
-        owners = words.owners[shared]
-        earliest = np.maximum(shared - self.period + 1, words.bounds[owners])
-        latest = np.minimum(shared, words.bounds[owners + 1] - self.window)
-        firsts, ends = _merge(words, earliest, latest + 1)
-        return ranges(firsts, ends - firsts)
+        places = np.add.outer(np.arange(0, room.max(), self.period), cover).ravel()
+        counts = np.searchsorted(places, room)
+        return np.repeat(np.arange(len(room)), counts), places[ranges(np.zeros_like(counts), counts)]
+
+    def _extend_shared_anchors(self, rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The text and place of every window that holds an anchor which also occurs elsewhere."""
+        texts, firsts, lasts = _listed_stretches(rows)
+        earliest = np.maximum(firsts - self.period + 1, 0)
+        counts = np.minimum(lasts, words.counts[texts] - self.window) + 1 - earliest
+        return np.repeat(texts, counts), ranges(earliest, counts)
+
+    def _repeated_spans(self, rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the end of every span to cut, in order."""
+        is_copy = rows["is_first_copy"].is_valid().to_numpy(zero_copy_only=False) & (words.counts >= self.window)
+        texts, firsts, lasts = _listed_stretches(rows)
+        firsts, ends = ((words.bounds[texts] + edge)[~is_copy[texts]] for edge in (firsts, lasts + self.window))
+        firsts, ends = np.append(firsts, words.bounds[:-1][is_copy]), np.append(ends, words.bounds[1:][is_copy])
+        return np.sort(firsts), np.sort(ends)
 
 
 def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -139,30 +163,17 @@ def _split(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
         yield batch[part], Words.of(batch["text"][part])
 
 
-def _locate(rows: pa.RecordBatch, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The owner of each chosen word and its place there."""
-    texts = words.owners[chosen]
-    return rows["owner"].to_numpy()[texts], chosen - words.bounds[texts]
-
-
-def _without(chosen: np.ndarray, places: pa.Array, words: Words) -> np.ndarray:
-    """The chosen words that aren't at any of the places listed for their text."""
-    listed = np.zeros(len(words), bool)
-    text_firsts = np.repeat(words.bounds[:-1], pc.list_value_length(places).fill_null(0).to_numpy())
-    listed[text_firsts + pc.list_flatten(places).to_numpy()] = True
-    return chosen[~listed[chosen]]
-
-
-def _merge(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join ascending ranges of words that touch or overlap within one text."""
-    opens = np.ones(len(firsts), bool)
-    opens[1:] = (firsts[1:] > ends[:-1]) | (np.diff(words.owners[firsts]) != 0)
-    return firsts[opens], ends[np.roll(opens, -1)]
+def _listed_stretches(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each stretch, and its first and last place there."""
+    texts = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["firsts"]).fill_null(0).to_numpy())
+    return texts, pc.list_flatten(rows["firsts"]).to_numpy(), pc.list_flatten(rows["lasts"]).to_numpy()
 
 
-def _cut_spans(rows: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _cut_spans(
+    rows: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray, single_spaced: bool
+) -> pa.RecordBatch:
     texts = rows["text"].cast(pa.binary()).to_pylist()
-    owners = words.owners[firsts]
+    owners = np.searchsorted(words.bounds, firsts, "right") - 1
     span_bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     starts = np.append(words.starts, len(words.data))
     cut_from, cut_to = ((starts[edge] - words.text_starts[owners]).tolist() for edge in (firsts, ends))
@@ -170,7 +181,21 @@ def _cut_spans(rows: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.
         own = slice(span_bounds[row], span_bounds[row + 1])
         kept = zip([0, *cut_to[own]], [*cut_from[own], None])
         texts[row] = b"".join(texts[row][start:end] for start, end in kept)
+    left = _single_spaced(pa.array(texts, pa.binary())) if single_spaced else texts
     spans = pa.StructArray.from_arrays([firsts - words.bounds[owners], ends - firsts], ["first_word", "n_words"])
     removed = np.bincount(owners, ends - firsts, len(texts)).astype(np.int64)
     span_lists = pa.ListArray.from_arrays(pa.array(span_bounds, pa.int32()), spans)
-    return pa.record_batch([rows["doc_id"], texts, words.counts, removed, span_lists], schema=_RESULT)
+    return pa.record_batch([rows["doc_id"], left, words.counts, removed, span_lists], schema=_RESULT)
+
+
+def _single_spaced(texts: pa.Array) -> pa.Array:
+    """The words of each text joined by one space."""
+    validity, offsets, data = pc.ascii_trim_whitespace(texts.view(pa.string())).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(data, np.uint8, offsets[-1]).copy()
+    data[(data >= 0x09) & (data <= 0x0D)] = 0x20
+    is_space = data == 0x20
+    doubled = np.flatnonzero(is_space[:-1] & is_space[1:])
+    offsets = (offsets - np.searchsorted(doubled, offsets)).astype(np.int32)
+    buffers = [validity, pa.py_buffer(offsets), pa.py_buffer(np.delete(data, doubled))]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)

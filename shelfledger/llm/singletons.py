@@ -56,11 +56,16 @@ def single_occurrences(
 
 def deal_to_buckets(parts: Iterable[Fingerprints], buckets: int) -> Iterator[pa.RecordBatch]:
     """The rows that one task sends for its fingerprints: a `bucket`, and lists of `value`, `owner` and `place`."""
-    for some in _gathered(parts, min(buckets * _RECORDS_PER_ROW, _MOST_GATHERED)):
-        found = some[0] if len(some) == 1 else Fingerprints(*map(np.concatenate, zip(*some)))
+    for found in gather_for_dealing(parts, buckets):
         yield _by_bucket(_once_each(found), buckets)
 
 
+def gather_for_dealing(parts: Iterable[Fingerprints], buckets: int) -> Iterator[Fingerprints]:
+    """Join consecutive parts until they fill a long row for each bucket."""
+    for some in _gathered(parts, min(buckets * _RECORDS_PER_ROW, _MOST_GATHERED)):
+        yield some[0] if len(some) == 1 else Fingerprints(*map(np.concatenate, zip(*some)))
+
+
 def _gathered(parts: Iterable[Fingerprints], records: int) -> Iterator[list[Fingerprints]]:
     """Consecutive parts in lists of at least so many records, but for the last."""
     held, count = [], 0

@@ -10,6 +10,7 @@ import pytest
 from shelfledger.llm.passages import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.builders import tuples
 from tests.llm.corpus import documents, in_order, random_words, with_clashing_columns, words_of
+from tests.scratch_space import scratch_bytes
 
 
 def cut_by_counting(rows: list[tuple], window: int) -> list[tuple]:
@@ -72,5 +73,25 @@ def test_white_space_outside_the_spans_stays(spark):
     ]
 
 
+def test_single_spacing_joins_the_remaining_words(spark):
+    texts = [" Keep\tthis a b\nc  and \v\f\r é\n", "a\r\nb c", None, "", " \n", "\x1c no\N{NO-BREAK SPACE}gap\x85 "]
+    found = remove_repeated_passages(documents(spark, list(enumerate(texts))), 3, single_spaced=True)
+    expected = ["Keep this and é", "", None, "", "", "\x1c no\N{NO-BREAK SPACE}gap\x85"]
+    assert tuples(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_whole_copies_go_and_still_count_against_other_texts(spark):
+    texts = [*["a b c d e"] * 3, "x b c d y", *["too short"] * 2, *["p q r s p q r t"] * 2]
+    rows = [*enumerate(texts), (None, "k l m"), (None, "k l m")]
+    assert cut(spark, rows, 3) == cut_by_counting(rows, 3)
+
+
+def test_a_corpus_of_copies_moves_little_more_than_its_texts(spark):
+    chance = random.Random(2)
+    texts = [" ".join(random_words(chance, 2_000)) for _ in range(200)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert scratch_bytes(spark, lambda: remove_repeated_passages(docs, 35).collect()) < 1.5 * sum(map(len, texts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut(spark, [], 35) == []
