@@ -27,6 +27,9 @@ STYLES = {
 }
 _STYLE_IDS = {name: str(number) for number, name in enumerate(STYLES, start=1)}
 
+# The markup between two plain numbers is most of a row. Its shorthand is a character that no escaped text holds.
+_NUMBER_GAP, _SHORT_GAP = f'</v></c><c s="{_STYLE_IDS["number"]}"><v>', "\x1f"
+
 # The size of the largest sheet that the format allows.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
@@ -49,11 +52,15 @@ def sheet_head(title: Column, groups: Column, labels: Column) -> Column:
 
 
 def figure_row(place: Column, name: Column, numbers: Column, is_total: Column, percent: Column | None = None) -> Column:
-    """The row at `place` below the header: a name, an array of numbers as text and perhaps a percentage."""
+    """The row at `place` below the header: a name, an array of numbers as text and perhaps a percentage.
+
+    It is in shorthand, which is cheaper to shuffle and sort, until it is `spelt_out`.
+    """
 
     def cells(look: str) -> Column:
         number, share = (f'<c s="{_STYLE_IDS[look + kind]}"><v>' for kind in ("number", "percent"))
-        figures = [number, F.array_join(numbers, f"</v></c>{number}"), "</v></c>"]
+        gap = f"</v></c>{number}".replace(_NUMBER_GAP, _SHORT_GAP)
+        figures = [number, F.array_join(numbers, gap), "</v></c>"]
         if percent is not None:
             figures += [share, percent, "</v></c>"]
         return _join(_text_cell(name, look + "name"), *figures)
@@ -61,6 +68,11 @@ def figure_row(place: Column, name: Column, numbers: Column, is_total: Column, p
     return _join('<row r="', place + LABEL_ROW, '">', F.when(is_total, cells("total_")).otherwise(cells("")), "</row>")
 
 
+def spelt_out(xml: Column) -> Column:
+    """A piece of a sheet with the shorthand of `figure_row` replaced by its markup."""
+    return F.replace(xml, F.lit(_SHORT_GAP), F.lit(_NUMBER_GAP))
+
+
 def sheet_tail(groups: Column) -> Column:
     """The end of a sheet, which merges the title and each group label over their columns."""
     last = F.size(groups) - 1

@@ -33,14 +33,33 @@ def store_report_pivot(star: Star, sales_date: date) -> DataFrame:
         .groupBy("store_id", "brand")
         .agg(sum_money("day_revenue", periods.is_day(day)).alias("day_rev"), sum_money("day_revenue").alias("mtd_rev"))
     )
-    return _pivots(star, cells.withColumn("report_date", periods.report_date)).drop("report_date")
+    cells = cells.withColumn("report_date", periods.report_date)
+    stores = materialize(star.with_store(_gather_brands(cells, "report_date", "store_id")))
+    totals = _total_rows(
+        stores.select("report_date", F.inline("sold"))
+        .groupBy("report_date", "brand")
+        .agg(sum_money("day_rev").alias("day_rev"), sum_money("mtd_rev").alias("mtd_rev"))
+    )
+    return _pivots(star, _ranked(stores, totals), totals).drop("report_date")
 
 
 def store_pivot_history(star: Star) -> DataFrame:
-    """The pivot of every calendar day of the sales history, as its `report_date`."""
-    key = ["store_id", "brand"]
-    days = star.with_brand(star.sales).groupBy(*key, "sale_date").agg(sum_money("day_revenue").alias("day_rev"))
-    return _pivots(star, _standings(days, key, star.latest_sales_date()))
+    """The pivot of every calendar day of the sales history, as its `report_date`.
+
+    A sale shows on every later day of its month. So stores are ranked by their totals alone, and their
+    figures by brand move once a month instead of once a day.
+    """
+    sales, last_date = star.with_brand(star.sales), star.latest_sales_date()
+    stores = _standings(star.with_store(_days(sales, "store_id")), ["store_id"], last_date).selectExpr(
+        "report_date", "store_id", "id_store", "store_name", "day_rev as total_day_rev", "mtd_rev as total_mtd_rev"
+    )
+    totals = _total_rows(_standings(_days(star.with_store(sales), "brand"), ["brand"], last_date))
+    rows = (
+        _ranked(stores, totals)
+        .withColumn("month", F.trunc("report_date", "month"))
+        .join(_store_months(sales, last_date).hint("merge"), ["store_id", "month"], "left")
+    )
+    return _pivots(star, rows.withColumn("sold", F.coalesce("sold", _cells_on(F.col("report_date")))), totals)
 
 
 def store_report(star: Star, sales_date: date) -> DataFrame:
@@ -111,32 +130,60 @@ def _best_first(revenue: str) -> list[Column | str]:
     return [F.desc(revenue), "store_name", "id_store"]
 
 
-def _standings(days: DataFrame, key: list[str], last_date: Column) -> DataFrame:
-    """Turn each key's `day_rev` per `sale_date` into its `day_rev` and `mtd_rev` per `report_date`.
+def _days(sales: DataFrame, *key: str) -> DataFrame:
+    return sales.groupBy(*key, "sale_date").agg(sum_money("day_revenue").alias("day_rev"))
+
+
+def _spells(days: DataFrame, key: list[str], last_date: Column) -> DataFrame:
+    """Add to each key's `day_rev` per `sale_date` its `mtd_rev`, and the date `until` which that stands.
 
     A figure stands until the key's next sale, the end of the month or `last_date`.
     """
     month = Window.partitionBy(*key, F.trunc("sale_date", "month")).orderBy("sale_date")
     until = F.least(F.lead("sale_date").over(month) - 1, F.last_day("sale_date"), last_date)
+    return days.withColumns({"mtd_rev": F.sum("day_rev").over(month).cast(SUMMED_MONEY), "until": until})
+
+
+def _standings(days: DataFrame, key: list[str], last_date: Column) -> DataFrame:
+    """Turn each key's `day_rev` per `sale_date` into its `day_rev` and `mtd_rev` per `report_date`."""
     return (
-        days.withColumns({"mtd_rev": F.sum("day_rev").over(month).cast(SUMMED_MONEY), "until": until})
+        _spells(days, key, last_date)
         .withColumn("report_date", each_day("sale_date", "until"))
         .withColumn("day_rev", F.expr("if(report_date = sale_date, day_rev, 0)"))
     )
 
 
-def _pivots(star: Star, cells: DataFrame) -> DataFrame:
-    """The pivots of `cells`, which hold `day_rev` and `mtd_rev` per report date, store and brand.
+def _store_months(sales: DataFrame, last_date: Column) -> DataFrame:
+    """One row per store and `month` with its `spells`: one per brand and day at most. One shuffle serves all steps."""
+    key = ["store_id", "month"]
+    own = sales.where("store_id is not null").withColumn("month", F.trunc("sale_date", "month")).repartition(*key)
+    spells = _spells(_days(own, *key, "brand"), [*key, "brand"], last_date)
+    spell = F.struct("brand", "day_rev", "mtd_rev", "sale_date", "until")
+    return spells.groupBy(*key).agg(F.collect_list(spell).alias("spells"))
 
-    Stores are shuffled and ranked with only the brands that they sold. The zeros are filled in last.
-    """
-    stores = materialize(star.with_store(_gather_brands(cells, "report_date", "store_id")))
-    brand_totals = (
-        stores.select("report_date", F.inline("sold"))
-        .groupBy("report_date", "brand")
-        .agg(sum_money("day_rev").alias("day_rev"), sum_money("mtd_rev").alias("mtd_rev"))
-    )
-    totals = materialize(_gather_brands(brand_totals, "report_date").withColumn("store_name", F.lit(TOTAL_ROW)))
+
+def _cells_on(day: Column) -> Column:
+    """The figures by brand that a store's `spells` give for one day of their month."""
+
+    def cell(spell: Column) -> Column:
+        day_rev = F.when(spell["sale_date"] == day, spell["day_rev"]).otherwise(0)
+        return F.struct(spell["brand"].alias("brand"), day_rev.alias("day_rev"), spell["mtd_rev"].alias("mtd_rev"))
+
+    return F.transform(F.filter("spells", lambda spell: day.between(spell["sale_date"], spell["until"])), cell)
+
+
+def _total_rows(brand_totals: DataFrame) -> DataFrame:
+    """The total row of each report date, from its `day_rev` and `mtd_rev` per brand."""
+    return materialize(_gather_brands(brand_totals, "report_date").withColumn("store_name", F.lit(TOTAL_ROW)))
+
+
+def _ranked(stores: DataFrame, totals: DataFrame) -> DataFrame:
+    rows = union_all([stores, totals]).withColumn("is_total", F.isnull("id_store"))
+    return with_position(rows, ["is_total", *_best_first("total_mtd_rev")], "position", within=["report_date"])
+
+
+def _pivots(star: Star, ranked: DataFrame, totals: DataFrame) -> DataFrame:
+    """The pivots of `ranked` rows, which come with only the brands that they `sold`. The zeros are filled in here."""
     by_revenue = F.transform("sold", lambda cell: F.struct(-cell["mtd_rev"], cell["brand"].alias("brand")))
     brand_lists = totals.select("report_date", F.sort_array(by_revenue)["brand"].alias("brands"))
     if star.brands.count() <= MAX_BROADCAST_BRANDS:
@@ -145,11 +192,8 @@ def _pivots(star: Star, cells: DataFrame) -> DataFrame:
     def by_brand(figure: str) -> Column:
         return F.transform(F.col("in_order")[figure], lambda amount: F.coalesce(amount, F.lit(0).cast(SUMMED_MONEY)))
 
-    rows = union_all([stores, totals]).withColumns(
-        {"is_total": F.isnull("id_store"), "sold": F.map_from_arrays("sold.brand", "sold")}
-    )
     return (
-        with_position(rows, ["is_total", *_best_first("total_mtd_rev")], "position", within=["report_date"])
+        ranked.withColumn("sold", F.map_from_arrays("sold.brand", "sold"))
         .join(brand_lists, "report_date")
         .withColumn("in_order", F.transform("brands", lambda brand: F.col("sold")[brand]))
         .select(

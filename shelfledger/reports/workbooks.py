@@ -1,8 +1,8 @@
 """The two-sheet report workbook, for one date or for the whole history.
 
-Spark renders every sheet row where its figures lie, and sorts the rows of each workbook into one
-task, which only zips them. A report is always one file. Stores beyond the format's last row continue
-on further tabs, which `sources.report_archive` reads as one sheet again.
+Spark renders every sheet row in shorthand where its figures lie, and sorts the rows of each workbook
+into one task, which only spells them out and zips them. A report is always one file. Stores beyond the
+format's last row continue on further tabs, which `sources.report_archive` reads as one sheet again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from shelfledger.functions.numbers import whole_units
 from shelfledger.operators.grouping import union_all
 from shelfledger.reports import layout
 from shelfledger.reports.brand import brand_report, brand_report_history
-from shelfledger.reports.sheet_xml import MAX_COLUMNS, MAX_ROWS, STYLES, figure_row, sheet_head, sheet_tail
+from shelfledger.reports.sheet_xml import MAX_COLUMNS, MAX_ROWS, STYLES, figure_row, sheet_head, sheet_tail, spelt_out
 from shelfledger.reports.store import store_pivot_history, store_report_pivot
 from shelfledger.runtime import materialize
 from shelfledger.sources.binary import write_files
@@ -85,6 +85,7 @@ def _publish(brands: DataFrame, pivots: DataFrame, output_folder: str, rows_per_
         union_all([_brand_sheet(brands, books), _store_sheets(stores, books)])
         .repartition("file_name")
         .sortWithinPartitions("file_name", "sheet_no", F.asc_nulls_last("position"))
+        .withColumn("xml", spelt_out(F.col("xml")))
         .mapInArrow(package, "file_name string, payload binary")
     )
     written = materialize(write_files(files, output_folder, "file_name"))

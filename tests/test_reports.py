@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zipfile
 from datetime import date
 from itertools import product
@@ -18,6 +19,7 @@ from shelfledger.reports.saved import total_check
 from shelfledger.reports.workbooks import publish_workbook
 from shelfledger.sources.report_archive import ReportArchive, read_report_files
 from tests.builders import star_of, tuples
+from tests.scratch_space import scratch_bytes
 
 SALES_DATE, STOCK_DATE, QUIET_DATE = date(2026, 3, 30), date(2026, 3, 29), date(2025, 6, 15)
 
@@ -77,6 +79,21 @@ def test_a_store_report_with_too_many_brands_to_broadcast_is_the_same(star, monk
     assert tuples(store.store_report(star, SALES_DATE)) == expected
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_pivot_history_holds_the_pivot_of_each_day(star):
+    history = tuples(store.store_pivot_history(star))
+    for day in (date(2026, 2, 14), SALES_DATE, date(2026, 3, 31)):
+        assert [row[1:] for row in history if row[0] == day] == tuples(store.store_report_pivot(star, day))
+
+
+def test_the_pivot_history_does_not_move_a_sale_again_for_each_later_day(spark):
+    chance = random.Random(1)
+    sales = [("2026-03-01", n, f"Brand {b}", 1, chance.randrange(10**9)) for n in range(100) for b in range(25)]
+    month = star_of(spark, [*sales, ("2026-03-31", 1, "Brand 1", 1, 1)])
+    bytes_per_cell = scratch_bytes(spark, lambda: store.store_pivot_history(month).collect()) / (31 * len(sales))
+    assert bytes_per_cell < 20
+
+
 def test_a_store_report_too_wide_for_a_sheet_fails_instead_of_dropping_brands(star, tmp_path, monkeypatch):
     monkeypatch.setattr(workbooks, "MAX_BRANDS", 2)
     with pytest.raises(ValueError, match="more than 2 brands"):
