@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import uuid
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,14 +14,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shelfledger.extracts.batch import UploadBatch
+from shelfledger.extracts.preparation import prepare_sales
+from shelfledger.operators.grouping import union_all
 from shelfledger.schemas import DIM_BRAND, DIM_STORE, FACT_SALES, FACT_STOCK, SALES, STOCK, UPLOAD_LOG
 from shelfledger.sources.database import Database, read_database_table
 from shelfledger.sources.parquet import TableFolder, UnsettledTablesError
+from shelfledger.warehouse.facts import FactUpdate
 from shelfledger.warehouse.integrity import constraint_violations
 from shelfledger.warehouse.loading import load_uploads
 from shelfledger.warehouse.migration import import_database, migrate
 from shelfledger.warehouse.tables import WAREHOUSE_TABLES, Warehouse
 from tests.builders import MORNING, batch_of, frame, sales_line, star_of, stock_line, tuples, upload
+from tests.scratch_space import scratch_bytes
 
 APRIL_FIRST = date(2026, 4, 1)
 FIRST_FILE = [sales_line(brand_name="asus", quantity="2"), sales_line(brand_name="acer", quantity="3")]
@@ -94,6 +99,60 @@ def test_a_late_line_rewrites_only_its_day_and_no_unchanged_dimension(spark, tmp
     assert tuples(warehouse.read(FACT_SALES), "id", "day_qty") == [(1, 7), (2, 1), (3, 9), (50, None)]
 
 
+def test_a_load_shuffles_stored_facts_once(spark, tmp_path):
+    facts = spark.range(1, 20_001).selectExpr(
+        "id", f"date'{APRIL_FIRST}' as sale_date", "id as store_id", "1 as brand_id", "xxhash64(id) as day_qty"
+    )
+    warehouse, batch = Warehouse(spark, tmp_path), batch_of(spark, upload(1, FIRST_FILE))
+    warehouse.populate({FACT_SALES: facts})
+    shuffled = warehouse.read(FACT_SALES).repartition("store_id")
+    one_shuffle = scratch_bytes(spark, shuffled.collect)
+    assert scratch_bytes(spark, lambda: load_uploads(warehouse, batch)) < 1.5 * one_shuffle
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("store_id", ["id", "null"])
+def test_a_merge_spreads_a_large_day_and_keeps_small_days_together(spark, store_id):
+    day = f"date_add(date'{APRIL_FIRST}', if(id < 800, 0, int(id % 20)))"
+    facts = spark.range(1_000).selectExpr("id", f"{day} as sale_date", f"{store_id} as store_id", "1 as brand_id")
+    star, batch = star_of(spark, [("2026-04-01", 11, "Dell", 1, 1)]), batch_of(spark, upload(1, [sales_line()]))
+    update = FactUpdate.of(SALES, prepare_sales(batch.lines[SALES], batch.uploads), star.stores, star.brands, 1_000)
+    merged = update.merge_into(union_all([FACT_SALES.empty(spark), facts]))
+
+    placed = tuples(merged.select(F.spark_partition_id(), "sale_date"))
+    sizes = Counter(task for task, _ in placed)
+    assert len(sizes) == 5 and max(sizes.values()) < 300
+    assert len(set(placed)) < 20 + len(sizes)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_load_copes_with_null_and_repeated_keys_and_ids(spark, tmp_path):
+    star = star_of(spark, [("2026-04-01", 11, brand, 1, 1) for brand in ("Acer", "Asus", "Dell", "HP")])
+    columns = ("id", "store_id", "brand_id", "day_qty", "uploaded_by")
+    twins = [(1, 111, 1, 10, "ana"), (2, 111, 1, 20, "ben")]
+    untouched = [(0, None, 1, 30, "cy"), (3, 111, 3, 40, None), (3, 111, 3, None, "di"), (4, 111, None, 50, "ed")]
+    stored = [*twins, *untouched, (None, 111, 4, 60, "flo")]
+    # An upload replaces even the facts that were uploaded after it.
+    usual = {"sale_date": APRIL_FIRST, "uploaded_at": MORNING + timedelta(days=1)}
+    facts = frame(spark, FACT_SALES, [usual | dict(zip(columns, row)) for row in stored])
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.populate({FACT_SALES: facts, DIM_STORE: star.stores, DIM_BRAND: star.brands})
+
+    def sent(upload_id: int, **details) -> dict:
+        lines = [sales_line(brand_name=brand, quantity=str(upload_id)) for brand in ("acer", "asus", "hp")]
+        return upload(upload_id, lines, **details)
+
+    uploads = [sent(1, uploaded_at=MORNING), sent(2, uploaded_at=MORNING, uploaded_by=None), sent(3, uploaded_at=None)]
+    load_uploads(warehouse, batch_of(spark, *uploads))
+
+    merged = tuples(warehouse.read(FACT_SALES), *columns)
+    assert Counter(merged[:6]) == Counter([(1, 111, 1, 2, None), (2, 111, 1, 2, None), *untouched])
+    assert sorted(fact[1:] for fact in merged[6:]) == [(111, 2, 2, None), (111, 4, 2, None)]
+    assert 4 < merged[6][0] < merged[7][0]
+    counts = tuples(warehouse.read(UPLOAD_LOG), "upload_id", "rows_inserted", "rows_updated")
+    assert counts == [(1, 0, 3), (2, 0, 3), (3, 2, 1)]
+
+
 def test_later_loads_give_new_ids_without_opening_other_months(spark, tmp_path):
     warehouse = stocked_warehouse(spark, tmp_path)
     load_uploads(warehouse, batch_of(spark, upload(1, [sales_line(date_text="6/1/2026")])))
