@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfledger.extracts.batch import UploadBatch
 from shelfledger.extracts.preparation import prepare_sales
 from shelfledger.operators.grouping import union_all
+from shelfledger.reports.daily import run_daily
 from shelfledger.schemas import DIM_BRAND, DIM_STORE, FACT_SALES, FACT_STOCK, SALES, STOCK, UPLOAD_LOG
 from shelfledger.sources.database import Database, read_database_table
 from shelfledger.sources.parquet import TableFolder, UnsettledTablesError
@@ -110,6 +111,20 @@ def test_a_load_shuffles_stored_facts_once(spark, tmp_path):
     assert scratch_bytes(spark, lambda: load_uploads(warehouse, batch)) < 1.5 * one_shuffle
 
 
+def test_a_daily_run_shuffles_a_corrected_snapshot_once(spark, tmp_path):
+    facts = spark.range(1, 20_001).selectExpr(
+        "id", f"date'{APRIL_FIRST}' as stock_date", "id as store_id", "1 as brand_id", "hash(id) as new_stock"
+    )
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.populate({FACT_STOCK: facts})
+    batch = batch_of(spark, upload(1, [stock_line()], STOCK, stock_date=APRIL_FIRST))
+    shuffled = warehouse.read(FACT_STOCK).repartition("store_id")
+    one_shuffle = scratch_bytes(spark, shuffled.collect)
+    used = scratch_bytes(spark, lambda: run_daily(warehouse, batch, str(tmp_path / "reports"), APRIL_FIRST))
+    assert used < 1.5 * one_shuffle
+    assert tuples(warehouse.read(FACT_STOCK).where("uploaded_by is not null"), "id", "new_stock") == [(1, 1)]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("store_id", ["id", "null"])
 def test_a_merge_spreads_a_large_day_and_keeps_small_days_together(spark, store_id):
