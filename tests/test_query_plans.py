@@ -7,8 +7,12 @@ from datetime import date
 
 import pytest
 
+from shelfledger.extracts.preparation import prepare_sales
 from shelfledger.plans import analytics, extracts, loads, quality, reports
+from shelfledger.plans.inputs import Inputs
 from shelfledger.runtime import broadcast_if_small, materialize
+from shelfledger.schemas import FACT_SALES, SALES
+from shelfledger.warehouse.facts import FactUpdate
 
 # The JVM interprets any method longer than this instead of compiling it.
 JIT_METHOD_LIMIT = 8_000
@@ -41,6 +45,16 @@ def test_a_report_lists_only_the_files_of_its_two_months(spark, small_dir):
     assert months == {"sale_month=2025-12-01", "sale_month=2026-01-01"}
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_shuffle_and_one_sort_merge_the_sales_and_order_their_files(spark, small_dir, explain):
+    inputs = Inputs(spark, small_dir)
+    star, batch = inputs.star(), inputs.batch(SALES)
+    update = FactUpdate.of(SALES, prepare_sales(batch.lines[SALES], batch.uploads), star.stores, star.brands, last_id=0)
+    plan = explain(update.merged_table.conform(update.merge_into(star.sales)).sortWithinPartitions(*FACT_SALES.key))
+    assert shuffles(plan) == len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
