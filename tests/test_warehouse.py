@@ -5,12 +5,14 @@ from __future__ import annotations
 import contextlib
 import uuid
 from collections import Counter
+from collections.abc import Callable
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfledger.extracts.batch import UploadBatch
@@ -26,7 +28,6 @@ from shelfledger.warehouse.loading import load_uploads
 from shelfledger.warehouse.migration import import_database, migrate
 from shelfledger.warehouse.tables import WAREHOUSE_TABLES, Warehouse
 from tests.builders import MORNING, batch_of, frame, sales_line, star_of, stock_line, tuples, upload
-from tests.scratch_space import scratch_bytes
 
 APRIL_FIRST = date(2026, 4, 1)
 FIRST_FILE = [sales_line(brand_name="asus", quantity="2"), sales_line(brand_name="acer", quantity="3")]
@@ -100,29 +101,33 @@ def test_a_late_line_rewrites_only_its_day_and_no_unchanged_dimension(spark, tmp
     assert tuples(warehouse.read(FACT_SALES), "id", "day_qty") == [(1, 7), (2, 1), (3, 9), (50, None)]
 
 
+def shuffles_by_table(job: Callable[[], object]) -> Counter[str]:
+    """The number of shuffles in the plans with which a job stages and writes each table."""
+    counts, save = Counter(), DataFrameWriter.parquet
+
+    def counting_save(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        counts[Path(path).name] += plan.count(" Exchange ")
+        save(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counting_save)
+        job()
+    return counts
+
+
 def test_a_load_shuffles_stored_facts_once(spark, tmp_path):
-    facts = spark.range(1, 20_001).selectExpr(
-        "id", f"date'{APRIL_FIRST}' as sale_date", "id as store_id", "1 as brand_id", "xxhash64(id) as day_qty"
-    )
-    warehouse, batch = Warehouse(spark, tmp_path), batch_of(spark, upload(1, FIRST_FILE))
-    warehouse.populate({FACT_SALES: facts})
-    shuffled = warehouse.read(FACT_SALES).repartition("store_id")
-    one_shuffle = scratch_bytes(spark, shuffled.collect)
-    assert scratch_bytes(spark, lambda: load_uploads(warehouse, batch)) < 1.5 * one_shuffle
+    warehouse, batch = stocked_warehouse(spark, tmp_path), batch_of(spark, upload(1, FIRST_FILE))
+    assert shuffles_by_table(lambda: load_uploads(warehouse, batch))["fact_sales"] == 1
 
 
 def test_a_daily_run_shuffles_a_corrected_snapshot_once(spark, tmp_path):
-    facts = spark.range(1, 20_001).selectExpr(
-        "id", f"date'{APRIL_FIRST}' as stock_date", "id as store_id", "1 as brand_id", "hash(id) as new_stock"
-    )
-    warehouse = Warehouse(spark, tmp_path / "warehouse")
-    warehouse.populate({FACT_STOCK: facts})
+    star, warehouse = star_of(spark, [], [("2026-04-01", 11, "Dell", 5, 0, 0, 5)]), Warehouse(spark, tmp_path / "wh")
+    warehouse.populate({FACT_STOCK: star.stock, DIM_STORE: star.stores, DIM_BRAND: star.brands})
     batch = batch_of(spark, upload(1, [stock_line()], STOCK, stock_date=APRIL_FIRST))
-    shuffled = warehouse.read(FACT_STOCK).repartition("store_id")
-    one_shuffle = scratch_bytes(spark, shuffled.collect)
-    used = scratch_bytes(spark, lambda: run_daily(warehouse, batch, str(tmp_path / "reports"), APRIL_FIRST))
-    assert used < 1.5 * one_shuffle
-    assert tuples(warehouse.read(FACT_STOCK).where("uploaded_by is not null"), "id", "new_stock") == [(1, 1)]
+    shuffles = shuffles_by_table(lambda: run_daily(warehouse, batch, str(tmp_path / "reports"), APRIL_FIRST))
+    assert shuffles["fact_stock"] == 1
+    assert tuples(warehouse.read(FACT_STOCK), "id", "new_stock") == [(1, 1)]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
